@@ -1,8 +1,10 @@
-"""The vocabulary of titles and summaries. Every function takes the raw catalogue."""
+"""The vocabulary of titles and summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.catalog.records import identified
@@ -19,6 +21,12 @@ TEXTS = ("title", "original_title", "summary")
 MOST_FREQUENT_FIRST = (Descending("count"), "word")
 
 
+def longest_text(texts: Sequence[str]) -> Column:
+    """An aggregate over a film's records: the named columns, joined, of the record in which they are longest."""
+    text = F.concat_ws(" ", *texts)
+    return F.max(F.struct(F.length(text), text.alias("text")))["text"]
+
+
 def top_words(raw: DataFrame, k: int | None = 20, alphabet: Alphabet = Alphabet.ASCII) -> DataFrame:
     """The ``k`` most frequent words, most frequent first."""
     return top_k(word_counts(raw, TEXTS, alphabet), MOST_FREQUENT_FIRST, k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import DAY, HOUR, MICROS, MINUTE, micros_between, period_start, utc_date
@@ -26,6 +26,11 @@ def per_measure(readings: DataFrame) -> DataFrame:
     return readings.unpivot(IDENTITY, MEASURES, "measure", "value").where(F.isnotnull("value"))
 
 
+def side_of_own_range() -> Column:
+    """For the rows of ``per_measure``, whether the value is ``low``, ``normal`` or ``high``."""
+    return F.coalesce(*[F.when(F.col("measure") == name, side_of_range(F.col("value"), name)) for name in MEASURES])
+
+
 def publisher_runs(log: DataFrame) -> DataFrame:
     """Each publisher's runs between restarts, with the sequence numbers that are missing from them."""
     restarts = F.when(F.col("seq") > F.col("seq_before"), 0).otherwise(1)
@@ -74,10 +79,9 @@ def rolling_temperature(log: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame
 
 def out_of_range_episodes(log: DataFrame) -> DataFrame:
     """The stretches in which a publisher's measure stayed on one side of its normal range."""
-    measure, value, side = F.col("measure"), F.col("value"), F.col("side")
-    sides = F.coalesce(*[F.when(measure == name, side_of_range(value, name)) for name in MEASURES])
+    value, side = F.col("value"), F.col("side")
     numbered = along_groups(
-        per_measure(stage(distinct_readings(log))).withColumn("side", sides),
+        per_measure(stage(distinct_readings(log))).withColumn("side", side_of_own_range()),
         [*PUBLISHER, "measure"],
         SENDING_ORDER,
         {"side_before": previous(side)},
