@@ -28,13 +28,16 @@ def frequent_items(rows: DataFrame, name: str, share: float) -> DataFrame:
     """
     tracked = math.ceil(2 * FREQUENT_ITEMS_ERROR / share)
     candidates = math.ceil(2 / share)
+    # One null cell makes sure that even an empty table yields a sketch to merge.
+    no_value = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     sketches = (
-        rows.where(F.isnotnull(name))
+        rows.select(name)
+        .union(no_value)
         .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias("sketch"),
-            F.count("*").alias("cells"),
+            F.count(name).alias("cells"),
         )
     )
     merged = sketches.agg(

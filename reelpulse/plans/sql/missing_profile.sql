@@ -1,4 +1,4 @@
-WITH counts AS (SELECT count(*) FILTER (coalesce(trim(COLUMNS(*), ' '), '') = '') AS "\0" FROM films)
+WITH counts AS (SELECT count(*) - count(nullif(trim(COLUMNS(*), ' '), '')) FROM films)
 SELECT
     field, missing_count,
     round_even(missing_count * 1000000 / nullif((SELECT count(*) FROM films), 0), 0) / 10000 AS missing_ratio_percent

@@ -4,7 +4,7 @@ SELECT 'mean' AS summary, avg(COLUMNS(*)) FROM numbers
 UNION ALL
 SELECT
     'stddev',
-    CASE WHEN bool_and(isfinite(COLUMNS(*))) THEN stddev_samp(COLUMNS(*)) FILTER (isfinite(COLUMNS(*)))
+    CASE WHEN bool_and(isfinite(COLUMNS(*))) THEN stddev_samp(if(isfinite(COLUMNS(*)), COLUMNS(*), NULL))
         WHEN count(COLUMNS(*)) > 1 THEN 'NaN'::DOUBLE END
 FROM numbers
 UNION ALL

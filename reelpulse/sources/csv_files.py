@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources.files import SharedPath
-from reelpulse.sources.tables import spread
+from reelpulse.sources.tables import empty_table, spread
 
 DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
 
@@ -51,6 +51,8 @@ def land_deliveries(files: DataFrame, folder: str) -> None:
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of every delivery in the folder, with or without records. No file is opened."""
+    if SharedPath(spark, folder).any_data_file() is None:
+        return empty_table(spark, "file_id bigint")
     schema = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
     return spark.read.schema(schema).format("binaryFile").load(folder).select("file_id").distinct()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FILM_COLUMNS = (
     "movie_id",
@@ -67,6 +68,6 @@ def replace_partitions(rows: DataFrame, output: str, name: str, partition: str)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{output}/{name}")
 
 
-def empty_table(spark: SparkSession, schema: object) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
