@@ -1,9 +1,7 @@
-"""Decoding message payloads and reading typed members from their JSON."""
+"""Turning message payloads into text, and rows into JSON."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +17,6 @@ _UTF8_SEQUENCES = (
     r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
 )
 
-_UNREADABLE = "_unreadable"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNREADABLE}
-# Spellings of infinity, outside any string, that Spark's parser tolerates although they are not JSON.
-_FOREIGN_INFINITY = r'^(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|Infinity|\+\d)*+(?:INF|\+I)'
-
 
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text, with invalid bytes dropped rather than replaced.
@@ -36,37 +29,6 @@ def decode_utf8(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(repaired, "ISO-8859-1").cast("string"))
 
 
-def json_members(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named top-level members, each a variant that remembers its JSON type.
-
-    An absent member is null, a JSON null is a variant null, and of repeated members the last counts.
-    """
-    fields = [f"`{name}` variant" for name in names]
-    return F.from_json(text, ", ".join([*fields, f"{_UNREADABLE} string"]), _STRICT_JSON)
-
-
-def is_json_object(text: Column, members: Column) -> Column:
-    """True if the text from which ``json_members`` took ``members`` is a well-formed JSON object."""
-    # A variant refuses nested objects with repeated keys, so a refusal is confirmed on syntax alone.
-    well_formed = members[_UNREADABLE].isNull() | json_members(text, [])[_UNREADABLE].isNull()
-    return text.rlike(r"^[ \t\r\n]*\{") & well_formed & ~text.rlike(_FOREIGN_INFINITY)
-
-
-def json_string(member: Column) -> Column:
-    """The member if it is a string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
-
-
-def json_integer(member: Column) -> Column:
-    """The member if it is a number without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
-
-
-def json_number(member: Column) -> Column:
-    """The member as a double if it is a number. A number in quotes is none."""
-    return F.when(F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.try_cast("double"))
-
-
 def json_record(*columns: Column | str) -> Column:
     """One line of JSON with a member for each column, nulls included and non-ASCII text unescaped."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

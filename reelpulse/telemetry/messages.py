@@ -6,17 +6,19 @@ and step back. The functions up to ``envelopes`` work row by row, on batches and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import HOUR, iso_utc
-from reelpulse.functions.payloads import decode_utf8, is_json_object, json_members, json_record
+from reelpulse.functions.payloads import decode_utf8, json_record
+from reelpulse.functions.reuse import fenced
 from reelpulse.functions.topics import levels, matches_filter
 from reelpulse.operators.ordered import along_groups, following
 from reelpulse.operators.ranking import latest_per_key, numbered_top_k, top_n_per_group
 from reelpulse.operators.sorting import Descending
 from reelpulse.operators.spans import pauses
 from reelpulse.sources.scratch import stage
+from reelpulse.telemetry.readings import PAYLOAD
 
 SENSOR_TOPICS = "edge/sensor/#"
 STATE_KEY_PREFIX = "mqtt:last:"
@@ -41,20 +43,9 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def keyed(messages: DataFrame) -> DataFrame:
     """The decoded messages with their ``sensor_id`` and ``state_key``. The topic never supplies the id."""
-    payload, members = F.col("payload"), F.col("members")
-    member = members["sensor_id"]
-    sensor_id = (
-        F.when(member.isNull() | ~is_json_object(payload, members), NO_ID)
-        .when(F.is_variant_null(member), NULL_ID)
-        .when(F.schema_of_variant(member) == "BOOLEAN", F.initcap(member.try_cast("string")))
-        .otherwise(member.try_cast("string"))
-    )
-    return (
-        decoded(messages)
-        .withColumn("members", F.explode(F.array(json_members(payload, ["sensor_id"]))))
-        .select("arrival_seq", *ENVELOPE, sensor_id.alias("sensor_id"))
-        .withColumn("state_key", F.concat(F.lit(STATE_KEY_PREFIX), "sensor_id"))
-    )
+    sensor_id = F.coalesce(PAYLOAD.read_text(F.col("payload"), "sensor_id", _spell_id), F.lit(NO_ID))
+    identified = decoded(messages).select("arrival_seq", *ENVELOPE, fenced(sensor_id).alias("sensor_id"))
+    return identified.withColumn("state_key", F.concat(F.lit(STATE_KEY_PREFIX), "sensor_id"))
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
@@ -105,3 +96,9 @@ def silences(messages: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Each sensor's pauses of more than ``seconds``, up to the time of the newest message of any sensor."""
     now = messages.agg(F.max("received_at")).scalar()
     return pauses(keyed(messages), ["sensor_id"], "received_at", seconds, now)
+
+
+def _spell_id(variant: Column) -> Column:
+    text = variant.try_cast("string")
+    is_boolean = F.schema_of_variant(variant) == "BOOLEAN"
+    return F.when(F.is_variant_null(variant), NULL_ID).when(is_boolean, F.initcap(text)).otherwise(text)

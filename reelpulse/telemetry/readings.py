@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import parse_iso
+from reelpulse.functions.json_objects import INTEGER, NUMBER, STRING, JsonShape
 from reelpulse.functions.numbers import finite
-from reelpulse.functions.payloads import (
-    decode_utf8,
-    is_json_object,
-    json_integer,
-    json_members,
-    json_number,
-    json_string,
+from reelpulse.functions.payloads import decode_utf8
+from reelpulse.functions.reuse import fenced
+
+# The members of a reading's payload, in the order in which publishers write them.
+PAYLOAD = JsonShape(
+    sensor_id=STRING,
+    seq=INTEGER,
+    temperature=NUMBER,
+    humidity=NUMBER,
+    voltage=NUMBER,
+    edge_node=STRING,
+    timestamp=STRING,
 )
 
 # Each measure's normal range, ends included.
@@ -33,21 +39,16 @@ def side_of_range(value: Column, measure: str) -> Column:
 
 def parsed(messages: DataFrame) -> DataFrame:
     """The messages with ``is_object`` and the fields of a reading, each null unless it has the right JSON type."""
-    text, members = F.col("text"), F.col("members")
-    fields = {
-        "sensor_id": json_string(members["sensor_id"]),
-        "edge_node": json_string(members["edge_node"]),
-        "seq": json_integer(members["seq"]),
-        "sent_at": json_string(members["timestamp"]),
-        **{name: finite(json_number(members[name])) for name in MEASURES},
-    }
-    reading = F.when(is_json_object(text, members), F.struct(*[value.alias(name) for name, value in fields.items()]))
     return (
         messages.withColumn("text", decode_utf8(F.col("payload")))
-        .withColumn("members", json_members(text, [*PUBLISHER, "seq", "timestamp", *MEASURES]))
-        .select(*messages.columns, F.explode(F.array(reading)).alias("reading"))
-        .select(*messages.columns, F.isnotnull("reading").alias("is_object"), "reading.*")
-        .withColumn("sent_at", parse_iso(F.col("sent_at")))
+        .withColumn("members", fenced(PAYLOAD.read(F.col("text"))))
+        .select(
+            *messages.columns,
+            F.isnotnull("members").alias("is_object"),
+            *[f"members.{name}" for name in (*PUBLISHER, "seq")],
+            fenced(parse_iso(F.col("members.timestamp"))).alias("sent_at"),
+            *[finite(F.col(f"members.{name}")).alias(name) for name in MEASURES],
+        )
     )
 
 
