@@ -31,9 +31,14 @@ FILLERS = {"summary": "暂无简介", "genres": "未知", "countries": "未知"}
 VIEW = "movies"
 
 
+def catalog_schema(spark: SparkSession, source: str) -> str:
+    """The columns that the header of a CSV file or folder names; the usual eleven while there is no header."""
+    return header_schema(spark, source) or FILMS
+
+
 def read_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The raw records of a CSV file or folder, under the column names of its header."""
-    return read_csv(spark, source, header_schema(spark, source) or FILMS)
+    return read_csv(spark, source, catalog_schema(spark, source))
 
 
 def cleaned(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.catalog.records import identified
 from reelpulse.functions.cells import flagged_names
+from reelpulse.operators.joins import join_lookup
 from reelpulse.operators.ordered import along_groups, previous
 from reelpulse.operators.ranking import first_per_group
 from reelpulse.operators.sorting import Descending
@@ -23,18 +24,14 @@ def as_oldest_source(raw: DataFrame) -> DataFrame:
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """The ids that have several records, with their number of versions and the fields in which those differ."""
-    versions = identified(raw).groupBy(*FILM_COLUMNS).count()
-    differs = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in DETAILS
-    }
-    return (
-        versions.groupBy("movie_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("versions"),
-            flagged_names(differs).alias("differing_fields"),
-        )
-        .where(F.col("row_count") > 1)
+    records = identified(raw)
+    # Counting ids first keeps the long texts of all other records out of the comparison.
+    repeated = records.groupBy("movie_id").agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    versions = join_lookup(records.select(*FILM_COLUMNS), repeated, ["movie_id"], "row_count").distinct()
+    cells = {name: F.coalesce(name, F.lit("")) for name in DETAILS}
+    differing = flagged_names({name: F.min(cell) != F.max(cell) for name, cell in cells.items()})
+    return versions.groupBy("movie_id", "row_count").agg(
+        F.count("*").alias("versions"), differing.alias("differing_fields")
     )
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from reelpulse.functions.instants import HOUR, within_seconds
 from reelpulse.models.daily_cycle import WAVES, cycle, fit_cycle, hourly, with_hour_before
 from reelpulse.operators.joins import join_lookup
-from reelpulse.operators.ordered import along_groups, following, previous, running_sum
+from reelpulse.operators.ordered import along_groups, following, previous
+from reelpulse.operators.runs import collapse_runs
 from reelpulse.sources.scratch import stage
 from reelpulse.telemetry.readings import PUBLISHER
-from reelpulse.telemetry.series import SENDING_ORDER, distinct_readings, per_measure, side_of_own_range
+from reelpulse.telemetry.series import SENDING_ORDER, distinct_readings, per_measure, run_extent, side_of_own_range
 
 SERIES = [*PUBLISHER, "measure"]
 # A falling voltage is what batteries do, so it is no drift.
@@ -50,45 +51,44 @@ def detect_faults(log: DataFrame) -> DataFrame:
 
 
 def _stuck_and_spikes(values: DataFrame) -> DataFrame:
-    runs = stage(_runs_of_equal_values(values))
-    habits = runs.groupBy(*SERIES).agg(
-        F.count("*").alias("runs"),
-        ((F.count_if(F.col("readings") > 1) + 1) / (F.count("*") + 2)).alias("repeat_chance"),
+    compared = stage(_compared_with_neighbours(values))
+    opens_run, repeats = ~F.col("repeats"), F.col("repeats")
+    habits = compared.groupBy(*SERIES).agg(
+        F.count("*").alias("values"),
+        ((F.count_if(opens_run & F.col("repeated")) + 1) / (F.count_if(opens_run) + 2)).alias("repeat_chance"),
         _median(F.col("step")).alias("usual"),
     )
+    totals = run_extent() | {"value": (F.max, F.col("value"))}
+    repeating = compared.where(repeats | F.col("repeated"))
+    runs = collapse_runs(repeating, SERIES, SENDING_ORDER, repeats, lambda _, own: own, totals)
+    peaks = compared.where(F.isnotnull("leap")).withColumns({name: value for name, (_, value) in totals.items()})
+    suspects = runs.unionByName(peaks, allowMissingColumns=True).select(*SERIES, "sent_at", *totals, "leap")
+
     stuck = -F.log10("repeat_chance") * (F.col("readings") - 1) / STUCK_SURPRISE
     spike = F.try_divide(F.col("leap"), F.col("usual") * SPIKE_STEPS)
-    suspects = runs.where((F.col("readings") > 1) | (F.col("leap") > 0))
     return (
-        join_lookup(suspects, _at_least_fleet_habit(stage(habits)), SERIES, "runs")
-        .withColumn("fault", F.when(F.col("readings") > 1, "stuck").otherwise("spike"))
-        .withColumn("severity", F.when(F.col("readings") > 1, stuck).otherwise(spike))
+        join_lookup(stage(suspects), _at_least_fleet_habit(stage(habits)), SERIES, "values")
+        .withColumn("fault", F.when(F.isnull("leap"), "stuck").otherwise("spike"))
+        .withColumn("severity", F.when(F.isnull("leap"), stuck).otherwise(spike))
         .where(F.col("severity") >= 1)
-        .select(*SERIES, "fault", "started_at", "ended_at", "readings", "value", "severity")
+        .select(*SERIES, "fault", F.col("sent_at").alias("started_at"), *totals, "severity")
     )
 
 
-def _runs_of_equal_values(values: DataFrame) -> DataFrame:
-    """Each run's ``step`` from the value before, and its ``leap``: how far it stands out from both neighbours."""
+def _compared_with_neighbours(values: DataFrame) -> DataFrame:
+    """Each value's ``step`` from the one before, and its ``leap``: how far it stands out from both neighbours."""
     value, point = F.col("value"), F.struct("sent_at", "value")
-    numbered = along_groups(
-        values,
-        SERIES,
-        SENDING_ORDER,
-        {"before": previous(point), "after": following(point)},
-        {"run": running_sum(F.when(value == F.col("before.value"), 0).otherwise(1))},
-    )
+    lined_up = along_groups(values, SERIES, SENDING_ORDER, {"before": previous(point), "after": following(point)})
     rise, fall = (
         F.when(within_seconds("sent_at", f"{side}.sent_at", NEIGHBOUR_SECONDS), value - F.col(f"{side}.value"))
         for side in ("before", "after")
     )
-    return numbered.groupBy(*SERIES, "run").agg(
-        F.min("sent_at").alias("started_at"),
-        F.max("sent_at").alias("ended_at"),
-        F.count("*").alias("readings"),
-        F.max(value).alias("value"),
-        F.max(F.when(rise != 0, F.abs(rise))).alias("step"),
-        F.max(F.when(rise * fall > 0, F.least(F.abs(rise), F.abs(fall)))).alias("leap"),
+    return lined_up.select(
+        *values.columns,
+        value.eqNullSafe(F.col("before.value")).alias("repeats"),
+        value.eqNullSafe(F.col("after.value")).alias("repeated"),
+        F.when(rise != 0, F.abs(rise)).alias("step"),
+        F.when(rise * fall > 0, F.least(F.abs(rise), F.abs(fall))).alias("leap"),
     )
 
 
@@ -99,10 +99,8 @@ def _drifts(values: DataFrame) -> DataFrame:
     hours = stage(
         hourly(values.where(measure.isin(*DRIFTING_MEASURES)), SERIES, _median(F.col("value")).alias("level"), *period)
     )
-    expected = [
-        F.when(measure == name, cycle(fit_cycle(with_hour_before(hours.where(measure == name), SERIES)), F.struct(*WAVES)))
-        for name in DRIFTING_MEASURES
-    ]
+    cycles = {name: fit_cycle(with_hour_before(hours.where(measure == name), SERIES)) for name in DRIFTING_MEASURES}
+    expected = [F.when(measure == name, cycle(weights, F.struct(*WAVES))) for name, weights in cycles.items()]
     series = Window.partitionBy(*SERIES)
     deviations = (
         hours.withColumn("adjusted", F.col("level") - F.coalesce(*expected))

@@ -47,8 +47,9 @@ def discover_themes(
 ) -> Themes:
     """Learn the themes of all summaries. A film whose summary has no telling word gets the catalogue's usual mix."""
     spark = raw.sparkSession
-    summaries = identified(raw).where(F.isnotnull("summary")).groupBy("movie_id").agg(longest_text(["summary"]))
-    films = stage(spread(stage(summaries.toDF("movie_id", "text"))).select("movie_id", _words()))
+    summarised = identified(raw).where(F.isnotnull("summary"))
+    summary_words = tokenize(longest_text(["summary"]), Alphabet.CJK).alias("words")
+    films = spread(stage(summarised.groupBy("movie_id").agg(summary_words)))
     size = films.count()
     counter = CountVectorizer(
         inputCol="words",
@@ -82,7 +83,3 @@ def discover_themes(
     inferred = model.transform(counts).select("movie_id", vector_to_array("topicDistribution").alias("mix"))
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit((prior / prior.sum()).tolist()))
     return Themes(typical, inferred.select("movie_id", F.posexplode(mix).alias("theme", "share")))
-
-
-def _words():
-    return tokenize(F.col("text"), Alphabet.CJK).alias("words")

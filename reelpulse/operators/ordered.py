@@ -1,9 +1,8 @@
 """Window functions over groups of any size.
 
-A plain window sends a whole group through one task. Here the sorted table is cut into blocks of similar size, so a
-large group spans many blocks, and windows run within a group's share of one block. Only a group that a cut passes
-through needs to know about its other blocks. Each block holds at most two such groups, so their summaries form a
-small table, which is accumulated and broadcast back. Results are exact wherever the cuts fall.
+A plain window sends a whole group through one task. Here it runs within each share of a group (see ``blocks``). The
+shares of the split groups are also summarised into a small table, which is accumulated along each group and broadcast
+back. Results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -14,22 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelpulse.operators.blocks import SHARE, Blocks
 from reelpulse.operators.sorting import Order, sort_columns, sort_key
 
-# The session setting for the number of rows up to which a table is too small to be worth cutting.
-SINGLE_BLOCK_SETTING = "spark.reelpulse.singleBlockRows"
-SINGLE_BLOCK_ROWS = 20_000
-BLOCKS_PER_PARTITION = 8
-ROWS_PER_BLOCK = 1_000_000
-# Bounds what is broadcast: fewer than twice this many cuts, and two summary rows for each.
-MAX_BLOCKS = 1 << 16
-
-_BLOCK, _SPLIT, _GROUP, _CUTS, _PLACE = "_block", "_split", "_group", "_cuts", "_place"
-
 
 @dataclass(frozen=True)
 class _Frames:
-    """The windows over one level: the rows of a block, or the blocks of a group."""
+    """The windows over one level: the rows of a share, or the shares of a group."""
 
     whole: WindowSpec
     forwards: WindowSpec
@@ -47,9 +37,13 @@ class _Frames:
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, stated in the four parts that let it run block by block."""
+    """A window function, stated in the four parts that let it run share by share.
 
-    in_block: Callable[[_Frames], Column]
+    ``in_share`` is the function within a share, ``summarise`` reduces a share to one value, ``carry`` gathers what a
+    share needs from the summaries of the others, and ``finish`` combines a row's own value with that.
+    """
+
+    in_share: Callable[[_Frames], Column]
     summarise: Callable[[Column], Column]
     carry: Callable[[Column, _Frames], Column]
     finish: Callable[[Column, Column], Column]
@@ -73,9 +67,9 @@ def row_number() -> Measure:
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
     return Measure(
-        in_block=lambda rows: F.sum(value).over(rows.whole),
+        in_share=lambda rows: F.sum(value).over(rows.whole),
         summarise=lambda place: F.sum(value),
-        carry=lambda summary, blocks: F.sum(summary).over(blocks.whole),
+        carry=lambda summary, shares: F.sum(summary).over(shares.whole),
         finish=lambda own, carried: F.coalesce(carried, own),
     )
 
@@ -83,9 +77,9 @@ def group_sum(value: Column) -> Measure:
 def last_known(value: Column) -> Measure:
     """The value, or if it is null the nearest earlier one that is not."""
     return Measure(
-        in_block=lambda rows: F.last(value, ignorenulls=True).over(rows.up_to(0)),
+        in_share=lambda rows: F.last(value, ignorenulls=True).over(rows.up_to(0)),
         summarise=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
-        carry=lambda summary, blocks: F.last(summary, ignorenulls=True).over(blocks.up_to(-1)),
+        carry=lambda summary, shares: F.last(summary, ignorenulls=True).over(shares.up_to(-1)),
         finish=F.coalesce,
     )
 
@@ -107,48 +101,37 @@ def along_groups(rows: DataFrame, keys: Sequence[str], order: Order, *steps: Map
     shuffle. ``order`` must tell the rows of a group apart. ``rows`` is scanned several times, so stage it first
     unless it is cheap and repeatable.
     """
-    total = rows.count()
-    if total <= int(rows.sparkSession.conf.get(SINGLE_BLOCK_SETTING, str(SINGLE_BLOCK_ROWS))):
+    blocks = Blocks(rows, keys, order)
+    if blocks.single:
         return _as_single_block(rows, _Frames.of(keys, order), steps)
 
-    group = F.struct(*keys) if keys else F.lit(0)
     place = sort_key(rows, order)
-    blocked = _with_blocks(rows, total, group, place)
-    in_block = _Frames.of([*keys, _BLOCK, _SPLIT], order)
-    in_group = _Frames.of([_GROUP], [_BLOCK])
+    in_share, in_group = _Frames.of([*keys, SHARE], order), _Frames.of(keys, [SHARE])
+    rows = blocks.with_shares()
     for measures in steps:
-        summaries = (
-            blocked.where(F.col(_SPLIT))
-            .groupBy(group.alias(_GROUP), _BLOCK)
-            .agg(*[measure.summarise(place).alias(name) for name, measure in measures.items()])
-        )
-        carries = {f"_carried_{name}": measure.carry(F.col(name), in_group) for name, measure in measures.items()}
-        carried = summaries.withColumns(carries).drop(*measures)
-        own = {name: measure.in_block(in_block) for name, measure in measures.items()}
-        finished = {name: measure.finish(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-        blocked = (
-            blocked.withColumns(own)
-            .withColumn(_GROUP, group)
-            .join(F.broadcast(carried), [_GROUP, _BLOCK], "left")
-            .withColumns(finished)
-            .drop(_GROUP, *carries)
-        )
-    return blocked.drop(_BLOCK, _SPLIT)
+        summaries = [measure.summarise(place).alias(name) for name, measure in measures.items()]
+        shares = blocks.with_keys(rows.where(F.isnotnull(SHARE)).groupBy(SHARE).agg(*summaries))
+        carries = [measure.carry(F.col(name), in_group).alias(name) for name, measure in measures.items()]
+        carried = shares.select(SHARE, F.struct(*carries).alias("_carried"))
+        own = {name: measure.in_share(in_share) for name, measure in measures.items()}
+        finished = {name: measure.finish(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        rows = rows.withColumns(own).join(F.broadcast(carried), SHARE, "left").withColumns(finished).drop("_carried")
+    return rows.drop(SHARE)
 
 
 def _as_single_block(rows: DataFrame, frames: _Frames, steps: Sequence[Mapping[str, Measure]]) -> DataFrame:
     for measures in steps:
         rows = rows.withColumns(
-            {name: measure.finish(measure.in_block(frames), F.lit(None)) for name, measure in measures.items()}
+            {name: measure.finish(measure.in_share(frames), F.lit(None)) for name, measure in measures.items()}
         )
     return rows
 
 
 def _running(aggregate: Callable, value: Column, backwards: bool, finish: Callable) -> Measure:
     return Measure(
-        in_block=lambda rows: aggregate(value).over(rows.up_to(0, backwards)),
+        in_share=lambda rows: aggregate(value).over(rows.up_to(0, backwards)),
         summarise=lambda place: aggregate(value),
-        carry=lambda summary, blocks: aggregate(summary).over(blocks.up_to(-1, backwards)),
+        carry=lambda summary, shares: aggregate(summary).over(shares.up_to(-1, backwards)),
         finish=finish,
     )
 
@@ -157,35 +140,8 @@ def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Measure:
     # The box tells a neighbour whose value is null from no neighbour at all.
     boxed = F.struct(value.alias("value"))
     return Measure(
-        in_block=lambda rows: shift(boxed).over(rows.forwards),
+        in_share=lambda rows: shift(boxed).over(rows.forwards),
         summarise=lambda place: at_edge(boxed, place),
-        carry=lambda summary, blocks: shift(summary).over(blocks.forwards),
+        carry=lambda summary, shares: shift(summary).over(shares.forwards),
         finish=lambda own, carried: F.coalesce(own, carried)["value"],
     )
-
-
-def _with_blocks(rows: DataFrame, total: int, group: Column, place: Column) -> DataFrame:
-    """Give each row the number of its block, and mark the rows of groups that a cut passes through.
-
-    The cuts are rows picked by hash, so every scan and every retried task finds the same ones.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(max(BLOCKS_PER_PARTITION * partitions, total // ROWS_PER_BLOCK), MAX_BLOCKS)
-    most_cuts = 2 * blocks - 1
-
-    placed = rows.withColumn(_PLACE, F.struct(group.alias("group"), place.alias("place")))
-    lot = F.xxhash64(_PLACE)
-    picked = placed.select(_PLACE).where(F.pmod(lot, F.lit(total // blocks + 2)) == 0)
-    cuts = picked.orderBy(lot, _PLACE).limit(most_cuts).agg(F.sort_array(F.collect_list(_PLACE)))
-
-    # A binary search counts the cuts at or before the row, one projection per halving.
-    block = F.col(_BLOCK)
-    searched = placed.withColumns({_CUTS: cuts.scalar(), _BLOCK: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = block + (1 << bit)
-        passed = F.try_element_at(_CUTS, further) <= F.col(_PLACE)
-        searched = searched.withColumn(_BLOCK, F.when(passed, further).otherwise(block))
-    cut_before, cut_after = F.get(_CUTS, block - 1), F.get(_CUTS, block)
-    split = cut_before["group"].eqNullSafe(group) | cut_after["group"].eqNullSafe(group)
-    # Filters stop at a generator. Pushed further down, one would inline the search, tripling it at every halving.
-    return searched.select(*rows.columns, F.inline(F.array(F.struct(block, split.alias(_SPLIT)))))

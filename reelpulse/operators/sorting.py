@@ -36,6 +36,11 @@ def sort_columns(order: Order, reverse: bool = False) -> list[Column]:
 
 def sort_key(rows: DataFrame, order: Order) -> Column:
     """A struct that is smaller for the row that comes first. Descending columns must be numbers."""
+    return F.struct(*[field.alias(f"_{number}") for number, field in enumerate(sort_fields(rows, order))])
+
+
+def sort_fields(rows: DataFrame, order: Order) -> list[Column]:
+    """The fields of ``sort_key``."""
     fields = []
     for item in order:
         if not isinstance(item, Descending):
@@ -46,4 +51,4 @@ def sort_key(rows: DataFrame, order: Order) -> Column:
             fields += [F.isnull(item.name), ~F.isnan(item.name), F.negative(item.name)]
         else:
             raise TypeError(f"{item.name} is no number and cannot be part of a descending sort key")
-    return F.struct(*[value.alias(f"_{place}") for place, value in enumerate(fields)])
+    return fields

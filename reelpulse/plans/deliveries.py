@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelpulse.catalog import deliveries, jobs, records, versions
 from reelpulse.sources.csv_files import land_deliveries, land_files, read_deliveries
@@ -49,7 +48,7 @@ def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's accepted and quarantined records, after loading the deliveries as they come."""
     inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "validated")
-    for files in consecutive_loads(_files(spark, data_dir), F.col("file_id"), LOADS):
+    for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
         land_deliveries(files, inbox)
         ledger = deliveries.load_validated(spark, inbox, output)
     return ledger
@@ -59,7 +58,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every film, after merging the deliveries into the stored catalogue."""
     output = scratch_path(spark, "upsert")
     catalog = deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
-    for files in consecutive_loads(_files(spark, data_dir), F.col("file_id"), LOADS):
+    for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
         inbox = scratch_path(spark, "inbox")
         land_deliveries(files, inbox)
         catalog = deliveries.merge_deliveries(spark, inbox, output)

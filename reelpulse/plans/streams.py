@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.csv_files import land_files
@@ -43,13 +42,12 @@ def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every reading."""
-    output = _run(readings.keep_unique, _messages(spark, data_dir))
-    return read_appended(spark, output, "readings").drop(*MEASURES)
+    return readings.read_unique(spark, _run(readings.keep_unique, _messages(spark, data_dir))).drop(*MEASURES)
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged reading arrived within ten minutes."""
-    logged = Archive(read_table(spark, data_dir, "sensor_readings"), F.unix_seconds("sent_at"))
+    logged = Archive(read_table(spark, data_dir, "sensor_readings"), "sent_at")
     return readings.read_verdicts(spark, _run(readings.match_deliveries, logged, _messages(spark, data_dir)))
 
 
@@ -82,7 +80,7 @@ def stream_visit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre report over all delivered CSV files."""
-    files = Archive(read_table(spark, data_dir, "film_files"), F.col("file_id"), land_files)
+    files = Archive(read_table(spark, data_dir, "film_files"), "file_id", land_files)
     output = _run(catalog.keep_genre_stats, files)
     return SnapshotTable(spark, f"{output}/genres").read()
 
@@ -94,8 +92,8 @@ def _run(job: Callable[..., StreamingQuery], *archives: Archive) -> str:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Archive:
-    return Archive(spread(read_table(spark, data_dir, "sensor_messages")), F.col("arrival_seq"))
+    return Archive(spread(read_table(spark, data_dir, "sensor_messages")), "arrival_seq")
 
 
 def _visits(spark: SparkSession, data_dir: str) -> Archive:
-    return Archive(read_table(spark, data_dir, "site_visits"), F.col("arrival_seq"))
+    return Archive(read_table(spark, data_dir, "site_visits"), "arrival_seq")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelpulse.functions.instants import DAY, period_number
+from reelpulse.functions.instants import DAY
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import scratch_path
 from reelpulse.sources.tables import read_table, spread
@@ -62,7 +61,7 @@ def reading_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's message count and latest message, merged from three loads of whole days, one of them twice."""
     output = scratch_path(spark, "state")
-    loads = consecutive_loads(_subscribed(spark, data_dir), period_number("received_at", DAY), 3)
+    loads = consecutive_loads(_subscribed(spark, data_dir), "received_at", 3, grain=DAY)
     for load in loads:
         jobs.merge_sensor_state(load, output)
     return jobs.merge_sensor_state(loads[0], output)
@@ -91,7 +90,7 @@ def publisher_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary of every sensor, built up in two loads."""
     output = scratch_path(spark, "hourly")
-    for load in consecutive_loads(_log(spark, data_dir), F.unix_seconds("sent_at"), 2):
+    for load in consecutive_loads(_log(spark, data_dir), "sent_at", 2):
         summary = jobs.update_hourly_stats(load, output)
     return summary
 

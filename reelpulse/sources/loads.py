@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def consecutive_loads(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """``count`` loads of similar size that hold every row once, in rising order of an integer ``position``.
+def consecutive_loads(rows: DataFrame, by: str, count: int, grain: int = 1) -> list[DataFrame]:
+    """``count`` loads of similar size that hold every row once, in rising order of an integer or timestamp column.
 
-    Rows with the same position stay together. A load may be empty.
+    Loads part at multiples of ``grain``, which for a timestamp is in seconds. A load may be empty. Each is a plain
+    range of the column, so the scan can skip the files and row groups of the other loads.
     """
     if count == 1:
         return [rows]
+    position, is_time = F.col(by), dict(rows.dtypes)[by] == "timestamp"
     shares = [step / count for step in range(1, count)]
-    bounds = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
-    inner = [(position > low) & (position <= high) for low, high in zip(bounds, bounds[1:])]
-    ranges = [position.isNull() | (position <= bounds[0]), *inner, position > bounds[-1]]
+    quantiles = rows.agg(F.percentile_approx(F.unix_seconds(by) if is_time else by, shares, 100)).first()[0]
+    bounds = [F.lit(quantile - quantile % grain) for quantile in quantiles or [0] * len(shares)]
+    if is_time:
+        bounds = [F.timestamp_seconds(bound) for bound in bounds]
+    inner = [(position >= low) & (position < high) for low, high in pairwise(bounds)]
+    ranges = [position.isNull() | (position < bounds[0]), *inner, position >= bounds[-1]]
     return [rows.where(in_range) for in_range in ranges]

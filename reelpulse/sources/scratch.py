@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.sources.files import OwnFolder
+from reelpulse.sources.tables import stored_like
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,10 +44,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives executors, cuts the lineage, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored_like(rows, path)
 
 
 @contextmanager

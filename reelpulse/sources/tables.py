@@ -54,20 +54,24 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Store ``rows`` as the table ``name`` in a job's output folder, in place of an earlier run's, and read it."""
-    path = f"{output}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.mode("overwrite").parquet(f"{output}/{name}")
+    return stored_like(rows, f"{output}/{name}")
 
 
-def replace_partitions(rows: DataFrame, output: str, name: str, partition: str) -> None:
-    """Store one folder per value of ``partition``, leaving the folders of all other values as they are.
+def replace_partitions(rows: DataFrame, output: str, name: str, *partition: str) -> None:
+    """Store one folder per value of the ``partition`` columns, leaving the folders of all other values as they are.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    writer = rows.hint("rebalance", *partition).write.partitionBy(*partition)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{output}/{name}")
 
 
+def stored_like(rows: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at ``path``, read with the schema of ``rows``, so that it may be empty."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

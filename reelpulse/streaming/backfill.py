@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.loads import consecutive_loads
@@ -19,10 +19,10 @@ def land_parquet(rows: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class Archive:
-    """A stored table, the integer that says in which order its rows once came, and how to land them again."""
+    """A stored table, the column that says in which order its rows once came, and how to land them again."""
 
     rows: DataFrame
-    position: Column
+    position: str
     land: Callable[[DataFrame, str], None] = land_parquet
 
 

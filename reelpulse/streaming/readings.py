@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.instants import HOUR, MINUTE, period_start, within_seconds
+from reelpulse.functions.instants import HOUR, MINUTE, period_start, utc_date, within_seconds
 from reelpulse.operators.ordered import along_groups, previous
 from reelpulse.operators.ranking import latest_per_key
+from reelpulse.sources.files import SharedPath
 from reelpulse.sources.scratch import cached
 from reelpulse.sources.snapshots import SnapshotTable, by_bucket, by_day, partitions_of
-from reelpulse.sources.tables import READINGS
+from reelpulse.sources.tables import MESSAGES, READINGS, empty_table, replace_partitions, stored_like
 from reelpulse.streaming.messages import subscribe
 from reelpulse.streaming.runner import (
     CATCH_UP,
@@ -69,24 +70,28 @@ def keep_unique(
 ) -> StreamingQuery:
     """Append the first copy of every reading to the table ``readings``, however late its other copies come.
 
-    The table ``seen`` files the identities by day of sending, so a batch looks only at the days it has readings for.
+    Batches must follow arrival order. The table is its own memory: it has one folder per day of sending, and a batch
+    looks only at the identities in the days that it has readings for.
     """
-    layout = by_day("sent_at")
-    seen = SnapshotTable(spark, f"{output}/seen", layout)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(seen, batch_id):
-            return
         others = [name for name in batch.columns if name not in IDENTITY]
         firsts = batch.groupBy(*IDENTITY).agg(*[F.min_by(name, "arrival_seq").alias(name) for name in others])
-        with cached(firsts):
-            fresh = firsts.join(seen.read(partitions_of(firsts, layout)), IDENTITY, "left_anti") if seen.exists else firsts
-            append_batch(fresh, output, "readings", batch_id)
-            merge_batch(seen, firsts.select(*IDENTITY), DataFrame.distinct, batch_id)
+        with cached(firsts.withColumns({"day": utc_date("sent_at"), "batch_id": F.lit(batch_id)})) as candidates:
+            earlier = _stored_days(candidates, f"{output}/readings").where(F.col("batch_id") < batch_id)
+            # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole days.
+            known = earlier.join(candidates, IDENTITY, "left_semi")
+            replace_partitions(candidates.join(known, IDENTITY, "left_anti"), output, "readings", "day", "batch_id")
 
     return start_batches(received_readings(subscribe(spark, source, topic_filter, pace)), store, output, pace)
 
 
+def read_unique(spark: SparkSession, output: str) -> DataFrame:
+    """The readings that ``keep_unique`` has stored."""
+    stored = stored_like(received_readings(empty_table(spark, MESSAGES)), f"{output}/readings")
+    return stored.select(*IDENTITY, "arrival_seq", "received_at", *MEASURES)
+
+
 def match_deliveries(
     spark: SparkSession,
     log_source: str,
@@ -171,5 +176,14 @@ def _add_up_windows(parts: DataFrame) -> DataFrame:
     )
 
 
+def _stored_days(readings: DataFrame, table: str) -> DataFrame:
+    """The table's rows for the days of ``readings``. The folders of other days are not even listed."""
+    spark = readings.sparkSession
+    wanted = {f"day={day}" for day in partitions_of(readings, by_day("sent_at"))}
+    folders = [f"{table}/{name}" for name in SharedPath(spark, table).names() if name in wanted]
+    reader = spark.read.schema(readings.schema).option("basePath", table)
+    return reader.parquet(*folders) if folders else empty_table(spark, readings.schema)
+
+
 def _last_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, PUBLISHER, "arrival_seq")

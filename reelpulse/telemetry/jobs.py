@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.instants import utc_date
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.snapshots import SnapshotTable, by_bucket, by_day, partitions_of
-from reelpulse.sources.tables import replace_partitions
+from reelpulse.sources.tables import replace_partitions, stored_like
 from reelpulse.telemetry.messages import ENVELOPE, envelopes, keyed
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, validated
 from reelpulse.telemetry.series import distinct_readings, hourly_stats
@@ -61,12 +61,11 @@ def update_hourly_stats(log: DataFrame, output: str) -> DataFrame:
 
     Keeping the readings is what lets a late row, or a row that an earlier load held too, count exactly once.
     """
-    spark = log.sparkSession
-    readings = SnapshotTable(spark, f"{output}/readings", by_day("sent_at"))
-    hourly = SnapshotTable(spark, f"{output}/hourly", by_day("hour_start"))
+    readings = SnapshotTable(log.sparkSession, f"{output}/readings", by_day("sent_at"))
     days = readings.merge(log.select(*IDENTITY, *MEASURES), distinct_readings)
-    hourly.replace(hourly_stats(readings.read(days)), days)
-    return hourly.read()
+    summary = hourly_stats(readings.read(days)).withColumn("day", utc_date("hour_start"))
+    replace_partitions(summary, output, "hourly", "day")
+    return stored_like(summary, f"{output}/hourly").drop("day")
 
 
 def _sensor_totals(entries: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import DAY, HOUR, MICROS, MINUTE, micros_between, period_start, utc_date
 from reelpulse.functions.numbers import finite, is_finite
-from reelpulse.operators.ordered import along_groups, last_known, previous, running_sum
+from reelpulse.operators.ordered import along_groups, last_known
 from reelpulse.operators.rolling import trailing_stats
+from reelpulse.operators.runs import Total, collapse_runs
 from reelpulse.sources.scratch import stage
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, PUBLISHER, side_of_range
 
@@ -31,42 +34,36 @@ def side_of_own_range() -> Column:
     return F.coalesce(*[F.when(F.col("measure") == name, side_of_range(F.col("value"), name)) for name in MEASURES])
 
 
+def run_extent() -> dict[str, Total]:
+    """The totals that say when a run of readings ended and how many it has."""
+    return {"ended_at": (F.max, F.col("sent_at")), "readings": (F.sum, F.lit(1))}
+
+
 def publisher_runs(log: DataFrame) -> DataFrame:
     """Each publisher's runs between restarts, with the sequence numbers that are missing from them."""
-    restarts = F.when(F.col("seq") > F.col("seq_before"), 0).otherwise(1)
-    numbered = along_groups(
-        stage(distinct_readings(log, [])),
-        PUBLISHER,
-        SENDING_ORDER,
-        {"seq_before": previous(F.col("seq"))},
-        {"run_no": running_sum(restarts)},
-    )
-    return (
-        numbered.groupBy(*PUBLISHER, "run_no")
-        .agg(
-            F.min("sent_at").alias("started_at"),
-            F.max("sent_at").alias("ended_at"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.count("*").alias("readings"),
-        )
-        .withColumn("missing", F.col("last_seq") - F.col("first_seq") - F.col("readings") + 1)
+    readings = stage(distinct_readings(log, []))
+    runs = collapse_runs(readings, PUBLISHER, SENDING_ORDER, F.col("seq"), operator.lt, run_extent())
+    return runs.select(
+        *PUBLISHER,
+        "run_no",
+        F.col("sent_at").alias("started_at"),
+        "ended_at",
+        F.col("first_state").alias("first_seq"),
+        F.col("last_state").alias("last_seq"),
+        "readings",
+        (F.col("last_state") - F.col("first_state") - F.col("readings") + 1).alias("missing"),
     )
 
 
-def hourly_stats(log: DataFrame) -> DataFrame:
-    """Each sensor's readings, summarised per UTC hour."""
-    return (
-        distinct_readings(log)
-        .groupBy("sensor_id", period_start("sent_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("humidity").alias("avg_humidity"),
-            F.min("voltage").alias("min_voltage"),
-        )
+def hourly_stats(readings: DataFrame) -> DataFrame:
+    """The rows of ``distinct_readings``, summarised per sensor and UTC hour."""
+    return readings.groupBy("sensor_id", period_start("sent_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("readings"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.min("voltage").alias("min_voltage"),
     )
 
 
@@ -79,26 +76,22 @@ def rolling_temperature(log: DataFrame, seconds: int = 10 * MINUTE) -> DataFrame
 
 def out_of_range_episodes(log: DataFrame) -> DataFrame:
     """The stretches in which a publisher's measure stayed on one side of its normal range."""
-    value, side = F.col("value"), F.col("side")
-    numbered = along_groups(
-        per_measure(stage(distinct_readings(log))).withColumn("side", side_of_own_range()),
-        [*PUBLISHER, "measure"],
-        SENDING_ORDER,
-        {"side_before": previous(side)},
-        {"stretch": running_sum(F.when(side == F.col("side_before"), 0).otherwise(1))},
-    )
-    episodes = (
-        numbered.where(side != "normal")
-        .groupBy(*PUBLISHER, "measure", "stretch", "side")
-        .agg(
-            F.min("sent_at").alias("started_at"),
-            F.min_by("seq", F.struct(*SENDING_ORDER)).alias("first_seq"),
-            F.max("sent_at").alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.when(side == "low", F.min(value)).otherwise(F.max(value)).alias("extreme"),
-        )
+    values = per_measure(stage(distinct_readings(log)))
+    # Null for a normal value. Such values form stretches too, which are dropped at the end.
+    is_high = F.when(side_of_own_range() != "normal", side_of_own_range() == "high")
+    extremes = {"lowest": (F.min, F.col("value")), "highest": (F.max, F.col("value"))}
+    series = [*PUBLISHER, "measure"]
+    stretches = collapse_runs(values, series, SENDING_ORDER, is_high, F.equal_null, run_extent() | extremes)
+    high = F.col("first_state")
+    return stretches.where(high.isNotNull()).select(
+        *series,
+        F.col("sent_at").alias("started_at"),
+        F.col("seq").alias("first_seq"),
+        "ended_at",
+        F.when(high, "high").otherwise("low").alias("side"),
+        "readings",
+        F.when(high, F.col("highest")).otherwise(F.col("lowest")).alias("extreme"),
     )
-    return episodes.select(*PUBLISHER, "measure", "started_at", "first_seq", "ended_at", "side", "readings", "extreme")
 
 
 def forward_fill(log: DataFrame) -> DataFrame:

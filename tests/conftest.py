@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from reelpulse.operators.ordered import SINGLE_BLOCK_SETTING
+from reelpulse.operators.blocks import SINGLE_BLOCK_SETTING
 from reelpulse.session import build_session
 
 

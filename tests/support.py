@@ -6,13 +6,17 @@ import csv
 import io
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from reelpulse.sources.files import SharedPath
 from reelpulse.sources.tables import FILM_COLUMNS, SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -79,6 +83,24 @@ def visit(arrival: int, seconds: float, forwarded: str | None, peer: str = "192.
     return arrival, at(seconds), forwarded, peer
 
 
+@contextmanager
+def setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def stopping_before_publishing():
+    """The job inside stops at the worst moment: its data is written, but not yet marked as finished."""
+    stop = mock.patch.object(SharedPath, "publish_text", side_effect=RuntimeError("stopped by the test"))
+    with stop, pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*[column.to_pylist() for column in table.columns]))
