@@ -22,7 +22,8 @@ def climate_clusters(log: DataFrame, k: int = 4, attempts: int = 3) -> DataFrame
     """
     means = [F.avg(measure).alias(name) for name, measure in MEANS.items()]
     publishers = stage(distinct_readings(log, list(MEANS.values())).groupBy(*PUBLISHER).agg(*means).dropna())
-    size, *moments = publishers.agg(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in MEANS]).first()
+    spreads = [F.struct(F.avg(name), F.stddev_pop(name)) for name in MEANS]
+    size, *moments = publishers.agg(F.count("*"), *spreads).first()
     if size < 2:
         return publishers.withColumn("cluster", F.lit(0))
 

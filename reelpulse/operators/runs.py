@@ -37,7 +37,7 @@ def collapse_runs(
         state.alias("last_state"),
         *[value.alias(name) for name, (_, value) in totals.items()],
     )
-    opens = F.when(continues(F.col("_before"), F.col("first_state")), 0).otherwise(1)
+    opens = F.when((F.col("_place") > 1) & continues(F.col("_before"), F.col("first_state")), 0).otherwise(1)
     merged = [
         *[F.min_by(name, "_place").alias(name) for name in (*order, "first_state")],
         F.max_by("last_state", "_place").alias("last_state"),

@@ -45,6 +45,5 @@ def frequent_items(rows: DataFrame, name: str, share: float) -> DataFrame:
         F.sum("cells").alias("total"),
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
-    return merged.select(F.inline(estimates).alias(name, "estimated_count"), "total").where(
-        F.col("estimated_count") / F.col("total") >= share
-    )
+    is_frequent = F.isnotnull(name) & (F.try_divide("estimated_count", "total") >= share)
+    return merged.select(F.inline(estimates).alias(name, "estimated_count"), "total").where(is_frequent)

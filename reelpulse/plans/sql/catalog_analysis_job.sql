@@ -32,6 +32,7 @@ FROM entries
 WHERE n IS NOT NULL
 QUALIFY position <= 10
 UNION ALL
-SELECT 'country', (row_number() OVER (ORDER BY country, place))::INTEGER AS position, country, title, n, rating, collects
+SELECT
+    'country', (row_number() OVER (ORDER BY country, place))::INTEGER AS position, country, title, n, rating, collects
 FROM by_country
 QUALIFY position <= 60

@@ -1,4 +1,6 @@
-WITH received AS (SELECT sensor_id, edge_node, seq, sent_at, count(*) AS copies FROM ({{received_readings}}) GROUP BY ALL),
+WITH received AS (
+    SELECT sensor_id, edge_node, seq, sent_at, count(*) AS copies FROM ({{received_readings}}) GROUP BY ALL
+),
 sent AS (SELECT DISTINCT sensor_id, edge_node, seq, sent_at, true AS in_log FROM sensor_readings)
 SELECT
     sensor_id, edge_node, count(in_log) AS logged, count(copies) FILTER (in_log) AS delivered,

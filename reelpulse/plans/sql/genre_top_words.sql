@@ -1,6 +1,7 @@
 WITH raw AS (FROM films),
 words AS (
-    SELECT genres, lower(unnest(regexp_extract_all(summary, '[0-9A-Za-z\x{4E00}-\x{9FA5}]+'))) AS word FROM ({{blanked}})
+    SELECT genres, lower(unnest(regexp_extract_all(summary, '[0-9A-Za-z\x{4E00}-\x{9FA5}]+'))) AS word
+    FROM ({{blanked}})
 ),
 overall AS (SELECT word, count(*) / sum(count(*)) OVER () AS share FROM words GROUP BY word),
 in_genre AS (

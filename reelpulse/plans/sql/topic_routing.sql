@@ -1,12 +1,13 @@
 WITH checked AS (
     SELECT
         filter_id, topic_filter, string_split(topic_filter, '/') AS levels,
-        coalesce(topic_filter <> '' AND regexp_full_match(topic_filter, '(([^/+#]*|\+)/)*([^/+#]*|\+|#)'), false) AS valid
+        coalesce(regexp_full_match(nullif(topic_filter, ''), '(([^/+#]*|\+)/)*([^/+#]*|\+|#)'), false) AS valid
     FROM topic_filters
 ),
 patterns AS (
     SELECT *, array_to_string([
-        CASE level WHEN '+' THEN '/[^/]*' WHEN '#' THEN '(/.*)?' ELSE '/' || regexp_escape(level) END FOR level IN levels
+        CASE level WHEN '+' THEN '/[^/]*' WHEN '#' THEN '(/.*)?' ELSE '/' || regexp_escape(level) END
+        FOR level IN levels
     ], '') AS pattern
     FROM checked
 ),

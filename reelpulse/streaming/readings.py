@@ -25,7 +25,7 @@ from reelpulse.streaming.runner import (
 )
 from reelpulse.telemetry.jobs import STATE_BUCKETS
 from reelpulse.telemetry.messages import SENSOR_TOPICS
-from reelpulse.telemetry.readings import IDENTITY, PUBLISHER, received_readings, side_of_range
+from reelpulse.telemetry.readings import IDENTITY, MEASURES, PUBLISHER, received_readings, side_of_range
 
 
 def keep_windows(

@@ -79,7 +79,8 @@ _BODIES = [
     payload("a", 9, 0, timestamp="1969-12-31T23:59:59.5Z"),
     payload("a", 10, 0, timestamp="2036-02-07T06:28:16Z"),
 ]
-_TOPICS = ["edge/sensor", "edge/sensor/", "edge/sensors/a", "Edge/Sensor/a", "$SYS/x", "", "/", "edge/+/#", "edge/sensor//a"]
+_TOPICS = ["edge/sensor", "edge/sensor/", "edge/sensors/a", "Edge/Sensor/a", "edge/sensor//a"]
+_TOPICS += ["$SYS/x", "", "/", "edge/+/#"]
 
 MESSAGES = [
     *[message(LATE + place, 0, body) for place, body in enumerate(_BODIES)],
@@ -118,7 +119,8 @@ VISITS = [
     visit(LATE + 7, 60, "  "),
 ]
 
-_FILTERS = ["#", "+", "+/+", "/", "/#", "+/#", "#/", "##", "a#", "+a", "edge/+/+", "edge/+/#", "$SYS/+", "edge/sensor//+"]
+_FILTERS = ["#", "+", "+/+", "/", "/#", "+/#", "edge/+/+", "edge/+/#", "$SYS/+", "edge/sensor//+"]
+_FILTERS += ["#/", "##", "a#", "+a"]
 
 TABLES = {
     "films": FILMS,

@@ -12,8 +12,9 @@ from tests.support import arrow_table, csv_text, film, message, payload, reading
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
+    sent = [message(1, 0, payload("a", 1, 0)), message(2, 0, payload("b", 1, 0), "lab/b")]
     inputs = {
-        "messages": arrow_table([message(1, 0, payload("a", 1, 0)), message(2, 0, payload("b", 1, 0), "lab/b")], MESSAGES),
+        "messages": arrow_table(sent, MESSAGES),
         "logs": arrow_table([reading("a", 1, 0)], READINGS),
         "visits": arrow_table([visit(1, 0, "someone")], VISITS),
     }

@@ -100,14 +100,16 @@ def test_decoding_drops_the_bytes_that_python_drops(spark):
     # Deliberately corrupted bytes, made up for the test.
     chance = random.Random(1)
     telling = b"\x00a$\\\x7f\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xdf\xe0\xe6\xed\xef\xf0\xf1\xf4\xf5\xff"
-    samples = [bytes(chance.choices(telling, k=chance.randrange(12))) for _ in range(5000)] + [b"\xe6\xb8\xa9\xff" * 20_000]
+    samples = [bytes(chance.choices(telling, k=chance.randrange(12))) for _ in range(5000)]
+    samples.append(b"\xe6\xb8\xa9\xff" * 20_000)
     assert_maps(spark, payloads.decode_utf8, {sample: sample.decode(errors="ignore") for sample in samples}, "binary")
 
 
 def damaged_payloads() -> list[str]:
     """Payloads made up for the test and then deliberately corrupted, except after the closing brace."""
     chance = random.Random(2)
-    splinters = [*'"\\\',:{[]. -+e0\t温', "", "null", "NaN", "+INF", "-Infinity", "true", '"seq": 7, ', '"sensor_id": 7, ']
+    splinters = [*'"\\\',:{[]. -+e0\t温', "", "null", "NaN", "+INF", "-Infinity", "true"]
+    splinters += ['"seq": 7, ', '"sensor_id": 7, ']
     usual = payload("a 1", 12, 0, temperature=-20.5).decode()
     texts = {
         usual,
@@ -178,10 +180,11 @@ def test_both_ways_of_matching_topics_agree_with_a_walk_over_the_levels(spark):
     names = paths(["a", "", "$a", ".", "+", "#"], range(1, 4))
     stems = [stem for stem in paths(["a", "", "$a", ".", "+"], range(1, 3)) if stem]
     patterns = ["#", "/#", *stems, *[f"{stem}/#" for stem in stems]]
-    expected = [(at, name) for at, pattern in enumerate(patterns) for name in names if subscription_receives(pattern, name)]
+    numbered = list(enumerate(patterns))
+    expected = [(n, name) for n, pattern in numbered for name in names if subscription_receives(pattern, name)]
 
     table = frame(spark, [(name,) for name in names], "topic string")
-    filters = frame(spark, list(enumerate(patterns)), "filter_id bigint, topic_filter string")
+    filters = frame(spark, numbered, "filter_id bigint, topic_filter string")
     assert_same_rows(matching_filters(table, filters), expected)
     verdicts = F.array(*[topics.matches_filter(F.col("topic"), pattern) for pattern in patterns])
     assert_same_rows(table.select(F.posexplode(verdicts), "topic").where("col").drop("col"), expected)

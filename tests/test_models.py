@@ -124,7 +124,7 @@ def daily_log(hours: int, sensors: int = 6) -> dict[tuple[str, int], list]:
     for sensor in range(sensors):
         for seq in range(4 * hours):
             wave = math.sin(2 * math.pi * (seq / 96 + 0.3))
-            measures = 24 + sensor + 2 * wave + chance.gauss(0, 0.1), 55 - 4 * wave + chance.gauss(0, 0.5), 4 - seq / 999
+            measures = chance.gauss(24 + sensor + 2 * wave, 0.1), chance.gauss(55 - 4 * wave, 0.5), 4 - seq / 999
             log[f"s{sensor}", seq] = list(reading(f"s{sensor}", seq, seq * 900, *[round(x, 2) for x in measures]))
     return log
 

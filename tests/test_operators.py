@@ -33,7 +33,8 @@ def test_lookup_join_is_an_inner_join_however_many_keys_are_hot(spark, hot_keys)
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     chain = random.Random(7).sample([f"c{number:03}" for number in range(100)], 100)
     spokes = [f"s{number:02}" for number in range(50)]
-    teams = [*map(list, zip(chain, chain[1:])), *[["the hub", spoke] for spoke in spokes], ["loner"], ["loner"], [], None]
+    teams = [*map(list, zip(chain, chain[1:])), *[["the hub", spoke] for spoke in spokes]]
+    teams += [["loner"], ["loner"], [], None]
     expected = [(node, "c000", 100) for node in chain] + [(node, "s00", 51) for node in [*spokes, "the hub"]]
     assert_same_rows(connected_components(teams_of(spark, teams)), [*expected, ("loner", "loner", 1)])
 
@@ -55,7 +56,8 @@ def test_page_rank_with_a_hub_in_several_shards(spark):
 def test_correlations_with_ties_gaps_and_constants(spark):
     chance = random.Random(8)
     rows = [(float(x // 9), chance.choice([None, math.inf, math.nan, x * x, 5.0, 1e9]), 0.1, None) for x in range(300)]
-    result = correlations(frame(spark, rows, "x double, y double, flat double, void double"), ["x", "y", "flat", "void"])
+    table = frame(spark, rows, "x double, y double, flat double, void double")
+    result = correlations(table, table.columns)
     both = pd.DataFrame([row[:2] for row in rows if row[1] is not None and math.isfinite(row[1])])
     expected = [
         ("x", "y", len(both), both.corr().loc[0, 1], both.rank().corr().loc[0, 1]),
@@ -82,7 +84,8 @@ def test_frequent_items_of_nothing(spark):
 
 
 def test_cardinality_is_within_five_percent(spark):
-    table = spark.range(90_000).selectExpr("string(id) AS many", "string(id % 3) AS few", "' ' AS blank", "id % 7 AS `a.b`")
+    columns = ["string(id) AS many", "string(id % 3) AS few", "' ' AS blank", "id % 7 AS `a.b`"]
+    table = spark.range(90_000).selectExpr(*columns)
     profile = {field: rest for field, *rest in rows_of(profiling.cardinality_profile(table))}
     assert profile == {
         "many": [90_000, pytest.approx(90_000, rel=0.05)],
@@ -95,7 +98,8 @@ def test_cardinality_is_within_five_percent(spark):
 def test_most_similar_equals_comparing_every_pair(spark):
     chance = random.Random(10)
     standings = {f"i{number:02}": chance.choice([None, 1, 2, 3]) for number in range(70)}
-    choices = {"colour": ["red"] * 5 + ["blue", "green", "grey"], "tag": [f"t{number}" for number in range(40)] + ["red"]}
+    tags = [f"t{number}" for number in range(40)]
+    choices = {"colour": ["red"] * 5 + ["blue", "green", "grey"], "tag": [*tags, "red"]}
     traits = {
         (item, facet, trait)
         for item in standings
@@ -113,8 +117,9 @@ def test_most_similar_equals_comparing_every_pair(spark):
 
     expected = []
     for item in standings:
-        ranked = sorted((-similarity(item, other), -(standings[other] or 0), other) for other in standings.keys() - {item})
+        others = standings.keys() - {item}
+        ranked = sorted((-similarity(item, other), -(standings[other] or 0), other) for other in others)
         expected += [(item, place, other, -score) for place, (score, _, other) in enumerate(ranked[:4], start=1)]
     items = frame(spark, list(standings.items()), "item string, standing int")
-    found = most_similar(items, frame(spark, sorted(traits), "item string, facet string, trait string"), list(choices), 4)
-    assert_same_rows(found, expected)
+    listed = frame(spark, [(*row, None) for row in traits], "item string, facet string, trait string, prevalence int")
+    assert_same_rows(most_similar(items, listed, list(choices), 4), expected)

@@ -153,12 +153,14 @@ def test_trailing_stats_include_both_ends_and_simultaneous_rows(either_way):
     for key, moment, tie, _ in rows:
         in_period = [row[3] for row in rows if row[0] == key and 0 <= (moment - row[1]).total_seconds() <= 20]
         known = [value for value in in_period if value is not None]
-        expected.append((key, moment, tie, len(known), statistics.mean(known) if known else None, max(known, default=None)))
+        mean = statistics.mean(known) if known else None
+        expected.append((key, moment, tie, len(known), mean, max(known, default=None)))
     assert_same_rows(trailing_stats(table, ["key"], "moment", ["tie"], "value", 20), expected)
 
 
 def test_spans_and_pauses_part_only_beyond_the_gap(spark):
-    events = frame(spark, [("a", at(t)) for t in (0, 9, 9, 19, 29.000001, 60)] + [("b", at(5))], "key string, t timestamp")
+    rows = [("a", at(seconds)) for seconds in (0, 9, 9, 19, 29.000001, 60)] + [("b", at(5))]
+    events = frame(spark, rows, "key string, t timestamp")
     spans = merge_spans(as_spans(events, ["key"], "t"), ["key"], 10)
     expected = [("a", at(0), at(19), 4), ("a", at(29.000001), at(29.000001), 1), ("a", at(60), at(60), 1)]
     assert_same_rows(spans, [*expected, ("b", at(5), at(5), 1)])

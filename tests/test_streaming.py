@@ -123,13 +123,9 @@ def test_copies_are_recognised_after_a_stop_however_late(site):
 
 def test_either_stream_may_be_ahead_in_the_delivery_match(site, tmp_path):
     logs = str(tmp_path / "logs")
-    batches = [
-        ([reading("a", 1, 0), reading("a", 3, 0)], [message(8, -600, payload("a", 2, 0)), message(9, 0, payload("a", 4, 0))]),
-        ([reading("a", 2, 0), reading("a", 1, 0)], [message(6, 600, payload("a", 1, 0)), message(7, 601, payload("a", 3, 0))]),
-    ]
-    for logged, received in batches:
-        land_parquet(frame(site.spark, logged, READINGS), logs)
-        site.land(received, MESSAGES)
+    for logged, received in ([1, 3], [(8, -600, 2), (9, 0, 4)]), ([2, 1], [(6, 600, 1), (7, 601, 3)]):
+        land_parquet(frame(site.spark, [reading("a", seq, 0) for seq in logged], READINGS), logs)
+        site.land([message(arrival, delay, payload("a", seq, 0)) for arrival, delay, seq in received], MESSAGES)
         site.run_twice(readings.match_deliveries, logs)
     verdicts = readings.read_verdicts(site.spark, site.output).select("seq", "on_time", "arrival_seq")
     assert_same_rows(verdicts, [(1, True, 6), (2, True, 8), (3, False, None)])
@@ -149,8 +145,9 @@ def test_alerts_remember_each_publisher_and_survive_a_stop_midway(site):
 
 
 def test_the_counter_counts_a_replayed_batch_once(site):
-    site.feed(visits.keep_counter, VISITS, [visit(35, 0, "198.51.100.7, 192.0.2.2")], [visit(10, 5, None), visit(20, 9, "")])
-    assert rows_of(site.table("counter")) == [(3, "198.51.100.7, 192.0.2.2")]
+    chain = "198.51.100.7, 192.0.2.2"
+    site.feed(visits.keep_counter, VISITS, [visit(35, 0, chain)], [visit(10, 5, None), visit(20, 9, "")])
+    assert rows_of(site.table("counter")) == [(3, chain)]
 
 
 def test_replies_count_on_after_a_stop_midway(site):
@@ -182,7 +179,8 @@ def test_the_rate_drops_no_visit_for_lateness(site):
 
 def test_the_genre_report_counts_no_file_twice(site):
     for number, rating in enumerate(["6", "9"]):
-        Path(site.source, f"{number}.csv").write_text(csv_text([film("1", rating_score=rating, genres="a", summary="\n")]))
+        record = film("1", rating_score=rating, genres="a", summary="\n")
+        Path(site.source, f"{number}.csv").write_text(csv_text([record]))
         site.run_twice(catalog.keep_genre_stats)
     assert rows_of(site.table("genres")) == [("a", 2, 7.5, None)]
 

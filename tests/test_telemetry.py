@@ -32,19 +32,20 @@ DAY = 86_400
 def test_envelopes_are_one_line_of_json_each(spark, tmp_path):
     sent = [*awkward_rows.MESSAGES, message(1, 0.12, "温\r\n\x00😀 ".encode(), "edge/sensor/温")]
     envelopes = rows_of(jobs.export_envelopes(frame(spark, sent, MESSAGES), str(tmp_path)))
-    expected = [(arrival, moment.isoformat(), topic, body.decode(errors="ignore")) for arrival, moment, topic, body in sent]
+    expected = [(seq, moment.isoformat(), topic, body.decode(errors="ignore")) for seq, moment, topic, body in sent]
     assert_same_rows([envelope[:4] for envelope in envelopes], expected)
     for _, *members, record in envelopes:
         assert list(json.loads(record).items()) == list(zip(["received_at", "topic", "payload"], members))
         assert all(character in record for character in members[2] if not character.isascii())
-    lines = [line.decode() for file in (tmp_path / "envelopes").glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = [line.decode() for file in tmp_path.glob("envelopes/part-*") for line in file.read_bytes().splitlines()]
     assert sorted(lines) == sorted(envelope[4] for envelope in envelopes)
 
 
 def test_readings_are_filed_by_day_and_the_rest_keep_their_bytes(spark, tmp_path):
     # The corrupted payload is made up for the test.
     broken, too_hot = b"\xff{", payload("a", 3, 0, temperature=35.1)
-    sent = [message(1, -1, payload("a", 1, 5)), message(2, 0, payload("a", 2, 0)), message(3, 0, too_hot), message(4, 0, broken)]
+    sent = [message(1, -1, payload("a", 1, 5)), message(2, 0, payload("a", 2, 0))]
+    sent += [message(3, 0, too_hot), message(4, 0, broken)]
     for _ in range(2):
         jobs.load_readings(frame(spark, sent, MESSAGES), str(tmp_path))
         stored = spark.read.parquet(str(tmp_path / "readings")).select("seq", "received_on")
@@ -79,7 +80,8 @@ def test_late_log_rows_rewrite_only_their_day(spark, tmp_path):
     untouched = files_of_second_day()
     late = [first[0], reading("a", 2, 3599, 22.0), reading("a", 3, 5, math.nan, None, 3.2)]
     summary = jobs.update_hourly_stats(frame(spark, late, READINGS), str(tmp_path))
-    assert_same_rows(summary, [("a", at(0), 3, 21.0, 20.0, 22.0, 50.0, 3.2), ("a", at(DAY), 1, 30.0, 30.0, 30.0, 50.0, 3.7)])
+    expected = [("a", at(0), 3, 21.0, 20.0, 22.0, 50.0, 3.2), ("a", at(DAY), 1, 30.0, 30.0, 30.0, 50.0, 3.7)]
+    assert_same_rows(summary, expected)
     assert files_of_second_day() == untouched
 
 
