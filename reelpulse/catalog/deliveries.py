@@ -11,12 +11,11 @@ from reelpulse.functions.cells import is_blank
 from reelpulse.sources.csv_files import list_deliveries, read_deliveries
 from reelpulse.sources.files import SharedPath
 from reelpulse.sources.scratch import stage
-from reelpulse.sources.snapshots import SnapshotTable, by_bucket
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import FILM_COLUMNS, FILMS, empty_table, replace_partitions, replace_table
 
 VERDICTS = ("accepted", "bad_shape", "no_director", "bad_number")
 LEDGER_SCHEMA = ", ".join(f"{name} bigint" for name in ("file_id", "records", *VERDICTS))
-CATALOG_BUCKETS = 8
 
 
 def with_verdicts(delivered: DataFrame) -> DataFrame:
@@ -59,22 +58,28 @@ def load_validated(spark: SparkSession, source: str, output: str) -> DataFrame:
     return _ledger(spark, output, load + 1)
 
 
-def start_catalog(raw: DataFrame, output: str, buckets: int = CATALOG_BUCKETS) -> DataFrame:
-    """Put the raw catalogue into the stored one as its oldest source, and return the stored catalogue."""
-    return _merge(versions.as_oldest_source(raw), output, buckets)
+def start_catalog(raw: DataFrame, output: str) -> None:
+    """Put the raw catalogue into the table ``latest`` as its oldest source."""
+    _merge(versions.as_oldest_source(raw), output)
 
 
-def merge_deliveries(spark: SparkSession, source: str, output: str, buckets: int = CATALOG_BUCKETS) -> DataFrame:
-    """Merge the deliveries in ``source`` into the stored catalogue, and return it: the latest record of each film."""
-    delivered = read_deliveries(spark, source, FILMS).select(*FILM_COLUMNS, "file_id")
-    return _merge(stage(delivered), output, buckets)
+def merge_deliveries(spark: SparkSession, source: str, output: str) -> None:
+    """Merge deliveries into the table ``latest``. Records without an id are quarantined in ``unidentified``."""
+    _merge(stage(read_deliveries(spark, source, FILMS).select(*FILM_COLUMNS, "file_id")), output)
 
 
-def _merge(records: DataFrame, output: str, buckets: int) -> DataFrame:
-    replace_partitions(records.where(is_blank(F.col("movie_id"))), output, "quarantine", "file_id")
-    catalog = SnapshotTable(records.sparkSession, f"{output}/catalog", by_bucket(buckets, "movie_id"))
-    catalog.merge(identified(records), versions.latest)
-    return catalog.read()
+def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """The stored catalogue: the latest record of every film, with the ``file_id`` that delivered it."""
+    return _latest(spark, output).read()
+
+
+def _latest(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/latest", versions.latest)
+
+
+def _merge(records: DataFrame, output: str) -> None:
+    replace_partitions(records.where(is_blank(F.col("movie_id"))), output, "unidentified", "file_id")
+    _latest(records.sparkSession, output).merge(identified(records))
 
 
 def _finish_mark(output: str, load: int) -> str:

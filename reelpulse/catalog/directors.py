@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.lists import names
-from reelpulse.operators.graph import connected_components, page_rank
+from reelpulse.operators.centrality import page_rank
+from reelpulse.operators.components import connected_components
 from reelpulse.operators.sorting import Descending, sort_key
 
 

@@ -6,7 +6,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.catalog import deliveries
 from reelpulse.catalog import jobs as catalog_jobs
@@ -17,7 +17,6 @@ from reelpulse.models.ratings import learn_ratings
 from reelpulse.plans.index import all_queries
 from reelpulse.session import build_session
 from reelpulse.sources.console import show
-from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, replace_table
 from reelpulse.streaming import catalog, messages, readings, visits
 from reelpulse.streaming.runner import Pace
@@ -57,6 +56,23 @@ OTHER_STREAMS = {
     "visit-rate": visits.keep_rate,
     "genre-report": catalog.keep_genre_stats,
 }
+# How to read the tables that incremental jobs keep.
+READERS = {
+    "latest": deliveries.read_latest,
+    "sensors": telemetry_jobs.read_sensor_state,
+    "state": messages.read_state,
+    "recent": messages.read_recent,
+    "log": messages.read_log,
+    "windows": readings.read_windows,
+    "readings": readings.read_unique,
+    "verdicts": readings.read_verdicts,
+    "alerts": readings.read_alerts,
+    "counter": visits.read_counter,
+    "replies": visits.read_replies,
+    "sessions": visits.read_sessions,
+    "rate": visits.read_rate,
+    "genres": catalog.read_genre_stats,
+}
 
 OPTIONS = {
     "input": {"required": True, "help": "the file or folder to read"},
@@ -73,7 +89,12 @@ OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    given = vars(options)
+    for read, written in ("input", "output"), ("input", "save"), ("output", "save"):
+        if _lies_in(given.get(read), given.get(written)):
+            parser.error(f"--{read} must lie outside --{written}, where tables are replaced")
     spark = SparkSession.getActiveSession() or build_session(f"reelpulse {options.command}")
     options.run(spark, options)
 
@@ -109,7 +130,7 @@ def build_parser() -> ArgumentParser:
         for name, job in jobs.items():
             add(name, job, run, *options)
     add("query", _query, _query, "input", "save").add_argument("name", choices=sorted(all_queries()), metavar="name")
-    add("show", _show, _show, "input")
+    add("show", _show, _show, "output", "save").add_argument("table", choices=list(READERS))
     return parser
 
 
@@ -119,7 +140,7 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 def _analyse(spark: SparkSession, options: Namespace) -> None:
     for name, report in vars(catalog_jobs.analyse(spark, options.input)).items():
-        show(name, replace_table(report, options.save, name) if options.save else report)
+        _deliver(name, report, options)
 
 
 def _count_words(spark: SparkSession, options: Namespace) -> None:
@@ -160,10 +181,17 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[options.name](spark, options.input)
-    show(options.name, replace_table(result, options.save, options.name) if options.save else result)
+    _deliver(options.name, all_queries()[options.name](spark, options.input), options)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
-    """Print the first rows of a table that an incremental job keeps up to date."""
-    show(options.input, SnapshotTable(spark, options.input).read())
+    """Print the first rows of a table that an incremental job keeps in its output folder."""
+    _deliver(options.table, READERS[options.table](spark, options.output), options)
+
+
+def _deliver(name: str, result: DataFrame, options: Namespace) -> None:
+    show(name, replace_table(result, options.save, name) if options.save else result)
+
+
+def _lies_in(path: str | None, folder: str | None) -> bool:
+    return bool(path and folder) and f"{path}/".startswith(f"{folder.rstrip('/')}/")

@@ -1,4 +1,4 @@
-"""Undirected graphs given as teams: rows with an array of distinct ``members`` who are all linked to each other."""
+"""Connected components of a graph given as teams: rows whose distinct ``members`` are all linked to each other."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from reelpulse.operators.joins import join_lookup
 from reelpulse.sources.scratch import stage
 
-# A node's neighbours are stored in shards of about this many, so that many tasks share the work on a hub.
-NEIGHBOURS_PER_SHARD = 2_000
-ITERATIONS_PER_STAGE = 5
-
 
 def connected_components(teams: DataFrame) -> DataFrame:
     """Each ``node`` with the least node it can reach, its ``component``, and that component's ``size``.
@@ -33,38 +29,6 @@ def connected_components(teams: DataFrame) -> DataFrame:
     return join_lookup(labels, sizes, ["component"], "size").select("node", "component", "size")
 
 
-def page_rank(
-    teams: DataFrame, iterations: int, damping: float, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
-) -> DataFrame:
-    """Each linked ``node`` with its ``degree`` and its ``score`` after a fixed number of iterations."""
-    edges = stage(_team_edges(teams))
-    degrees = stage(edges.groupBy("node").agg(F.count("*").alias("degree")))
-    even_share = 1 / max(degrees.count(), 1)
-    shards = F.ceil(F.col("degree") / neighbours_per_shard)
-    adjacency = stage(
-        join_lookup(edges, degrees, ["node"], "degree")
-        .groupBy("node", F.pmod(F.xxhash64("neighbour"), shards).alias("shard"))
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-
-    shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-    gift = (F.col("score") / F.col("degree")).alias("gift")
-    new_score = ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")
-    scores = degrees.withColumn("score", F.lit(even_share))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_STAGE == 0:
-            scores = stage(scores)
-        # Links go both ways, so the gifts that a node receives also count its degree.
-        scores = (
-            scores.select("node", shard, gift)
-            .join(adjacency, ["node", "shard"])
-            .select(F.explode("neighbours").alias("node"), "gift")
-            .groupBy("node")
-            .agg(F.count("*").alias("degree"), new_score)
-        )
-    return scores
-
-
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each node's degree and the least of itself and its neighbours. An edge leads from a node to a lower one."""
     ends = edges.select(F.explode(F.array("node", "lower")).alias("node"), "lower")
@@ -83,14 +47,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
     linked = join_lookup(edges, lowest, ["node"], "degree")
     return linked.select(moved.alias("node"), F.col("least").alias("lower")).distinct()
-
-
-def _team_edges(teams: DataFrame) -> DataFrame:
-    """Every distinct link, in both directions. Equal teams are expanded once, however many rows name them."""
-    distinct = teams.where(F.size("members") > 1).select(F.sort_array("members").alias("members")).distinct()
-    return (
-        distinct.select(F.explode("members").alias("node"), "members")
-        .select("node", F.explode("members").alias("neighbour"))
-        .where(F.col("node") != F.col("neighbour"))
-        .distinct()
-    )

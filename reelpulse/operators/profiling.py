@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.cells import column, is_blank
 from reelpulse.functions.numbers import has_fraction, lenient_double, percent, strict_long
 from reelpulse.operators.cleaning import NumberReader, blanks_to_null
-from reelpulse.operators.sketches import distinct_sketch
+from reelpulse.operators.sketches import distinct_sketch, in_merge_groups
 
 STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 CELL_CLASSES = ("blank", "integer", "decimal", "text")
@@ -45,14 +45,18 @@ def incomplete_columns(profile: DataFrame) -> DataFrame:
 
 def cardinality_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of present cells and an estimate of their distinct values."""
+    parts = [
+        F.struct(F.count(column(name)).alias("cells"), distinct_sketch(column(name)).alias("sketch")).alias(name)
+        for name in rows.columns
+    ]
     counts = {
         name: {
-            "present_count": F.count(column(name)),
-            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(column(name))),
+            "present_count": F.coalesce(F.sum(column(name)["cells"]), F.lit(0)),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"])),
         }
         for name in rows.columns
     }
-    return _aggregate_to_rows(blanks_to_null(rows), "field", counts)
+    return _aggregate_to_rows(in_merge_groups(blanks_to_null(rows)).agg(*parts), "field", counts)
 
 
 def numeric_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:

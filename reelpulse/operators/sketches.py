@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
@@ -15,6 +15,11 @@ FREQUENT_ITEMS_ERROR = 3.5
 MERGE_GROUPS = 256
 
 
+def in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """The rows grouped for a first level of sketches, which a second aggregate over ``keys`` then merges."""
+    return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group", *keys)
+
+
 def distinct_sketch(value: Column) -> Column:
     """An aggregate HyperLogLog sketch of the non-null values. They are hashed first, or empty text would not count."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_PRECISION)
@@ -30,15 +35,9 @@ def frequent_items(rows: DataFrame, name: str, share: float) -> DataFrame:
     candidates = math.ceil(2 / share)
     # One null cell makes sure that even an empty table yields a sketch to merge.
     no_value = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None))
-    sketches = (
-        rows.select(name)
-        .union(no_value)
-        .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("_merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias("sketch"),
-            F.count(name).alias("cells"),
-        )
+    sketches = in_merge_groups(rows.select(name).union(no_value)).agg(
+        F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias("sketch"),
+        F.count(name).alias("cells"),
     )
     merged = sketches.agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),

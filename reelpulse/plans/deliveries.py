@@ -57,12 +57,12 @@ def catalog_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every film, after merging the deliveries into the stored catalogue."""
     output = scratch_path(spark, "upsert")
-    catalog = deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
+    deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
     for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
         inbox = scratch_path(spark, "inbox")
         land_deliveries(files, inbox)
-        catalog = deliveries.merge_deliveries(spark, inbox, output)
-    return catalog
+        deliveries.merge_deliveries(spark, inbox, output)
+    return deliveries.read_latest(spark, output)
 
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,30 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.csv_files import land_files
 from reelpulse.sources.scratch import scratch_path
-from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import read_table, spread
 from reelpulse.streaming import catalog, messages, readings, visits
 from reelpulse.streaming.backfill import Archive, backfill
-from reelpulse.streaming.runner import read_appended
 from reelpulse.telemetry.readings import MEASURES
 
 
 def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest message."""
-    output = _run(messages.ingest, _messages(spark, data_dir))
-    return SnapshotTable(spark, f"{output}/state").read()
+    return messages.read_state(spark, _run(messages.ingest, _messages(spark, data_dir)))
 
 
 def recent_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hundred messages of all sensors."""
-    output = _run(messages.keep_recent, _messages(spark, data_dir))
-    return SnapshotTable(spark, f"{output}/recent").read()
+    return messages.read_recent(spark, _run(messages.keep_recent, _messages(spark, data_dir)))
 
 
 def message_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of all subscribed messages, decoded and keyed."""
-    output = _run(messages.keep_log, _messages(spark, data_dir))
-    return spark.read.parquet(f"{output}/log")
+    return messages.read_log(spark, _run(messages.keep_log, _messages(spark, data_dir)))
 
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +48,17 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with which a publisher's temperature left its normal range or returned to it."""
-    return read_appended(spark, _run(readings.raise_alerts, _messages(spark, data_dir)), "alerts")
+    return readings.read_alerts(spark, _run(readings.raise_alerts, _messages(spark, data_dir)))
 
 
 def visit_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit counter and the last client."""
-    output = _run(visits.keep_counter, _visits(spark, data_dir))
-    return SnapshotTable(spark, f"{output}/counter").read()
+    return visits.read_counter(spark, _run(visits.keep_counter, _visits(spark, data_dir)))
 
 
 def visit_replies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every visit."""
-    return read_appended(spark, _run(visits.keep_replies, _visits(spark, data_dir)), "replies")
+    return visits.read_replies(spark, _run(visits.keep_replies, _visits(spark, data_dir)))
 
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +68,13 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_visit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits in five-minute windows that advance by the minute."""
-    output = _run(visits.keep_rate, _visits(spark, data_dir))
-    return SnapshotTable(spark, f"{output}/windows").read()
+    return visits.read_rate(spark, _run(visits.keep_rate, _visits(spark, data_dir)))
 
 
 def stream_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre report over all delivered CSV files."""
     files = Archive(read_table(spark, data_dir, "film_files"), "file_id", land_files)
-    output = _run(catalog.keep_genre_stats, files)
-    return SnapshotTable(spark, f"{output}/genres").read()
+    return catalog.read_genre_stats(spark, _run(catalog.keep_genre_stats, files))
 
 
 def _run(job: Callable[..., StreamingQuery], *archives: Archive) -> str:

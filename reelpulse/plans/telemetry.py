@@ -62,9 +62,9 @@ def sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's message count and latest message, merged from three loads of whole days, one of them twice."""
     output = scratch_path(spark, "state")
     loads = consecutive_loads(_subscribed(spark, data_dir), "received_at", 3, grain=DAY)
-    for load in loads:
+    for load in [*loads, loads[0]]:
         jobs.merge_sensor_state(load, output)
-    return jobs.merge_sensor_state(loads[0], output)
+    return jobs.read_sensor_state(spark, output)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes stored at and below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def any_data_file(self) -> str | None:
         """One file at or below this path that Spark would read, found without listing the whole tree."""
         listings = [self._files.listStatusIterator(self._path)] if self.exists() else []

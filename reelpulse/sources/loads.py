@@ -1,4 +1,4 @@
-"""Cutting an archived table into consecutive loads, to backfill an incremental job."""
+"""Loads: the portions in which an incremental job takes a table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.instants import utc_date
+
 
 def consecutive_loads(rows: DataFrame, by: str, count: int, grain: int = 1) -> list[DataFrame]:
     """``count`` loads of similar size that hold every row once, in rising order of an integer or timestamp column.
@@ -25,3 +27,8 @@ def consecutive_loads(rows: DataFrame, by: str, count: int, grain: int = 1) -> l
     inner = [(position >= low) & (position < high) for low, high in pairwise(bounds)]
     ranges = [position.isNull() | (position < bounds[0]), *inner, position >= bounds[-1]]
     return [rows.where(in_range) for in_range in ranges]
+
+
+def days_in(rows: DataFrame, instant: str) -> set[str]:
+    """The UTC dates, as ISO text, on which a timestamp column falls: one per day, however many rows there are."""
+    return {day for (day,) in rows.select(utc_date(instant).cast("string")).distinct().collect()}

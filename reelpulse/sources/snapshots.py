@@ -1,146 +1,149 @@
-"""Parquet tables that incremental jobs can update all at once or not at all.
+"""Parquet tables that incremental jobs update all at once or not at all.
 
-An update writes the partitions it touches to a new folder, then publishes a small version file that names the
-current folder of every partition. Readers follow the newest version file, so an update that stops midway changes
-nothing. The same file carries the job's progress, such as its last batch, which makes a repeated load harmless.
-A table has one writer at a time.
+An update writes new folders and then publishes a small version file that lists the table's current folders. Readers
+follow the newest version file, so an update that stops midway changes nothing. The same file carries the job's
+progress, such as its last batch, which makes a repeated load harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelpulse.functions.instants import utc_date
 from reelpulse.sources.files import OwnFolder, SharedPath
-from reelpulse.sources.scratch import cached
 from reelpulse.sources.tables import empty_table
 
+# Stored rows are rewritten with the changes that came after them once those are a quarter of their size.
+REWRITE_RATIO = 4
 # How many of the newest versions stay complete, so that a reader is not cut off by the next update.
 KEPT_VERSIONS = 10
 
-_PART = "part"
-
 Combine = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are dealt to partitions. Rows that a merge may combine must share a partition."""
-
-    name: str
-    partition: Column
-
-
-def by_day(instant: str) -> Layout:
-    """One partition per UTC day of a timestamp column."""
-    return Layout(f"day of {instant}", utc_date(instant).cast("string"))
-
-
-def by_bucket(buckets: int, *keys: str) -> Layout:
-    """A fixed number of partitions, chosen by the hash of the key."""
-    return Layout(f"{buckets} buckets of {', '.join(keys)}", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"))
+# The folders of one partition, oldest first, with their sizes in bytes.
+Folders = dict[str, int]
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    layout: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, Folders] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
 
+    def top_folders(self) -> set[str]:
+        return {folder.partition("/")[0] for folders in self.partitions.values() for folder in folders}
+
 
 class SnapshotTable:
-    """The table at ``path``, as of when it was opened or last updated through this object."""
+    """The table at ``path``, as of when it was opened or last updated through this object.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
-        self._spark, self._path, self._layout = spark, path, layout
-        self._written: list[tuple[OwnFolder, int]] = []
-        published = [name for name in SharedPath(spark, f"{path}/_versions").names() if name.endswith(".json")]
-        newest = SharedPath(spark, f"{path}/_versions/{published[-1]}").read_text() if published else "{}"
-        self._version = _Version(**json.loads(newest))
-        if layout and self.exists and self._version.layout != layout.name:
-            raise ValueError(f"{path} is laid out by {self._version.layout}, not by {layout.name}")
+    ``combine`` says how changes are merged. It reduces rows to one per key, and must give the same result whether it
+    gets them all at once or in parts that it has already reduced. With ``day_of``, a timestamp column that is part
+    of the key, the table has one partition per UTC day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, day_of: str | None = None):
+        self._spark, self._path, self._combine, self._day_of = spark, path, combine, day_of
+        self._version = (self._newest_versions(1) or [_Version()])[0]
+        self._last_uses: dict[OwnFolder, int] = {}
 
     @property
     def exists(self) -> bool:
         """Whether any update has been published."""
         return self._version.number > 0
 
-    @property
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._version.folders)
-
     @property
     def progress(self) -> dict:
         """What the updates so far have recorded."""
         return self._version.progress
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given days. Changes that still lie beside the stored rows are applied."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self._path}")
         schema = StructType.fromJson(self._version.schema)
-        folders = self._version.folders.items()
-        paths = [f"{self._path}/{folder}" for part, folder in folders if partitions is None or part in partitions]
+        wanted = [folders for day, folders in self._version.partitions.items() if days is None or day in days]
+        settled = self._scan([folders for folders in wanted if len(folders) == 1], schema)
+        unsettled = [folders for folders in wanted if len(folders) > 1]
+        if unsettled and self._combine is None:
+            raise ValueError(f"{self._path} holds changes that only its job's own reader can apply")
+        return settled.unionByName(self._combine(self._scan(unsettled, schema))) if unsettled else settled
+
+    def replace(self, rows: DataFrame, **progress: object) -> None:
+        """Put ``rows`` in place of the whole table, and record ``progress`` with them."""
+        self._publish(rows.schema, self._write(rows), progress)
+
+    def merge(self, changes: DataFrame, **progress: object) -> list[str]:
+        """Merge ``changes`` into the table, record ``progress`` with them, and return the partitions they fell in.
+
+        Changes that are small next to the stored rows are left beside them until more have come. Over time, the cost
+        of a merge therefore follows the size of the changes and not that of the table.
+        """
+        rows = self._combine(changes)
+        stored = self._version.partitions
+        touched = {name: stored.get(name, {}) | added for name, added in self._write(rows).items()}
+        due = {name: newest for name, folders in touched.items() if len(newest := _worth_rewriting(folders)) > 1}
+        if due:
+            for name, rewritten in self._write(self._combine(self._scan(due.values(), rows.schema))).items():
+                kept = {folder: size for folder, size in touched[name].items() if folder not in due[name]}
+                touched[name] = kept | rewritten
+        self._publish(rows.schema, stored | touched, progress)
+        return sorted(touched)
+
+    def unused_folders(self) -> list[str]:
+        """The paths that earlier runs wrote and no kept version needs. They may be deleted while no job is writing."""
+        needed = {folder for version in self._newest_versions(KEPT_VERSIONS) for folder in version.top_folders()}
+        names = SharedPath(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in names if name.startswith("v") and name not in needed]
+
+    def _newest_versions(self, count: int) -> list[_Version]:
+        folder = f"{self._path}/_versions"
+        names = [name for name in SharedPath(self._spark, folder).names() if name.endswith(".json")]
+        texts = [SharedPath(self._spark, f"{folder}/{name}").read_text() for name in names[-count:]]
+        return [_Version(**json.loads(text)) for text in texts]
+
+    def _scan(self, partitions: Iterable[Folders], schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folders in partitions for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
-    def merge(self, changes: DataFrame, combine: Combine, **progress: object) -> list[str] | None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine`` of their stored rows and the changes.
-
-        Returns those partitions, or None if the table has no layout and was rewritten whole.
-        """
-        with cached(changes):
-            touched = partitions_of(changes, self._layout) if self._layout else None
-            rows = self.read(touched).unionByName(changes) if self.exists else changes
-            self.replace(combine(rows), touched, **progress)
-        return touched
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **progress: object) -> None:
-        """Put ``rows`` in place of the whole table or of the given partitions, and record ``progress`` with them."""
-        number = self._version.number + 1
-        folder = OwnFolder(self._spark, self._path, f"v{number}")
-        written = self._write(rows, folder)
-        stored = self._version.folders.items()
-        kept = {part: place for part, place in stored if partitions is not None and part not in partitions}
-        if strays := kept.keys() & written.keys():
-            raise ValueError(f"rows fall in partitions that are not being replaced: {sorted(strays)}")
-        layout = self._layout.name if self._layout else None
-        version = _Version(number, rows.schema.jsonValue(), layout, kept | written, self.progress | progress)
-        SharedPath(self._spark, f"{self._path}/_versions/{number:012}.json").publish_text(json.dumps(asdict(version)))
-        self._version = version
-        self._written.append((folder, number))
-        self._remove_superseded()
-
-    def _write(self, rows: DataFrame, folder: OwnFolder) -> dict[str, str]:
-        if self._layout is None:
+    def _write(self, rows: DataFrame) -> dict[str, Folders]:
+        folder = OwnFolder(self._spark, self._path, f"v{self._version.number + 1}")
+        self._last_uses[folder] = -KEPT_VERSIONS
+        if self._day_of is None:
             rows.write.parquet(folder.location)
-            return {"all": folder.name}
-        dealt = rows.withColumn(_PART, self._layout.partition).hint("rebalance", _PART)
-        dealt.write.partitionBy(_PART).parquet(folder.location)
-        names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{folder.name}/{name}" for name in names}
-
-    def _remove_superseded(self) -> None:
-        """Remove the folders that this object wrote and that none of the kept versions uses."""
-        in_use = {place.partition("/")[0] for place in self._version.folders.values()}
-        now = self._version.number
-        last_uses = [(folder, now if folder.name in in_use else last_use) for folder, last_use in self._written]
-        self._written = []
-        for folder, last_use in last_uses:
-            if last_use > now - KEPT_VERSIONS:
-                self._written.append((folder, last_use))
-            else:
+            places = {"all": folder.name}
+        else:
+            by_day = rows.withColumn("day", utc_date(self._day_of)).hint("rebalance", "day")
+            by_day.write.partitionBy("day").parquet(folder.location)
+            days = [name.removeprefix("day=") for name in folder.names() if name.startswith("day=")]
+            places = {day: f"{folder.name}/day={day}" for day in days}
+        sizes = {place: SharedPath(self._spark, f"{self._path}/{place}").size() for place in places.values()}
+        return {name: {place: sizes[place]} for name, place in places.items()}
+
+    def _publish(self, schema: StructType, partitions: dict[str, Folders], progress: dict) -> None:
+        """Make the update visible, then remove what this object wrote and none of the kept versions needs."""
+        version = _Version(self._version.number + 1, schema.jsonValue(), partitions, self.progress | progress)
+        file = SharedPath(self._spark, f"{self._path}/_versions/{version.number:012}.json")
+        file.publish_text(json.dumps(asdict(version)))
+        self._version, needed = version, version.top_folders()
+        for folder, last_use in list(self._last_uses.items()):
+            if folder.name in needed:
+                self._last_uses[folder] = version.number
+            elif last_use <= version.number - KEPT_VERSIONS:
                 folder.remove()
+                del self._last_uses[folder]
 
 
-def partitions_of(rows: DataFrame, layout: Layout) -> list[str]:
-    """The partitions that ``rows`` fall in: one short name per day or bucket, however many rows there are."""
-    return [row[0] for row in rows.select(layout.partition).distinct().collect()]
+def _worth_rewriting(folders: Folders) -> Folders:
+    """The newest folders, back to where one is much larger than all that came after it."""
+    newest: Folders = {}
+    for folder, size in reversed(folders.items()):
+        if newest and size > REWRITE_RATIO * sum(newest.values()):
+            break
+        newest[folder] = size
+    return newest

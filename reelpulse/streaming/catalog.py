@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.catalog import records, reports
@@ -17,3 +17,8 @@ def keep_genre_stats(spark: SparkSession, source: str, output: str, pace: Pace =
     raw = stream_reader(spark, records.catalog_schema(spark, source), pace).options(**DIALECT).csv(source)
     report = reports.genre_stats(records.rated(raw))
     return start_batches(report, lambda rows, _: stored.replace(rows), output, pace, mode="complete")
+
+
+def read_genre_stats(spark: SparkSession, output: str) -> DataFrame:
+    """The report that ``keep_genre_stats`` has stored."""
+    return SnapshotTable(spark, f"{output}/genres").read()

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.sources.snapshots import SnapshotTable, by_bucket
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES
-from reelpulse.streaming.runner import CATCH_UP, Pace, merge_batch, start, start_batches, stream_reader
+from reelpulse.streaming.runner import CATCH_UP, Pace, holds_batch, merge_batch, start, start_batches, stream_reader
 from reelpulse.telemetry import messages
-from reelpulse.telemetry.jobs import STATE_BUCKETS
 from reelpulse.telemetry.messages import RECENT_MESSAGES, SENSOR_TOPICS
 
 
@@ -25,19 +24,22 @@ def ingest(
     topic_filter: str = SENSOR_TOPICS,
     pace: Pace = CATCH_UP,
     length: int = RECENT_MESSAGES,
-    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
-    """Keep each sensor's latest message in the table ``state``, and the ``length`` newest messages in ``recent``."""
-    state = SnapshotTable(spark, f"{output}/state", by_bucket(buckets, "sensor_id"))
-    recent = SnapshotTable(spark, f"{output}/recent")
+    """Keep each sensor's latest message in the table ``state``, and the newest of all messages in ``recent``."""
+    state, recent = _state(spark, output), _recent(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(state, messages.latest_per_sensor(messages.keyed(batch)), messages.latest_per_sensor, batch_id)
+        merge_batch(state, messages.keyed(batch), batch_id)
         _push_recent(recent, batch, batch_id, length)
 
     return start_batches(subscribe(spark, source, topic_filter, pace), store, output, pace)
 
 
+def read_state(spark: SparkSession, output: str) -> DataFrame:
+    """Each sensor's latest message, as ``ingest`` has stored it."""
+    return _state(spark, output).read()
+
+
 def keep_recent(
     spark: SparkSession,
     source: str,
@@ -46,8 +48,8 @@ def keep_recent(
     pace: Pace = CATCH_UP,
     length: int = RECENT_MESSAGES,
 ) -> StreamingQuery:
-    """Keep the ``length`` newest messages of all sensors in the table ``recent``."""
-    recent = SnapshotTable(spark, f"{output}/recent")
+    """Keep the newest messages of all sensors in the table ``recent``, which never has more than ``length`` rows."""
+    recent = _recent(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _push_recent(recent, batch, batch_id, length)
@@ -55,6 +57,11 @@ def keep_recent(
     return start_batches(subscribe(spark, source, topic_filter, pace), store, output, pace)
 
 
+def read_recent(spark: SparkSession, output: str) -> DataFrame:
+    """The newest messages, as ``ingest`` or ``keep_recent`` has stored them."""
+    return _recent(spark, output).read()
+
+
 def keep_log(
     spark: SparkSession, source: str, output: str, topic_filter: str = SENSOR_TOPICS, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -63,6 +70,23 @@ def keep_log(
     return start(entries.writeStream.format("parquet").option("path", f"{output}/log"), output, pace)
 
 
+def read_log(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that ``keep_log`` has appended."""
+    return spark.read.parquet(f"{output}/log")
+
+
+def _state(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/state", messages.latest_per_sensor)
+
+
+def _recent(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/recent")
+
+
 def _push_recent(recent: SnapshotTable, batch: DataFrame, batch_id: int, length: int) -> None:
-    newest = messages.decoded(messages.recent(batch, length))
-    merge_batch(recent, newest, lambda rows: messages.recent(rows, length), batch_id)
+    if holds_batch(recent, batch_id):
+        return
+    candidates = messages.decoded(messages.recent(batch, length))
+    if recent.exists:
+        candidates = candidates.unionByName(recent.read())
+    recent.replace(messages.recent(candidates, length), batch_id=batch_id)

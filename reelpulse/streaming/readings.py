@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,9 @@ from reelpulse.functions.instants import HOUR, MINUTE, period_start, utc_date, w
 from reelpulse.operators.ordered import along_groups, previous
 from reelpulse.operators.ranking import latest_per_key
 from reelpulse.sources.files import SharedPath
+from reelpulse.sources.loads import days_in
 from reelpulse.sources.scratch import cached
-from reelpulse.sources.snapshots import SnapshotTable, by_bucket, by_day, partitions_of
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, empty_table, replace_partitions, stored_like
 from reelpulse.streaming.messages import subscribe
 from reelpulse.streaming.runner import (
@@ -20,10 +23,10 @@ from reelpulse.streaming.runner import (
     append_batch,
     holds_batch,
     merge_batch,
+    read_appended,
     start_batches,
     stream_reader,
 )
-from reelpulse.telemetry.jobs import STATE_BUCKETS
 from reelpulse.telemetry.messages import SENSOR_TOPICS
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, PUBLISHER, received_readings, side_of_range
 
@@ -42,7 +45,7 @@ def keep_windows(
     A reading whose own two clocks differ by more than the tolerance goes to the table ``untimely`` instead. Unlike a
     watermark, that test does not depend on which other readings came before, so one wild clock hurts no one else.
     """
-    windows = SnapshotTable(spark, f"{output}/windows", by_day("window_start"))
+    windows = _windows(spark, output)
     timely = within_seconds("sent_at", "received_at", tolerance_seconds)
     as_window = {
         "window_start": period_start("sent_at", window_seconds),
@@ -55,14 +58,14 @@ def keep_windows(
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             append_batch(batch.where(~timely), output, "untimely", batch_id)
-            merge_batch(windows, _add_up_windows(batch.where(timely).withColumns(as_window)), _add_up_windows, batch_id)
+            merge_batch(windows, batch.where(timely).withColumns(as_window), batch_id)
 
     return start_batches(received_readings(subscribe(spark, source, topic_filter, pace)), store, output, pace)
 
 
 def read_windows(spark: SparkSession, output: str) -> DataFrame:
     """The windows that ``keep_windows`` has stored."""
-    return SnapshotTable(spark, f"{output}/windows").read().drop("temperatures", "temperature_sum")
+    return _windows(spark, output).read().drop("temperatures", "temperature_sum")
 
 
 def keep_unique(
@@ -105,27 +108,19 @@ def match_deliveries(
 
     A confirmation that comes before its log row waits in the same table, so neither stream has to be ahead.
     """
-    verdicts = SnapshotTable(spark, f"{output}/verdicts", by_day("sent_at"))
     logged = stream_reader(spark, READINGS, pace).parquet(log_source).select(*IDENTITY, F.lit(True).alias("logged"))
     confirmations = (
         received_readings(subscribe(spark, source, topic_filter, pace))
         .where(within_seconds("sent_at", "received_at", deadline_seconds))
         .select(*IDENTITY, F.lit(False).alias("logged"), "arrival_seq")
     )
-
-    def settle(evidence: DataFrame) -> DataFrame:
-        first_confirmation = F.min("arrival_seq").alias("arrival_seq")
-        return evidence.groupBy(*IDENTITY).agg(F.max("logged").alias("logged"), first_confirmation)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(verdicts, batch, settle, batch_id)
-
-    return start_batches(logged.unionByName(confirmations, allowMissingColumns=True), store, output, pace)
+    evidence = logged.unionByName(confirmations, allowMissingColumns=True)
+    return start_batches(evidence, partial(merge_batch, _verdicts(spark, output)), output, pace)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """One row per logged reading that ``match_deliveries`` has seen, with ``on_time`` and the confirming message."""
-    stored = SnapshotTable(spark, f"{output}/verdicts").read()
+    stored = _verdicts(spark, output).read()
     return stored.where("logged").select(*IDENTITY, F.isnotnull("arrival_seq").alias("on_time"), "arrival_seq")
 
 
@@ -136,14 +131,14 @@ def raise_alerts(
     topic_filter: str = SENSOR_TOPICS,
     pace: Pace = CATCH_UP,
     measure: str = "temperature",
-    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Append to the table ``alerts`` each reading that takes its publisher out of the normal range or back into it.
 
     Batches must follow arrival order. Each publisher's last reading is kept in the table ``publishers`` and put in
     front of its next batch, which spreads even one very busy publisher over many tasks.
     """
-    publishers = SnapshotTable(spark, f"{output}/publishers", by_bucket(buckets, *PUBLISHER))
+    last_readings = partial(latest_per_key, keys=PUBLISHER, sequence="arrival_seq")
+    publishers = SnapshotTable(spark, f"{output}/publishers", last_readings)
     readings = received_readings(subscribe(spark, source, topic_filter, pace)).where(F.isnotnull(measure))
     states = [
         side_of_range(F.col("value_before"), measure).alias("previous_state"),
@@ -161,29 +156,41 @@ def raise_alerts(
             steps = along_groups(history, PUBLISHER, ["is_new", "arrival_seq"], before).where("is_new")
             changes = steps.select("arrival_seq", *PUBLISHER, *states, measure).where("previous_state != new_state")
             append_batch(changes, output, "alerts", batch_id)
-            merge_batch(publishers, _last_readings(batch), _last_readings, batch_id)
+            merge_batch(publishers, batch, batch_id)
 
     return start_batches(readings.select(*PUBLISHER, "arrival_seq", measure), store, output, pace)
 
 
-def _add_up_windows(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("sensor_id", "window_start").agg(
-        F.sum("readings").alias("readings"),
-        F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("avg_temperature"),
-        F.max("max_temperature").alias("max_temperature"),
-        F.sum("temperatures").alias("temperatures"),
-        F.sum("temperature_sum").alias("temperature_sum"),
-    )
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that ``raise_alerts`` has appended."""
+    return read_appended(spark, output, "alerts")
+
+
+def _windows(spark: SparkSession, output: str) -> SnapshotTable:
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("sensor_id", "window_start").agg(
+            F.sum("readings").alias("readings"),
+            F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("avg_temperature"),
+            F.max("max_temperature").alias("max_temperature"),
+            F.sum("temperatures").alias("temperatures"),
+            F.sum("temperature_sum").alias("temperature_sum"),
+        )
+
+    return SnapshotTable(spark, f"{output}/windows", add_up, day_of="window_start")
+
+
+def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
+    def settle(evidence: DataFrame) -> DataFrame:
+        first_confirmation = F.min("arrival_seq").alias("arrival_seq")
+        return evidence.groupBy(*IDENTITY).agg(F.max("logged").alias("logged"), first_confirmation)
+
+    return SnapshotTable(spark, f"{output}/verdicts", settle, day_of="sent_at")
 
 
 def _stored_days(readings: DataFrame, table: str) -> DataFrame:
     """The table's rows for the days of ``readings``. The folders of other days are not even listed."""
     spark = readings.sparkSession
-    wanted = {f"day={day}" for day in partitions_of(readings, by_day("sent_at"))}
+    wanted = {f"day={day}" for day in days_in(readings, "sent_at")}
     folders = [f"{table}/{name}" for name in SharedPath(spark, table).names() if name in wanted]
     reader = spark.read.schema(readings.schema).option("basePath", table)
     return reader.parquet(*folders) if folders else empty_table(spark, readings.schema)
-
-
-def _last_readings(readings: DataFrame) -> DataFrame:
-    return latest_per_key(readings, PUBLISHER, "arrival_seq")

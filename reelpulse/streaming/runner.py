@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from reelpulse.sources.snapshots import Combine, SnapshotTable
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import replace_table
 
 
@@ -47,10 +47,10 @@ def holds_batch(table: SnapshotTable, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) >= batch_id
 
 
-def merge_batch(table: SnapshotTable, changes: DataFrame, combine: Combine, batch_id: int) -> None:
-    """Merge a batch's changes into the table exactly once."""
+def merge_batch(table: SnapshotTable, changes: DataFrame, batch_id: int) -> None:
+    """Merge the changes from a batch of a stateless stream into the table exactly once."""
     if not holds_batch(table, batch_id):
-        table.merge(changes, combine, batch_id=batch_id)
+        table.merge(changes, batch_id=batch_id)
 
 
 def append_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> None:

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.instants import MINUTE, utc_date
+from reelpulse.functions.instants import MINUTE
 from reelpulse.operators.ranking import latest_per_key
 from reelpulse.operators.spans import as_spans, merge_spans
-from reelpulse.sources.scratch import cached
-from reelpulse.sources.snapshots import SnapshotTable, by_day
-from reelpulse.sources.tables import VISITS
-from reelpulse.streaming.runner import CATCH_UP, Pace, append_batch, holds_batch, start_batches, stream_reader
+from reelpulse.sources.snapshots import SnapshotTable
+from reelpulse.sources.tables import VISITS, empty_table
+from reelpulse.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_batch,
+    holds_batch,
+    merge_batch,
+    read_appended,
+    start_batches,
+    stream_reader,
+)
 from reelpulse.visits import traffic
 
+SESSION_GAP = 30 * MINUTE
+
 
 def keep_counter(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the number of visits and the last client in the one-row table ``counter``."""
@@ -23,6 +35,12 @@ def keep_counter(spark: SparkSession, source: str, output: str, pace: Pace = CAT
     return start_batches(totals, lambda row, _: stored.replace(row), output, pace, mode="complete")
 
 
+def read_counter(spark: SparkSession, output: str) -> DataFrame:
+    """The row that ``keep_counter`` has stored; zero visits and no client before its first batch."""
+    stored = SnapshotTable(spark, f"{output}/counter")
+    return stored.read() if stored.exists else traffic.counter(empty_table(spark, VISITS))
+
+
 def keep_replies(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each visit's reply to the table ``replies``, counting on from the total in the table ``total``.
 
@@ -40,48 +58,49 @@ def keep_replies(spark: SparkSession, source: str, output: str, pace: Pace = CAT
     return start_batches(_visits(spark, source, pace), store, output, pace)
 
 
+def read_replies(spark: SparkSession, output: str) -> DataFrame:
+    """The replies that ``keep_replies`` has appended."""
+    return read_appended(spark, output, "replies")
+
+
 def keep_sessions(
-    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, gap_seconds: int = 30 * MINUTE
+    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, gap_seconds: int = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep every client's sessions, open ones included, in the table ``sessions``. A late visit can join two.
-
-    Sessions are filed by the day they end. Those that ended more than one gap before a batch's earliest visit cannot
-    change, so their days are neither read nor rewritten.
-    """
-    sessions = SnapshotTable(spark, f"{output}/sessions", by_day("ended_at"))
+    """Keep every client's sessions, open ones included, in the table ``sessions``. A late visit can join two."""
     visits = _visits(spark, source, pace).withColumn("client", traffic.client_address())
-    reach = utc_date(F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - gap_seconds)).cast("string")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(sessions, batch_id):
-            return
-        with cached(batch):
-            first_day = batch.agg(reach).first()[0]
-            days = [day for day in sessions.partitions if first_day and day >= first_day]
-            spans = sessions.read(days).unionByName(batch) if days else batch
-            sessions.replace(merge_spans(spans, ["client"], gap_seconds), days, batch_id=batch_id)
-
+    store = partial(merge_batch, _sessions(spark, output, gap_seconds))
     return start_batches(as_spans(visits, ["client"], "received_at"), store, output, pace)
 
 
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """The sessions that ``keep_sessions`` has stored."""
-    return SnapshotTable(spark, f"{output}/sessions").read().withColumnRenamed("events", "visits")
+def read_sessions(spark: SparkSession, output: str, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """The sessions that ``keep_sessions`` has stored with the same gap."""
+    return _sessions(spark, output, gap_seconds).read().withColumnRenamed("events", "visits")
 
 
 def keep_rate(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep the visits per five-minute window, advancing by the minute, in the table ``windows``.
+    """Keep the visits per five-minute window, advancing by the minute, in the table ``rate``.
 
-    Spark's state is one row per minute, whatever the traffic, so it needs no watermark. A window's count only grows,
-    which makes the greater of two versions the newer and a replay harmless.
+    Spark's state is one row per minute, whatever the traffic, so it needs no watermark.
     """
-    windows = SnapshotTable(spark, f"{output}/windows", by_day("window_start"))
+    rate, windows = _rate(spark, output), traffic.visit_rate(_visits(spark, source, pace))
+    # A replayed batch must be computed to restore Spark's state. Merging its windows again changes nothing.
+    return start_batches(windows, lambda changed, _: rate.merge(changed), output, pace, mode="update")
 
-    def store(changed: DataFrame, _: int) -> None:
-        windows.merge(changed, lambda versions: latest_per_key(versions, ["window_start"], "visits"))
 
-    return start_batches(traffic.visit_rate(_visits(spark, source, pace)), store, output, pace, mode="update")
+def read_rate(spark: SparkSession, output: str) -> DataFrame:
+    """The windows that ``keep_rate`` has stored."""
+    return _rate(spark, output).read()
 
 
 def _visits(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return stream_reader(spark, VISITS, pace).parquet(source)
+
+
+def _sessions(spark: SparkSession, output: str, gap_seconds: int) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/sessions", lambda spans: merge_spans(spans, ["client"], gap_seconds))
+
+
+def _rate(spark: SparkSession, output: str) -> SnapshotTable:
+    # A window's count only grows, so of two versions the greater is the newer.
+    newest = partial(latest_per_key, keys=["window_start"], sequence="visits")
+    return SnapshotTable(spark, f"{output}/rate", newest, day_of="window_start")

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import utc_date
+from reelpulse.sources.loads import days_in
 from reelpulse.sources.scratch import stage
-from reelpulse.sources.snapshots import SnapshotTable, by_bucket, by_day, partitions_of
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import replace_partitions, stored_like
 from reelpulse.telemetry.messages import ENVELOPE, envelopes, keyed
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, validated
 from reelpulse.telemetry.series import distinct_readings, hourly_stats
 
-STATE_BUCKETS = 8
-
 
 def export_envelopes(messages: DataFrame, output: str) -> DataFrame:
     """Write the folder ``envelopes`` anew with one line of JSON per message, and return the envelopes."""
@@ -39,21 +38,23 @@ def load_readings(messages: DataFrame, output: str) -> DataFrame:
     return judged.select("arrival_seq", "status", *IDENTITY, *MEASURES)
 
 
-def merge_sensor_state(messages: DataFrame, output: str, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Merge whole UTC days of messages into the table ``state``: each sensor's message count and latest message.
+def merge_sensor_state(messages: DataFrame, output: str) -> None:
+    """Merge whole UTC days of messages into the table ``sensors``: each sensor's message count and latest message.
 
     The table records the days it holds, so a day that comes again is not counted again, whatever load it is in.
     """
-    state = SnapshotTable(messages.sparkSession, f"{output}/state", by_bucket(buckets, "sensor_id"))
-    day = by_day("received_at")
-    merged_days = state.progress.get("days", [])
-    new_days = sorted(set(partitions_of(messages, day)) - set(merged_days))
-    if new_days or not state.exists:
-        entries = keyed(messages.where(day.partition.isin(new_days))).withColumns(
-            {"messages": F.lit(1), "first_arrival_seq": F.col("arrival_seq")}
-        )
-        state.merge(_sensor_totals(entries), _sensor_totals, days=sorted(merged_days + new_days))
-    return state.read()
+    sensors = _sensors(messages.sparkSession, output)
+    merged_days = sensors.progress.get("days", [])
+    new_days = sorted(days_in(messages, "received_at") - set(merged_days))
+    if new_days or not sensors.exists:
+        unmerged = keyed(messages.where(utc_date("received_at").cast("string").isin(new_days)))
+        entries = unmerged.withColumns({"messages": F.lit(1), "first_arrival_seq": F.col("arrival_seq")})
+        sensors.merge(entries, days=sorted(merged_days + new_days))
+
+
+def read_sensor_state(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``merge_sensor_state`` has stored."""
+    return _sensors(spark, output).read()
 
 
 def update_hourly_stats(log: DataFrame, output: str) -> DataFrame:
@@ -61,20 +62,20 @@ def update_hourly_stats(log: DataFrame, output: str) -> DataFrame:
 
     Keeping the readings is what lets a late row, or a row that an earlier load held too, count exactly once.
     """
-    readings = SnapshotTable(log.sparkSession, f"{output}/readings", by_day("sent_at"))
-    days = readings.merge(log.select(*IDENTITY, *MEASURES), distinct_readings)
+    readings = SnapshotTable(log.sparkSession, f"{output}/readings", distinct_readings, day_of="sent_at")
+    days = readings.merge(log)
     summary = hourly_stats(readings.read(days)).withColumn("day", utc_date("hour_start"))
     replace_partitions(summary, output, "hourly", "day")
     return stored_like(summary, f"{output}/hourly").drop("day")
 
 
-def _sensor_totals(entries: DataFrame) -> DataFrame:
-    return (
-        entries.groupBy("sensor_id")
-        .agg(
+def _sensors(spark: SparkSession, output: str) -> SnapshotTable:
+    def add_up(entries: DataFrame) -> DataFrame:
+        totals = entries.groupBy("sensor_id").agg(
             F.sum("messages").alias("messages"),
             F.min("first_arrival_seq").alias("first_arrival_seq"),
             F.max_by(F.struct("arrival_seq", *ENVELOPE), "arrival_seq").alias("latest"),
         )
-        .select("sensor_id", "messages", "first_arrival_seq", "latest.*")
-    )
+        return totals.select("sensor_id", "messages", "first_arrival_seq", "latest.*")
+
+    return SnapshotTable(spark, f"{output}/sensors", add_up)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.instants import utc_date
 from reelpulse.operators.ordered import along_groups, row_number
 from reelpulse.operators.ranking import top_n_per_group
-from reelpulse.operators.sketches import distinct_sketch
+from reelpulse.operators.sketches import distinct_sketch, in_merge_groups
 from reelpulse.operators.sorting import Descending
 
 
@@ -66,9 +66,10 @@ def retention(visits: DataFrame) -> DataFrame:
 def daily_visitors(visits: DataFrame) -> DataFrame:
     """Estimated distinct clients per day and over the seven days ending on it, from one sketch per day."""
     days = (
-        _client_days(visits)
-        .groupBy("visit_date")
+        in_merge_groups(_client_days(visits), "visit_date")
         .agg(F.count("*").alias("visits"), distinct_sketch(F.col("client")).alias("sketch"))
+        .groupBy("visit_date")
+        .agg(F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch"))
     )
     own_day = F.col("days_later") == 0
     return (

@@ -55,9 +55,14 @@ def test_command(run, tmp_path, line, printed, stored):
 
 def test_ingest_takes_a_topic_filter_and_show_prints_its_table(run):
     run("ingest --input @messages --output @out --topic-filter lab/#")
-    printed = run("show --input @out/state")
+    printed = run("show state --output @out")
     assert "mqtt:last:b" in printed and "mqtt:last:a" not in printed
 
 
+def test_a_job_never_writes_over_its_own_input(run):
+    with pytest.raises(SystemExit):
+        run("export-csv --input @out/csv --output @out")
+
+
 def test_the_help_describes_the_commands():
     assert "latest message" in build_parser().format_help()

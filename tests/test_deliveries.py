@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from reelpulse.catalog import deliveries
 from reelpulse.sources.csv_files import land_deliveries
-from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import FILMS
 from tests.support import assert_same_rows, csv_text, film, frame, stopping_before_publishing
 
@@ -39,7 +38,7 @@ def test_validated_loads_account_for_every_file_once(spark, tmp_path):
 
 def test_the_latest_source_wins_in_any_order_and_a_stop_changes_nothing(spark, tmp_path):
     def stored():
-        return SnapshotTable(spark, f"{output}/catalog").read().select("movie_id", "year", "file_id")
+        return deliveries.read_latest(spark, output).select("movie_id", "year", "file_id")
 
     output = str(tmp_path / "out")
     older = land(spark, tmp_path / "older", {1: [film("a", year="2001"), film("b", year="2001")]})
@@ -52,4 +51,4 @@ def test_the_latest_source_wins_in_any_order_and_a_stop_changes_nothing(spark, t
     for source in (newer, older, newer):
         deliveries.merge_deliveries(spark, source, output)
     assert_same_rows(stored(), [("a", None, 2), ("b", "2001", 1), ("c", "2002", 2), ("z", None, None)])
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("file_id"), [(None,), (2,), (2,)])
+    assert_same_rows(spark.read.parquet(f"{output}/unidentified").select("file_id"), [(None,), (2,), (2,)])

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 
 from reelpulse.operators import profiling
+from reelpulse.operators.centrality import page_rank
+from reelpulse.operators.components import connected_components
 from reelpulse.operators.correlation import correlations
-from reelpulse.operators.graph import connected_components, page_rank
 from reelpulse.operators.joins import join_lookup
 from reelpulse.operators.similarity import UNITS, most_similar
 from reelpulse.operators.sketches import frequent_items
@@ -39,8 +40,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     assert_same_rows(connected_components(teams_of(spark, teams)), [*expected, ("loner", "loner", 1)])
 
 
-def test_page_rank_with_a_hub_in_several_shards(spark):
-    teams = [["hub", f"n{number}"] for number in range(20)] + [["n1", "n2", "x"], ["x", "n2"], ["y", "z"], ["loner"]]
+@pytest.mark.parametrize("large_team", [99, 4])
+def test_page_rank_with_a_sharded_hub_and_overlapping_large_teams(spark, large_team):
+    crowds = [*map(list, ["abcdefg", "gfedcba", "abcdefh", "efxij", "ab", "bm"]), [*"aklm", "hub"]]
+    spokes = [["hub", f"n{number}"] for number in range(20)]
+    teams = [*crowds, *spokes, ["n1", "n2", "x"], ["x", "n2"], ["y", "z"], ["loner"]]
     partners = collections.defaultdict(set)
     for team in teams[:-1]:
         for member in team:
@@ -50,7 +54,14 @@ def test_page_rank_with_a_hub_in_several_shards(spark):
         gifts = {node: score / len(partners[node]) for node, score in scores.items()}
         scores = {node: 0.15 / len(scores) + 0.85 * sum(gifts[other] for other in partners[node]) for node in scores}
     expected = [(node, len(partners[node]), score) for node, score in scores.items()]
-    assert_same_rows(page_rank(teams_of(spark, teams), 7, 0.85, neighbours_per_shard=3), expected)
+    assert_same_rows(page_rank(teams_of(spark, teams), 7, 0.85, large_team, edges_per_shard=3), expected)
+
+
+def test_a_huge_team_and_its_near_copy_are_ranked_without_their_billions_of_pairs(spark):
+    crowd = [f"d{number}" for number in range(50_000)]
+    ranked = page_rank(teams_of(spark, [crowd, [*crowd[1:], "newcomer"]]), 2, 0.85)
+    assert_same_rows(ranked.groupBy("degree").count(), [(49_999, 2), (50_000, 49_999)])
+    assert ranked.groupBy().sum("score").first()[0] == pytest.approx(1)
 
 
 def test_correlations_with_ties_gaps_and_constants(spark):

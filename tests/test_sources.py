@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelpulse.sources import snapshots
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import shared_folder, stage
-from reelpulse.sources.snapshots import SnapshotTable, by_bucket, by_day
+from reelpulse.sources.snapshots import SnapshotTable
 from tests.support import assert_same_rows, at, frame, rows_of
 
 DAY = 86_400
@@ -21,11 +21,11 @@ def days(spark, *numbers: float) -> DataFrame:
     return frame(spark, [(at(number * DAY),) for number in numbers], "moment timestamp")
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), by_day("moment"))
-    table.merge(days(spark, 0, 1), DataFrame.distinct, load=1, first=True)
+def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), DataFrame.distinct, day_of="moment")
+    table.merge(days(spark, 0, 0, 1), load=1, first=True)
     untouched = table.read(["2025-03-01"]).inputFiles()
-    assert table.merge(days(spark, 1, 1.5), DataFrame.distinct, load=2) == ["2025-03-02"]
+    assert table.merge(days(spark, 1, 1.5), load=2) == ["2025-03-02"]
 
     reopened = SnapshotTable(spark, str(tmp_path))
     assert reopened.read(["2025-03-01"]).inputFiles() == untouched
@@ -33,6 +33,27 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(reopened.read(), rows_of(days(spark, 0, 1, 1.5)))
 
 
+def test_small_changes_count_at_once_but_wait_to_be_written_into_a_large_table(spark, tmp_path):
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.sum("copies").alias("copies"))
+
+    def merge(size: int) -> DataFrame:
+        SnapshotTable(spark, str(tmp_path), add_up).merge(spark.range(size).withColumn("copies", F.lit(1)))
+        return SnapshotTable(spark, str(tmp_path), add_up).read()
+
+    large = set(merge(50_000).inputFiles())
+    for _ in range(3):
+        table = merge(2)
+    assert len(set(table.inputFiles()) - large) == 1 and large < set(table.inputFiles())
+    assert_same_rows(table.groupBy("copies").count(), [(1, 49_998), (4, 2)])
+    with pytest.raises(ValueError, match="own reader"):
+        SnapshotTable(spark, str(tmp_path)).read()
+
+    assert large.isdisjoint(merge(20_000).inputFiles())
+    settled = SnapshotTable(spark, str(tmp_path)).read()
+    assert_same_rows(settled.groupBy("copies").count(), [(1, 30_000), (2, 19_998), (5, 2)])
+
+
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(spark.range(3), load=1)
@@ -43,18 +64,14 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(reopened.read(), [(0,), (1,), (2,)])
 
 
-def test_a_second_writer_a_new_layout_and_stray_rows_are_refused(spark, tmp_path):
-    first, second = (SnapshotTable(spark, str(tmp_path), by_day("moment")) for _ in range(2))
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = (SnapshotTable(spark, str(tmp_path)) for _ in range(2))
     with pytest.raises(FileNotFoundError):
         first.read()
-    first.replace(days(spark, 0, 1))
+    first.replace(spark.range(1))
     with pytest.raises(FileExistsError):
-        second.replace(days(spark, 5))
-    with pytest.raises(ValueError, match="laid out"):
-        SnapshotTable(spark, str(tmp_path), by_bucket(4, "moment"))
-    with pytest.raises(ValueError, match="not being replaced"):
-        first.replace(days(spark, 0), ["2025-03-02"])
-    assert_same_rows(SnapshotTable(spark, str(tmp_path)).read(), rows_of(days(spark, 0, 1)))
+        second.replace(spark.range(5))
+    assert SnapshotTable(spark, str(tmp_path)).read().count() == 1
 
 
 def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
@@ -65,6 +82,7 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monke
         table.replace(spark.range(size))
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v4", "v5"]
     assert table.read().count() == 5
+    assert table.unused_folders() == [str(folder) for folder in tmp_path.glob("v1-*")]
 
 
 def test_staged_tables_lie_in_the_sessions_checkpoint_folder(spark):

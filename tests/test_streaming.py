@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.streaming import catalog, messages, readings, visits
 from reelpulse.streaming.backfill import land_parquet
@@ -56,11 +55,8 @@ class Site:
             self.land(rows, schema)
             self.run_twice(job, **options)
 
-    def table(self, name: str):
-        return SnapshotTable(self.spark, f"{self.output}/{name}").read()
-
-    def appended(self, name: str):
-        return read_appended(self.spark, self.output, name)
+    def read(self, reader, *arguments):
+        return reader(self.spark, self.output, *arguments)
 
 
 @pytest.fixture
@@ -84,20 +80,20 @@ LATER = [
 
 def test_ingest_keeps_the_last_arrival_even_if_batches_come_out_of_order(site):
     site.feed(messages.ingest, MESSAGES, LATER, EARLIER, length=3)
-    state = site.table("state").select("state_key", "arrival_seq")
+    state = site.read(messages.read_state).select("state_key", "arrival_seq")
     assert_same_rows(state, [("mqtt:last:a", 3), ("mqtt:last:b", 2), ("mqtt:last:None", 6), ("mqtt:last:unknown", 7)])
-    assert_same_rows(site.table("recent").select("position", "arrival_seq"), [(0, 7), (1, 6), (2, 4)])
+    assert_same_rows(site.read(messages.read_recent).select("position", "arrival_seq"), [(0, 7), (1, 6), (2, 4)])
 
 
 def test_the_recent_list_follows_its_topic_filter(site):
     site.feed(messages.keep_recent, MESSAGES, EARLIER, LATER, topic_filter="edge/+/+", length=2)
-    newest = site.table("recent").select("position", "topic")
+    newest = site.read(messages.read_recent).select("position", "topic")
     assert_same_rows(newest, [(0, "edge/sensor/d"), (1, "edge/sensors/a")])
 
 
 def test_the_log_holds_every_subscribed_message_once(site):
     site.feed(messages.keep_log, MESSAGES, EARLIER, LATER)
-    log = site.spark.read.parquet(f"{site.output}/log").select("arrival_seq", "payload")
+    log = site.read(messages.read_log).select("arrival_seq", "payload")
     assert [arrival for arrival, _ in sorted(rows_of(log))] == [1, 2, 3, 4, 6, 7]
     assert (7, "[1,2]") in rows_of(log)
 
@@ -107,9 +103,9 @@ def test_windows_take_late_batches_and_set_untimely_readings_aside(site):
     ahead = [message(3, 9 * DAY, payload("a", 3, 9 * DAY, temperature=None))]
     late = [message(4, 4199, payload("a", 4, 599, temperature=23)), message(5, 4200, payload("a", 5, 599))]
     site.feed(readings.keep_windows, MESSAGES, first + ahead, late)
-    windows = readings.read_windows(site.spark, site.output)
+    windows = site.read(readings.read_windows)
     assert_same_rows(windows, [("a", at(0), 2, 21.5, 23.0), ("a", at(9 * DAY), 1, None, None)])
-    assert_same_rows(site.appended("untimely").select("arrival_seq"), [(2,), (5,)])
+    assert_same_rows(site.read(read_appended, "untimely").select("arrival_seq"), [(2,), (5,)])
 
 
 def test_copies_are_recognised_after_a_stop_however_late(site):
@@ -117,7 +113,7 @@ def test_copies_are_recognised_after_a_stop_however_late(site):
     same_instant = payload("a", 1, 0, timestamp="2025-03-01T01:00:00+01:00")
     second = [message(3, 90 * DAY, same_instant), message(4, 90 * DAY, payload("a", 1, 7))]
     site.feed(readings.keep_unique, MESSAGES, first, second)
-    stored = readings.read_unique(site.spark, site.output).select("sent_at", "arrival_seq", "received_at")
+    stored = site.read(readings.read_unique).select("sent_at", "arrival_seq", "received_at")
     assert_same_rows(stored, [(at(0), 1, at(5)), (at(7), 4, at(90 * DAY))])
 
 
@@ -127,7 +123,7 @@ def test_either_stream_may_be_ahead_in_the_delivery_match(site, tmp_path):
         land_parquet(frame(site.spark, [reading("a", seq, 0) for seq in logged], READINGS), logs)
         site.land([message(arrival, delay, payload("a", seq, 0)) for arrival, delay, seq in received], MESSAGES)
         site.run_twice(readings.match_deliveries, logs)
-    verdicts = readings.read_verdicts(site.spark, site.output).select("seq", "on_time", "arrival_seq")
+    verdicts = site.read(readings.read_verdicts).select("seq", "on_time", "arrival_seq")
     assert_same_rows(verdicts, [(1, True, 6), (2, True, 8), (3, False, None)])
 
 
@@ -140,14 +136,16 @@ def test_alerts_remember_each_publisher_and_survive_a_stop_midway(site):
     with stopping_before_publishing():
         site.run(readings.raise_alerts)
     site.run(readings.raise_alerts)
-    alerts = site.appended("alerts").select("arrival_seq", "previous_state", "new_state")
+    alerts = site.read(readings.read_alerts).select("arrival_seq", "previous_state", "new_state")
     assert_same_rows(alerts, [(2, "normal", "high"), (5, "normal", "high"), (6, "high", "low"), (7, "low", "normal")])
 
 
 def test_the_counter_counts_a_replayed_batch_once(site):
+    site.run(visits.keep_counter)
+    assert rows_of(site.read(visits.read_counter)) == [(0, None)]
     chain = "198.51.100.7, 192.0.2.2"
     site.feed(visits.keep_counter, VISITS, [visit(35, 0, chain)], [visit(10, 5, None), visit(20, 9, "")])
-    assert rows_of(site.table("counter")) == [(3, chain)]
+    assert rows_of(site.read(visits.read_counter)) == [(3, chain)]
 
 
 def test_replies_count_on_after_a_stop_midway(site):
@@ -156,23 +154,19 @@ def test_replies_count_on_after_a_stop_midway(site):
     with stopping_before_publishing():
         site.run(visits.keep_replies)
     site.feed(visits.keep_replies, VISITS, [visit(99, 0, "x")])
-    assert_same_rows(site.appended("replies"), [(10, 1, "192.0.2.1"), (20, 2, ""), (35, 3, "x"), (99, 4, "x")])
+    assert_same_rows(site.read(visits.read_replies), [(10, 1, "192.0.2.1"), (20, 2, ""), (35, 3, "x"), (99, 4, "x")])
 
 
 def test_a_late_visit_joins_two_sessions_across_midnight(site):
     first = [visit(1, -1000, "x"), visit(2, 2600, "x"), visit(3, 5 * DAY, "x"), visit(4, -3 * DAY, "y")]
-    site.feed(visits.keep_sessions, VISITS, first)
-    closed = SnapshotTable(site.spark, f"{site.output}/sessions").read(["2025-02-26"]).inputFiles()
-    site.feed(visits.keep_sessions, VISITS, [visit(5, 800, "x")])
-    sessions = visits.read_sessions(site.spark, site.output)
+    site.feed(visits.keep_sessions, VISITS, first, [visit(5, 800, "x")])
     alone = [("x", at(5 * DAY), at(5 * DAY), 1), ("y", at(-3 * DAY), at(-3 * DAY), 1)]
-    assert_same_rows(sessions, [("x", at(-1000), at(2600), 3), *alone])
-    assert closed and set(closed) < set(sessions.inputFiles())
+    assert_same_rows(site.read(visits.read_sessions), [("x", at(-1000), at(2600), 3), *alone])
 
 
 def test_the_rate_drops_no_visit_for_lateness(site):
     site.feed(visits.keep_rate, VISITS, [visit(1, 0, None), visit(2, 9 * DAY, "")], [visit(3, 60, "")])
-    windows = {start: counts for start, *counts in rows_of(site.table("windows"))}
+    windows = {start: counts for start, *counts in rows_of(site.read(visits.read_rate))}
     assert [windows[at(minute * 60)] for minute in range(-4, 2)] == [[1, 0], *[[2, 1]] * 4, [1, 1]]
     assert sum(count for count, _ in windows.values()) == 15
 
@@ -182,7 +176,7 @@ def test_the_genre_report_counts_no_file_twice(site):
         record = film("1", rating_score=rating, genres="a", summary="\n")
         Path(site.source, f"{number}.csv").write_text(csv_text([record]))
         site.run_twice(catalog.keep_genre_stats)
-    assert rows_of(site.table("genres")) == [("a", 2, 7.5, None)]
+    assert rows_of(site.read(catalog.read_genre_stats)) == [("a", 2, 7.5, None)]
 
 
 def test_a_job_with_an_interval_keeps_running_and_takes_few_files_at_a_time(site):
@@ -197,4 +191,4 @@ def test_a_job_with_an_interval_keeps_running_and_takes_few_files_at_a_time(site
         assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 1, 1]
     finally:
         query.stop()
-    assert rows_of(site.table("counter")) == [(3, "z")]
+    assert rows_of(site.read(visits.read_counter)) == [(3, "z")]

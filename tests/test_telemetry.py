@@ -9,7 +9,6 @@ from datetime import date
 
 import pytest
 
-from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.telemetry import jobs, series
 from reelpulse.visits import traffic
@@ -60,7 +59,7 @@ def test_a_day_counts_once_whatever_loads_it_comes_in(spark, tmp_path):
         jobs.merge_sensor_state(frame(spark, sent, MESSAGES), str(tmp_path))
 
     def stored():
-        return [row[:4] for row in rows_of(SnapshotTable(spark, str(tmp_path / "state")).read())]
+        return [row[:4] for row in rows_of(jobs.read_sensor_state(spark, str(tmp_path)))]
 
     merge(2, 3)
     with stopping_before_publishing():
