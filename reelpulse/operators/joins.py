@@ -15,9 +15,18 @@ def join_lookup(
 ) -> DataFrame:
     """The inner join of ``facts`` with ``lookup``, which has one row per key and its number of facts in ``weight``.
 
-    The ``hot_keys`` heaviest lookup rows are broadcast, so their facts never move. The rest meet in a shuffle, where
-    no key can hold more than one in ``hot_keys`` facts. Both inputs are read twice, so stage costly ones.
+    A lookup within Spark's broadcast threshold is simply joined. Of a larger one, the ``hot_keys`` heaviest rows are
+    broadcast, so their facts never move. The rest meet in a shuffle, where no key can hold more than one in
+    ``hot_keys`` facts. Both inputs are then read twice, so stage costly ones.
     """
     keys = list(keys)
+    if _is_broadcast_anyway(lookup):
+        return facts.join(F.broadcast(lookup), keys)
     hot = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(hot_keys))
     return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(lookup, keys))
+
+
+def _is_broadcast_anyway(table: DataFrame) -> bool:
+    """The planner's own size check, for which PySpark has no public call."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

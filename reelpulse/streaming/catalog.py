@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.catalog import records, reports
 from reelpulse.sources.csv_files import DIALECT
 from reelpulse.sources.snapshots import SnapshotTable
-from reelpulse.streaming.runner import CATCH_UP, Pace, start_batches, stream_reader
+from reelpulse.streaming.runner import CATCH_UP, Pace, small_state_session, start_batches, stream_reader
 
 
 def keep_genre_stats(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the genre report in the table ``genres``. Spark's state is one row of sums per genre."""
     stored = SnapshotTable(spark, f"{output}/genres")
-    raw = stream_reader(spark, records.catalog_schema(spark, source), pace).options(**DIALECT).csv(source)
+    reader = stream_reader(small_state_session(spark), records.catalog_schema(spark, source), pace)
+    raw = reader.options(**DIALECT).csv(source)
     report = reports.genre_stats(records.rated(raw))
     return start_batches(report, lambda rows, _: stored.replace(rows), output, pace, mode="complete")
 

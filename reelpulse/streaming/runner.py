@@ -21,6 +21,21 @@ class Pace:
 
 
 CATCH_UP = Pace()
+SMALL_STATE_STORES = 4
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for a job with little state.
+
+    Spark keeps one state store per shuffle partition and commits them all with every batch. Rows are still read and
+    pre-aggregated by all cores.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(SMALL_STATE_STORES)}).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def stream_reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:

@@ -20,6 +20,7 @@ from reelpulse.streaming.runner import (
     holds_batch,
     merge_batch,
     read_appended,
+    small_state_session,
     start_batches,
     stream_reader,
 )
@@ -82,7 +83,7 @@ def keep_rate(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_
 
     Spark's state is one row per minute, whatever the traffic, so it needs no watermark.
     """
-    rate, windows = _rate(spark, output), traffic.visit_rate(_visits(spark, source, pace))
+    rate, windows = _rate(spark, output), traffic.visit_rate(_visits(small_state_session(spark), source, pace))
     # A replayed batch must be computed to restore Spark's state. Merging its windows again changes nothing.
     return start_batches(windows, lambda changed, _: rate.merge(changed), output, pace, mode="update")
 

@@ -11,13 +11,14 @@ from reelpulse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, which cuts even the smallest table into blocks."""
+    """A session in a time zone far from UTC, which plans even the smallest table like a huge one."""
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         SINGLE_BLOCK_SETTING: "0",
     }
     session = build_session("reelpulse tests", "local[4]", settings)

@@ -16,19 +16,20 @@ from reelpulse.operators.correlation import correlations
 from reelpulse.operators.joins import join_lookup
 from reelpulse.operators.similarity import UNITS, most_similar
 from reelpulse.operators.sketches import frequent_items
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, setting
 
 
 def teams_of(spark, teams: list[list[str] | None]):
     return frame(spark, [(team,) for team in teams], "members array<string>")
 
 
-@pytest.mark.parametrize("hot_keys", [1, 100])
-def test_lookup_join_is_an_inner_join_however_many_keys_are_hot(spark, hot_keys):
+@pytest.mark.parametrize(("hot_keys", "threshold"), [(1, "-1"), (100, "-1"), (1, "10m")])
+def test_lookup_join_is_an_inner_join_however_much_is_broadcast(spark, hot_keys, threshold):
     facts = frame(spark, [("a", 1), ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "key string, fact int")
     lookup = frame(spark, [("a", 3), ("b", 1), ("d", 0), (None, 1)], "key string, facts bigint")
     expected = [("a", 1, 3), ("a", 1, 3), ("a", 2, 3), ("b", 3, 1)]
-    assert_same_rows(join_lookup(facts, lookup, ["key"], "facts", hot_keys), expected)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        assert_same_rows(join_lookup(facts, lookup, ["key"], "facts", hot_keys), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
