@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,9 +22,12 @@ MIXES_SCHEMA = "movie_id string, theme int, share double"
 # A word says something about themes if it is in a few summaries at least, but not in a large share of them.
 MIN_FILMS = 3
 MAX_FILM_SHARE = 0.1
+# Bounds the model, which has one weight per theme and word.
 MAX_VOCABULARY = 20_000
 FILMS_PER_ITERATION = 4_000
 MIN_SHARE_PER_ITERATION = 0.1
+# From 0, which ranks words by how exclusive they are to a theme, to 1, which ranks them by how frequent they are in it.
+RELEVANCE = 0.6
 SEED = 1
 
 
@@ -72,14 +75,20 @@ def discover_themes(
     with cached(counter.transform(films).select("movie_id", "features")) as counts:
         model = learner.fit(counts)
 
-    terms = spark.createDataFrame(list(enumerate(vocabulary)), "term int, word string")
-    typical = (
-        model.describeTopics(words)
-        .select(F.col("topic").alias("theme"), "termWeights", F.posexplode("termIndices").alias("place", "term"))
-        .join(terms, "term")
-        .select("theme", (F.col("place") + 1).alias("position"), "word", F.get("termWeights", "place").alias("weight"))
-    )
+    typical = spark.createDataFrame(_typical_words(model, vocabulary, words), WORDS_SCHEMA)
     prior = model.estimatedDocConcentration().toArray()
     inferred = model.transform(counts).select("movie_id", vector_to_array("topicDistribution").alias("mix"))
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit((prior / prior.sum()).tolist()))
     return Themes(typical, inferred.select("movie_id", F.posexplode(mix).alias("theme", "share")))
+
+
+def _typical_words(model: LDAModel, vocabulary: list[str], words: int) -> list[tuple]:
+    """Each theme's words by relevance (Sievert and Shirley, 2014), which marks down words that all themes use."""
+    counts = model.topicsMatrix().toArray()
+    in_theme, overall = counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
+    best_first = (-in_theme / overall ** (1 - RELEVANCE)).argsort(axis=0)[:words]
+    return [
+        (theme, position, vocabulary[term], float(in_theme[term, theme]))
+        for theme, terms in enumerate(best_first.T)
+        for position, term in enumerate(terms, start=1)
+    ]

@@ -52,7 +52,8 @@ class Blocks:
         """The rows with the number of their share, which rises along the order; null in a group that is not split."""
         if self.single:
             return self._rows.withColumn(SHARE, F.lit(None).cast("int"))
-        # A binary search counts the cuts at or before the row, one projection per halving.
+        # A binary search counts the cuts at or before the row, one projection per halving. The projections are
+        # compiled into one loop, in which the cuts are a constant and are not copied into each row.
         block = F.col("_block")
         searched = self._rows.withColumns({"_place": self._place, "_cuts": self._cuts, "_block": F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):

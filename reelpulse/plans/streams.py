@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.csv_files import land_files
 from reelpulse.sources.scratch import scratch_path
 from reelpulse.sources.tables import read_table, spread
 from reelpulse.streaming import catalog, messages, readings, visits
-from reelpulse.streaming.backfill import Archive, backfill
+from reelpulse.streaming.backfill import Archive, Job, backfill, backfill_in_any_order
 from reelpulse.telemetry.readings import MEASURES
 
 
@@ -37,7 +36,7 @@ def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every reading."""
-    return readings.read_unique(spark, _run(readings.keep_unique, _messages(spark, data_dir))).drop(*MEASURES)
+    return readings.read_unique(spark, _run_in_order(readings.keep_unique, _messages(spark, data_dir))).drop(*MEASURES)
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with which a publisher's temperature left its normal range or returned to it."""
-    return readings.read_alerts(spark, _run(readings.raise_alerts, _messages(spark, data_dir)))
+    return readings.read_alerts(spark, _run_in_order(readings.raise_alerts, _messages(spark, data_dir)))
 
 
 def visit_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def visit_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_replies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every visit."""
-    return visits.read_replies(spark, _run(visits.keep_replies, _visits(spark, data_dir)))
+    return visits.read_replies(spark, _run_in_order(visits.keep_replies, _visits(spark, data_dir)))
 
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +73,19 @@ def stream_visit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre report over all delivered CSV files."""
     files = Archive(read_table(spark, data_dir, "film_files"), "file_id", land_files)
-    return catalog.read_genre_stats(spark, _run(catalog.keep_genre_stats, files))
+    return catalog.read_genre_stats(spark, _run_in_order(catalog.keep_genre_stats, files))
 
 
-def _run(job: Callable[..., StreamingQuery], *archives: Archive) -> str:
+def _run(job: Job, *archives: Archive, feed: Callable = backfill_in_any_order) -> str:
     output = scratch_path(archives[0].rows.sparkSession, job.__name__)
-    backfill(job, list(archives), output)
+    feed(job, list(archives), output)
     return output
 
 
+def _run_in_order(job: Job, archive: Archive) -> str:
+    return _run(job, archive, feed=backfill)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(spread(read_table(spark, data_dir, "sensor_messages")), "arrival_seq")
 

@@ -22,6 +22,11 @@ def recent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decoded(messages.recent(messages.subscribed(read_table(spark, data_dir, "sensor_messages"))))
 
 
+def message_store_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest and the newest messages as keys and JSON records, ready to load into a key-value store."""
+    return messages.store_entries(sensor_state(spark, data_dir), recent_messages(spark, data_dir))
+
+
 def recent_messages_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hundred messages of every sensor."""
     return messages.recent_per_sensor(messages.keyed(_subscribed(spark, data_dir)))
@@ -48,6 +53,11 @@ def topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.routing_report(read_table(spark, data_dir, "sensor_messages"), filters)
 
 
+def topic_tree_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic under every branch of the topic tree, which is what subscribing to that branch would cost."""
+    return routing.tree_traffic(read_table(spark, data_dir, "sensor_messages"))
+
+
 def message_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message in its JSON envelope, exported as JSON lines."""
     return jobs.export_envelopes(_subscribed(spark, data_dir), scratch_path(spark, "envelopes"))

@@ -33,5 +33,10 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_visitors(_visits(spark, data_dir))
 
 
+def visit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which one client, such as a load test, made twenty or more visits every minute."""
+    return traffic.bursts(_visits(spark, data_dir))
+
+
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_visits")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,8 +53,11 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    def publish_text(self, text: str) -> Callable[[], object]:
+        """Create a small file that readers see whole or not at all, and return a function that withdraws it again.
+
+        An existing file is never replaced.
+        """
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
@@ -62,6 +66,7 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+        return lambda: self._files.delete(self._path, False)
 
 
 class OwnFolder(SharedPath):

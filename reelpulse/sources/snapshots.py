@@ -8,6 +8,7 @@ progress, such as its last batch, which makes a repeated load harmless. A table
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -51,6 +52,7 @@ class SnapshotTable:
         self._spark, self._path, self._combine, self._day_of = spark, path, combine, day_of
         self._version = (self._newest_versions(1) or [_Version()])[0]
         self._last_uses: dict[OwnFolder, int] = {}
+        self._withdrawals: deque[Callable[[], object]] = deque()
 
     @property
     def exists(self) -> bool:
@@ -129,7 +131,9 @@ class SnapshotTable:
         """Make the update visible, then remove what this object wrote and none of the kept versions needs."""
         version = _Version(self._version.number + 1, schema.jsonValue(), partitions, self.progress | progress)
         file = SharedPath(self._spark, f"{self._path}/_versions/{version.number:012}.json")
-        file.publish_text(json.dumps(asdict(version)))
+        self._withdrawals.append(file.publish_text(json.dumps(asdict(version))))
+        if len(self._withdrawals) > KEPT_VERSIONS:
+            self._withdrawals.popleft()()
         self._version, needed = version, version.top_folders()
         for folder, last_use in list(self._last_uses.items()):
             if folder.name in needed:

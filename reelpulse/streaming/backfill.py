@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import scratch_path
+from reelpulse.streaming.runner import Pace
+
+BATCHES = 3
+
+Job = Callable[..., StreamingQuery]
 
 
 def land_parquet(rows: DataFrame, folder: str) -> None:
@@ -26,15 +32,29 @@ class Archive:
     land: Callable[[DataFrame, str], None] = land_parquet
 
 
-def backfill(job: Callable[..., StreamingQuery], archives: list[Archive], output: str, loads: int = 3) -> None:
-    """Run ``job(spark, *sources, output)`` over the archives, one source folder each, in consecutive loads.
+def backfill(job: Job, archives: list[Archive], output: str, batches: int = BATCHES) -> None:
+    """Run ``job(spark, *sources, output)`` over the archives, one source folder each, in consecutive batches.
 
-    The job catches up and stops after every load, and resumes from its checkpoint for the next. Batches thus follow
+    The job catches up and stops after every batch, and resumes from its checkpoint for the next. Batches thus follow
     the archive's order on any file system, whatever times it gives the files.
     """
     spark = archives[0].rows.sparkSession
     sources = [scratch_path(spark, "inbox") for _ in archives]
-    for parts in zip(*[consecutive_loads(archive.rows, archive.position, loads) for archive in archives]):
+    for parts in zip(*[consecutive_loads(archive.rows, archive.position, batches) for archive in archives]):
         for archive, part, source in zip(archives, parts, sources):
             archive.land(part, source)
         job(spark, *sources, output).awaitTermination()
+
+
+def backfill_in_any_order(job: Job, archives: list[Archive], output: str, batches: int = BATCHES) -> None:
+    """Like ``backfill``, for whole Parquet tables and a job that takes its batches in any order.
+
+    Tables that are folders of enough files are streamed from where they lie, without a copy.
+    """
+    files = [archive.rows.inputFiles() for archive in archives]
+    folders = [{unquote(file.rpartition("/")[0]) for file in of_table} for of_table in files]
+    if min(map(len, files)) < batches or max(map(len, folders)) > 1:
+        backfill(job, archives, output, batches)
+        return
+    pace = Pace(files_per_batch=max(map(len, files)) // batches)
+    job(archives[0].rows.sparkSession, *[folder for (folder,) in folders], output, pace=pace).awaitTermination()

@@ -10,14 +10,14 @@ from reelpulse.sources.loads import days_in
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import replace_partitions, stored_like
-from reelpulse.telemetry.messages import ENVELOPE, envelopes, keyed
+from reelpulse.telemetry.messages import ENVELOPE, decoded, envelopes, keyed
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, validated
 from reelpulse.telemetry.series import distinct_readings, hourly_stats
 
 
 def export_envelopes(messages: DataFrame, output: str) -> DataFrame:
     """Write the folder ``envelopes`` anew with one line of JSON per message, and return the envelopes."""
-    wrapped = envelopes(messages)
+    wrapped = envelopes(decoded(messages))
     wrapped.select("record").write.mode("overwrite").text(f"{output}/envelopes")
     return wrapped
 

@@ -21,7 +21,9 @@ from reelpulse.sources.scratch import stage
 from reelpulse.telemetry.readings import PAYLOAD
 
 SENSOR_TOPICS = "edge/sensor/#"
+# The keys under which a key-value store serves each sensor's latest message and the list of recent ones.
 STATE_KEY_PREFIX = "mqtt:last:"
+RECENT_KEY = "mqtt:messages"
 # The sensor ids given to a payload without an id, and to one whose id is a JSON null.
 NO_ID = "unknown"
 NULL_ID = "None"
@@ -48,10 +50,9 @@ def keyed(messages: DataFrame) -> DataFrame:
     return identified.withColumn("state_key", F.concat(F.lit(STATE_KEY_PREFIX), "sensor_id"))
 
 
-def envelopes(messages: DataFrame) -> DataFrame:
-    """Each message's receipt time, topic and payload as text, and all three as one JSON ``record``."""
-    texts = decoded(messages).withColumn("received_at", iso_utc("received_at"))
-    return texts.select("arrival_seq", *ENVELOPE, json_record(*ENVELOPE).alias("record"))
+def envelopes(log: DataFrame) -> DataFrame:
+    """The decoded messages with their receipt time as text, and with time, topic and payload as one JSON ``record``."""
+    return log.withColumn("received_at", iso_utc("received_at")).withColumn("record", json_record(*ENVELOPE))
 
 
 def latest_per_sensor(log: DataFrame) -> DataFrame:
@@ -64,6 +65,12 @@ def recent(log: DataFrame, n: int = RECENT_MESSAGES) -> DataFrame:
     return numbered_top_k(log.select("arrival_seq", *ENVELOPE), NEWEST_FIRST, n, first=0)
 
 
+def store_entries(latest: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows of ``latest_per_sensor`` and ``recent`` as ``key``, ``position`` in a list, and JSON ``record``."""
+    values = envelopes(latest).select(F.col("state_key").alias("key"), F.lit(None).alias("position"), "record")
+    return values.union(envelopes(newest).select(F.lit(RECENT_KEY), "position", "record"))
+
+
 def recent_per_sensor(log: DataFrame, n: int = RECENT_MESSAGES) -> DataFrame:
     """The ``n`` newest keyed messages of each sensor, from ``position`` 0."""
     newest = top_n_per_group(log, ["sensor_id"], NEWEST_FIRST, n, "rank")

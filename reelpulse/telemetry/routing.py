@@ -53,3 +53,13 @@ def routing_report(messages: DataFrame, filters: DataFrame) -> DataFrame:
     )
     checked = filters.select("filter_id", is_valid_filter(F.col("topic_filter")).alias("valid"))
     return checked.join(received, "filter_id", "left").fillna(0, ["messages", "topics"])
+
+
+def tree_traffic(messages: DataFrame) -> DataFrame:
+    """For every ``branch`` of the topic tree, the topics, messages and payload bytes at and below it."""
+    topics = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.sum(F.length("payload")).alias("bytes"))
+    return (
+        topics.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(levels("topic")))))
+        .groupBy(F.array_join(F.slice(levels("topic"), 1, F.col("depth")), "/").alias("branch"), "depth")
+        .agg(F.count("*").alias("topics"), F.sum("messages").alias("messages"), F.sum("bytes").alias("payload_bytes"))
+    )

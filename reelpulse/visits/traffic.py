@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions.instants import utc_date
+from reelpulse.functions.instants import MINUTE, period_number, utc_date
 from reelpulse.operators.ordered import along_groups, row_number
 from reelpulse.operators.ranking import top_n_per_group
 from reelpulse.operators.sketches import distinct_sketch, in_merge_groups
@@ -92,5 +92,29 @@ def visit_rate(visits: DataFrame, length: str = "5 minutes", step: str = "1 minu
     return windows.select(F.col("window.start").alias("window_start"), "visits", "forwarded_visits")
 
 
+def bursts(visits: DataFrame, per_minute: int = 20) -> DataFrame:
+    """The stretches of consecutive UTC minutes in each of which one client made at least ``per_minute`` visits.
+
+    The window holds at most one row per minute of the calendar.
+    """
+    minute = period_number("received_at", MINUTE).alias("minute")
+    minutes = visits.groupBy(client_address().alias("client"), minute).agg(
+        F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at"), F.count("*").alias("visits")
+    )
+    burst = F.col("minute") - F.row_number().over(Window.partitionBy("client").orderBy("minute"))
+    return (
+        minutes.where(F.col("visits") >= per_minute)
+        .withColumn("burst", burst)
+        .groupBy("client", "burst")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("visits").alias("visits"),
+            F.max("visits").alias("peak_per_minute"),
+        )
+        .drop("burst")
+    )
+
+
 def _client_days(visits: DataFrame) -> DataFrame:
     return visits.select(utc_date("received_at").alias("visit_date"), client_address().alias("client"))

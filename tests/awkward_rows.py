@@ -117,6 +117,7 @@ VISITS = [
     visit(LATE + 5, 0, " x"),
     visit(LATE + 6, -600_000, None, "x"),
     visit(LATE + 7, 60, "  "),
+    *[visit(LATE + 100 + number, 3 * number - 60, "busy") for number in range(100) if number != 50],
 ]
 
 _FILTERS = ["#", "+", "+/+", "/", "/#", "+/#", "edge/+/+", "edge/+/#", "$SYS/+", "edge/sensor//+"]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reelpulse.plans.index import all_queries
 from reelpulse.plans.sql import stated_queries, statement
-from reelpulse.sources.tables import SCHEMAS
+from reelpulse.sources.tables import SCHEMAS, read_table
 from tests.awkward_rows import TABLES
 from tests.support import arrow_table, assert_matches_sql
 
@@ -33,3 +35,11 @@ def data_dir(data_root, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), statement(STATEMENTS[name]), data_dir)
+
+
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, data_dir, tmp_path):
+    for name in ("sensor_readings", "sensor_messages"):
+        read_table(spark, data_dir, name).repartition(3).write.parquet(f"{tmp_path}/many files/{name}.parquet")
+    with mock.patch("reelpulse.streaming.backfill.backfill", side_effect=AssertionError("copied")):
+        verdicts = all_queries()["stream_delivery_match"](spark, f"{tmp_path}/many files")
+    assert_matches_sql(verdicts, statement("stream_delivery_match"), data_dir)

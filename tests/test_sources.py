@@ -81,6 +81,7 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monke
     for size in range(2, 6):
         table.replace(spark.range(size))
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v4", "v5"]
+    assert sorted(int(file.stem) for file in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
     assert table.read().count() == 5
     assert table.unused_folders() == [str(folder) for folder in tmp_path.glob("v1-*")]
 

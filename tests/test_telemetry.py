@@ -10,7 +10,7 @@ from datetime import date
 import pytest
 
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
-from reelpulse.telemetry import jobs, series
+from reelpulse.telemetry import jobs, messages, series
 from reelpulse.visits import traffic
 from tests import awkward_rows
 from tests.support import (
@@ -40,6 +40,20 @@ def test_envelopes_are_one_line_of_json_each(spark, tmp_path):
     assert sorted(lines) == sorted(envelope[4] for envelope in envelopes)
 
 
+def test_store_entries_equal_a_store_that_takes_one_message_at_a_time(spark):
+    sent = [message(seq, -seq, payload(sensor, seq, 0)) for seq, sensor in enumerate(["a", 7, "a", None])]
+    values, recent = {}, []
+    for _, moment, topic, body in sent:
+        record = {"received_at": moment.isoformat(), "topic": topic, "payload": body.decode()}
+        values[f"mqtt:last:{json.loads(body)['sensor_id']}", None] = record
+        recent = [record, *recent][:3]
+
+    log = messages.keyed(frame(spark, sent, MESSAGES))
+    entries = rows_of(messages.store_entries(messages.latest_per_sensor(log), messages.recent(log, 3)))
+    listed = {("mqtt:messages", position): record for position, record in enumerate(recent)}
+    assert {(key, position): json.loads(record) for key, position, record in entries} == values | listed
+
+
 def test_readings_are_filed_by_day_and_the_rest_keep_their_bytes(spark, tmp_path):
     # The corrupted payload is made up for the test.
     broken, too_hot = b"\xff{", payload("a", 3, 0, temperature=35.1)
