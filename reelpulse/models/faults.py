@@ -2,7 +2,7 @@
 
 A ``stuck`` probe repeats a value for longer than chance explains. A ``spike`` leaps away from both its neighbours by
 far more than the usual step. A ``drift`` stays away from the usual level for hours, once the daily cycle is taken out.
-Habits are medians, so the faults themselves hardly shift them, and the fleet's habit is a floor for short histories.
+Habits are medians and geometric means, which the faults hardly shift. The fleet's habit is a floor for short histories.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from reelpulse.functions.instants import HOUR, within_seconds
 from reelpulse.models.daily_cycle import WAVES, cycle, fit_cycle, hourly, with_hour_before
 from reelpulse.operators.joins import join_lookup
-from reelpulse.operators.ordered import along_groups, following, previous
-from reelpulse.operators.runs import collapse_runs
+from reelpulse.operators.ordered import along_groups, last_known, running_max, running_sum
 from reelpulse.sources.scratch import stage
-from reelpulse.telemetry.readings import PUBLISHER
-from reelpulse.telemetry.series import SENDING_ORDER, distinct_readings, per_measure, run_extent, side_of_own_range
+from reelpulse.telemetry.readings import MEASURES, PUBLISHER
+from reelpulse.telemetry.series import SENDING_ORDER, distinct_readings, per_measure, side_of_own_range
 
 SERIES = [*PUBLISHER, "measure"]
 # A falling voltage is what batteries do, so it is no drift.
@@ -25,7 +24,8 @@ DRIFTING_MEASURES = ("temperature", "humidity")
 
 # A run of equal values is stuck if its chance is below ten to the minus this.
 STUCK_SURPRISE = 6.0
-SPIKE_STEPS = 8.0
+# In geometric means of the steps. For normal noise, ten of them are 7.5 standard deviations.
+SPIKE_STEPS = 10.0
 NEIGHBOUR_SECONDS = 2 * HOUR
 DRIFT_DEVIATIONS = 7.0
 DRIFT_HOURS = 2
@@ -36,8 +36,8 @@ def detect_faults(log: DataFrame) -> DataFrame:
 
     ``severity`` is 1 at the threshold of the fault's kind and grows with the evidence.
     """
-    values = per_measure(stage(distinct_readings(log)))
-    faults = _stuck_and_spikes(values).unionByName(_drifts(values))
+    readings = stage(distinct_readings(log))
+    faults = _stuck_and_spikes(readings).unionByName(_drifts(per_measure(readings)))
     return faults.select(
         *SERIES,
         "fault",
@@ -50,44 +50,55 @@ def detect_faults(log: DataFrame) -> DataFrame:
     )
 
 
-def _stuck_and_spikes(values: DataFrame) -> DataFrame:
-    compared = stage(_compared_with_neighbours(values))
-    opens_run, repeats = ~F.col("repeats"), F.col("repeats")
-    habits = compared.groupBy(*SERIES).agg(
-        F.count("*").alias("values"),
-        ((F.count_if(opens_run & F.col("repeated")) + 1) / (F.count_if(opens_run) + 2)).alias("repeat_chance"),
-        _median(F.col("step")).alias("usual"),
+def _stuck_and_spikes(readings: DataFrame) -> DataFrame:
+    runs = stage(_runs_of_equal_values(readings))
+    is_long = F.col("readings") > 1
+    habits = runs.groupBy(*SERIES).agg(
+        F.count("*").alias("runs"),
+        ((F.count_if(is_long) + 1) / (F.count("*") + 2)).alias("repeat_chance"),
+        F.exp(F.avg(F.log("step"))).alias("usual"),
     )
-    totals = run_extent() | {"value": (F.max, F.col("value"))}
-    repeating = compared.where(repeats | F.col("repeated"))
-    runs = collapse_runs(repeating, SERIES, SENDING_ORDER, repeats, lambda _, own: own, totals)
-    peaks = compared.where(F.isnotnull("leap")).withColumns({name: value for name, (_, value) in totals.items()})
-    suspects = runs.unionByName(peaks, allowMissingColumns=True).select(*SERIES, "sent_at", *totals, "leap")
-
     stuck = -F.log10("repeat_chance") * (F.col("readings") - 1) / STUCK_SURPRISE
     spike = F.try_divide(F.col("leap"), F.col("usual") * SPIKE_STEPS)
     return (
-        join_lookup(stage(suspects), _at_least_fleet_habit(stage(habits)), SERIES, "values")
-        .withColumn("fault", F.when(F.isnull("leap"), "stuck").otherwise("spike"))
-        .withColumn("severity", F.when(F.isnull("leap"), stuck).otherwise(spike))
+        join_lookup(runs.where(is_long | F.isnotnull("leap")), _at_least_fleet_habit(stage(habits)), SERIES, "runs")
+        .withColumn("fault", F.when(is_long, "stuck").otherwise("spike"))
+        .withColumn("severity", F.when(is_long, stuck).otherwise(spike))
         .where(F.col("severity") >= 1)
-        .select(*SERIES, "fault", F.col("sent_at").alias("started_at"), *totals, "severity")
+        .select(*SERIES, "fault", "started_at", "ended_at", "readings", "value", "severity")
     )
 
 
-def _compared_with_neighbours(values: DataFrame) -> DataFrame:
-    """Each value's ``step`` from the one before, and its ``leap``: how far it stands out from both neighbours."""
-    value, point = F.col("value"), F.struct("sent_at", "value")
-    lined_up = along_groups(values, SERIES, SENDING_ORDER, {"before": previous(point), "after": following(point)})
+def _runs_of_equal_values(readings: DataFrame) -> DataFrame:
+    """One row per series and run of equal values, of any length. The three measures share one shuffle."""
+    neighbours, starts = {}, {}
+    for name in MEASURES:
+        point = F.when(F.isnotnull(name), F.struct("sent_at", F.col(name).alias("value")))
+        neighbours[f"{name}_before"] = last_known(point)
+        neighbours[f"{name}_after"] = last_known(point, backwards=True)
+        neighbours[f"{name}_place"] = running_sum(F.isnotnull(name).cast("int"))
+        opens_run = F.isnotnull(name) & ~F.equal_null(name, f"{name}_before.value")
+        starts[f"{name}_start"] = running_max(F.when(opens_run, F.struct(f"{name}_place", "sent_at")))
+    lined_up = along_groups(readings, PUBLISHER, SENDING_ORDER, neighbours, starts)
+    return lined_up.select(*PUBLISHER, F.inline(F.array(*map(_run_so_far, MEASURES)))).where("closes").drop("closes")
+
+
+def _run_so_far(name: str) -> Column:
+    """A measure's run up to this reading, its ``step`` to the next value, and its ``leap`` beyond both neighbours."""
+    value, place = F.col(name), f"{name}_place"
+    before, after, start = (F.col(f"{name}_{part}") for part in ("before", "after", "start"))
     rise, fall = (
-        F.when(within_seconds("sent_at", f"{side}.sent_at", NEIGHBOUR_SECONDS), value - F.col(f"{side}.value"))
-        for side in ("before", "after")
+        F.when(within_seconds("sent_at", other["sent_at"], NEIGHBOUR_SECONDS), value - other["value"])
+        for other in (before, after)
     )
-    return lined_up.select(
-        *values.columns,
-        value.eqNullSafe(F.col("before.value")).alias("repeats"),
-        value.eqNullSafe(F.col("after.value")).alias("repeated"),
-        F.when(rise != 0, F.abs(rise)).alias("step"),
+    return F.struct(
+        F.lit(name).alias("measure"),
+        (value.isNotNull() & ~value.eqNullSafe(after["value"])).alias("closes"),
+        start["sent_at"].alias("started_at"),
+        F.col("sent_at").alias("ended_at"),
+        (F.col(place) - start[place] + 1).alias("readings"),
+        value.alias("value"),
+        F.abs(fall).alias("step"),
         F.when(rise * fall > 0, F.least(F.abs(rise), F.abs(fall))).alias("leap"),
     )
 
@@ -96,9 +107,9 @@ def _drifts(values: DataFrame) -> DataFrame:
     """The windows here hold one row per hour of a series, however often it reports."""
     period = [F.min("sent_at").alias("started_at"), F.max("sent_at").alias("ended_at"), F.count("*").alias("readings")]
     measure = F.col("measure")
-    hours = stage(
-        hourly(values.where(measure.isin(*DRIFTING_MEASURES)), SERIES, _median(F.col("value")).alias("level"), *period)
-    )
+    without_extremes = (F.sum("value") - F.min("value") - F.max("value")) / (F.count("*") - 2)
+    level = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg("value")).alias("level")
+    hours = stage(hourly(values.where(measure.isin(*DRIFTING_MEASURES)), SERIES, level, *period))
     cycles = {name: fit_cycle(with_hour_before(hours.where(measure == name), SERIES)) for name in DRIFTING_MEASURES}
     expected = [F.when(measure == name, cycle(weights, F.struct(*WAVES))) for name, weights in cycles.items()]
     series = Window.partitionBy(*SERIES)
@@ -131,9 +142,5 @@ def _drifts(values: DataFrame) -> DataFrame:
 
 def _at_least_fleet_habit(rows: DataFrame) -> DataFrame:
     """Raise ``usual`` to the fleet's median. What is broadcast has one row per measure."""
-    fleet = rows.groupBy("measure").agg(_median(F.col("usual")).alias("fleet"))
+    fleet = rows.groupBy("measure").agg(F.percentile_approx("usual", 0.5).alias("fleet"))
     return rows.join(F.broadcast(fleet), "measure").withColumn("usual", F.greatest("usual", "fleet")).drop("fleet")
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)

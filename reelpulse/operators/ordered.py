@@ -74,12 +74,13 @@ def group_sum(value: Column) -> Measure:
     )
 
 
-def last_known(value: Column) -> Measure:
-    """The value, or if it is null the nearest earlier one that is not."""
+def last_known(value: Column, backwards: bool = False) -> Measure:
+    """The nearest value that is not null among the rows before this one, or among the rows after it."""
+    nearest = F.min_by if backwards else F.max_by
     return Measure(
-        in_share=lambda rows: F.last(value, ignorenulls=True).over(rows.up_to(0)),
-        summarise=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
-        carry=lambda summary, shares: F.last(summary, ignorenulls=True).over(shares.up_to(-1)),
+        in_share=lambda rows: F.last(value, ignorenulls=True).over(rows.up_to(-1, backwards)),
+        summarise=lambda place: nearest(value, F.when(value.isNotNull(), place)),
+        carry=lambda summary, shares: F.last(summary, ignorenulls=True).over(shares.up_to(-1, backwards)),
         finish=F.coalesce,
     )
 

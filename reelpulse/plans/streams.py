@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.sources.csv_files import land_files
 from reelpulse.sources.scratch import scratch_path
-from reelpulse.sources.tables import read_table, spread
+from reelpulse.sources.tables import read_table
 from reelpulse.streaming import catalog, messages, readings, visits
 from reelpulse.streaming.backfill import Archive, Job, backfill, backfill_in_any_order
 from reelpulse.telemetry.readings import MEASURES
@@ -87,7 +87,7 @@ def _run_in_order(job: Job, archive: Archive) -> str:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Archive:
-    return Archive(spread(read_table(spark, data_dir, "sensor_messages")), "arrival_seq")
+    return Archive(read_table(spark, data_dir, "sensor_messages"), "arrival_seq")
 
 
 def _visits(spark: SparkSession, data_dir: str) -> Archive:

@@ -71,9 +71,9 @@ def reading_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's message count and latest message, merged from three loads of whole days, one of them twice."""
     output = scratch_path(spark, "state")
-    loads = consecutive_loads(_subscribed(spark, data_dir), "received_at", 3, grain=DAY)
+    loads = consecutive_loads(read_table(spark, data_dir, "sensor_messages"), "received_at", 3, grain=DAY)
     for load in [*loads, loads[0]]:
-        jobs.merge_sensor_state(load, output)
+        jobs.merge_sensor_state(messages.subscribed(load), output)
     return jobs.read_sensor_state(spark, output)
 
 

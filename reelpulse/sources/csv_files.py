@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from reelpulse.sources.tables import empty_table, spread
 DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
 
 _UNFIT = "_unfit_record"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -54,11 +58,24 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     if SharedPath(spark, folder).any_data_file() is None:
         return empty_table(spark, "file_id bigint")
     schema = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
-    return spark.read.schema(schema).format("binaryFile").load(folder).select("file_id").distinct()
+    with _one_listing_task_per_core(spark):
+        return spark.read.schema(schema).format("binaryFile").load(folder).select("file_id").distinct()
 
 
 def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The records of all deliveries, with ``file_id`` and with ``fits``: whether the number of fields was right."""
     reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord=_UNFIT, columnPruning="false")
-    records = reader.schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
+    with _one_listing_task_per_core(spark):
+        records = reader.schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
     return records.withColumn("fits", F.isnull(_UNFIT)).drop(_UNFIT)
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark lists each subfolder in a task of its own, which for a single file costs far more than the listing."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)

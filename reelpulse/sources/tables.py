@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FILM_COLUMNS = (
@@ -44,12 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy half of them. Larger scans pass untouched.
+    """Deal a scan out to all cores if its rows would occupy no more than half of them. Other scans pass untouched.
 
-    Worth its shuffle only ahead of heavy work per row, such as parsing or tokenizing.
+    Worth its shuffle only ahead of heavy work per row, such as parsing, tokenizing or writing a file.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores < 2 * busy <= 4 * cores:
+        # A file is split by its size, but a split has rows only if a row group lies in it.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * busy <= cores else scan
 
 
 def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:

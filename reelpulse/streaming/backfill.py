@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import scratch_path
+from reelpulse.sources.tables import spread
 from reelpulse.streaming.runner import Pace
 
 BATCHES = 3
@@ -20,7 +21,7 @@ Job = Callable[..., StreamingQuery]
 
 def land_parquet(rows: DataFrame, folder: str) -> None:
     """Add rows to a folder that a job reads as a stream of Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    spread(rows).write.mode("append").parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from reelpulse.functions.instants import utc_date
 from reelpulse.sources.loads import days_in
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.snapshots import SnapshotTable
-from reelpulse.sources.tables import replace_partitions, stored_like
+from reelpulse.sources.tables import replace_partitions, spread, stored_like
 from reelpulse.telemetry.messages import ENVELOPE, decoded, envelopes, keyed
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, validated
 from reelpulse.telemetry.series import distinct_readings, hourly_stats
@@ -47,7 +47,7 @@ def merge_sensor_state(messages: DataFrame, output: str) -> None:
     merged_days = sensors.progress.get("days", [])
     new_days = sorted(days_in(messages, "received_at") - set(merged_days))
     if new_days or not sensors.exists:
-        unmerged = keyed(messages.where(utc_date("received_at").cast("string").isin(new_days)))
+        unmerged = keyed(spread(messages.where(utc_date("received_at").cast("string").isin(new_days))))
         entries = unmerged.withColumns({"messages": F.lit(1), "first_arrival_seq": F.col("arrival_seq")})
         sensors.merge(entries, days=sorted(merged_days + new_days))
 

@@ -34,15 +34,10 @@ def side_of_own_range() -> Column:
     return F.coalesce(*[F.when(F.col("measure") == name, side_of_range(F.col("value"), name)) for name in MEASURES])
 
 
-def run_extent() -> dict[str, Total]:
-    """The totals that say when a run of readings ended and how many it has."""
-    return {"ended_at": (F.max, F.col("sent_at")), "readings": (F.sum, F.lit(1))}
-
-
 def publisher_runs(log: DataFrame) -> DataFrame:
     """Each publisher's runs between restarts, with the sequence numbers that are missing from them."""
     readings = stage(distinct_readings(log, []))
-    runs = collapse_runs(readings, PUBLISHER, SENDING_ORDER, F.col("seq"), operator.lt, run_extent())
+    runs = collapse_runs(readings, PUBLISHER, SENDING_ORDER, F.col("seq"), operator.lt, _run_extent())
     return runs.select(
         *PUBLISHER,
         "run_no",
@@ -81,7 +76,7 @@ def out_of_range_episodes(log: DataFrame) -> DataFrame:
     is_high = F.when(side_of_own_range() != "normal", side_of_own_range() == "high")
     extremes = {"lowest": (F.min, F.col("value")), "highest": (F.max, F.col("value"))}
     series = [*PUBLISHER, "measure"]
-    stretches = collapse_runs(values, series, SENDING_ORDER, is_high, F.equal_null, run_extent() | extremes)
+    stretches = collapse_runs(values, series, SENDING_ORDER, is_high, F.equal_null, _run_extent() | extremes)
     high = F.col("first_state")
     return stretches.where(high.isNotNull()).select(
         *series,
@@ -99,7 +94,8 @@ def forward_fill(log: DataFrame) -> DataFrame:
     known = {f"known_{name}": last_known(F.col(name)) for name in MEASURES}
     carried = along_groups(stage(distinct_readings(log)), PUBLISHER, SENDING_ORDER, known)
     filled = sum((F.isnull(name) & F.isnotnull(f"known_{name}")).cast("int") for name in MEASURES)
-    return carried.select(*IDENTITY, *[F.col(f"known_{name}").alias(name) for name in MEASURES], filled.alias("filled"))
+    repaired = [F.coalesce(name, f"known_{name}").alias(name) for name in MEASURES]
+    return carried.select(*IDENTITY, *repaired, filled.alias("filled"))
 
 
 def daily_quantiles(log: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -129,3 +125,7 @@ def battery_drain(log: DataFrame, min_readings: int = 10, min_seconds: int = DAY
     )
     trusted = fits.where((F.col("readings") >= min_readings) & (F.col("span") >= min_seconds * MICROS))
     return trusted.drop("span").withColumn("voltage_in_7d", F.col("voltage_now") + 7 * F.col("volts_per_day"))
+
+
+def _run_extent() -> dict[str, Total]:
+    return {"ended_at": (F.max, F.col("sent_at")), "readings": (F.sum, F.lit(1))}

@@ -54,6 +54,7 @@ def test_measures_along_groups(either_way, keys):
         "before": ordered.previous(value),
         "after": ordered.following(value),
         "known": ordered.last_known(value),
+        "next_known": ordered.last_known(value, backwards=True),
         "so_far": ordered.running_sum(value),
         "to_come": ordered.running_max(value, backwards=True),
         "total": ordered.group_sum(value),
@@ -70,9 +71,9 @@ def test_measures_along_groups(either_way, keys):
         values = [row[2] for row in group]
         for place, row in enumerate(group):
             neighbours = [None, *values][place], [*values, None][place + 1]
-            so_far = [over_known(function, values[: place + 1]) for function in (lambda known: known[-1], sum)]
-            whole = over_known(max, values[place:]), over_known(sum, values)
-            expected.append((*row, place + 1, *neighbours, *so_far, *whole, place or None))
+            nearest = [over_known(lambda known: known[0], side) for side in (values[:place][::-1], values[place + 1 :])]
+            totals = over_known(sum, values[: place + 1]), over_known(max, values[place:]), over_known(sum, values)
+            expected.append((*row, place + 1, *neighbours, *nearest, *totals, place or None))
     assert_same_rows(result, expected)
 
 

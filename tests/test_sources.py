@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from reelpulse.sources import snapshots
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import shared_folder, stage
 from reelpulse.sources.snapshots import SnapshotTable
-from tests.support import assert_same_rows, at, frame, rows_of
+from reelpulse.sources.tables import spread
+from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, setting
 
 DAY = 86_400
 
@@ -102,3 +104,12 @@ def test_loads_hold_every_row_once_and_part_between_days(spark):
     loads = [sorted(rows_of(load)) for load in consecutive_loads(archive, "moment", 3, grain=DAY)]
     assert [row for load in loads for row in load] == rows_of(archive)
     assert all(load and len(load) % 4 == 0 for load in loads)
+
+
+def test_a_scan_is_spread_only_if_few_of_its_splits_have_rows(spark, tmp_path):
+    numbers = arrow_table([(number,) for number in range(100_000)], "number bigint")
+    for row_groups, is_spread in (1, True), (20, False):
+        pq.write_table(numbers, tmp_path / f"{row_groups}.parquet", row_group_size=100_000 // row_groups)
+        with setting(spark, "spark.sql.files.openCostInBytes", "1"):
+            scan = spark.read.parquet(str(tmp_path / f"{row_groups}.parquet"))
+            assert (spread(scan) is not scan) == is_spread

@@ -35,7 +35,7 @@ class Site:
         Path(self.source).mkdir()
 
     def land(self, rows: list[tuple], schema: str) -> None:
-        land_parquet(frame(self.spark, rows, schema).coalesce(1), self.source)
+        frame(self.spark, rows, schema).coalesce(1).write.mode("append").parquet(self.source)
 
     def run(self, job, *other_sources: str, **options) -> None:
         job(self.spark, *other_sources, self.source, self.output, **options).awaitTermination()
