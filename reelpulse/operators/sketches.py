@@ -33,13 +33,13 @@ def frequent_items(rows: DataFrame, name: str, share: float) -> DataFrame:
     """
     tracked = math.ceil(2 * FREQUENT_ITEMS_ERROR / share)
     candidates = math.ceil(2 / share)
-    # One null cell makes sure that even an empty table yields a sketch to merge.
+    # Merging fails in a task that has no sketch. One null cell makes sure of a sketch, and the few meet in one task.
     no_value = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     sketches = in_merge_groups(rows.select(name).union(no_value)).agg(
         F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias("sketch"),
         F.count(name).alias("cells"),
     )
-    merged = sketches.agg(
+    merged = sketches.repartition(1).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("cells").alias("total"),
     )

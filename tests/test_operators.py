@@ -91,8 +91,9 @@ def test_frequent_items_keep_their_bounds_when_the_sketch_overflows(spark):
         assert total == 120_000 and exact[word] >= 600 and 0 <= estimate - exact[word] <= 600
 
 
-def test_frequent_items_of_nothing(spark):
-    assert rows_of(frequent_items(frame(spark, [], "word string"), "word", 0.01)) == []
+def test_frequent_items_of_nothing_even_with_empty_shuffle_partitions(spark):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert rows_of(frequent_items(frame(spark, [], "word string"), "word", 0.01)) == []
 
 
 def test_cardinality_is_within_five_percent(spark):
