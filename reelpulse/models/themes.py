@@ -1,11 +1,19 @@
-"""The themes of film summaries, found by latent Dirichlet allocation."""
+"""The themes of film summaries.
+
+Summaries are too short for latent Dirichlet allocation to tell their themes apart well. They are clustered by the
+cosine of their TF-IDF vectors instead. A multinomial model of the clusters then gives each theme its words and each
+film its share of every theme.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +21,7 @@ from pyspark.sql import functions as F
 from reelpulse.catalog.records import identified
 from reelpulse.catalog.words import longest_text
 from reelpulse.functions.words import Alphabet, tokenize
-from reelpulse.sources.scratch import cached, stage
+from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import empty_table, spread
 
 WORDS_SCHEMA = "theme int, position int, word string, weight double"
@@ -24,8 +32,7 @@ MIN_FILMS = 3
 MAX_FILM_SHARE = 0.1
 # Bounds the model, which has one weight per theme and word.
 MAX_VOCABULARY = 20_000
-FILMS_PER_ITERATION = 4_000
-MIN_SHARE_PER_ITERATION = 0.1
+SMOOTHING = 0.02
 # From 0, which ranks words by how exclusive they are to a theme, to 1, which ranks them by how frequent they are in it.
 RELEVANCE = 0.6
 SEED = 1
@@ -46,49 +53,44 @@ class Themes:
 
 
 def discover_themes(
-    raw: DataFrame, themes: int = 20, words: int = 10, iterations: int = 20, max_film_share: float = MAX_FILM_SHARE
+    raw: DataFrame, themes: int = 30, words: int = 10, iterations: int = 12, max_film_share: float = MAX_FILM_SHARE
 ) -> Themes:
-    """Learn the themes of all summaries. A film whose summary has no telling word gets the catalogue's usual mix."""
+    """Learn up to ``themes`` themes from all summaries. One without any telling word gets the catalogue's usual mix."""
     spark = raw.sparkSession
     summarised = identified(raw).where(F.isnotnull("summary"))
     summary_words = tokenize(longest_text(["summary"]), Alphabet.CJK).alias("words")
     films = spread(stage(summarised.groupBy("movie_id").agg(summary_words)))
-    size = films.count()
     counter = CountVectorizer(
         inputCol="words",
-        outputCol="features",
+        outputCol="counts",
         minDF=MIN_FILMS,
-        maxDF=max(max_film_share * size, 2 * MIN_FILMS),
+        maxDF=max(max_film_share * films.count(), 2 * MIN_FILMS),
         vocabSize=MAX_VOCABULARY,
     ).fit(films)
     vocabulary = counter.vocabulary
+    no_themes = Themes(empty_table(spark, WORDS_SCHEMA), empty_table(spark, MIXES_SCHEMA))
     if not vocabulary:
-        return Themes(empty_table(spark, WORDS_SCHEMA), empty_table(spark, MIXES_SCHEMA))
-
-    learner = LDA(
-        k=themes,
-        maxIter=iterations,
-        subsamplingRate=min(max(FILMS_PER_ITERATION / size, MIN_SHARE_PER_ITERATION), 1.0),
-        learningOffset=1.0,
-        seed=SEED,
-    )
-    with cached(counter.transform(films).select("movie_id", "features")) as counts:
-        model = learner.fit(counts)
-
+        return no_themes
+
+    weighing = [IDF(inputCol="counts", outputCol="tf_idf"), Normalizer(inputCol="tf_idf", outputCol="features")]
+    vectors = stage(Pipeline(stages=[counter, *weighing]).fit(films).transform(films).select("movie_id", "features"))
+    telling = vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    if telling.isEmpty():
+        return no_themes
+    clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=iterations, seed=SEED, predictionCol="label")
+    model = NaiveBayes(smoothing=SMOOTHING).fit(clusters.fit(telling).transform(telling))
+    shares = F.posexplode(vector_to_array("probability")).alias("theme", "share")
     typical = spark.createDataFrame(_typical_words(model, vocabulary, words), WORDS_SCHEMA)
-    prior = model.estimatedDocConcentration().toArray()
-    inferred = model.transform(counts).select("movie_id", vector_to_array("topicDistribution").alias("mix"))
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit((prior / prior.sum()).tolist()))
-    return Themes(typical, inferred.select("movie_id", F.posexplode(mix).alias("theme", "share")))
+    return Themes(typical, model.transform(vectors).select("movie_id", shares))
 
 
-def _typical_words(model: LDAModel, vocabulary: list[str], words: int) -> list[tuple]:
+def _typical_words(model: NaiveBayesModel, vocabulary: list[str], words: int) -> list[tuple]:
     """Each theme's words by relevance (Sievert and Shirley, 2014), which marks down words that all themes use."""
-    counts = model.topicsMatrix().toArray()
-    in_theme, overall = counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
-    best_first = (-in_theme / overall ** (1 - RELEVANCE)).argsort(axis=0)[:words]
+    in_theme = np.exp(model.theta.toArray())
+    overall = np.exp(model.pi.toArray()) @ in_theme
+    best_first = np.argsort(-in_theme / overall ** (1 - RELEVANCE))[:, :words]
     return [
-        (theme, position, vocabulary[term], float(in_theme[term, theme]))
-        for theme, terms in enumerate(best_first.T)
+        (theme, position, vocabulary[term], float(in_theme[theme, term]))
+        for theme, terms in enumerate(best_first)
         for position, term in enumerate(terms, start=1)
     ]
