@@ -30,10 +30,11 @@ def page_rank(
 ) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its ``score`` after a fixed number of iterations."""
     seats = _seats(teams)
-    large_seats = seats.where(F.col("size") >= large_team)
-    homes = large_seats.groupBy("node").agg(F.max(F.struct("size", "team")).alias("home")).select("node", "home.*")
+    large_seats = stage(seats.where(F.col("size") >= large_team))
+    largest = F.max(F.struct("size", "team")).alias("home")
+    homes = stage(large_seats.groupBy("node").agg(largest).select("node", "home.*"))
     has_homes = not large_seats.isEmpty()
-    edges = stage(_edges_from_outside(seats, homes))
+    edges = stage(_edges_from_outside(seats, large_seats, homes))
     counted = edges.select("node", F.lit(1).alias("givers")).union(homes.select("node", F.col("size") - 1))
     degrees = stage(counted.groupBy("node").agg(F.sum("givers").alias("degree")))
     shards = F.ceil(F.col("degree") / edges_per_shard)
@@ -67,16 +68,17 @@ def _seats(teams: DataFrame) -> DataFrame:
     return stage(numbered.select("team", "size", F.explode("members").alias("node")))
 
 
-def _edges_from_outside(seats: DataFrame, homes: DataFrame) -> DataFrame:
+def _edges_from_outside(seats: DataFrame, large_seats: DataFrame, homes: DataFrame) -> DataFrame:
     """One row per ``node`` and neighbour, the ``giver``, who is not in the node's home."""
     housed = seats.join(homes.select("node", F.col("team").alias("home")), "node", "left").fillna({"home": _NO_HOME})
     away = housed.where(F.col("team") != F.col("home"))
     members = seats.select("team", F.col("node").alias("giver"))
+    housemates = large_seats.select(F.col("team").alias("home"), F.col("node").alias("giver"))
     outsiders = (
         away.select("team", "home")
         .distinct()
         .join(members, "team")
-        .join(members.toDF("home", "giver"), ["home", "giver"], "left_anti")
+        .join(housemates, ["home", "giver"], "left_anti")
     )
     return away.join(outsiders, ["team", "home"]).select("node", "giver").where("node != giver").distinct()
 

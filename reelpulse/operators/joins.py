@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.sources.tables import estimated_bytes
+
 HOT_KEYS = 10_000
 
 
@@ -20,13 +22,7 @@ def join_lookup(
     ``hot_keys`` facts. Both inputs are then read twice, so stage costly ones.
     """
     keys = list(keys)
-    if _is_broadcast_anyway(lookup):
+    if estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(lookup), keys)
     hot = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(hot_keys))
     return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(lookup, keys))
-
-
-def _is_broadcast_anyway(table: DataFrame) -> bool:
-    """The planner's own size check, for which PySpark has no public call."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

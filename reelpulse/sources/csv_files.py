@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources.files import SharedPath
+from reelpulse.sources.large_csv import split_large_files
 from reelpulse.sources.tables import empty_table, spread
 
 DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
@@ -18,17 +19,15 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file or folder. Without ``schema``, the header names the columns and all of them are text.
-
-    Quoted line breaks keep Spark from splitting a file, so the scan is as parallel as there are files.
-    """
-    return spark.read.options(**DIALECT).csv(path, schema=schema, recursiveFileLookup=True)
+    """A CSV file or folder. Without ``schema``, the header names the columns and all of them are text."""
+    scan = spark.read.options(**DIALECT).csv(path, schema=schema, recursiveFileLookup=True)
+    return split_large_files(scan, lambda: spark.read.text(path, lineSep="\n", recursiveFileLookup=True), DIALECT)
 
 
 def header_schema(spark: SparkSession, path: str) -> str | None:
     """The all-text schema that one file's header gives, or None if the folder holds no header."""
     file = SharedPath(spark, path).any_data_file()
-    return (read_csv(spark, file).schema.toDDL() or None) if file else None
+    return (spark.read.options(**DIALECT).csv(file).schema.toDDL() or None) if file else None
 
 
 def write_csv(rows: DataFrame, output: str, name: str) -> str:
@@ -64,9 +63,11 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The records of all deliveries, with ``file_id`` and with ``fits``: whether the number of fields was right."""
-    reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord=_UNFIT, columnPruning="false")
+    options = DIALECT | {"columnNameOfCorruptRecord": _UNFIT, "columnPruning": "false"}
     with _one_listing_task_per_core(spark):
-        records = reader.schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
+        scan = spark.read.options(**options).schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
+    as_text = spark.read.schema("value string, file_id bigint")
+    records = split_large_files(scan, lambda: as_text.text(folder, lineSep="\n"), options)
     return records.withColumn("fits", F.isnull(_UNFIT)).drop(_UNFIT)
 
 

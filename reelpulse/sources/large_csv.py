@@ -1,0 +1,73 @@
+"""Reading one large CSV file with many tasks.
+
+Spark gives a file with quoted line breaks to a single task, because a line alone does not show whether it starts a
+record. It does if the quotes before it add up to an even number, and that is a running sum over the file's lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelpulse.operators.ordered import along_groups, running_sum
+from reelpulse.sources.scratch import stage
+from reelpulse.sources.tables import estimated_bytes
+
+# A file is large from this many times spark.sql.files.maxPartitionBytes.
+LARGE_FILE_SPLITS = 4
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_LINE_ORDER = ["_split", "_line"]
+
+
+def split_large_files(scan: DataFrame, read_lines: Callable[[], DataFrame], options: Mapping[str, str]) -> DataFrame:
+    """The rows of a CSV ``scan``, with its large files read in parallel from ``read_lines``: the same files as text.
+
+    Quotes in the middle of a field would upset the count. If there are any, every file is left to its one task.
+    """
+    limit = LARGE_FILE_SPLITS * scan.sparkSession._jconf.filesMaxPartitionBytes()
+    if estimated_bytes(scan) <= limit:
+        return scan
+    is_large = F.col("_metadata.file_size") > limit
+    text = read_lines().where(is_large)
+    if text.isEmpty():
+        return scan
+    lines = stage(_with_record_numbers(text))
+    if not lines.where(~F.col("_well_quoted")).isEmpty():
+        return scan
+
+    folder_columns = [name for name in text.columns if name != "value"]
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "value")))["value"]
+    records = (
+        lines.where(F.col("_record") > 1)
+        .groupBy("_file", "_record", *folder_columns)
+        .agg(F.array_join(in_order, "\n").alias("value"))
+    )
+    value = F.col("value")
+    with_line_feeds = F.when(value.endswith("\r"), F.regexp_replace(value, r"\r(?=\n|\z)", "")).otherwise(value)
+    fields = F.from_csv(with_line_feeds, scan.drop(*folder_columns).schema.toDDL(), dict(options))
+    return scan.where(~is_large).unionByName(records.select(F.inline(F.array(fields)), *folder_columns))
+
+
+def _with_record_numbers(text: DataFrame) -> DataFrame:
+    """The lines that are part of a record, with its number in the file. The header is record 1."""
+    places = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    own_quotes = F.regexp_count("value", F.lit('"'))
+    starts_quoted, ends_quoted = (F.col("_quotes") - own_quotes) % 2 == 1, F.col("_quotes") % 2 == 1
+    starts_record = ~starts_quoted & ~F.col("value").isin("", "\r")
+    numbered = along_groups(
+        stage(text.withColumns(places)),
+        ["_file"],
+        _LINE_ORDER,
+        {"_quotes": running_sum(own_quotes)},
+        {"_record": running_sum(starts_record.cast("int"))},
+    )
+    closed = F.concat_ws("", F.when(starts_quoted, '"'), "value", F.when(ends_quoted, '"'))
+    return numbered.where(starts_record | starts_quoted).withColumn("_well_quoted", closed.rlike(_WELL_QUOTED))

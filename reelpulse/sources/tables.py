@@ -44,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, for which PySpark has no public call. For a scan, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its rows would occupy no more than half of them. Other scans pass untouched.
 

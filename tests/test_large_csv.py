@@ -1,0 +1,39 @@
+"""Large CSV files, read by many tasks, give what one task would have read."""
+
+from __future__ import annotations
+
+import pytest
+
+from reelpulse.sources.csv_files import land_deliveries, read_csv, read_deliveries
+from reelpulse.sources.tables import FILMS, SCHEMAS, read_table
+from tests import awkward_rows
+from tests.support import assert_same_rows, frame, rows_of, setting
+
+
+def is_split(records) -> bool:
+    return any(file.endswith(".parquet") for file in records.inputFiles())
+
+
+def test_deliveries_read_the_same_in_pieces(spark, data_root, tmp_path):
+    samples = read_table(spark, str(data_root / "sf0.001"), "film_files")
+    lengthened = [
+        (file_id, landed, text.replace("\n", "\n" * 5000, 1)) for file_id, landed, text in awkward_rows.FILM_FILES[1:]
+    ]
+    awkward = frame(spark, [awkward_rows.FILM_FILES[0], *lengthened], SCHEMAS["film_files"])
+    land_deliveries(samples.union(awkward), str(tmp_path))
+    whole = rows_of(read_deliveries(spark, str(tmp_path), FILMS))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        in_pieces = read_deliveries(spark, str(tmp_path), FILMS)
+    assert is_split(in_pieces)
+    assert_same_rows(in_pieces, whole)
+
+
+@pytest.mark.parametrize(("last_line", "splits"), [('3,"a ""5"" disk"', True), ('3,a 5" disk', False)])
+def test_a_stray_quote_leaves_the_file_to_one_task(spark, tmp_path, last_line, splits):
+    file = tmp_path / "notes.csv"
+    file.write_bytes(("id,the.note\r\n" + '1,"two\r\n\r\n2,lines"\r\n' * 40 + last_line).encode())
+    whole = rows_of(read_csv(spark, str(file)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "100"):
+        in_pieces = read_csv(spark, str(file))
+    assert is_split(in_pieces) == splits and len(whole) == 41
+    assert_same_rows(in_pieces, whole)
