@@ -15,8 +15,9 @@ from reelpulse.operators.ordered import along_groups, running_sum
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import estimated_bytes
 
-# A file is large from this many times spark.sql.files.maxPartitionBytes.
-LARGE_FILE_SPLITS = 4
+# Reading a file line by line is about this many times the work. It pays for a file that is as many times larger than
+# a task's fair share of the input.
+WORK_FACTOR = 16
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
@@ -28,8 +29,10 @@ def split_large_files(scan: DataFrame, read_lines: Callable[[], DataFrame], opti
 
     Quotes in the middle of a field would upset the count. If there are any, every file is left to its one task.
     """
-    limit = LARGE_FILE_SPLITS * scan.sparkSession._jconf.filesMaxPartitionBytes()
-    if estimated_bytes(scan) <= limit:
+    spark, total = scan.sparkSession, estimated_bytes(scan)
+    fair_share = max(total // spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes())
+    limit = int(WORK_FACTOR * fair_share)
+    if total <= limit:
         return scan
     is_large = F.col("_metadata.file_size") > limit
     text = read_lines().where(is_large)
@@ -54,16 +57,18 @@ def split_large_files(scan: DataFrame, read_lines: Callable[[], DataFrame], opti
 
 def _with_record_numbers(text: DataFrame) -> DataFrame:
     """The lines that are part of a record, with its number in the file. The header is record 1."""
-    places = {
+    facts = {
         "_file": F.col("_metadata.file_path"),
         "_split": F.col("_metadata.file_block_start"),
         "_line": F.monotonically_increasing_id(),
+        "_own_quotes": F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'))),
+        "_empty": F.col("value").isin("", "\r"),
     }
-    own_quotes = F.regexp_count("value", F.lit('"'))
+    own_quotes = F.col("_own_quotes")
     starts_quoted, ends_quoted = (F.col("_quotes") - own_quotes) % 2 == 1, F.col("_quotes") % 2 == 1
-    starts_record = ~starts_quoted & ~F.col("value").isin("", "\r")
+    starts_record = ~starts_quoted & ~F.col("_empty")
     numbered = along_groups(
-        stage(text.withColumns(places)),
+        stage(text.withColumns(facts)),
         ["_file"],
         _LINE_ORDER,
         {"_quotes": running_sum(own_quotes)},

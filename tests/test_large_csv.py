@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from unittest import mock
+
 import pytest
 
+from reelpulse.sources import large_csv
 from reelpulse.sources.csv_files import land_deliveries, read_csv, read_deliveries
 from reelpulse.sources.tables import FILMS, SCHEMAS, read_table
 from tests import awkward_rows
 from tests.support import assert_same_rows, frame, rows_of, setting
 
 
+@contextmanager
+def small_files_as_large(spark):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"), mock.patch.object(large_csv, "WORK_FACTOR", 0.1):
+        yield
+
+
 def is_split(records) -> bool:
     return any(file.endswith(".parquet") for file in records.inputFiles())
 
@@ -22,7 +32,7 @@ def test_deliveries_read_the_same_in_pieces(spark, data_root, tmp_path):
     awkward = frame(spark, [awkward_rows.FILM_FILES[0], *lengthened], SCHEMAS["film_files"])
     land_deliveries(samples.union(awkward), str(tmp_path))
     whole = rows_of(read_deliveries(spark, str(tmp_path), FILMS))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+    with small_files_as_large(spark):
         in_pieces = read_deliveries(spark, str(tmp_path), FILMS)
     assert is_split(in_pieces)
     assert_same_rows(in_pieces, whole)
@@ -33,7 +43,7 @@ def test_a_stray_quote_leaves_the_file_to_one_task(spark, tmp_path, last_line, s
     file = tmp_path / "notes.csv"
     file.write_bytes(("id,the.note\r\n" + '1,"two\r\n\r\n2,lines"\r\n' * 40 + last_line).encode())
     whole = rows_of(read_csv(spark, str(file)))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "100"):
+    with small_files_as_large(spark):
         in_pieces = read_csv(spark, str(file))
     assert is_split(in_pieces) == splits and len(whole) == 41
     assert_same_rows(in_pieces, whole)
