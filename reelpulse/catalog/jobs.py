@@ -23,6 +23,8 @@ LIST_COLUMNS = ("genres", "countries")
 CELL_WIDTH = 60
 RAW_ROWS_SHOWN = 5
 CLEANED_ROWS_SHOWN = 10
+# The cleaned sample leaves out the long summary, and the texts that now have typed twins.
+CLEANED_COLUMNS_HIDDEN = ("summary", *records.NUMBERS)
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Cleaning:
         show("Incomplete columns", profiling.incomplete_columns(self.missing_profile), columns)
         show("Rows removed and cells filled", self.audit)
         show("Numbers", self.numeric_summary)
-        show("Cleaned records", self.cleaned, CLEANED_ROWS_SHOWN, CELL_WIDTH)
+        show("Cleaned records", self.cleaned.drop(*CLEANED_COLUMNS_HIDDEN), CLEANED_ROWS_SHOWN, CELL_WIDTH)
 
 
 @dataclass(frozen=True)

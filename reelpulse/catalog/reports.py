@@ -71,7 +71,8 @@ def largest_genres(raw: DataFrame, k: int | None = 10) -> DataFrame:
 def largest_genres_by_id(raw: DataFrame, k: int | None = 10) -> DataFrame:
     """The largest genres by records that have an id. Not-available markers and NaN are missing; spaces are not."""
     readers = dict.fromkeys(("rating_score", "collect_count"), lambda text: F.nanvl(lenient_double(text), F.lit(None)))
-    films = add_numbers(markers_to_null(raw, NOT_AVAILABLE), readers).where(F.isnotnull("rating_score_num"))
+    marked = markers_to_null(raw.select("movie_id", "genres", *readers), NOT_AVAILABLE)
+    films = add_numbers(marked, readers).where(F.isnotnull("rating_score_num"))
     return top_k(genre_stats(films, counted="movie_id"), LARGEST_GENRE_FIRST, k)
 
 

@@ -16,6 +16,7 @@ from reelpulse.functions.reuse import once
 
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNREADABLE}
+_IN_BRACES = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 # Spellings of infinity, outside any string, that Spark's parser tolerates although they are not JSON.
 _FOREIGN_INFINITY = r'^(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|Infinity|\+\d)*+(?:INF|\+I)'
 
@@ -93,7 +94,7 @@ def _parsed(text: Column, names: Iterable[str], read: Callable[[Column], Column]
         # A variant refuses nested objects with repeated keys, so a refusal is confirmed on syntax alone.
         return F.when(variants[_UNREADABLE].isNull() | parse([])[_UNREADABLE].isNull(), read(variants))
 
-    return F.when(text.rlike(r"^[ \t\r\n]*\{") & ~text.rlike(_FOREIGN_INFINITY), once(parse(names), if_well_formed))
+    return F.when(text.rlike(_IN_BRACES) & ~text.rlike(_FOREIGN_INFINITY), once(parse(names), if_well_formed))
 
 
 def _typed(variant: Column, kind: JsonType) -> Column:

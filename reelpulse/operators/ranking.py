@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators.ordered import along_groups, row_number
-from reelpulse.operators.sorting import Order, sort_columns
+from reelpulse.operators.sorting import Order, sort_columns, sort_key
 from reelpulse.sources.scratch import stage
 
 
@@ -19,9 +19,10 @@ def top_k(rows: DataFrame, order: Order, k: int | None) -> DataFrame:
 
 
 def numbered_top_k(rows: DataFrame, order: Order, k: int, first: int = 1) -> DataFrame:
-    """The first ``k`` rows, led by a ``position`` that counts from ``first``. Only those rows are numbered."""
-    position = F.row_number().over(Window.orderBy(*sort_columns(order))) + (first - 1)
-    return top_k(rows, order, k).select(position.alias("position"), "*")
+    """The first ``k`` rows, led by a ``position`` that counts from ``first``. Only those meet in one task."""
+    entry = F.struct(sort_key(rows, order), F.struct(*rows.columns).alias("row"))
+    listed = top_k(rows, order, k).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return listed.select(F.posexplode("rows")).select((F.col("pos") + first).alias("position"), "col.*")
 
 
 def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:

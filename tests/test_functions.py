@@ -106,13 +106,14 @@ def test_decoding_drops_the_bytes_that_python_drops(spark):
 
 
 def damaged_payloads() -> list[str]:
-    """Payloads made up for the test and then deliberately corrupted, except after the closing brace."""
+    """Payloads made up for the test and then deliberately corrupted."""
     chance = random.Random(2)
     splinters = [*'"\\\',:{[]. -+e0\t温', "", "null", "NaN", "+INF", "-Infinity", "true"]
     splinters += ['"seq": 7, ', '"sensor_id": 7, ']
     usual = payload("a 1", 12, 0, temperature=-20.5).decode()
     texts = {
         usual,
+        usual + " and more",
         '{"sensor_id": "+INF", "temperature": 1e+1}',
         '{"sensor_id": true, "voltage": {"a": 1, "a": 2}}',
         json.dumps({"sensor_id": "long", "trace": ["x\\" * 10] * 5000}),
