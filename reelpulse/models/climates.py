@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.operators.sorting import in_repeatable_order
 from reelpulse.sources.scratch import cached, stage
 from reelpulse.telemetry.readings import PUBLISHER
 from reelpulse.telemetry.series import distinct_readings
@@ -28,8 +29,7 @@ def climate_clusters(log: DataFrame, k: int = 4, attempts: int = 3) -> DataFrame
         return publishers.withColumn("cluster", F.lit(0))
 
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(MEANS, moments)]
-    # Seeding draws rows by position, so a rerun must find them in the same partitions and order.
-    in_fixed_order = publishers.repartition(size // PUBLISHERS_PER_TASK + 1, *PUBLISHER).sortWithinPartitions(PUBLISHER)
+    in_fixed_order = in_repeatable_order(publishers, PUBLISHER, size // PUBLISHERS_PER_TASK + 1)
     with cached(in_fixed_order.withColumn("features", array_to_vector(F.array(*scaled)))) as points:
         models = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=1e-9).fit(points) for seed in range(attempts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)

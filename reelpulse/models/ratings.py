@@ -1,9 +1,13 @@
-"""Predicting a film's rating from its genres, countries, directors, age and audience."""
+"""Predicting a film's rating from its genres, countries, directors, age and audience.
+
+A ridge regression on the film's tags, of which there are few kinds, gives the base rating. Directors grow in number
+with the catalogue, so their effects are a table: how far each one's films lie above or below their base.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +16,28 @@ from reelpulse.catalog.records import typed
 from reelpulse.functions.lists import names
 from reelpulse.functions.numbers import finite
 from reelpulse.models.evaluation import Evaluated, comparison, is_held_out
-from reelpulse.operators.sorting import sort_key
+from reelpulse.operators.joins import join_lookup
+from reelpulse.operators.ranking import top_k
+from reelpulse.operators.sorting import Descending, sort_key
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import replace_table
 
 EVIDENCE = ["genres", "countries", "directors", "year_num", "rating_count_num", "collect_count_num"]
-# The ridge penalty: a tag must be seen in about this many films before half of its effect is believed.
-PRIOR_FILMS = 5.0
-
+# The commonest tags are the features, few enough to solve the regression in one pass over the films.
+FEATURES = 1024
+# A tag or director must be seen in about this many films before half of its effect is believed.
+PRIOR_FILMS = 3.0
+# Ratings are learned in binary fractions, whose sums do not depend on the order of the rows.
+RATING_STEPS = 1024
 
-def learn_ratings(raw: DataFrame, output: str, features: int = 1 << 16) -> Evaluated:
-    """Train on four fifths of the rated films, save the ``model``, and store ``predictions`` for every film.
 
-    A rating is a sum of effects, one for each tag of the film. Tags are hashed into a fixed number of ``features``,
-    so the model does not grow with the number of directors.
-    """
+def learn_ratings(raw: DataFrame, output: str) -> Evaluated:
+    """Train on four fifths of the rated films, save ``model`` and ``directors``, and store all ``predictions``."""
     films = stage(described_films(raw))
-    training = films.where(F.isnotnull("actual") & ~F.col("held_out"))
+    training = films.where(F.isnotnull("actual") & ~F.col("held_out")).withColumn("label", _in_steps(F.col("actual")))
     size, mean = training.agg(F.count("*"), F.avg("actual")).first()
     if size:
-        hashing = HashingTF(inputCol="tags", outputCol="features", numFeatures=features)
-        ridge = LinearRegression(
-            labelCol="actual", solver="l-bfgs", regParam=PRIOR_FILMS / size, standardization=False, maxIter=30
-        )
-        Pipeline(stages=[hashing, ridge]).fit(training).write().overwrite().save(f"{output}/model")
+        _train(training, size, output)
         predicted = predict_ratings(films, output)
     else:
         predicted = films.withColumn("predicted", F.lit(None).cast("double"))
@@ -46,21 +48,52 @@ def learn_ratings(raw: DataFrame, output: str, features: int = 1 << 16) -> Evalu
 
 def predict_ratings(films: DataFrame, output: str) -> DataFrame:
     """Add to ``described_films`` the rating ``predicted`` by the model saved in ``output``."""
-    scored = PipelineModel.load(f"{output}/model").transform(films)
-    on_scale = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
-    # Further digits would only show the order in which the training sums were added.
-    return scored.select(*films.columns, F.round(on_scale, 4).alias("predicted"))
+    directors = films.sparkSession.read.parquet(f"{output}/directors")
+    credits = join_lookup(films.select("movie_id", _each_director()), directors, ["director"], "films")
+    effects = credits.groupBy("movie_id").agg(F.sum("effect").alias("effects"))
+    scored = PipelineModel.load(f"{output}/model").transform(films).join(effects, "movie_id", "left")
+    rating = F.col("prediction") + F.coalesce(F.try_divide("effects", F.size("directors")), F.lit(0.0))
+    return scored.select(*films.columns, F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0)).alias("predicted"))
 
 
 def described_films(raw: DataFrame) -> DataFrame:
-    """Each film's mean rating, whether it is held out, and the ``tags`` of one record, chosen regardless of rating."""
+    """Each film's mean rating, whether it is held out, and its directors and tags.
+
+    Those come from one of its records, chosen regardless of rating.
+    """
     records = typed(raw).where(F.isnotnull("movie_id"))
     films = records.groupBy("movie_id").agg(
         F.avg(finite(F.col("rating_score_num"))).alias("actual"),
         F.min_by(F.struct(*EVIDENCE), sort_key(records, EVIDENCE)).alias("record"),
     )
     held_out = is_held_out("movie_id", "actual").alias("held_out")
-    return films.select("movie_id", "actual", held_out, _tags(F.col("record")).alias("tags"))
+    directors = names("record.directors").alias("directors")
+    return films.select("movie_id", "actual", held_out, directors, _tags(F.col("record")).alias("tags"))
+
+
+def _train(training: DataFrame, size: int, output: str) -> None:
+    # Spark's own vocabulary breaks ties by chance, and a rerun should give the same model.
+    tags = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    commonest = [row.tag for row in top_k(tags, [Descending("count"), "tag"], FEATURES).collect()]
+    encoder = CountVectorizerModel.from_vocabulary(commonest, inputCol="tags", outputCol="features")
+    ridge = LinearRegression(solver="normal", regParam=PRIOR_FILMS / size, standardization=False)
+    base = Pipeline(stages=[encoder, ridge]).fit(training)
+    base.write().overwrite().save(f"{output}/model")
+
+    surplus = F.sum(F.col("label") - _in_steps(F.col("prediction")))
+    effect = _in_steps(surplus / (F.count("*") + PRIOR_FILMS))
+    credits = base.transform(training).select("label", "prediction", _each_director())
+    directors = credits.groupBy("director").agg(F.count("*").alias("films"), effect.alias("effect"))
+    replace_table(directors, output, "directors")
+
+
+def _each_director() -> Column:
+    return F.explode("directors").alias("director")
+
+
+def _in_steps(rating: Column) -> Column:
+    """The nearest binary fraction on the scale of ratings, or of differences between them."""
+    return F.rint(F.least(F.greatest(rating, F.lit(-10.0)), F.lit(10.0)) * RATING_STEPS) / RATING_STEPS
 
 
 def _tags(record: Column) -> Column:
@@ -72,7 +105,6 @@ def _tags(record: Column) -> Column:
         tagged("main genre", F.slice(names(record["genres"]), 1, 1)),
         tagged("genre", names(record["genres"])),
         tagged("country", names(record["countries"])),
-        tagged("director", names(record["directors"])),
         tagged("decade", F.array(F.floor(record["year_num"] / 10))),
         tagged("raters", F.array(F.floor(F.log2(record["rating_count_num"])))),
         tagged("collectors", F.array(F.floor(F.log2(record["collect_count_num"])))),

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from reelpulse.catalog.records import identified
 from reelpulse.catalog.words import longest_text
 from reelpulse.functions.words import Alphabet, tokenize
-from reelpulse.sources.scratch import stage
+from reelpulse.operators.sorting import in_repeatable_order
+from reelpulse.sources.scratch import cached, stage
 from reelpulse.sources.tables import empty_table, spread
 
 WORDS_SCHEMA = "theme int, position int, word string, weight double"
@@ -36,6 +37,8 @@ SMOOTHING = 0.02
 # From 0, which ranks words by how exclusive they are to a theme, to 1, which ranks them by how frequent they are in it.
 RELEVANCE = 0.6
 SEED = 1
+FILMS_PER_TASK = 50_000
+MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,12 @@ def discover_themes(
     summarised = identified(raw).where(F.isnotnull("summary"))
     summary_words = tokenize(longest_text(["summary"]), Alphabet.CJK).alias("words")
     films = spread(stage(summarised.groupBy("movie_id").agg(summary_words)))
+    size = films.count()
     counter = CountVectorizer(
         inputCol="words",
         outputCol="counts",
         minDF=MIN_FILMS,
-        maxDF=max(max_film_share * films.count(), 2 * MIN_FILMS),
+        maxDF=max(max_film_share * size, 2 * MIN_FILMS),
         vocabSize=MAX_VOCABULARY,
     ).fit(films)
     vocabulary = counter.vocabulary
@@ -78,7 +82,8 @@ def discover_themes(
     if telling.isEmpty():
         return no_themes
     clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=iterations, seed=SEED, predictionCol="label")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(clusters.fit(telling).transform(telling))
+    with cached(in_repeatable_order(telling, ["movie_id"], max(size // FILMS_PER_TASK, MIN_TASKS))) as points:
+        model = NaiveBayes(smoothing=SMOOTHING).fit(clusters.fit(points).transform(points))
     shares = F.posexplode(vector_to_array("probability")).alias("theme", "share")
     typical = spark.createDataFrame(_typical_words(model, vocabulary, words), WORDS_SCHEMA)
     return Themes(typical, model.transform(vectors).select("movie_id", shares))

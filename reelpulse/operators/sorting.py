@@ -52,3 +52,8 @@ def sort_fields(rows: DataFrame, order: Order) -> list[Column]:
         else:
             raise TypeError(f"{item.name} is no number and cannot be part of a descending sort key")
     return fields
+
+
+def in_repeatable_order(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """The rows in partitions and an order that only their unique ``keys`` decide, so that seeded draws repeat."""
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
