@@ -75,15 +75,17 @@ class Analysis:
 def clean(spark: SparkSession, source: str, output: str) -> Cleaning:
     """Clean the CSV files in ``source``, and store the result with its profile, audit and numeric summary.
 
-    The CSV is parsed once; each later pass reads only the columns it needs.
+    The profile and the audit are taken while the records pass, so the CSV is read only once.
     """
-    raw = stage(records.read_catalog(spark, source))
-    cleaned = replace_table(records.cleaned(raw), output, "cleaned")
+    raw = records.read_catalog(spark, source)
+    profiled, missing_profile = profiling.in_passing(raw, profiling.missing_report(raw))
+    audited, audit = profiling.in_passing(profiled, records.audit_report())
+    cleaned = replace_table(records.cleaned(audited), output, "cleaned")
     summary = profiling.numeric_summary(cleaned, records.NUMBER_COLUMNS)
     return Cleaning(
         raw=raw,
-        missing_profile=replace_table(profiling.missing_profile(raw), output, "missing_profile"),
-        audit=replace_table(records.cleaning_audit(raw), output, "audit"),
+        missing_profile=replace_table(missing_profile(), output, "missing_profile"),
+        audit=replace_table(audit(), output, "audit"),
         numeric_summary=replace_table(summary, output, "numeric_summary"),
         cleaned=cleaned,
     )

@@ -7,11 +7,13 @@ sees a filler. Columns beyond the usual eleven pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.functions.cells import is_blank
 from reelpulse.functions.numbers import is_finite, lenient_double, lenient_int
 from reelpulse.operators.cleaning import add_numbers, blanks_to_null, fill_from_columns
+from reelpulse.operators.profiling import evaluate
 from reelpulse.sources.csv_files import header_schema, read_csv
 from reelpulse.sources.tables import FILMS
 
@@ -49,15 +51,21 @@ def cleaned(raw: DataFrame) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row that says how many records cleaning removes and how many cells it fills."""
-    stays = F.isnotnull(REQUIRED)
-    fills = {name: F.isnull(name) & F.isnotnull(other) for name, other in FALLBACKS.items()}
-    fills |= {name: F.isnull(name) for name in FILLERS}
-    return blanks_to_null(raw).agg(
+    return evaluate(raw, audit_report())
+
+
+def audit_report() -> Column:
+    """The row of ``cleaning_audit`` as one aggregate over the raw records."""
+    stays = ~is_blank(F.col(REQUIRED))
+    fills = {name: is_blank(F.col(name)) & ~is_blank(F.col(other)) for name, other in FALLBACKS.items()}
+    fills |= {name: is_blank(F.col(name)) for name in FILLERS}
+    counts = F.struct(
         F.count("*").alias("before_rows"),
         F.count_if(stays).alias("after_rows"),
         F.count_if(~stays).alias("removed_rows"),
         *[F.count_if(stays & filled).alias(f"filled_{name}") for name, filled in fills.items()],
     )
+    return F.array(counts)
 
 
 def typed(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelpulse.functions.cells import column, is_blank
@@ -16,6 +16,25 @@ STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max
 CELL_CLASSES = ("blank", "integer", "decimal", "text")
 
 
+def evaluate(rows: DataFrame, report: Column) -> DataFrame:
+    """The rows of a report, which is an aggregate that yields an array of structs. They appear even for no input."""
+    return rows.agg(report.alias("report")).select(F.inline("report"))
+
+
+def in_passing(rows: DataFrame, report: Column) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Evaluate a report without a scan of its own.
+
+    Returns the rows, and a function that gives the report once they have all been written somewhere.
+    """
+    observation, report_type = Observation(), rows.agg(report).schema[0].dataType
+
+    def result() -> DataFrame:
+        observed = F.from_json(F.lit(observation.get["report"]), report_type)
+        return rows.sparkSession.range(1, numPartitions=1).select(F.inline(observed))
+
+    return rows.observe(observation, F.to_json(report).alias("report")), result
+
+
 def schema_report(rows: DataFrame) -> DataFrame:
     """Each column's name, type and nullability."""
     described = {
@@ -27,15 +46,16 @@ def schema_report(rows: DataFrame) -> DataFrame:
 
 def missing_profile(rows: DataFrame) -> DataFrame:
     """Per column, the table's rows and how many are missing: blank if the column is text, else null."""
-    counts = {
-        name: {
-            "row_count": F.count("*"),
-            "missing_count": F.count_if(is_blank(column(name)) if kind == "string" else F.isnull(column(name))),
-        }
-        for name, kind in rows.dtypes
-    }
-    ratio = percent(F.col("missing_count"), F.col("row_count"))
-    return _aggregate_to_rows(rows, "field", counts).withColumn("missing_ratio_percent", ratio)
+    return evaluate(rows, missing_report(rows))
+
+
+def missing_report(rows: DataFrame) -> Column:
+    """The rows of ``missing_profile`` as one aggregate."""
+    counts = {}
+    for name, kind in rows.dtypes:
+        total, missing = F.count("*"), F.count_if((is_blank if kind == "string" else F.isnull)(column(name)))
+        counts[name] = {"row_count": total, "missing_count": missing, "missing_ratio_percent": percent(missing, total)}
+    return _labelled_rows("field", counts)
 
 
 def incomplete_columns(profile: DataFrame) -> DataFrame:
@@ -56,7 +76,7 @@ def cardinality_profile(rows: DataFrame) -> DataFrame:
         }
         for name in rows.columns
     }
-    return _aggregate_to_rows(in_merge_groups(blanks_to_null(rows)).agg(*parts), "field", counts)
+    return evaluate(in_merge_groups(blanks_to_null(rows)).agg(*parts), _labelled_rows("field", counts))
 
 
 def numeric_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -65,7 +85,7 @@ def numeric_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         label: {name: statistic(column(name)).cast("double") for name in names}
         for label, statistic in STATISTICS.items()
     }
-    return _aggregate_to_rows(rows, "summary", statistics)
+    return evaluate(rows, _labelled_rows("summary", statistics))
 
 
 def cast_audit(rows: DataFrame, readers: Mapping[str, NumberReader]) -> DataFrame:
@@ -115,7 +135,7 @@ def type_evidence(rows: DataFrame) -> DataFrame:
         .when(F.col("integer_cells") > 0, "bigint")
         .otherwise("string")
     )
-    return _aggregate_to_rows(classes, "field", counts).select(
+    return evaluate(classes, _labelled_rows("field", counts)).select(
         "field", "position", inferred.alias("inferred_type"), *[f"{label}_cells" for label in CELL_CLASSES]
     )
 
@@ -144,8 +164,3 @@ def _labelled_rows(label: str, cells: Mapping[str, Mapping[str, Column]]) -> Col
             for key, values in cells.items()
         ]
     )
-
-
-def _aggregate_to_rows(rows: DataFrame, label: str, cells: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Evaluate a grid of aggregates in one pass. Its rows appear even if the table is empty."""
-    return rows.agg(_labelled_rows(label, cells).alias("grid")).select(F.inline("grid"))

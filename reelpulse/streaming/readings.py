@@ -148,10 +148,7 @@ def raise_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(publishers, batch_id):
             return
-        with cached(batch):
-            history = batch.withColumn("is_new", F.lit(True))
-            if publishers.exists:
-                history = history.unionByName(publishers.read().withColumn("is_new", F.lit(False)))
+        with cached(batch), cached(_behind_last_readings(batch, publishers)) as history:
             before = {"value_before": previous(F.col(measure))}
             steps = along_groups(history, PUBLISHER, ["is_new", "arrival_seq"], before).where("is_new")
             changes = steps.select("arrival_seq", *PUBLISHER, *states, measure).where("previous_state != new_state")
@@ -187,6 +184,15 @@ def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/verdicts", settle, day_of="sent_at")
 
 
+def _behind_last_readings(batch: DataFrame, publishers: SnapshotTable) -> DataFrame:
+    """The batch, marked ``is_new``, and the stored last reading of each publisher in it."""
+    new = batch.withColumn("is_new", F.lit(True))
+    if not publishers.exists:
+        return new
+    stored = publishers.read().join(batch.select(*PUBLISHER).distinct(), PUBLISHER, "left_semi")
+    return new.unionByName(stored.withColumn("is_new", F.lit(False)))
+
+
 def _stored_days(readings: DataFrame, table: str) -> DataFrame:
     """The table's rows for the days of ``readings``. The folders of other days are not even listed."""
     spark = readings.sparkSession

@@ -87,6 +87,13 @@ def test_the_cleaning_job_reports_stores_and_replaces(spark, tmp_path, capsys):
     assert_same_rows(ratings, [("mean", 7.0), ("stddev", 2.5**0.5), ("min", 5.0), ("max", 9.0)])
 
 
+@pytest.mark.parametrize("files", [[], [csv_text([])]], ids=["no files", "no records"])
+def test_cleaning_nothing_reports_zeros(spark, tmp_path, files):
+    cleaning = jobs.clean(spark, csv_folder(tmp_path / "in", *files), str(tmp_path / "out"))
+    assert rows_of(cleaning.audit) == [(0,) * 7] and cleaning.cleaned.isEmpty()
+    assert rows_of(cleaning.missing_profile) == [(name, 0, 0, None) for name in FILM_COLUMNS]
+
+
 def test_jobs_find_their_columns_by_header_and_keep_further_ones(spark, tmp_path, raw):
     text = csv_text([("extra", *reversed(row)) for row in WORKED], header=("poster.url", *reversed(FILM_COLUMNS)))
     source = csv_folder(tmp_path / "in", text) + "/0.csv"
