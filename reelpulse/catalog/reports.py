@@ -11,6 +11,7 @@ from reelpulse.operators.cleaning import add_numbers, blanks_to_null, markers_to
 from reelpulse.operators.ranking import numbered_top_k, rank_in_group, top_k, top_n_per_group
 from reelpulse.operators.sorting import Descending
 
+# The years that trends cover, ends included, and the raters from which a rating is trusted.
 FIRST_YEAR = 1980
 LAST_YEAR = 2025
 MIN_RATERS = 1000

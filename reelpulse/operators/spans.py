@@ -38,14 +38,13 @@ def pauses(rows: DataFrame, keys: Sequence[str], instant: str, gap_seconds: int,
     """Each key's pauses of more than ``gap_seconds``; one that lasts until ``now`` is ``ongoing``."""
     slots = _fold(as_spans(rows, keys, instant), keys, period_number("started_at", gap_seconds))
     resumed = F.lead("started_at").over(Window.partitionBy(*keys).orderBy("started_at"))
-    return slots.select(
+    gaps = slots.withColumn("_resumed", resumed).select(
         *keys,
         F.col("ended_at").alias("silent_from"),
-        resumed.alias("silent_until"),
-        resumed.isNull().alias("ongoing"),
-    ).withColumn("silent_until", F.coalesce("silent_until", now)).where(
-        micros_between("silent_from", "silent_until") > gap_seconds * MICROS
+        F.coalesce("_resumed", now).alias("silent_until"),
+        F.isnull("_resumed").alias("ongoing"),
     )
+    return gaps.where(micros_between("silent_from", "silent_until") > gap_seconds * MICROS)
 
 
 def _fold(spans: DataFrame, keys: Sequence[str], label: Column) -> DataFrame:

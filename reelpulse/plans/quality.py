@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.catalog import records
 from reelpulse.operators import profiling
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_table, table_path
 
 PROFILED_TABLES = ("films", "sensor_readings", "site_visits")
 
@@ -21,10 +21,10 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the catalogue, the sensor logs and the visits that have missing cells."""
-    profiles = [
-        profiling.missing_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in PROFILED_TABLES
-    ]
+    profiles = []
+    for name in PROFILED_TABLES:
+        as_stored = spark.read.parquet(table_path(data_dir, name))
+        profiles.append(profiling.missing_profile(as_stored).select(F.lit(name).alias("table_name"), "*"))
     return profiling.incomplete_columns(reduce(DataFrame.union, profiles))
 
 

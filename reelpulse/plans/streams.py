@@ -1,4 +1,4 @@
-"""Queries that feed a table through a streaming job, stopping and resuming it, and return what the job stored."""
+"""Queries that feed a table through a streaming job in several batches, and return what the job stored."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ def land_deliveries(files: DataFrame, folder: str) -> None:
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id`` of every delivery in the folder, with or without records. No file is opened."""
-    if SharedPath(spark, folder).any_data_file() is None:
+    if not _has_deliveries(spark, folder):
         return empty_table(spark, "file_id bigint")
     schema = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
     with _one_listing_task_per_core(spark):
@@ -63,6 +63,8 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The records of all deliveries, with ``file_id`` and with ``fits``: whether the number of fields was right."""
+    if not _has_deliveries(spark, folder):
+        return empty_table(spark, f"{schema}, file_id bigint, fits boolean")
     options = DIALECT | {"columnNameOfCorruptRecord": _UNFIT, "columnPruning": "false"}
     with _one_listing_task_per_core(spark):
         scan = spark.read.options(**options).schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
@@ -71,6 +73,16 @@ def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return records.withColumn("fits", F.isnull(_UNFIT)).drop(_UNFIT)
 
 
+def _has_deliveries(spark: SparkSession, folder: str) -> bool:
+    inbox = SharedPath(spark, folder)
+    if not inbox.exists():
+        raise FileNotFoundError(folder)
+    file = inbox.any_data_file()
+    if file and "/file_id=" not in file:
+        raise ValueError(f"a delivery must lie in a subfolder file_id=<id>: {file}")
+    return file is not None
+
+
 @contextmanager
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """Spark lists each subfolder in a task of its own, which for a single file costs far more than the listing."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,20 +30,8 @@ class SharedPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def any_data_file(self) -> str | None:
-        """One file at or below this path that Spark would read, found without listing the whole tree."""
-        listings = [self._files.listStatusIterator(self._path)] if self.exists() else []
-        while listings:
-            if not listings[-1].hasNext():
-                listings.pop()
-                continue
-            entry = listings[-1].next()
-            if entry.getPath().getName().startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                listings.append(self._files.listStatusIterator(entry.getPath()))
-            elif entry.getLen() > 0:
-                return entry.getPath().toString()
-        return None
+        """One file that Spark would read for this path or glob, found without listing the whole tree."""
+        return self._first_data_file(self._files.globStatus(self._path) or [])
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -68,6 +56,21 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         return lambda: self._files.delete(self._path, False)
 
+    def _first_data_file(self, entries: Iterable) -> str | None:
+        for entry in entries:
+            if entry.isFile() and entry.getLen() > 0:
+                return entry.getPath().toString()
+            if entry.isDirectory() and (file := self._first_data_file(self._visible_entries(entry.getPath()))):
+                return file
+        return None
+
+    def _visible_entries(self, folder: object) -> Iterator:
+        listing = self._files.listStatusIterator(folder)
+        while listing.hasNext():
+            entry = listing.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield entry
+
 
 class OwnFolder(SharedPath):
     """A folder under a new, unique name. Only such folders, made by the running application, can be removed."""

@@ -2,6 +2,6 @@
 
 Every job takes its source and output folders and returns the running query. Its checkpoint lies in the output folder,
 so starting it again with the same folders resumes it. No job drops a row for being late. State that grows with the
-data therefore lives in partitioned tables, of which a batch reads and rewrites only the parts it touches; Spark's
-state store is used where the state is small.
+data therefore lives in tables, into which each batch merges its own partial result. Spark's state store is used where
+the state is small.
 """

@@ -20,14 +20,15 @@ from reelpulse.operators.spans import pauses
 from reelpulse.sources.scratch import stage
 from reelpulse.telemetry.readings import PAYLOAD
 
+# The default subscription, and the length of the list of recent messages.
 SENSOR_TOPICS = "edge/sensor/#"
+RECENT_MESSAGES = 100
 # The keys under which a key-value store serves each sensor's latest message and the list of recent ones.
 STATE_KEY_PREFIX = "mqtt:last:"
 RECENT_KEY = "mqtt:messages"
 # The sensor ids given to a payload without an id, and to one whose id is a JSON null.
 NO_ID = "unknown"
 NULL_ID = "None"
-RECENT_MESSAGES = 100
 
 ENVELOPE = ("received_at", "topic", "payload")
 NEWEST_FIRST = (Descending("arrival_seq"),)

@@ -96,7 +96,7 @@ def test_cleaning_nothing_reports_zeros(spark, tmp_path, files):
 
 def test_jobs_find_their_columns_by_header_and_keep_further_ones(spark, tmp_path, raw):
     text = csv_text([("extra", *reversed(row)) for row in WORKED], header=("poster.url", *reversed(FILM_COLUMNS)))
-    source = csv_folder(tmp_path / "in", text) + "/0.csv"
+    source = csv_folder(tmp_path / "in", text) + "/*.csv"
     assert rows_of(jobs.top_genres(spark, source)) == rows_of(reports.largest_genres(raw))
     assert jobs.clean(spark, source, str(tmp_path / "out")).cleaned.first()["poster.url"] == "extra"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from reelpulse.catalog import deliveries
 from reelpulse.sources.csv_files import land_deliveries
 from reelpulse.sources.tables import FILMS
@@ -52,3 +54,9 @@ def test_the_latest_source_wins_in_any_order_and_a_stop_changes_nothing(spark, t
         deliveries.merge_deliveries(spark, source, output)
     assert_same_rows(stored(), [("a", None, 2), ("b", "2001", 1), ("c", "2002", 2), ("z", None, None)])
     assert_same_rows(spark.read.parquet(f"{output}/unidentified").select("file_id"), [(None,), (2,), (2,)])
+
+
+def test_a_file_without_a_delivery_id_is_refused(spark, tmp_path):
+    (tmp_path / "films.csv").write_text(csv_text([film("a")]))
+    with pytest.raises(ValueError, match="file_id="):
+        deliveries.merge_deliveries(spark, str(tmp_path), str(tmp_path / "_out"))
