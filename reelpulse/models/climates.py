@@ -31,7 +31,7 @@ def climate_clusters(log: DataFrame, k: int = 4, attempts: int = 3) -> DataFrame
     scaled = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(MEANS, moments)]
     in_fixed_order = in_repeatable_order(publishers, PUBLISHER, size // PUBLISHERS_PER_TASK + 1)
     with cached(in_fixed_order.withColumn("features", array_to_vector(F.array(*scaled)))) as points:
-        models = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=1e-9).fit(points) for seed in range(attempts)]
+        models = [KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=1e-6).fit(points) for seed in range(attempts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in tightest.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +18,17 @@ _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It is removed when the application ends."""
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = OwnFolder(spark, shared, "reelpulse")
-        _application_folders[key].remove_at_exit()
-    return f"{_application_folders[key].location}/{label}-{uuid4().hex}"
+    return OwnFolder(spark, _application_folder(spark), label).location
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_path``, but removed as soon as the block ends."""
+    folder = OwnFolder(spark, _application_folder(spark), label)
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,3 +61,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = OwnFolder(spark, shared, "reelpulse")
+        _application_folders[key].remove_at_exit()
+    return _application_folders[key].location

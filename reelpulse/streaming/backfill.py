@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.sources.loads import consecutive_loads
-from reelpulse.sources.scratch import scratch_path
+from reelpulse.sources.scratch import temporary_path
 from reelpulse.sources.tables import spread
 from reelpulse.streaming.runner import Pace
 
@@ -37,14 +37,17 @@ def backfill(job: Job, archives: list[Archive], output: str, batches: int = BATC
     """Run ``job(spark, *sources, output)`` over the archives, one source folder each, in consecutive batches.
 
     The job catches up and stops after every batch, and resumes from its checkpoint for the next. Batches thus follow
-    the archive's order on any file system, whatever times it gives the files.
+    the archive's order on any file system, whatever times it gives the files. Afterwards, the job can go on from a
+    live source with the same output.
     """
     spark = archives[0].rows.sparkSession
-    sources = [scratch_path(spark, "inbox") for _ in archives]
-    for parts in zip(*[consecutive_loads(archive.rows, archive.position, batches) for archive in archives]):
-        for archive, part, source in zip(archives, parts, sources):
-            archive.land(part, source)
-        job(spark, *sources, output).awaitTermination()
+    loads = [consecutive_loads(archive.rows, archive.position, batches) for archive in archives]
+    with temporary_path(spark, "inboxes") as inboxes:
+        sources = [f"{inboxes}/{number}" for number in range(len(archives))]
+        for parts in zip(*loads):
+            for archive, part, source in zip(archives, parts, sources):
+                archive.land(part, source)
+            job(spark, *sources, output).awaitTermination()
 
 
 def backfill_in_any_order(job: Job, archives: list[Archive], output: str, batches: int = BATCHES) -> None:

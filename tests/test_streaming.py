@@ -8,7 +8,7 @@ import pytest
 
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.streaming import catalog, messages, readings, visits
-from reelpulse.streaming.backfill import land_parquet
+from reelpulse.streaming.backfill import Archive, backfill, land_parquet
 from reelpulse.streaming.runner import Pace, read_appended
 from tests.support import (
     assert_same_rows,
@@ -157,6 +157,14 @@ def test_replies_count_on_after_a_stop_midway(site):
     assert_same_rows(site.read(visits.read_replies), [(10, 1, "192.0.2.1"), (20, 2, ""), (35, 3, "x"), (99, 4, "x")])
 
 
+def test_a_backfilled_job_goes_on_from_a_live_source(site):
+    history = frame(site.spark, [visit(arrival, 0, "x") for arrival in range(9, 0, -1)], VISITS)
+    backfill(visits.keep_replies, [Archive(history, "arrival_seq")], site.output, batches=2)
+    site.land([visit(10, 0, "x")], VISITS)
+    site.run(visits.keep_replies)
+    assert_same_rows(site.read(visits.read_replies), [(number, number, "x") for number in range(1, 11)])
+
+
 def test_a_late_visit_joins_two_sessions_across_midnight(site):
     first = [visit(1, -1000, "x"), visit(2, 2600, "x"), visit(3, 5 * DAY, "x"), visit(4, -3 * DAY, "y")]
     site.feed(visits.keep_sessions, VISITS, first, [visit(5, 800, "x")])
