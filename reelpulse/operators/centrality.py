@@ -30,10 +30,10 @@ def page_rank(
 ) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its ``score`` after a fixed number of iterations."""
     seats = _seats(teams)
-    large_seats = stage(seats.where(F.col("size") >= large_team))
-    largest = F.max(F.struct("size", "team")).alias("home")
-    homes = stage(large_seats.groupBy("node").agg(largest).select("node", "home.*"))
-    has_homes = not large_seats.isEmpty()
+    is_large = F.col("size") >= large_team
+    has_homes = not seats.where(is_large).isEmpty()
+    large_seats = stage(seats.where(is_large)) if has_homes else seats.limit(0)
+    homes = stage(_homes(large_seats)) if has_homes else _homes(large_seats)
     edges = stage(_edges_from_outside(seats, large_seats, homes))
     counted = edges.select("node", F.lit(1).alias("givers")).union(homes.select("node", F.col("size") - 1))
     degrees = stage(counted.groupBy("node").agg(F.sum("givers").alias("degree")))
@@ -68,6 +68,11 @@ def _seats(teams: DataFrame) -> DataFrame:
     return stage(numbered.select("team", "size", F.explode("members").alias("node")))
 
 
+def _homes(large_seats: DataFrame) -> DataFrame:
+    """The ``size`` and number of each node's largest ``team``."""
+    return large_seats.groupBy("node").agg(F.max(F.struct("size", "team")).alias("home")).select("node", "home.*")
+
+
 def _edges_from_outside(seats: DataFrame, large_seats: DataFrame, homes: DataFrame) -> DataFrame:
     """One row per ``node`` and neighbour, the ``giver``, who is not in the node's home."""
     housed = seats.join(homes.select("node", F.col("team").alias("home")), "node", "left").fillna({"home": _NO_HOME})

@@ -20,7 +20,7 @@ def connected_components(teams: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("lower"))
     nodes = stage(_neighbourhoods(edges))
     while not nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-        edges = stage(_small_star(_large_star(edges, nodes)))
+        edges = stage(_small_star(stage(_large_star(edges, nodes))))
         nodes = stage(_neighbourhoods(edges))
 
     alone = links.select("node", F.col("node").alias("least"))
