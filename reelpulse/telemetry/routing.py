@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.topics import is_valid_filter, levels
+from reelpulse.operators.joins import join_lookup
 
 
-def matching_filters(topics: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each row of ``topics`` once for every filter that matches its ``topic``, with that ``filter_id``.
+def with_matching_filters(topics: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row of ``topics`` once per shape among the filters, with the one ``topic_filter`` of that shape it matches.
 
-    Topics are not tried against every filter. A filter's shape says which levels are ``+`` and whether ``#``
-    follows. A topic is rewritten in each shape that has its depth, which spells out the only filter of that shape
-    that can match it, and the filters are looked up by that text.
+    A filter's shape says which of its levels are ``+`` and whether ``#`` follows them. There are few shapes however
+    many filters there are, so topics need not be tried against each filter: a filter finds its topics by its text.
     """
     fixed_levels = F.array_remove(levels("topic_filter"), "#")
-    shape = {
-        "depth": F.size(fixed_levels),
-        "wild": F.transform(fixed_levels, lambda level: level == "+"),
-        "open_ended": F.col("topic_filter").endswith("#"),
-    }
-    valid = filters.where(is_valid_filter(F.col("topic_filter"))).select("filter_id", "topic_filter").withColumns(shape)
+    shape = F.struct(
+        F.transform(fixed_levels, lambda level: level == "+").alias("wild"),
+        F.col("topic_filter").endswith("#").alias("open_ended"),
+    )
+    shapes = (
+        filters.where(is_valid_filter(F.col("topic_filter")))
+        .groupBy(F.size(fixed_levels).alias("depth"))
+        .agg(F.collect_set(shape).alias("shapes"))
+        .withColumn("shallowness", -F.col("depth"))
+    )
 
     topic_levels, open_ended = F.col("levels"), F.col("open_ended")
-    masked = F.transform("wild", lambda wild, place: F.when(wild, "+").otherwise(F.get(topic_levels, place)))
-    spelled = F.array_join(F.when(open_ended, F.array_append(masked, "#")).otherwise(masked), "/")
-    reserved = F.col("topic").startswith("$") & F.col("topic_filter").rlike("^[+#]")
+    literal = F.transform("wild", lambda wild, place: F.when(~wild, F.get(topic_levels, place)))
+    spelled = F.array_join(F.when(open_ended, F.array_append(literal, "#")).otherwise(literal), "/", "+")
+    has_depth = open_ended | (F.col("depth") == F.size(topic_levels))
+    reserved = F.col("topic").startswith("$") & F.get(literal, 0).isNull()
+    looks_wild = F.exists(literal, lambda level: level.isNotNull() & level.isin("+", "#"))
+    at_depths = topics.withColumn("levels", levels("topic")).withColumn(
+        "depth", F.explode(F.sequence(F.lit(0), F.size(topic_levels)))
+    )
     return (
-        topics.withColumn("levels", levels("topic"))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(topic_levels))))
-        .join(valid.select(*shape).distinct(), "depth")
-        .where(open_ended | (F.col("depth") == F.size(topic_levels)))
-        .withColumn("topic_filter", spelled)
-        .join(valid, ["topic_filter", *shape])
-        .where(~reserved)
-        .select("filter_id", *topics.columns)
+        join_lookup(at_depths, shapes, ["depth"], "shallowness")
+        .select(*at_depths.columns, F.inline("shapes"))
+        .where(has_depth & ~reserved & ~looks_wild)
+        .select(*topics.columns, spelled.alias("topic_filter"))
     )
 
 
@@ -43,16 +48,17 @@ def routing_report(messages: DataFrame, filters: DataFrame) -> DataFrame:
     """Per filter: whether it is valid, the messages and distinct topics it matches, and the last such message."""
     topics = messages.groupBy("topic").agg(F.count("*").alias("messages"), F.max("arrival_seq").alias("arrival_seq"))
     received = (
-        matching_filters(topics, filters)
-        .groupBy("filter_id")
+        with_matching_filters(topics, filters)
+        .groupBy("topic_filter")
         .agg(
             F.sum("messages").alias("messages"),
             F.count("*").alias("topics"),
             F.max("arrival_seq").alias("last_arrival_seq"),
         )
     )
-    checked = filters.select("filter_id", is_valid_filter(F.col("topic_filter")).alias("valid"))
-    return checked.join(received, "filter_id", "left").fillna(0, ["messages", "topics"])
+    valid = is_valid_filter(F.col("topic_filter"))
+    report = filters.join(received.where(valid), "topic_filter", "left").fillna(0, ["messages", "topics"])
+    return report.select("filter_id", valid.alias("valid"), "messages", "topics", "last_arrival_seq")
 
 
 def tree_traffic(messages: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ _BODIES = [
     payload("a", 10, 0, timestamp="2036-02-07T06:28:16Z"),
 ]
 _TOPICS = ["edge/sensor", "edge/sensor/", "edge/sensors/a", "Edge/Sensor/a", "edge/sensor//a"]
-_TOPICS += ["$SYS/x", "", "/", "edge/+/#"]
+_TOPICS += ["$SYS/x", "", "/", "edge/+/#", "a#"]
 
 MESSAGES = [
     *[message(LATE + place, 0, body) for place, body in enumerate(_BODIES)],

@@ -16,7 +16,7 @@ from reelpulse.functions.json_objects import INTEGER, NUMBER, STRING, JsonShape
 from reelpulse.sources.tables import MESSAGES
 from reelpulse.telemetry.messages import keyed
 from reelpulse.telemetry.readings import PAYLOAD
-from reelpulse.telemetry.routing import matching_filters
+from reelpulse.telemetry.routing import with_matching_filters
 from tests.support import assert_same_rows, at, frame, message, payload, rows_of
 
 
@@ -186,7 +186,8 @@ def test_both_ways_of_matching_topics_agree_with_a_walk_over_the_levels(spark):
 
     table = frame(spark, [(name,) for name in names], "topic string")
     filters = frame(spark, numbered, "filter_id bigint, topic_filter string")
-    assert_same_rows(matching_filters(table, filters), expected)
+    matched = with_matching_filters(table, filters).join(filters, "topic_filter")
+    assert_same_rows(matched.select("filter_id", "topic"), expected)
     verdicts = F.array(*[topics.matches_filter(F.col("topic"), pattern) for pattern in patterns])
     assert_same_rows(table.select(F.posexplode(verdicts), "topic").where("col").drop("col"), expected)
 
