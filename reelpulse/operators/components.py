@@ -6,29 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.joins import join_lookup
-from reelpulse.sources.scratch import stage
+from reelpulse.sources.scratch import Workspace, stage
 
 
 def connected_components(teams: DataFrame) -> DataFrame:
     """Each ``node`` with the least node it can reach, its ``component``, and that component's ``size``.
 
-    A team starts as a star around its least member, so no pairs are formed. Large-star and small-star steps
-    (Kiveris et al., 2014) then alternate until every component is one star. They never add to the number of edges,
-    and even a long chain takes only a polylogarithmic number of them.
+    A team starts as a star around its least member, so no pairs are formed.
     """
     links = stage(teams.select(F.explode("members").alias("node"), F.array_min("members").alias("lower")).distinct())
-    edges = links.where(F.col("node") != F.col("lower"))
-    nodes = stage(_neighbourhoods(edges))
-    while not nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
-        edges = stage(_small_star(stage(_large_star(edges, nodes))))
-        nodes = stage(_neighbourhoods(edges))
-
-    alone = links.select("node", F.col("node").alias("least"))
-    labels = nodes.select("node", "least").unionByName(alone).groupBy("node").agg(F.min("least").alias("component"))
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    alone = links.select("node", F.col("node").alias("component"))
+    linked = least_reachable(links.where(F.col("node") != F.col("lower")))
+    labels = stage(linked.unionByName(alone).groupBy("node").agg(F.min("component").alias("component")))
+    sizes = stage(labels.groupBy("component").agg(F.count("*").alias("size")))
     return join_lookup(labels, sizes, ["component"], "size").select("node", "component", "size")
 
 
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a graph with the least node it can reach, its ``component``.
+
+    ``edges`` must be distinct and cheap to scan, and lead from a ``node`` to a ``lower`` one. Large-star and small-star
+    steps (Kiveris et al., 2014) alternate until every component is one star. They never add to the number of edges,
+    and even a long chain takes only a polylogarithmic number of them. Only the latest round's tables are kept.
+    """
+    with Workspace() as work:
+        nodes = work.stage(_neighbourhoods(edges))
+        while not nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+            handed_over = work.stage(_large_star(edges, nodes))
+            work.free(edges, nodes)
+            edges = work.stage(_small_star(handed_over))
+            work.free(handed_over)
+            nodes = work.stage(_neighbourhoods(edges))
+        return stage(nodes.select("node", F.col("least").alias("component")))
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each node's degree and the least of itself and its neighbours. An edge leads from a node to a lower one."""
     ends = edges.select(F.explode(F.array("node", "lower")).alias("node"), "lower")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from reelpulse.sources.files import OwnFolder
 from reelpulse.sources.tables import stored_like
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
@@ -32,25 +34,59 @@ def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one."""
+    """The session's checkpoint folder. Only a local session may do without one, and then uses the temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelpulse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and return the stored table.
+    """Compute ``rows`` once into shared storage and return the stored table, which lasts as long as the application.
 
     Unlike a cache, the table outlives executors, cuts the lineage, and tells the planner its true size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return stored_like(rows, path)
+    return _store(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+class Workspace:
+    """Staged tables that are needed only for a while. Those not freed earlier are removed when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._folders)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like the function ``stage``."""
+        folder = OwnFolder(rows.sparkSession, _application_folder(rows.sparkSession), "stage")
+        table = _store(rows, folder.location)
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that this workspace staged. Nothing derived from them may be read afterwards."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
@@ -63,6 +99,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return stored_like(rows, path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
