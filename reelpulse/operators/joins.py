@@ -17,12 +17,12 @@ def join_lookup(
 ) -> DataFrame:
     """The inner join of ``facts`` with ``lookup``, which has one row per key and its number of facts in ``weight``.
 
-    A lookup within Spark's broadcast threshold is simply joined. Of a larger one, the ``hot_keys`` heaviest rows are
-    broadcast, so their facts never move. The rest meet in a shuffle, where no key can hold more than one in
-    ``hot_keys`` facts. Both inputs are then read twice, so stage costly ones.
+    A lookup within Spark's broadcast threshold is simply joined. Of a larger one, the rows with more than one in
+    ``hot_keys`` of the weight are broadcast, so their facts never move; there are fewer than ``hot_keys`` such rows. The
+    rest meet in a shuffle. Both inputs are then read more than once, so stage costly ones.
     """
     keys = list(keys)
     if estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(lookup), keys)
-    hot = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(hot_keys))
+    hot = F.broadcast(lookup.where(F.col(weight) > lookup.agg(F.sum(weight) / hot_keys).scalar()))
     return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(lookup, keys))
