@@ -4,15 +4,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import packing, simhash, substrings, tokens
+from reelpulse.llm import chat, domains, mixing, packing, search, simhash, substrings, tokens, toxicity
 from reelpulse.llm.words import WHITE_SPACE_CLASS
 from reelpulse.sources.tables import spread, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+# Domains and sources are weighted by this power of their tokens, which shifts the mix towards the smaller ones.
+MIXING_EXPONENT = 0.8
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT query.vec_id AS query_id,
+    (row_number() OVER (PARTITION BY query.vec_id ORDER BY list_dot_product(query.vector, other.vector) DESC, other.vec_id))::INT
+        AS rank,
+    other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
+WHERE query.vec_id % 20 = 0
+QUALIFY rank <= 20
+"""
 
 REPEATED_WORDS_SQL = r"""
 WITH texts AS (
@@ -67,3 +87,50 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substrings.cut_repeats(spread(read(spark, data_dir, "documents").select("doc_id", "text")))
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), f"{WHITE_SPACE_CLASS}+", " "))
     return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the quarter that is ``held_out``."""
+    score = toxicity_model(spark, data_dir).score("text")
+    scored = spread(read(spark, data_dir, "documents")).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labels teach, but for the held-out ones."""
+    return toxicity.train(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~_held_out()))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ``posterior`` by domain, the ``rate`` at which it enters the mixture, and the ``copies`` drawn."""
+    mixture = tempered_mixture(spread(read(spark, data_dir, "documents")), data_dir)
+    names = [target.name for target in mixture.targets if target.kind == "domain"]
+    return mixture.rates.drop("key").withColumn("posterior", F.map_from_arrays(F.lit(names), "posterior"))
+
+
+def tempered_mixture(docs: DataFrame, data_dir: str) -> mixing.Mixture:
+    """Rates that even out both the sources and the domains of ``docs`` without repeating any document.
+
+    Domains are learned from the folder's labelled documents: good text in each language, and poor text in any.
+    """
+    labelled = read(docs.sparkSession, data_dir, "documents")
+    grades = read(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
+    domain = F.when(F.col("quality") == 0, "low quality").when(F.col("quality") == 1, F.col("lang"))
+    labels = labelled.select("doc_id", "lang").distinct().join(grades, "doc_id").select("doc_id", domain.alias("domain"))
+    weights = mixing.tempered(MIXING_EXPONENT)
+    return mixing.fit_mixture(docs, domains.train(labelled, labels), weights, weights)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in ChatML, after the cheapest repair of its roles."""
+    return chat.format_chats(read(spark, data_dir, "conversations"))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the highest integer inner product for every vector whose id is a multiple of twenty."""
+    vectors = search.quantised(read(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return search.top_k(search.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

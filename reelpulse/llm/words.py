@@ -16,6 +16,8 @@ WHITE_SPACE_CLASS = r"[\x20\x09-\x0D]"
 # In UTF-8: the signs of Latin-1, general punctuation and CJK punctuation.
 WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]")
 
+_BLANK_WHITE_SPACE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
+_BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -27,15 +29,19 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def normalised(text: bytes) -> bytes:
+    """A text as classifiers see it: in lower case, with spaces for its punctuation."""
+    return WIDE_PUNCTUATION.sub(b" ", text.decode(errors="replace").lower().encode()).translate(_BLANK_PUNCTUATION)
+
+
 class Words:
-    """The runs of bytes between ``separators``, numbered through all texts.
+    """The runs of bytes between ASCII white space, numbered through all texts.
 
     Word ``w`` is ``starts[w]:ends[w]`` in a buffer where text ``t`` begins at byte ``origins[t]`` and word ``first[t]``.
     """
 
-    def __init__(self, texts: list[bytes], separators: bytes = WHITE_SPACE) -> None:
-        blanked = bytes.maketrans(separators, b" " * len(separators))
-        self._buffer = b" ".join([b"", *texts, b" " * 8]).translate(blanked)
+    def __init__(self, texts: list[bytes]) -> None:
+        self._buffer = b" ".join([b"", *texts, b" " * 8]).translate(_BLANK_WHITE_SPACE)
         inside = np.frombuffer(self._buffer, np.uint8) != ord(" ")
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[0::2], edges[1::2]
@@ -43,12 +49,6 @@ class Words:
         self.first = np.searchsorted(self.starts, self.origins)
         self.counts = np.diff(self.first)
 
-    @classmethod
-    def normalised(cls, texts: list[bytes]) -> Words:
-        """The words as a classifier sees them: in lower case, and split at punctuation too."""
-        folded = [WIDE_PUNCTUATION.sub(b" ", text.decode(errors="replace").lower().encode()) for text in texts]
-        return cls(folded, WHITE_SPACE + string.punctuation.encode())
-
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
@@ -57,16 +57,24 @@ class Words:
         """The words at which ``length`` consecutive words of one text begin."""
         return np.flatnonzero(np.repeat(self.first[1:], self.counts) - np.arange(len(self.starts)) >= length)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most ``max_bytes``."""
-        lengths = self.ends - self.starts if max_bytes is None else np.minimum(self.ends - self.starts, max_bytes)
-        eight_bytes_at = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=(1,))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths = self.ends - self.starts
         hashes, unfinished = scrambled(lengths.astype(np.uint64)), np.arange(len(lengths))
         for done in range(0, _LONG_WORD_BYTES, 8):
             left = lengths[unfinished] - done
-            lanes = eight_bytes_at[self.starts[unfinished] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            lanes = self._bytes_at(self.starts[unfinished] + done, np.minimum(left, 8))
             hashes[unfinished] = scrambled(hashes[unfinished] ^ lanes)
             unfinished = unfinished[left > 8]
-        for word, start in zip(unfinished, self.starts[unfinished]):
-            hashes[word] = xxhash.xxh3_64_intdigest(self._buffer[start : start + lengths[word]])
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self._buffer[self.starts[word] : self.ends[word]])
         return hashes
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``length`` bytes, which may be up to 8, and a hash of that many first bytes of each."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= length)
+        return long_enough, scrambled(self._bytes_at(self.starts[long_enough], length))
+
+    def _bytes_at(self, places: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        overlapping = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=(1,))
+        return overlapping[places] & _LOW_BYTES[counts]
