@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources.files import SharedPath
-from reelpulse.sources.large_csv import split_large_files
 from reelpulse.sources.tables import empty_table, spread
 
 DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
@@ -19,9 +18,11 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file or folder. Without ``schema``, the header names the columns and all of them are text."""
-    scan = spark.read.options(**DIALECT).csv(path, schema=schema, recursiveFileLookup=True)
-    return split_large_files(scan, lambda: spark.read.text(path, lineSep="\n", recursiveFileLookup=True), DIALECT)
+    """A CSV file or folder. Without ``schema``, the header names the columns and all of them are text.
+
+    Quoted line breaks make a file unsplittable, so each is read by one task.
+    """
+    return spark.read.options(**DIALECT).csv(path, schema=schema, recursiveFileLookup=True)
 
 
 def header_schema(spark: SparkSession, path: str) -> str | None:
@@ -68,9 +69,7 @@ def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     options = DIALECT | {"columnNameOfCorruptRecord": _UNFIT, "columnPruning": "false"}
     with _one_listing_task_per_core(spark):
         scan = spark.read.options(**options).schema(f"{schema}, {_UNFIT} string, file_id bigint").csv(folder)
-    as_text = spark.read.schema("value string, file_id bigint")
-    records = split_large_files(scan, lambda: as_text.text(folder, lineSep="\n"), options)
-    return records.withColumn("fits", F.isnull(_UNFIT)).drop(_UNFIT)
+    return scan.withColumn("fits", F.isnull(_UNFIT)).drop(_UNFIT)
 
 
 def _has_deliveries(spark: SparkSession, folder: str) -> bool:

@@ -22,6 +22,9 @@ class Pace:
 
 CATCH_UP = Pace()
 SMALL_STATE_STORES = 4
+OWN_SETTINGS = "spark.reelpulse."
+# Spark passes over files that are this much older than the newest it has seen. A moved or copied file keeps its time.
+MAX_FILE_AGE = "365000d"
 
 
 def small_state_session(spark: SparkSession) -> SparkSession:
@@ -33,14 +36,15 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(SMALL_STATE_STORES)}).items():
-        if inherited.get(name) != value:
+        # A session that was joined with other start-up settings lists them, though they can no longer be set.
+        if inherited.get(name) != value and (spark.conf.isModifiable(name) or name.startswith(OWN_SETTINGS)):
             session.conf.set(name, value)
     return session
 
 
 def stream_reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
-    """A reader of the files that land in a folder or below it."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """A reader of the files that land in a folder or below it, however old they say they are."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
 
 

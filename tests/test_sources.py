@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.sources import snapshots
+from reelpulse.sources.csv_files import read_csv
 from reelpulse.sources.loads import consecutive_loads
-from reelpulse.sources.scratch import shared_folder, stage
+from reelpulse.sources.scratch import Workspace, shared_folder, stage
 from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import spread
 from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, setting
@@ -113,3 +115,26 @@ def test_a_scan_is_spread_only_if_few_of_its_splits_have_rows(spark, tmp_path):
         with setting(spark, "spark.sql.files.openCostInBytes", "1"):
             scan = spark.read.parquet(str(tmp_path / f"{row_groups}.parquet"))
             assert (spread(scan) is not scan) == is_spread
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def is_stored(files: list[str]) -> bool:
+        return all(Path(file.removeprefix("file:")).exists() for file in files)
+
+    lasting = stage(spark.range(3))
+    with Workspace() as work:
+        first, second = work.stage(lasting), work.stage(lasting)
+        files = [table.inputFiles() for table in (lasting, first, second)]
+        work.free(lasting, first)
+        assert list(map(is_stored, files)) == [True, False, True]
+    assert list(map(is_stored, files)) == [True, False, False]
+
+
+def test_csv_cells_do_not_depend_on_the_size_of_their_file(spark, tmp_path):
+    cells = []
+    for padding in (0, 50_000):
+        file = tmp_path / f"{padding}.csv"
+        file.write_bytes(b"x,y\r\n" + b"a,b\r\n" * padding + b'last,"c\r\nd"')
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "16k"):
+            cells.append(rows_of(read_csv(spark, str(file)).where("x = 'last'")))
+    assert cells[0] == cells[1] and len(cells[0]) == 1

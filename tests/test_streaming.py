@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.streaming import catalog, messages, readings, visits
@@ -200,3 +203,34 @@ def test_a_job_with_an_interval_keeps_running_and_takes_few_files_at_a_time(site
     finally:
         query.stop()
     assert rows_of(site.read(visits.read_counter)) == [(3, "z")]
+
+
+@pytest.mark.parametrize(
+    ("job", "reader", "total"),
+    [
+        (visits.keep_counter, visits.read_counter, "sum(visit_count)"),
+        (visits.keep_sessions, visits.read_sessions, "sum(visits)"),
+        (messages.keep_log, messages.read_log, "count(*)"),
+        (catalog.keep_genre_stats, catalog.read_genre_stats, "sum(movie_count)"),
+    ],
+)
+def test_a_file_with_a_month_old_time_is_taken_after_a_restart(site, job, reader, total):
+    for number, age in (1, 0), (2, 30 * DAY):
+        before = set(Path(site.source).iterdir())
+        if job is catalog.keep_genre_stats:
+            Path(site.source, f"{number}.csv").write_text(csv_text([film("1", genres="a")]))
+        elif job is messages.keep_log:
+            site.land([message(number, 0, b"")], MESSAGES)
+        else:
+            site.land([visit(number, 0, str(number))], VISITS)
+        for file in set(Path(site.source).iterdir()) - before:
+            os.utime(file, (time.time() - age,) * 2)
+        site.run(job)
+    assert rows_of(site.read(reader).selectExpr(total)) == [(2,)]
+
+
+@pytest.mark.parametrize("job", [visits.keep_rate, catalog.keep_genre_stats])
+def test_a_job_starts_in_a_session_that_was_joined_with_other_start_up_settings(site, job):
+    joined = SparkSession.builder.config("spark.driver.memory", "1234m").getOrCreate()
+    assert joined.conf.get("spark.driver.memory") == "1234m"
+    job(joined, site.source, site.output).awaitTermination()
