@@ -29,6 +29,7 @@ def consecutive_loads(rows: DataFrame, by: str, count: int, grain: int = 1) -> l
     return [rows.where(in_range) for in_range in ranges]
 
 
-def days_in(rows: DataFrame, instant: str) -> set[str]:
-    """The UTC dates, as ISO text, on which a timestamp column falls: one per day, however many rows there are."""
-    return {day for (day,) in rows.select(utc_date(instant).cast("string")).distinct().collect()}
+def daily_checksums(rows: DataFrame, instant: str, key: str) -> dict[str, str]:
+    """For each UTC date of a trusted clock, as ISO text, the number of rows and a hash of their keys in any order."""
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(key)))
+    return dict(rows.groupBy(utc_date(instant).cast("string")).agg(checksum).collect())

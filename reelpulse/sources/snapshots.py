@@ -12,10 +12,9 @@ from collections import deque
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelpulse.functions.instants import utc_date
 from reelpulse.sources.files import OwnFolder, SharedPath
 from reelpulse.sources.tables import empty_table
 
@@ -44,12 +43,12 @@ class SnapshotTable:
     """The table at ``path``, as of when it was opened or last updated through this object.
 
     ``combine`` says how changes are merged. It reduces rows to one per key, and must give the same result whether it
-    gets them all at once or in parts that it has already reduced. With ``day_of``, a timestamp column that is part
-    of the key, the table has one partition per UTC day.
+    gets them all at once or in parts that it has already reduced. ``partition``, a date or a number of bounded range that
+    follows from the key, parts the table so that a change is merged only with the rows it can concern.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, day_of: str | None = None):
-        self._spark, self._path, self._combine, self._day_of = spark, path, combine, day_of
+    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, partition: Column | None = None):
+        self._spark, self._path, self._combine, self._partition = spark, path, combine, partition
         self._version = (self._newest_versions(1) or [_Version()])[0]
         self._last_uses: dict[OwnFolder, int] = {}
         self._withdrawals: deque[Callable[[], object]] = deque()
@@ -64,18 +63,22 @@ class SnapshotTable:
         """What the updates so far have recorded."""
         return self._version.progress
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given days. Changes that still lie beside the stored rows are applied."""
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions. Changes that still lie beside the stored rows are applied."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self._path}")
         schema = StructType.fromJson(self._version.schema)
-        wanted = [folders for day, folders in self._version.partitions.items() if days is None or day in days]
+        wanted = [folders for name, folders in self._version.partitions.items() if names is None or name in names]
         settled = self._scan([folders for folders in wanted if len(folders) == 1], schema)
         unsettled = [folders for folders in wanted if len(folders) > 1]
         if unsettled and self._combine is None:
             raise ValueError(f"{self._path} holds changes that only its job's own reader can apply")
         return settled.unionByName(self._combine(self._scan(unsettled, schema))) if unsettled else settled
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` would fall in. The files of the others are not even listed."""
+        return self.read({name for (name,) in rows.select(self._partition.cast("string")).distinct().collect()})
+
     def replace(self, rows: DataFrame, **progress: object) -> None:
         """Put ``rows`` in place of the whole table, and record ``progress`` with them."""
         self._publish(rows.schema, self._write(rows), progress)
@@ -116,14 +119,14 @@ class SnapshotTable:
     def _write(self, rows: DataFrame) -> dict[str, Folders]:
         folder = OwnFolder(self._spark, self._path, f"v{self._version.number + 1}")
         self._last_uses[folder] = -KEPT_VERSIONS
-        if self._day_of is None:
+        if self._partition is None:
             rows.write.parquet(folder.location)
             places = {"all": folder.name}
         else:
-            by_day = rows.withColumn("day", utc_date(self._day_of)).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(folder.location)
-            days = [name.removeprefix("day=") for name in folder.names() if name.startswith("day=")]
-            places = {day: f"{folder.name}/day={day}" for day in days}
+            parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            parted.write.partitionBy("part").parquet(folder.location)
+            names = [name.removeprefix("part=") for name in folder.names() if name.startswith("part=")]
+            places = {name: f"{folder.name}/part={name}" for name in names}
         sizes = {place: SharedPath(self._spark, f"{self._path}/{place}").size() for place in places.values()}
         return {name: {place: sizes[place]} for name, place in places.items()}
 
@@ -143,6 +146,11 @@ class SnapshotTable:
                 del self._last_uses[folder]
 
 
+def appended(rows: DataFrame) -> DataFrame:
+    """The ``combine`` of a table to which rows are only ever added."""
+    return rows
+
+
 def _worth_rewriting(folders: Folders) -> Folders:
     """The newest folders, back to where one is much larger than all that came after it."""
     newest: Folders = {}

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.instants import HOUR, MINUTE, period_start, utc_date, within_seconds
+from reelpulse.functions.instants import HOUR, MINUTE, period_number, period_start, utc_date, within_seconds
 from reelpulse.operators.ordered import along_groups, previous
 from reelpulse.operators.ranking import latest_per_key
-from reelpulse.sources.files import SharedPath
-from reelpulse.sources.loads import days_in
 from reelpulse.sources.scratch import cached
-from reelpulse.sources.snapshots import SnapshotTable
-from reelpulse.sources.tables import MESSAGES, READINGS, empty_table, replace_partitions, stored_like
+from reelpulse.sources.snapshots import SnapshotTable, appended
+from reelpulse.sources.tables import READINGS
 from reelpulse.streaming.messages import subscribe
 from reelpulse.streaming.runner import (
     CATCH_UP,
@@ -23,6 +21,7 @@ from reelpulse.streaming.runner import (
     append_batch,
     holds_batch,
     merge_batch,
+    ordered_progress,
     read_appended,
     start_batches,
     stream_reader,
@@ -30,6 +29,10 @@ from reelpulse.streaming.runner import (
 from reelpulse.telemetry.messages import SENSOR_TOPICS
 from reelpulse.telemetry.readings import IDENTITY, MEASURES, PUBLISHER, received_readings, side_of_range
 
+# Unique readings are filed by their hour of sending, in a ring of this many, since a payload may name any time at all.
+HOUR_SLOTS = 1024
+PUBLISHER_BUCKETS = 32
+
 
 def keep_windows(
     spark: SparkSession,
@@ -73,26 +76,30 @@ def keep_unique(
 ) -> StreamingQuery:
     """Append the first copy of every reading to the table ``readings``, however late its other copies come.
 
-    Batches must follow arrival order. The table is its own memory: it has one folder per day of sending, and a batch
-    looks only at the identities in the days that it has readings for.
+    A batch out of arrival order stops the job. The table is its own memory, and a batch reads only the identities of
+    the hours that it has readings for. An hour's small files are rewritten together as they gather.
     """
+    unique = _unique(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        others = [name for name in batch.columns if name not in IDENTITY]
-        firsts = batch.groupBy(*IDENTITY).agg(*[F.min_by(name, "arrival_seq").alias(name) for name in others])
-        with cached(firsts.withColumns({"day": utc_date("sent_at"), "batch_id": F.lit(batch_id)})) as candidates:
-            earlier = _stored_days(candidates, f"{output}/readings").where(F.col("batch_id") < batch_id)
-            # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole days.
-            known = earlier.join(candidates, IDENTITY, "left_semi")
-            replace_partitions(candidates.join(known, IDENTITY, "left_anti"), output, "readings", "day", "batch_id")
+        if holds_batch(unique, batch_id):
+            return
+        with cached(batch):
+            progress = ordered_progress(unique, batch, batch_id)
+            others = [name for name in batch.columns if name not in IDENTITY]
+            firsts = batch.groupBy(*IDENTITY).agg(*[F.min_by(name, "arrival_seq").alias(name) for name in others])
+            if unique.exists:
+                # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole hours.
+                known = unique.read_around(batch).join(firsts, IDENTITY, "left_semi")
+                firsts = firsts.join(known, IDENTITY, "left_anti")
+            unique.merge(firsts, **progress)
 
     return start_batches(received_readings(subscribe(spark, source, topic_filter, pace)), store, output, pace)
 
 
 def read_unique(spark: SparkSession, output: str) -> DataFrame:
     """The readings that ``keep_unique`` has stored."""
-    stored = stored_like(received_readings(empty_table(spark, MESSAGES)), f"{output}/readings")
-    return stored.select(*IDENTITY, "arrival_seq", "received_at", *MEASURES)
+    return _unique(spark, output).read().select(*IDENTITY, "arrival_seq", "received_at", *MEASURES)
 
 
 def match_deliveries(
@@ -134,11 +141,13 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to the table ``alerts`` each reading that takes its publisher out of the normal range or back into it.
 
-    Batches must follow arrival order. Each publisher's last reading is kept in the table ``publishers`` and put in
-    front of its next batch, which spreads even one very busy publisher over many tasks.
+    A batch out of arrival order stops the job. Each publisher's last reading is kept in the table ``publishers``, of
+    which a batch reads only the buckets it needs. That reading is put in front of the publisher's next batch, which
+    spreads even one very busy publisher over many tasks.
     """
     last_readings = partial(latest_per_key, keys=PUBLISHER, sequence="arrival_seq")
-    publishers = SnapshotTable(spark, f"{output}/publishers", last_readings)
+    bucket = F.pmod(F.xxhash64(*PUBLISHER), F.lit(PUBLISHER_BUCKETS))
+    publishers = SnapshotTable(spark, f"{output}/publishers", last_readings, bucket)
     readings = received_readings(subscribe(spark, source, topic_filter, pace)).where(F.isnotnull(measure))
     states = [
         side_of_range(F.col("value_before"), measure).alias("previous_state"),
@@ -149,11 +158,12 @@ def raise_alerts(
         if holds_batch(publishers, batch_id):
             return
         with cached(batch), cached(_behind_last_readings(batch, publishers)) as history:
+            progress = ordered_progress(publishers, batch, batch_id)
             before = {"value_before": previous(F.col(measure))}
             steps = along_groups(history, PUBLISHER, ["is_new", "arrival_seq"], before).where("is_new")
             changes = steps.select("arrival_seq", *PUBLISHER, *states, measure).where("previous_state != new_state")
             append_batch(changes, output, "alerts", batch_id)
-            merge_batch(publishers, batch, batch_id)
+            publishers.merge(batch, **progress)
 
     return start_batches(readings.select(*PUBLISHER, "arrival_seq", measure), store, output, pace)
 
@@ -173,7 +183,7 @@ def _windows(spark: SparkSession, output: str) -> SnapshotTable:
             F.sum("temperature_sum").alias("temperature_sum"),
         )
 
-    return SnapshotTable(spark, f"{output}/windows", add_up, day_of="window_start")
+    return SnapshotTable(spark, f"{output}/windows", add_up, utc_date("window_start"))
 
 
 def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
@@ -181,7 +191,7 @@ def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
         first_confirmation = F.min("arrival_seq").alias("arrival_seq")
         return evidence.groupBy(*IDENTITY).agg(F.max("logged").alias("logged"), first_confirmation)
 
-    return SnapshotTable(spark, f"{output}/verdicts", settle, day_of="sent_at")
+    return SnapshotTable(spark, f"{output}/verdicts", settle, utc_date("sent_at"))
 
 
 def _behind_last_readings(batch: DataFrame, publishers: SnapshotTable) -> DataFrame:
@@ -189,14 +199,5 @@ def _behind_last_readings(batch: DataFrame, publishers: SnapshotTable) -> DataFr
     new = batch.withColumn("is_new", F.lit(True))
     if not publishers.exists:
         return new
-    stored = publishers.read().join(batch.select(*PUBLISHER).distinct(), PUBLISHER, "left_semi")
+    stored = publishers.read_around(batch).join(batch.select(*PUBLISHER).distinct(), PUBLISHER, "left_semi")
     return new.unionByName(stored.withColumn("is_new", F.lit(False)))
-
-
-def _stored_days(readings: DataFrame, table: str) -> DataFrame:
-    """The table's rows for the days of ``readings``. The folders of other days are not even listed."""
-    spark = readings.sparkSession
-    wanted = {f"day={day}" for day in days_in(readings, "sent_at")}
-    folders = [f"{table}/{name}" for name in SharedPath(spark, table).names() if name in wanted]
-    reader = spark.read.schema(readings.schema).option("basePath", table)
-    return reader.parquet(*folders) if folders else empty_table(spark, readings.schema)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from reelpulse.sources.snapshots import SnapshotTable
@@ -72,6 +73,15 @@ def merge_batch(table: SnapshotTable, changes: DataFrame, batch_id: int) -> None
         table.merge(changes, batch_id=batch_id)
 
 
+def ordered_progress(table: SnapshotTable, batch: DataFrame, batch_id: int) -> dict:
+    """What a job that depends on arrival order records with a batch. Refuses one that does not follow the table's last."""
+    reached = table.progress.get("arrival_seq")
+    first, last = batch.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+    if first is not None and reached is not None and first <= reached:
+        raise ValueError(f"batch {batch_id} is out of order: it has arrival_seq {first}, but {reached} is already stored")
+    return {"batch_id": batch_id, "arrival_seq": reached if last is None else last}
+
+
 def append_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> None:
     """Add a batch's rows to a plain Parquet table. A replayed batch takes the place of its first attempt."""
     replace_table(rows, output, f"{name}/batch_id={batch_id}")

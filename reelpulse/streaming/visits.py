@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelpulse.functions.instants import MINUTE
+from reelpulse.functions.instants import MINUTE, utc_date
 from reelpulse.operators.ranking import latest_per_key
 from reelpulse.operators.spans import as_spans, merge_spans
 from reelpulse.sources.snapshots import SnapshotTable
@@ -19,6 +19,7 @@ from reelpulse.streaming.runner import (
     append_batch,
     holds_batch,
     merge_batch,
+    ordered_progress,
     read_appended,
     small_state_session,
     start_batches,
@@ -45,16 +46,17 @@ def read_counter(spark: SparkSession, output: str) -> DataFrame:
 def keep_replies(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each visit's reply to the table ``replies``, counting on from the total in the table ``total``.
 
-    Batches must follow arrival order. The total is stored last, so a replayed batch gets the same numbers.
+    A batch out of arrival order stops the job. The total is stored last, so a replayed batch gets the same numbers.
     """
     total = SnapshotTable(spark, f"{output}/total")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(total, batch_id):
             return
+        progress = ordered_progress(total, batch, batch_id)
         counted = total.read().first()["visit_count"] if total.exists else 0
         append_batch(traffic.replies(batch, counted), output, "replies", batch_id)
-        total.replace(batch.agg((F.count("*") + counted).alias("visit_count")), batch_id=batch_id)
+        total.replace(batch.agg((F.count("*") + counted).alias("visit_count")), **progress)
 
     return start_batches(_visits(spark, source, pace), store, output, pace)
 
@@ -104,4 +106,4 @@ def _sessions(spark: SparkSession, output: str, gap_seconds: int) -> SnapshotTab
 def _rate(spark: SparkSession, output: str) -> SnapshotTable:
     # A window's count only grows, so of two versions the greater is the newer.
     newest = partial(latest_per_key, keys=["window_start"], sequence="visits")
-    return SnapshotTable(spark, f"{output}/rate", newest, day_of="window_start")
+    return SnapshotTable(spark, f"{output}/rate", newest, utc_date("window_start"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import utc_date
-from reelpulse.sources.loads import days_in
+from reelpulse.sources.files import SharedPath
+from reelpulse.sources.loads import daily_checksums
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import replace_partitions, spread, stored_like
@@ -23,33 +26,38 @@ def export_envelopes(messages: DataFrame, output: str) -> DataFrame:
 
 
 def load_readings(messages: DataFrame, output: str) -> DataFrame:
-    """Validate whole days of messages, and return every message's status and fields.
+    """Validate messages, and return every message's status and fields.
 
     Good readings go to the table ``readings``. The other messages go to ``quarantine`` with their original bytes.
-    Both have one folder per UTC day of receipt, and only the days in this load are rewritten.
+    Both have one folder per UTC day of receipt. A message is added unless its day has it already, so loads may
+    overlap and a day may come in parts.
     """
     ok = F.col("status") == "ok"
     columns = {"payload": F.when(~ok, F.col("payload")), "received_on": utc_date("received_at")}
     judged = stage(validated(messages).withColumns(columns))
     good = judged.where(ok).select("arrival_seq", "received_at", *IDENTITY, *MEASURES, "received_on")
     rejected = judged.where(~ok).select("arrival_seq", *ENVELOPE, "status", "received_on")
-    replace_partitions(good, output, "readings", "received_on")
-    replace_partitions(rejected, output, "quarantine", "received_on")
+    days = daily_checksums(judged, "received_at", "arrival_seq").keys()
+    _add_new_messages(good, f"{output}/readings", days)
+    _add_new_messages(rejected, f"{output}/quarantine", days)
     return judged.select("arrival_seq", "status", *IDENTITY, *MEASURES)
 
 
 def merge_sensor_state(messages: DataFrame, output: str) -> None:
     """Merge whole UTC days of messages into the table ``sensors``: each sensor's message count and latest message.
 
-    The table records the days it holds, so a day that comes again is not counted again, whatever load it is in.
+    The table records a checksum of each day it holds. A day that comes again is not counted again, whatever load it is
+    in, and is refused if its messages are not the same.
     """
     sensors = _sensors(messages.sparkSession, output)
-    merged_days = sensors.progress.get("days", [])
-    new_days = sorted(days_in(messages, "received_at") - set(merged_days))
+    merged, offered = sensors.progress.get("days", {}), daily_checksums(messages, "received_at", "arrival_seq")
+    if changed := sorted(day for day, checksum in offered.items() if merged.get(day, checksum) != checksum):
+        raise ValueError(f"already merged with other messages: {', '.join(changed)}")
+    new_days = sorted(offered.keys() - merged.keys())
     if new_days or not sensors.exists:
         unmerged = keyed(spread(messages.where(utc_date("received_at").cast("string").isin(new_days))))
         entries = unmerged.withColumns({"messages": F.lit(1), "first_arrival_seq": F.col("arrival_seq")})
-        sensors.merge(entries, days=sorted(merged_days + new_days))
+        sensors.merge(entries, days=merged | offered)
 
 
 def read_sensor_state(spark: SparkSession, output: str) -> DataFrame:
@@ -62,13 +70,20 @@ def update_hourly_stats(log: DataFrame, output: str) -> DataFrame:
 
     Keeping the readings is what lets a late row, or a row that an earlier load held too, count exactly once.
     """
-    readings = SnapshotTable(log.sparkSession, f"{output}/readings", distinct_readings, day_of="sent_at")
+    readings = SnapshotTable(log.sparkSession, f"{output}/readings", distinct_readings, utc_date("sent_at"))
     days = readings.merge(log)
     summary = hourly_stats(readings.read(days)).withColumn("day", utc_date("hour_start"))
     replace_partitions(summary, output, "hourly", "day")
     return stored_like(summary, f"{output}/hourly").drop("day")
 
 
+def _add_new_messages(rows: DataFrame, table: str, days: Collection[str]) -> None:
+    names = SharedPath(rows.sparkSession, table).names()
+    if folders := [f"{table}/{name}" for name in names if name.removeprefix("received_on=") in days]:
+        rows = rows.join(rows.sparkSession.read.schema("arrival_seq bigint").parquet(*folders), "arrival_seq", "left_anti")
+    rows.hint("rebalance", "received_on").write.mode("append").partitionBy("received_on").parquet(table)
+
+
 def _sensors(spark: SparkSession, output: str) -> SnapshotTable:
     def add_up(entries: DataFrame) -> DataFrame:
         totals = entries.groupBy("sensor_id").agg(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.instants import utc_date
 from reelpulse.sources import snapshots
 from reelpulse.sources.csv_files import read_csv
 from reelpulse.sources.loads import consecutive_loads
@@ -26,7 +27,7 @@ def days(spark, *numbers: float) -> DataFrame:
 
 
 def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), DataFrame.distinct, day_of="moment")
+    table = SnapshotTable(spark, str(tmp_path), DataFrame.distinct, utc_date("moment"))
     table.merge(days(spark, 0, 0, 1), load=1, first=True)
     untouched = table.read(["2025-03-01"]).inputFiles()
     assert table.merge(days(spark, 1, 1.5), load=2) == ["2025-03-02"]

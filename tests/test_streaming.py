@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reelpulse.sources import snapshots
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.streaming import catalog, messages, readings, visits
 from reelpulse.streaming.backfill import Archive, backfill, land_parquet
@@ -234,3 +237,53 @@ def test_a_job_starts_in_a_session_that_was_joined_with_other_start_up_settings(
     joined = SparkSession.builder.config("spark.driver.memory", "1234m").getOrCreate()
     assert joined.conf.get("spark.driver.memory") == "1234m"
     job(joined, site.source, site.output).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("job", "reader"),
+    [
+        (visits.keep_replies, visits.read_replies),
+        (readings.keep_unique, readings.read_unique),
+        (readings.raise_alerts, readings.read_alerts),
+    ],
+)
+def test_a_batch_out_of_arrival_order_stops_a_job_that_depends_on_it(site, job, reader):
+    def land(arrival: int) -> None:
+        too_hot = message(arrival, 0, payload(str(arrival), 1, 0, temperature=99))
+        site.land(*([visit(arrival, 0, "x")], VISITS) if job is visits.keep_replies else ([too_hot], MESSAGES))
+
+    land(5)
+    site.run(job)
+    land(4)
+    with pytest.raises(Exception, match="out of order"):
+        site.run(job)
+    assert rows_of(site.read(reader).select("arrival_seq")) == [(5,)]
+
+
+@pytest.mark.parametrize("job", [readings.keep_unique, readings.raise_alerts])
+def test_a_small_batch_opens_only_its_part_of_the_state(site, job):
+    site.land([message(number, 0, payload(str(number), 1, number * 3_600)) for number in range(12)], MESSAGES)
+    site.run(job)
+    site.land([message(99, 0, payload("3", 2, 3 * 3_600))], MESSAGES)
+    read, opened = SnapshotTable.read, []
+
+    def noting_files(table: SnapshotTable, *arguments):
+        opened.extend((rows := read(table, *arguments)).inputFiles())
+        return rows
+
+    with mock.patch.object(SnapshotTable, "read", noting_files):
+        site.run(job)
+    assert len(opened) == 1 and len(list(Path(site.output).glob("*/v1-*/part=*"))) > 8
+
+
+def test_the_files_of_unique_readings_stay_few_over_many_batches(site, monkeypatch):
+    monkeypatch.setattr(snapshots, "KEPT_VERSIONS", 2)
+    query = readings.keep_unique(site.spark, site.source, site.output, pace=Pace("10 milliseconds"))
+    try:
+        for number in range(8):
+            site.land([message(number, 0, payload("a", number, number))], MESSAGES)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert site.read(readings.read_unique).count() == 8
+    assert len(list(Path(site.output, "readings").rglob("*.parquet"))) <= 3

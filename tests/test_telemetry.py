@@ -84,6 +84,23 @@ def test_a_day_counts_once_whatever_loads_it_comes_in(spark, tmp_path):
     assert stored() == [("a", 8, 10, 41)]
 
 
+def test_a_day_that_comes_again_with_other_messages_is_refused(spark, tmp_path):
+    first, late = message(1, 0, payload("a", 1, 0)), message(2, 5, payload("a", 2, 0))
+    jobs.merge_sensor_state(frame(spark, [first], MESSAGES), str(tmp_path))
+    for load in [late], [first, late]:
+        with pytest.raises(ValueError, match="2025-03-01"):
+            jobs.merge_sensor_state(frame(spark, load, MESSAGES), str(tmp_path))
+    assert rows_of(jobs.read_sensor_state(spark, str(tmp_path)).select("messages")) == [(1,)]
+
+
+def test_a_second_load_of_a_day_adds_to_its_readings(spark, tmp_path):
+    sent = [message(seq, seq, payload("a", seq, 0) if seq % 2 else b"") for seq in range(6)]
+    for load in sent[:4], sent[2:]:
+        jobs.load_readings(frame(spark, load, MESSAGES), str(tmp_path))
+    for table, expected in ("readings", [(1,), (3,), (5,)]), ("quarantine", [(0,), (2,), (4,)]):
+        assert_same_rows(spark.read.parquet(str(tmp_path / table)).select("arrival_seq"), expected)
+
+
 def test_late_log_rows_rewrite_only_their_day(spark, tmp_path):
     def files_of_second_day():
         return sorted((tmp_path / "hourly" / "day=2025-03-02").iterdir())
