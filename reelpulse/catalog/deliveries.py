@@ -1,4 +1,4 @@
-"""Incremental loads of catalogue deliveries, each a CSV file in a folder ``file_id=<id>``."""
+"""Incremental loads of catalogue deliveries from an inbox. A load opens only the drops that no earlier one took."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from reelpulse.catalog import versions
 from reelpulse.catalog.records import NUMBER_COLUMNS, NUMBERS, identified, typed
 from reelpulse.functions.cells import is_blank
-from reelpulse.sources.csv_files import list_deliveries, read_deliveries
-from reelpulse.sources.files import SharedPath
+from reelpulse.sources.inbox import Deliveries
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.snapshots import SnapshotTable
-from reelpulse.sources.tables import FILM_COLUMNS, FILMS, empty_table, replace_partitions, replace_table
+from reelpulse.sources.tables import FILM_COLUMNS, FILMS, empty_table, replace_table
 
 VERDICTS = ("accepted", "bad_shape", "no_director", "bad_number")
 LEDGER_SCHEMA = ", ".join(f"{name} bigint" for name in ("file_id", "records", *VERDICTS))
@@ -33,18 +32,18 @@ def with_verdicts(delivered: DataFrame) -> DataFrame:
 def load_validated(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load the deliveries that are not in the ledger yet, and return the ledger: each file's verdict counts.
 
-    Each run adds a folder ``load=<n>`` to the tables ``catalog``, ``quarantine`` and, last of all, ``ledger``. After
-    a stop, the next run finds no finished ledger folder and writes the same load again, so no record is doubled.
+    Each run adds a folder ``load=<n>`` to the tables ``catalog`` and ``quarantine``, and last of all updates ``ledger``.
+    After a stop, the next run writes the same load again, so no record is doubled.
     """
-    load = _finished_loads(spark, output)
-    pending = stage(list_deliveries(spark, source).join(_ledger(spark, output, load), "file_id", "left_anti"))
-    lowest, highest = pending.agg(F.min("file_id"), F.max("file_id")).first()
-    if lowest is None:
-        return _ledger(spark, output, load)
-
-    # The range keeps Spark from opening the folders of earlier loads; the join settles the files within it.
-    in_range = read_deliveries(spark, source, FILMS).where(F.col("file_id").between(lowest, highest))
-    judged = stage(with_verdicts(in_range.join(pending, "file_id", "left_semi")))
+    ledger = SnapshotTable(spark, f"{output}/ledger", DataFrame.distinct)
+    loaded = ledger.read() if ledger.exists else empty_table(spark, LEDGER_SCHEMA)
+    load, taken = ledger.progress.get("loads", 0), ledger.progress.get("drops", [])
+    delivered = Deliveries(spark, source, taken)
+    pending = stage(delivered.files.join(loaded, "file_id", "left_anti"))
+    if not delivered.drops and pending.isEmpty():
+        return loaded
+
+    judged = stage(with_verdicts(delivered.records(FILMS, pending)))
     accepted = F.col("verdict") == "accepted"
     counts = (
         judged.unionByName(pending, allowMissingColumns=True)
@@ -53,19 +52,26 @@ def load_validated(spark: SparkSession, source: str, output: str) -> DataFrame:
     )
     replace_table(judged.where(accepted).drop("verdict"), output, f"catalog/load={load}")
     replace_table(judged.where(~accepted).drop(*NUMBER_COLUMNS), output, f"quarantine/load={load}")
-    replace_table(counts, output, f"ledger/load={load}")
-    SharedPath(spark, _finish_mark(output, load)).publish_text("")
-    return _ledger(spark, output, load + 1)
+    ledger.merge(counts, loads=load + 1, drops=taken + delivered.drops)
+    return ledger.read()
 
 
 def start_catalog(raw: DataFrame, output: str) -> None:
     """Put the raw catalogue into the table ``latest`` as its oldest source."""
-    _merge(versions.as_oldest_source(raw), output)
+    _merge(versions.as_oldest_source(raw), output, "start")
 
 
 def merge_deliveries(spark: SparkSession, source: str, output: str) -> None:
-    """Merge deliveries into the table ``latest``. Records without an id are quarantined in ``unidentified``."""
-    _merge(stage(read_deliveries(spark, source, FILMS).select(*FILM_COLUMNS, "file_id")), output)
+    """Merge deliveries into the table ``latest``. Records without an id are quarantined in ``unidentified``.
+
+    The quarantine has a folder per load, named after its files, so that a load which comes again takes its old place.
+    """
+    taken = _latest(spark, output).progress.get("drops", [])
+    delivered = Deliveries(spark, source, taken)
+    first_file, checksum = delivered.files.agg(F.min("file_id"), F.hex(F.bit_xor(F.xxhash64("file_id")))).first()
+    if first_file is not None:
+        records = stage(delivered.records(FILMS).select(*FILM_COLUMNS, "file_id"))
+        _merge(records, output, f"{first_file}-{checksum}", drops=taken + delivered.drops)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
@@ -77,23 +83,6 @@ def _latest(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/latest", versions.latest)
 
 
-def _merge(records: DataFrame, output: str) -> None:
-    replace_partitions(records.where(is_blank(F.col("movie_id"))), output, "unidentified", "file_id")
-    _latest(records.sparkSession, output).merge(identified(records))
-
-
-def _finish_mark(output: str, load: int) -> str:
-    return f"{output}/ledger/load={load}/_FINISHED"
-
-
-def _finished_loads(spark: SparkSession, output: str) -> int:
-    started = sum(name.startswith("load=") for name in SharedPath(spark, f"{output}/ledger").names())
-    interrupted = started > 0 and not SharedPath(spark, _finish_mark(output, started - 1)).exists()
-    return started - interrupted
-
-
-def _ledger(spark: SparkSession, output: str, loads: int) -> DataFrame:
-    if loads == 0:
-        return empty_table(spark, LEDGER_SCHEMA)
-    stored = spark.read.schema(f"{LEDGER_SCHEMA}, load int").parquet(f"{output}/ledger")
-    return stored.where(F.col("load") < loads).drop("load")
+def _merge(records: DataFrame, output: str, load: str, **progress: object) -> None:
+    replace_table(records.where(is_blank(F.col("movie_id"))), output, f"unidentified/load={load}")
+    _latest(records.sparkSession, output).merge(identified(records), **progress)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.catalog import deliveries, jobs, records, versions
-from reelpulse.sources.csv_files import land_deliveries, land_files, read_deliveries
+from reelpulse.sources.csv_files import land_files
+from reelpulse.sources.inbox import Deliveries, land_deliveries
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import scratch_path
 from reelpulse.sources.tables import FILMS, read_table
@@ -56,10 +57,9 @@ def catalog_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every film, after merging the deliveries into the stored catalogue."""
-    output = scratch_path(spark, "upsert")
+    inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "upsert")
     deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
     for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
-        inbox = scratch_path(spark, "inbox")
         land_deliveries(files, inbox)
         deliveries.merge_deliveries(spark, inbox, output)
     return deliveries.read_latest(spark, output)
@@ -69,7 +69,7 @@ def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films each delivery adds, changes or repeats."""
     inbox = scratch_path(spark, "inbox")
     land_deliveries(_files(spark, data_dir), inbox)
-    return versions.change_report(read_table(spark, data_dir, "films"), read_deliveries(spark, inbox, FILMS))
+    return versions.change_report(read_table(spark, data_dir, "films"), Deliveries(spark, inbox).records(FILMS))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelpulse.catalog import deliveries
-from reelpulse.sources.csv_files import land_deliveries
+from reelpulse.sources.inbox import land_deliveries
 from reelpulse.sources.tables import FILMS
 from tests.support import assert_same_rows, csv_text, film, frame, stopping_before_publishing
 
@@ -60,3 +60,23 @@ def test_a_file_without_a_delivery_id_is_refused(spark, tmp_path):
     (tmp_path / "films.csv").write_text(csv_text([film("a")]))
     with pytest.raises(ValueError, match="file_id="):
         deliveries.merge_deliveries(spark, str(tmp_path), str(tmp_path / "_out"))
+
+
+@pytest.mark.parametrize("job", [deliveries.load_validated, deliveries.merge_deliveries])
+def test_a_load_lists_neither_earlier_drops_nor_unfinished_ones(spark, tmp_path, job):
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    job(spark, land(spark, inbox, {1: [film("a")]}), output)
+    # Listing this file would be an error, since it has no id.
+    (next(inbox.iterdir()) / "stray.csv").write_text(csv_text([film("x")]))
+    (inbox / "unfinished" / "file_id=3").mkdir(parents=True)
+    (inbox / "unfinished" / "file_id=3" / "films.csv").write_text(csv_text([film("c")]))
+    job(spark, land(spark, inbox, {2: [film("b")]}), output)
+
+    def stored():
+        is_validated = job is deliveries.load_validated
+        table = spark.read.parquet(f"{output}/catalog") if is_validated else deliveries.read_latest(spark, output)
+        return table.select("movie_id", "file_id")
+
+    assert_same_rows(stored(), [("a", 1), ("b", 2)])
+    job(spark, str(inbox / "unfinished"), output)
+    assert_same_rows(stored(), [("a", 1), ("b", 2), ("c", 3)])
