@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.catalog import records, reports, words
+from reelpulse.catalog.records import USUAL_RULES, CleaningRules
+from reelpulse.catalog.reports import USUAL_SETTINGS, ReportSettings
 from reelpulse.functions.lists import elements
 from reelpulse.functions.words import Alphabet
 from reelpulse.operators import profiling
@@ -72,15 +74,15 @@ class Analysis:
         return reduce(DataFrame.union, parts).toDF("report", "position", "label", "title", "n", "rating", "collects")
 
 
-def clean(spark: SparkSession, source: str, output: str) -> Cleaning:
+def clean(spark: SparkSession, source: str, output: str, rules: CleaningRules = USUAL_RULES) -> Cleaning:
     """Clean the CSV files in ``source``, and store the result with its profile, audit and numeric summary.
 
     The profile and the audit are taken while the records pass, so the CSV is read only once.
     """
     raw = records.read_catalog(spark, source)
     profiled, missing_profile = profiling.in_passing(raw, profiling.missing_report(raw))
-    audited, audit = profiling.in_passing(profiled, records.audit_report())
-    cleaned = replace_table(records.cleaned(audited), output, "cleaned")
+    audited, audit = profiling.in_passing(profiled, records.audit_report(rules))
+    cleaned = replace_table(records.cleaned(audited, rules), output, "cleaned")
     summary = profiling.numeric_summary(cleaned, records.NUMBER_COLUMNS)
     return Cleaning(
         raw=raw,
@@ -92,7 +94,13 @@ def clean(spark: SparkSession, source: str, output: str) -> Cleaning:
 
 
 def analyse(
-    spark: SparkSession, source: str, genres: int = 10, films: int = 10, years: int = 30, country_rows: int = 60
+    spark: SparkSession,
+    source: str,
+    settings: ReportSettings = USUAL_SETTINGS,
+    genres: int = 10,
+    films: int = 10,
+    years: int = 30,
+    country_rows: int = 60,
 ) -> Analysis:
     """Register the rated records of the CSV files as the view ``movies``, and build the four reports on it.
 
@@ -100,11 +108,13 @@ def analyse(
     """
     view = records.register_movies_view(records.read_catalog(spark, source))
     rated = stage(view.select("movie_id", "title", *LIST_COLUMNS, *records.NUMBER_COLUMNS))
-    by_country = reports.country_top(rated, details=("collect_count_num", "year_num"))
+    details = ("collect_count_num", "year_num")
+    by_country = reports.country_top(rated, settings.films_per_country, settings.min_raters, details)
+    by_year = reports.yearly_trend(rated, settings.first_year, settings.last_year)
     return Analysis(
         genres=numbered_top_k(reports.genre_stats(rated), reports.LARGEST_GENRE_FIRST, genres),
-        most_rated=reports.most_rated(rated, films, details=("rating_score_num", "collect_count_num", "year_num")),
-        years=numbered_top_k(reports.yearly_trend(rated), [Descending("year_num")], years),
+        most_rated=reports.most_rated(rated, films, details=("rating_score_num", *details)),
+        years=numbered_top_k(by_year, [Descending("year_num")], years),
         countries=numbered_top_k(by_country, ["country", "rank_in_country"], country_rows),
     )
 

@@ -7,6 +7,9 @@ sees a filler. Columns beyond the usual eleven pass through.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ NUMBERS = {
 }
 NUMBER_COLUMNS = [f"{name}_num" for name in NUMBERS]
 
-REQUIRED = "directors"
+REQUIRED = ("directors",)
 FALLBACKS = {"original_title": "title"}
 # Placeholders in the catalogue's language: "no synopsis yet" and "unknown".
 FILLERS = {"summary": "暂无简介", "genres": "未知", "countries": "未知"}
@@ -33,6 +36,22 @@ FILLERS = {"summary": "暂无简介", "genres": "未知", "countries": "未知"}
 VIEW = "movies"
 
 
+@dataclass(frozen=True)
+class CleaningRules:
+    """The columns that a record must have, those filled from another column, and those filled with a constant."""
+
+    required: Sequence[str] = REQUIRED
+    fallbacks: Mapping[str, str] = field(default_factory=FALLBACKS.copy)
+    fillers: Mapping[str, str] = field(default_factory=FILLERS.copy)
+
+    def keeps(self) -> Column:
+        """True for a raw record that has all required cells."""
+        return ~F.array_contains(F.array(F.lit(False), *[is_blank(F.col(name)) for name in self.required]), True)
+
+
+USUAL_RULES = CleaningRules()
+
+
 def catalog_schema(spark: SparkSession, source: str) -> str:
     """The columns that the header of a CSV file or folder names; the usual eleven while there is no header."""
     return header_schema(spark, source) or FILMS
@@ -43,22 +62,23 @@ def read_catalog(spark: SparkSession, source: str) -> DataFrame:
     return read_csv(spark, source, catalog_schema(spark, source))
 
 
-def cleaned(raw: DataFrame) -> DataFrame:
-    """The records that have a director, with gaps filled and the four numbers added."""
-    kept = blanks_to_null(raw).where(F.isnotnull(REQUIRED))
-    return add_numbers(fill_from_columns(kept, FALLBACKS).fillna(FILLERS), NUMBERS)
+def cleaned(raw: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataFrame:
+    """The records that have the required cells, with gaps filled and the four numbers added."""
+    kept = fill_from_columns(blanks_to_null(raw.where(rules.keeps())), rules.fallbacks)
+    filled = kept.withColumns({name: F.coalesce(name, F.lit(filler)) for name, filler in rules.fillers.items()})
+    return add_numbers(filled, NUMBERS)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def cleaning_audit(raw: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataFrame:
     """One row that says how many records cleaning removes and how many cells it fills."""
-    return evaluate(raw, audit_report())
+    return evaluate(raw, audit_report(rules))
 
 
-def audit_report() -> Column:
+def audit_report(rules: CleaningRules = USUAL_RULES) -> Column:
     """The row of ``cleaning_audit`` as one aggregate over the raw records."""
-    stays = ~is_blank(F.col(REQUIRED))
-    fills = {name: is_blank(F.col(name)) & ~is_blank(F.col(other)) for name, other in FALLBACKS.items()}
-    fills |= {name: is_blank(F.col(name)) for name in FILLERS}
+    stays = rules.keeps()
+    fills = {name: is_blank(F.col(name)) & ~is_blank(F.col(other)) for name, other in rules.fallbacks.items()}
+    fills |= {name: is_blank(F.col(name)) for name in rules.fillers}
     counts = F.struct(
         F.count("*").alias("before_rows"),
         F.count_if(stays).alias("after_rows"),

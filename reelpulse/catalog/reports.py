@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from reelpulse.operators.sorting import Descending
 FIRST_YEAR = 1980
 LAST_YEAR = 2025
 MIN_RATERS = 1000
+FILMS_PER_COUNTRY = 3
 
 # The texts that spreadsheets and statistics packages write for "not available".
 NOT_AVAILABLE = (
@@ -44,6 +47,19 @@ BEST_RATED_FIRST = (Descending("rating_score_num"), Descending("rating_count_num
 MOST_RATED_FIRST = (Descending("rating_count_num"), "movie_id", "title")
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """The years that the trend covers, and how many films with how many raters are listed for each country."""
+
+    first_year: int = FIRST_YEAR
+    last_year: int = LAST_YEAR
+    min_raters: int = MIN_RATERS
+    films_per_country: int = FILMS_PER_COUNTRY
+
+
+USUAL_SETTINGS = ReportSettings()
+
+
 def film_stats(films: DataFrame, key: str, counted: str = "*") -> DataFrame:
     """Per ``key``, the rows (or the non-null cells of ``counted``), their mean rating and their mean collectors."""
     return films.groupBy(key).agg(
@@ -92,7 +108,7 @@ def most_rated(
 
 
 def country_top(
-    rated: DataFrame, n: int = 3, min_raters: int = MIN_RATERS, details: tuple[str, ...] = ("year_num",)
+    rated: DataFrame, n: int = FILMS_PER_COUNTRY, min_raters: int = MIN_RATERS, details: tuple[str, ...] = ("year_num",)
 ) -> DataFrame:
     """Each country's ``n`` best films among those with enough raters. The ``details`` are shown and break last ties."""
     trusted = per_element(rated.where(F.col("rating_count_num") >= min_raters), "countries", "country")

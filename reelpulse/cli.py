@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.catalog import deliveries
+from reelpulse.catalog import deliveries, refresh
 from reelpulse.catalog import jobs as catalog_jobs
-from reelpulse.catalog.records import read_catalog
+from reelpulse.catalog.records import FILLERS, REQUIRED, CleaningRules, read_catalog
+from reelpulse.catalog.reports import USUAL_SETTINGS, ReportSettings
 from reelpulse.functions.words import Alphabet
 from reelpulse.models.genres import learn_genres
 from reelpulse.models.ratings import learn_ratings
@@ -59,9 +60,12 @@ OTHER_STREAMS = {
 # How to read the tables that incremental jobs keep.
 READERS = {
     "latest": deliveries.read_latest,
+    "cleaned": refresh.read_cleaned,
+    "reports": refresh.read_reports,
     "sensors": telemetry_jobs.read_sensor_state,
     "state": messages.read_state,
     "recent": messages.read_recent,
+    "store": messages.read_store,
     "log": messages.read_log,
     "windows": readings.read_windows,
     "readings": readings.read_unique,
@@ -81,6 +85,12 @@ OPTIONS = {
     "save": {"help": "a folder in which to store the result as Parquet"},
     "top": {"type": int, "help": "how many rows the report has (default: %(default)s)"},
     "alphabet": {"choices": [alphabet.name.lower() for alphabet in Alphabet], "default": "ascii"},
+    "first-year": {"type": int, "help": "the first year of the trend (default: %(default)s)"},
+    "last-year": {"type": int, "help": "the last year of the trend (default: %(default)s)"},
+    "min-raters": {"type": int, "help": "the raters that a country's best films need (default: %(default)s)"},
+    "films-per-country": {"type": int, "help": "how many films are listed for a country (default: %(default)s)"},
+    "required": {"nargs": "*", "default": REQUIRED, "metavar": "COLUMN", "help": "the cells that a record must have"},
+    "fill": {"nargs": 2, "action": "append", "metavar": ("COLUMN", "TEXT"), "help": "fillers in place of the usual ones"},
     "topic-filter": {"default": SENSOR_TOPICS, "help": "the MQTT filter to subscribe to (default: %(default)s)"},
     "interval": {"help": "keep running, with a batch this often, such as '10 seconds'; else stop when caught up"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},
@@ -113,8 +123,10 @@ def build_parser() -> ArgumentParser:
         return command
 
     folders, pace = ("input", "output"), ("interval", "files-per-batch")
-    add("clean", catalog_jobs.clean, _clean, *folders)
-    add("analyse", catalog_jobs.analyse, _analyse, "input", "save")
+    rules, settings = ("required", "fill"), ("first-year", "last-year", "min-raters", "films-per-country")
+    add("clean", catalog_jobs.clean, _clean, *folders, *rules)
+    add("analyse", catalog_jobs.analyse, _analyse, "input", "save", *settings, **vars(USUAL_SETTINGS))
+    add("refresh", refresh.refresh, _refresh, *folders, *settings, *rules, **vars(USUAL_SETTINGS))
     add("count-words", catalog_jobs.count_words, _count_words, "input", "top", "alphabet", top=20)
     add("top-genres", catalog_jobs.top_genres, _top_genres, "input", "top", top=10)
     for jobs, run, options in (
@@ -135,14 +147,26 @@ def build_parser() -> ArgumentParser:
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
-    catalog_jobs.clean(spark, options.input, options.output).show()
+    catalog_jobs.clean(spark, options.input, options.output, _rules(options)).show()
 
 
 def _analyse(spark: SparkSession, options: Namespace) -> None:
-    for name, report in vars(catalog_jobs.analyse(spark, options.input)).items():
+    for name, report in vars(catalog_jobs.analyse(spark, options.input, _settings(options))).items():
         _deliver(name, report, options)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    refresh.refresh(spark, options.input, options.output, _settings(options), _rules(options))
+
+
+def _settings(options: Namespace) -> ReportSettings:
+    return ReportSettings(options.first_year, options.last_year, options.min_raters, options.films_per_country)
+
+
+def _rules(options: Namespace) -> CleaningRules:
+    return CleaningRules(options.required, fillers=dict(options.fill or FILLERS))
+
+
 def _count_words(spark: SparkSession, options: Namespace) -> None:
     alphabet = Alphabet[options.alphabet.upper()]
     show("words", catalog_jobs.count_words(spark, options.input, options.top, alphabet), options.top)

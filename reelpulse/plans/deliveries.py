@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.catalog import deliveries, jobs, records, versions
+from reelpulse.catalog import deliveries, jobs, records, refresh, versions
 from reelpulse.sources.csv_files import land_files
 from reelpulse.sources.inbox import Deliveries, land_deliveries
 from reelpulse.sources.loads import consecutive_loads
@@ -57,12 +59,12 @@ def catalog_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of every film, after merging the deliveries into the stored catalogue."""
-    inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, "upsert")
-    deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
-    for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
-        land_deliveries(files, inbox)
-        deliveries.merge_deliveries(spark, inbox, output)
-    return deliveries.read_latest(spark, output)
+    return deliveries.read_latest(spark, _in_loads(spark, data_dir, deliveries.merge_deliveries))
+
+
+def catalog_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports on the latest record of every film, as refreshed after each load of deliveries."""
+    return refresh.read_reports(spark, _in_loads(spark, data_dir, refresh.refresh))
 
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,15 @@ def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.change_report(read_table(spark, data_dir, "films"), Deliveries(spark, inbox).records(FILMS))
 
 
+def _in_loads(spark: SparkSession, data_dir: str, job: Callable[[SparkSession, str, str], None]) -> str:
+    inbox, output = scratch_path(spark, "inbox"), scratch_path(spark, job.__name__)
+    deliveries.start_catalog(read_table(spark, data_dir, "films"), output)
+    for files in consecutive_loads(_files(spark, data_dir), "file_id", LOADS):
+        land_deliveries(files, inbox)
+        job(spark, inbox, output)
+    return output
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_files")
 

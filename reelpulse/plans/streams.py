@@ -19,6 +19,12 @@ def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.read_state(spark, _run(messages.ingest, _messages(spark, data_dir)))
 
 
+def subscriber_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's keys and records, when messages come without a time of receipt and the job stamps them."""
+    unstamped = Archive(read_table(spark, data_dir, "sensor_messages").drop("received_at"), "arrival_seq")
+    return messages.read_store(spark, _run_in_order(messages.ingest, unstamped))
+
+
 def recent_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hundred messages of all sensors."""
     return messages.read_recent(spark, _run(messages.keep_recent, _messages(spark, data_dir)))

@@ -120,6 +120,11 @@ def reading_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.forward_fill(_log(spark, data_dir))
 
 
+def reading_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All publishers' measures on one five-minute clock, interpolated only across pauses of up to an hour."""
+    return series.resampled(_log(spark, data_dir))
+
+
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated fleet-wide percentiles of the three measures."""
     return series.daily_quantiles(_log(spark, data_dir))

@@ -13,8 +13,8 @@ from reelpulse.telemetry.messages import RECENT_MESSAGES, SENSOR_TOPICS
 
 
 def subscribe(spark: SparkSession, source: str, topic_filter: str, pace: Pace) -> DataFrame:
-    """The stream of raw messages that land in ``source`` and match the filter."""
-    return messages.subscribed(stream_reader(spark, MESSAGES, pace).parquet(source), topic_filter)
+    """The stream of raw messages that land in ``source`` and match the filter, stamped if they have no time."""
+    return messages.stamped(messages.subscribed(stream_reader(spark, MESSAGES, pace).parquet(source), topic_filter))
 
 
 def ingest(
@@ -40,6 +40,11 @@ def read_state(spark: SparkSession, output: str) -> DataFrame:
     return _state(spark, output).read()
 
 
+def read_store(spark: SparkSession, output: str) -> DataFrame:
+    """The keys and JSON records that a key-value store would serve, from what ``ingest`` has stored alone."""
+    return messages.store_contents(read_state(spark, output), read_recent(spark, output))
+
+
 def keep_recent(
     spark: SparkSession,
     source: str,

@@ -39,6 +39,15 @@ def subscribed(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> DataFr
     return messages.where(matches_filter(F.col("topic"), topic_filter))
 
 
+def stamped(messages: DataFrame) -> DataFrame:
+    """The messages with the current time as ``received_at`` where they have none.
+
+    On a stream that is the time of the batch, which Spark notes beforehand, so a replayed batch gets the same stamps.
+    """
+    given = F.col("received_at") if "received_at" in messages.columns else F.lit(None)
+    return messages.withColumn("received_at", F.coalesce(given, F.current_timestamp()))
+
+
 def decoded(messages: DataFrame) -> DataFrame:
     """The messages with their payload as text."""
     return messages.withColumn("payload", decode_utf8(F.col("payload")))
@@ -66,10 +75,16 @@ def recent(log: DataFrame, n: int = RECENT_MESSAGES) -> DataFrame:
     return numbered_top_k(log.select("arrival_seq", *ENVELOPE), NEWEST_FIRST, n, first=0)
 
 
+def store_contents(latest: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows of ``latest_per_sensor`` and ``recent`` as ``envelopes`` under a ``store_key`` and a ``position`` there."""
+    values = latest.select(F.col("state_key").alias("store_key"), F.lit(0).alias("position"), "arrival_seq", *ENVELOPE)
+    return envelopes(values.union(newest.select(F.lit(RECENT_KEY), "position", "arrival_seq", *ENVELOPE)))
+
+
 def store_entries(latest: DataFrame, newest: DataFrame) -> DataFrame:
-    """The rows of ``latest_per_sensor`` and ``recent`` as ``key``, ``position`` in a list, and JSON ``record``."""
-    values = envelopes(latest).select(F.col("state_key").alias("key"), F.lit(None).alias("position"), "record")
-    return values.union(envelopes(newest).select(F.lit(RECENT_KEY), "position", "record"))
+    """What a key-value store needs of ``store_contents``: the ``key``, a ``position`` if it is a list, and the ``record``."""
+    position = F.when(F.col("store_key") == RECENT_KEY, F.col("position")).alias("position")
+    return store_contents(latest, newest).select(F.col("store_key").alias("key"), position, "record")
 
 
 def recent_per_sensor(log: DataFrame, n: int = RECENT_MESSAGES) -> DataFrame:

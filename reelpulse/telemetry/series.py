@@ -7,9 +7,9 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.instants import DAY, HOUR, MICROS, MINUTE, micros_between, period_start, utc_date
+from reelpulse.functions.instants import DAY, HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_date
 from reelpulse.functions.numbers import finite, is_finite
-from reelpulse.operators.ordered import along_groups, last_known
+from reelpulse.operators.ordered import along_groups, following, last_known
 from reelpulse.operators.rolling import trailing_stats
 from reelpulse.operators.runs import Total, collapse_runs
 from reelpulse.sources.scratch import stage
@@ -98,6 +98,37 @@ def forward_fill(log: DataFrame) -> DataFrame:
     return carried.select(*IDENTITY, *repaired, filled.alias("filled"))
 
 
+def resampled(log: DataFrame, step_seconds: int = 5 * MINUTE, max_gap_seconds: int = HOUR) -> DataFrame:
+    """Each publisher's measures at every whole multiple of the step, ``grid_at``, at which it has any.
+
+    A measure there is the mean of the values sent at that instant, or else lies on the line between its nearest values
+    on either side, unless those are further apart than the gap. Each instant of the log yields the grid points from
+    itself up to the next one, so none is made twice and a long pause costs nothing.
+    """
+    instants = distinct_readings(log).groupBy(*PUBLISHER, "sent_at").agg(*[F.avg(name).alias(name) for name in MEASURES])
+    points = {name: F.when(F.isnotnull(name), F.struct("sent_at", F.col(name).alias("value"))) for name in MEASURES}
+    around = {f"{name}_before": last_known(point) for name, point in points.items()}
+    around |= {f"{name}_after": last_known(point, backwards=True) for name, point in points.items()}
+    placed = along_groups(stage(instants), PUBLISHER, ["sent_at"], around | {"next_at": following(F.col("sent_at"))})
+
+    def is_bridged(start: Column, end: Column) -> Column:
+        return micros_between(start, end) <= max_gap_seconds * MICROS
+
+    def on_grid(name: str) -> Column:
+        before, after = F.coalesce(points[name], f"{name}_before"), F.col(f"{name}_after")
+        passed = micros_between(before["sent_at"], "grid_at") / micros_between(before["sent_at"], after["sent_at"])
+        between = before["value"] + (after["value"] - before["value"]) * passed
+        exact = F.when(before["sent_at"] == F.col("grid_at"), before["value"])
+        return exact.when(is_bridged(before["sent_at"], after["sent_at"]), between).alias(name)
+
+    sent_at, grid_at = F.col("sent_at"), F.col("grid_at")
+    reach = F.when(is_bridged(sent_at, F.col("next_at")), F.col("next_at")).otherwise(sent_at)
+    steps = F.explode(F.sequence(period_number(sent_at, step_seconds), period_number(reach, step_seconds)))
+    grid = placed.withColumn("step", steps).withColumn("grid_at", F.timestamp_seconds(F.col("step") * step_seconds))
+    owned = grid.where((grid_at == sent_at) | (grid_at > sent_at) & (grid_at < reach))
+    return owned.select(*PUBLISHER, "grid_at", *map(on_grid, MEASURES)).dropna("all", subset=MEASURES)
+
+
 def daily_quantiles(log: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each day's fleet-wide percentiles of every measure, off by at most one in ``accuracy`` places."""
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), accuracy)

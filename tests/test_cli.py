@@ -59,6 +59,25 @@ def test_ingest_takes_a_topic_filter_and_show_prints_its_table(run):
     assert "mqtt:last:b" in printed and "mqtt:last:a" not in printed
 
 
+def test_the_store_is_served_from_what_was_ingested(run):
+    run("ingest --input @messages --output @out")
+    printed = run("show store --output @out")
+    assert "mqtt:last:a" in printed and "mqtt:messages" in printed
+
+
+def test_catalogue_commands_take_their_settings(run, tmp_path):
+    films = [film(name, year="1950", rating_count="7", countries="Atlantis", directors=None) for name in "12"]
+    (tmp_path / "drop" / "file_id=1").mkdir(parents=True)
+    (tmp_path / "drop" / "file_id=1" / "films.csv").write_text(csv_text(films))
+    settings, rules = "--first-year 1950 --min-raters 7 --films-per-country 1", "--required title --fill genres untold"
+    assert "untold" in run(f"clean --input @drop --output @out {rules}")
+    assert "Atlantis" not in run("analyse --input @drop")
+    run(f"analyse --input @drop --save @out {settings}")
+    assert [pq.read_table(tmp_path / "out" / name).num_rows for name in ("years", "countries")] == [1, 1]
+    run(f"refresh --input @drop --output @kept {settings} {rules}")
+    assert "Atlantis" in run("show reports --output @kept") and "untold" in run("show cleaned --output @kept")
+
+
 def test_a_job_never_writes_over_its_own_input(run):
     with pytest.raises(SystemExit):
         run("export-csv --input @out/csv --output @out")

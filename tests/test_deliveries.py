@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from reelpulse.catalog import deliveries
+from reelpulse.catalog import deliveries, refresh
+from reelpulse.catalog.records import CleaningRules
+from reelpulse.catalog.reports import ReportSettings
 from reelpulse.sources.inbox import land_deliveries
 from reelpulse.sources.tables import FILMS
 from tests.support import assert_same_rows, csv_text, film, frame, stopping_before_publishing
@@ -80,3 +82,24 @@ def test_a_load_lists_neither_earlier_drops_nor_unfinished_ones(spark, tmp_path,
     assert_same_rows(stored(), [("a", 1), ("b", 2)])
     job(spark, str(inbox / "unfinished"), output)
     assert_same_rows(stored(), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_a_refresh_forgets_replaced_records_and_a_stop_leaves_the_last_reports(spark, tmp_path):
+    def load(files: dict[int, list[tuple]]) -> None:
+        refresh.refresh(spark, land(spark, tmp_path / "in", files), output, settings, rules)
+
+    output = str(tmp_path / "out")
+    settings, rules = ReportSettings(1950, 1960, 5, 1), CleaningRules(["year"], fillers={"summary": "none"})
+    original = film("a", genres="war", year="1950", countries="X", rating_count="5")
+    deliveries.start_catalog(frame(spark, [original], FILMS), output)
+    load({1: [film("b", rating_score="8", countries="X", rating_count="4", collect_count="2")]})
+    of_b = ("b", 4, 8.0, 2.0)
+    first = [("genre", "war", 1, None, 1, 7.0, None), ("year", "1950", 1, None, 1, 7.0, None)]
+    first += [("country", "X", 1, "a", 5, 7.0, None), ("most_rated", "", 1, "a", 5, 7.0, None), ("most_rated", "", 2, *of_b)]
+    with stopping_before_publishing():
+        load({2: [film("a", genres="sea", year="1961")]})
+    assert_same_rows(refresh.read_reports(spark, output), first)
+
+    load({})
+    assert_same_rows(refresh.read_reports(spark, output), [("genre", "sea", 1, None, 1, 7.0, None), ("most_rated", "", 1, *of_b)])
+    assert_same_rows(refresh.read_cleaned(spark, output).select("movie_id", "year_num", "summary"), [("a", 1961, "none")])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -91,6 +93,20 @@ def test_ingest_keeps_the_last_arrival_even_if_batches_come_out_of_order(site):
     assert_same_rows(site.read(messages.read_recent).select("position", "arrival_seq"), [(0, 7), (1, 6), (2, 4)])
 
 
+def test_messages_without_a_time_are_stamped_once_even_if_their_batch_is_replayed(site):
+    site.land([(1, "edge/sensor/温", payload("a", 1, 0))], "arrival_seq bigint, topic string, payload binary")
+    started = time.time()
+    with stopping_before_publishing():
+        site.run(messages.ingest)
+    stopped = time.time()
+    site.run(messages.ingest)
+
+    value, listed = sorted(rows_of(site.read(messages.read_store)))
+    assert (value[:3], listed[:3]) == (("mqtt:last:a", 0, 1), ("mqtt:messages", 0, 1)) and value[3:] == listed[3:]
+    assert started <= datetime.fromisoformat(value[3]).timestamp() <= stopped
+    assert json.loads(value[6]) == {"received_at": value[3], "topic": "edge/sensor/温", "payload": value[5]}
+
+
 def test_the_recent_list_follows_its_topic_filter(site):
     site.feed(messages.keep_recent, MESSAGES, EARLIER, LATER, topic_filter="edge/+/+", length=2)
     newest = site.read(messages.read_recent).select("position", "topic")

@@ -115,6 +115,20 @@ def test_late_log_rows_rewrite_only_their_day(spark, tmp_path):
     assert files_of_second_day() == untouched
 
 
+def test_resampling_bridges_an_hour_but_no_more_and_takes_each_measure_alone(spark):
+    log = [
+        reading("a", 1, -150, 20.0, 40.0, None),
+        *[reading("a", 2, 150, 21.0, math.nan, None)] * 2,
+        reading("a", 3, 150, 23.0, None, None),
+        reading("a", 4, 3450, None, 76.0, None),
+        reading("a", 5, 7051, 30.0, 50.0, None),
+        reading("a", 1, 300, None, None, 3.5, node="n2"),
+    ]
+    humid = [("a", "n1", at(300 * step), None, 41.5 + 3 * step, None) for step in range(1, 12)]
+    expected = [("a", "n1", at(0), 21.0, 41.5, None), *humid, ("a", "n2", at(300), None, None, 3.5)]
+    assert_same_rows(series.resampled(frame(spark, log, READINGS)), expected)
+
+
 def test_a_level_battery_drains_exactly_nothing(spark):
     log = frame(spark, [reading("a", seq, seq * 9_601.3, voltage=3.3) for seq in range(11)], READINGS)
     assert series.battery_drain(log).first()["volts_per_day"] == 0.0
