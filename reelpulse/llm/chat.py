@@ -29,6 +29,7 @@ _RENDERED = (
     "conv_id long, part long, text string, roles array<string>, trained_spans array<struct<start: long, end: long>>, "
     "n_turns long, n_merged long, n_relabelled long, n_inserted long, cost double"
 )
+_COSTS = "array<array<double>>"
 _CONVERSATIONS_AT_ONCE = 256
 
 
@@ -85,7 +86,7 @@ def format_chats(
         def costs_of(roles: list[str | None]) -> list[list[float]]:
             return product(automaton.turn_costs[[automaton.observed(role) for role in roles]]).tolist()
 
-        costs = parts.select("key", "part", F.udf(costs_of, "array<array<double>>")("turns.place.role").alias("costs"))
+        costs = parts.select("key", "part", F.udf(costs_of, _COSTS, useArrow=False)("turns.place.role").alias("costs"))
         blocks = blocks.unionByName(parts.join(_meeting_states(stage(costs), automaton, block_turns), ["key", "part"]))
 
     flat = blocks.select("key.conv_id", "part", "entry", "exit", "turns.place.role", "turns.text")
@@ -107,7 +108,7 @@ def _meeting_states(blocks: DataFrame, automaton: Automaton, fan_in: int) -> Dat
     if groups.where(F.col("part") > 0).isEmpty():
         groups = _whole(groups)
     else:
-        costs = F.udf(lambda matrices: product(np.array(matrices)).tolist(), "array<array<double>>")("members")
+        costs = F.udf(lambda matrices: product(np.array(matrices)).tolist(), _COSTS, useArrow=False)("members")
         above = _meeting_states(groups.select("key", "part", costs.alias("costs")), automaton, fan_in)
         groups = groups.join(above, ["key", "part"])
 
@@ -115,7 +116,7 @@ def _meeting_states(blocks: DataFrame, automaton: Automaton, fan_in: int) -> Dat
         states = _path(automaton, np.array(matrices), entry, exit_state)
         return list(zip(states, [*states[1:-1], exit_state]))
 
-    states = F.udf(states_of, "array<struct<entry: int, exit: int>>")("members", "entry", "exit")
+    states = F.udf(states_of, "array<struct<entry: int, exit: int>>", useArrow=False)("members", "entry", "exit")
     numbered = groups.select("key", "part", F.posexplode(states).alias("number", "states"))
     return numbered.select("key", (F.col("part") * fan_in + F.col("number")).alias("part"), "states.*")
 

@@ -20,7 +20,7 @@ from reelpulse.sources.scratch import freeing_shuffles, stage
 # The bytes that a node covers at each level between the records and the root. Each divides the next.
 RANGE_BYTES = (1 << 16, 1 << 21, 1 << 26)
 
-_NODES = "archive string, offset long, digest binary"
+_NODES = "archive string, offset long, length long, digest binary"
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,13 @@ class MerkleTree:
         if any(narrow < 1 or wide % narrow for narrow, wide in zip(range_bytes, (*range_bytes[1:], 0))):
             raise ValueError("every range must be positive and divide the next")
         tree = cls(records.sparkSession, folder, tuple(range_bytes))
-        children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
-        listing = F.transform(children, lambda child: F.concat_ws(":", child["offset"], F.hex(child["digest"])))
-        digest = F.unhex(F.sha2(F.array_join(listing, ","), 256)).alias("digest")
+        children = F.sort_array(F.collect_list(F.struct("offset", "length", "digest")))
+        listing = F.transform(children, lambda child: F.concat_ws(":", child["offset"], child["length"], F.hex(child["digest"])))
+        totals = F.sum("length").alias("length"), F.unhex(F.sha2(F.array_join(listing, ","), 256)).alias("digest")
         with freeing_shuffles(tree.spark):
             records.select(*[field.split()[0] for field in INDEX.split(",")]).write.parquet(f"{folder}/level-0")
             for level in range(tree.height):
-                parents = tree.nodes(level).groupBy("archive", tree.parent_offset(level).alias("parent")).agg(digest)
+                parents = tree.nodes(level).groupBy("archive", tree.parent_offset(level).alias("parent")).agg(*totals)
                 parents.withColumnRenamed("parent", "offset").write.parquet(f"{folder}/level-{level + 1}")
         SharedPath(tree.spark, f"{folder}/ranges").publish_text(" ".join(map(str, range_bytes)))
         return tree
@@ -59,7 +59,7 @@ class MerkleTree:
         return len(self.range_bytes) + 1
 
     def nodes(self, level: int) -> DataFrame:
-        """The ``archive``, first ``offset`` and ``digest`` of every node of a level."""
+        """The ``archive``, first ``offset``, ``length`` and ``digest`` of every node of a level."""
         return self.spark.read.schema(_NODES if level else INDEX).parquet(f"{self.folder}/level-{level}")
 
     def parent_offset(self, level: int) -> Column:
@@ -105,7 +105,7 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     finding = (
         F.when(F.isnull("replica"), "missing")
         .when(F.isnull("trusted"), "unexpected")
-        .when(F.col("trusted.sha256") == F.col("replica.sha256"), "moved")
+        .when(F.expr("trusted.sha256 = replica.sha256 AND trusted.length = replica.length"), "moved")
         .otherwise("altered")
     )
     sides = [(side, name) for side in ("trusted", "replica") for name in ("offset", "length", "sha256")]
@@ -119,7 +119,7 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
 
 
 def _unmatched(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
-    strays = records.join(others, ["archive", "offset", "digest"], "left_anti")
+    strays = records.join(others, ["archive", "offset", "length", "digest"], "left_anti")
     repeat = F.row_number().over(Window.partitionBy("archive", "record_id").orderBy("offset")).alias("repeat")
     details = F.struct("target_uri", "offset", "length", F.lower(F.hex("digest")).alias("sha256"))
     return strays.select(F.struct("archive", "record_id", repeat).alias("identity"), details.alias(side))

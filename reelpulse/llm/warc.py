@@ -57,7 +57,7 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the plain or gzipped files below a folder, with the columns of ``INDEX``.
 
     An ``archive`` is named by its file's ``archive=`` folder, or else by the file's name. ``offset`` and ``length`` are
-    in uncompressed bytes and cover the file without gaps, and no byte can change without changing a SHA-256 ``digest``.
+    in uncompressed bytes and cover the file without gaps, and ``digest`` is a SHA-256 of the record.
 
     A damaged file's lengths cannot be trusted, so a record ends wherever a blank line is followed by a version line. A
     record that quotes those is indexed as several, and one whose version line is destroyed becomes part of the record
@@ -66,13 +66,18 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
     if SharedPath(spark, folder).any_data_file() is None:
         return empty_table(spark, INDEX)
     reader = spark.read.options(lineSep=_BOUNDARY, recursiveFileLookup="true", ignoreCorruptFiles="true")
-    path, content = F.col("_metadata.file_path"), F.col("value").cast("binary")
+    path, part = F.col("_metadata.file_path"), F.col("value").cast("binary")
+    # Only a file's first part still has its version line, and only its last the blank lines. They are counted in the
+    # length but not hashed, so that a record's digest is the same wherever it lies.
+    opening = F.startswith(part, F.lit(RECORD_START.encode())).cast("int") * len(RECORD_START)
+    closing = F.endswith(part, F.lit(RECORD_END.encode())).cast("int") * len(RECORD_END)
+    content = F.substring(part, opening + 1, F.length(part) - opening - closing)
     archive = F.coalesce(F.nullif(F.regexp_extract(path, "/archive=([^/]+)/[^/]+$", 1), F.lit("")), "_metadata.file_name")
     scanned = reader.text(folder).select(
         archive.alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        (F.octet_length(content) + len(_BOUNDARY)).cast("long").alias("stride"),
+        (F.length(part) + len(_BOUNDARY)).cast("long").alias("stride"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
         _header("WARC-Record-ID").alias("record_id"),
         _header("WARC-Target-URI").alias("target_uri"),
