@@ -58,7 +58,7 @@ class Mixture:
         """Each row of the documents that the mixture was fitted to, as often as it was drawn."""
         drawn = self.rates.where(F.col("copies") > 0).groupBy("key").agg(F.max("copies").alias("copies"))
         rows = docs.select(_key(), F.struct("*").alias("row")).join(drawn, "key")
-        return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
+        return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def tempered(exponent: float) -> Weights:

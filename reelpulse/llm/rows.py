@@ -10,7 +10,7 @@ from reelpulse.operators.ranking import first_per_group
 
 def document_key() -> Column:
     """A join ``key`` that is never null and differs between rows with the same ``doc_id`` but different texts."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, digest: long>").alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
