@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages of earlier ones, and with ``n_chars`` brought up to date."""
     kept = substrings.without_repeats(spread(docs))
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in kept.columns else kept
+    return kept.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars")) if "n_chars" in kept.columns else kept
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
