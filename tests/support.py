@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelpulse.sources.files import SharedPath
-from reelpulse.sources.tables import FILM_COLUMNS, SCHEMAS
+from reelpulse.sources.tables import FILM_COLUMNS
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
@@ -109,8 +109,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -122,8 +122,9 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[tuple], expected: list[
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path, may_be_empty: bool = False) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    assert expected.num_rows or may_be_empty, "two empty results prove nothing"
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(actual, rows_of(expected))
