@@ -186,6 +186,11 @@ def _windows(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/windows", add_up, utc_date("window_start"))
 
 
+def _unique(spark: SparkSession, output: str) -> SnapshotTable:
+    slot = F.pmod(period_number("sent_at", HOUR), F.lit(HOUR_SLOTS))
+    return SnapshotTable(spark, f"{output}/readings", appended, slot)
+
+
 def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
     def settle(evidence: DataFrame) -> DataFrame:
         first_confirmation = F.min("arrival_seq").alias("arrival_seq")
