@@ -6,7 +6,8 @@ no candidate survives. Each level passes on just the stretches of text that are
 
 A longer window is extended from one particular window inside it, its seed: the one with the least hash. Equal windows
 have equal seeds, so nothing is missed, while neighbours mostly share a seed, so few are shuffled. Windows of the full
-length are all compared, by 128-bit hashes. A collision at an earlier level can only add a candidate.
+length are all compared, by 128-bit hashes. A collision at an earlier level can only add a candidate. Similar stretches
+are stored side by side, so that most copies of a window meet in one task and only the earliest has to be shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.batches import as_bytes, portions, with_texts
+from reelpulse.llm.batches import as_bytes, as_lists, portions, with_texts
 from reelpulse.llm.rows import document_key, keyed_rows
 from reelpulse.llm.words import Words, scrambled
 from reelpulse.operators.joins import join_lookup
@@ -30,44 +31,50 @@ from reelpulse.sources.scratch import Workspace, stage
 MIN_WORDS = 50
 SHORTEST_WINDOW = 12
 
-# A passage is a stretch of the document with this id and digest, from its word ``start`` on.
-_PASSAGES = "doc_id long, digest long, start long, text string"
-_WINDOWS = "doc_id long, passage long, position int, name long, second_name long"
+# A passage is a stretch of the document with this id and digest, from its word ``start`` on. Windows refer to it by the
+# hash of its text, ``passage``. Its ``least_name`` is likely to be that of any passage that it mostly overlaps.
+_PASSAGES = "doc_id long, digest long, start long, text string, least_name long"
+_SEEDS = "doc_id long, passage long, position int, name long"
+# The windows from ``position`` to ``last``: either a single one with its names, or some known to be repeats, without.
+_WINDOWS = "doc_id long, passage long, position int, last int, name long, second_name long"
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
 def window_lengths(min_words: int, shortest: int = SHORTEST_WINDOW) -> list[int]:
     """The length at each level: ``min_words``, halved and rounded up for as long as that leaves ``shortest`` words."""
-    if min_words < 1 or shortest < 1:
-        raise ValueError("a window needs at least one word")
+    if min(min_words, shortest) < 2:
+        raise ValueError("a window needs at least two words")
     half = (min_words + 1) // 2
-    return [*window_lengths(half, shortest), min_words] if shortest <= half < min_words else [min_words]
+    return [*window_lengths(half, shortest), min_words] if half >= shortest else [min_words]
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int = SHORTEST_WINDOW) -> DataFrame:
     """The words covered by a window of ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
     Returns the ``key`` (see ``document_key``) of each document that has such words, and its ``spans``: a sorted array of
-    word numbers ``start`` (from 0) and ``end`` (exclusive). Words are split at ASCII white space and compared exactly.
+    disjoint word numbers ``start`` (from 0) and ``end`` (exclusive). Words are split at ASCII white space and compared exactly.
     Repeats within a document, or between rows with the same id, do not count. Rows without an id take no part.
     """
     passages = docs.select(document_key(), "text").select("key.*", F.lit(0).cast("long").alias("start"), "text")
-    passages = passages.where(F.col("doc_id").isNotNull())
+    passages = passages.where(F.col("doc_id").isNotNull()).withColumn("passage", F.xxhash64("text"))
     with Workspace() as work:
         for length, longer in pairwise(window_lengths(min_words, shortest)):
-            with Workspace() as level:
-                seeded = _with_repeats(passages, length, longer, level)
-                extend = partial(_extend, length=length, longer=longer, min_words=min_words)
-                survivors = work.stage(seeded.mapInArrow(extend, _PASSAGES))
-            work.free(passages)
+            repeated = _repeated_seeds(passages, length, longer, work)
+            extend = partial(_extend, length=length, longer=longer, min_words=min_words)
+            extended = passages.join(repeated, ["doc_id", "passage"]).mapInArrow(extend, _PASSAGES)
+            if longer == min_words:
+                extended = extended.hint("rebalance", "least_name").sortWithinPartitions("least_name")
+            survivors = work.stage(extended.withColumn("passage", F.xxhash64("text")))
+            work.free(passages, repeated)
             passages = survivors
             if passages.isEmpty():
                 break
-        covered = _with_repeats(passages, min_words, min_words, work).drop("text")
-        spans = covered.mapInArrow(partial(_spans, length=min_words), "doc_id long, digest long, start long, end long")
-        by_document = spans.groupBy(F.struct("doc_id", "digest").alias("key"))
-        return stage(by_document.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        covered = _later_windows(passages, min_words, work).join(passages, ["doc_id", "passage"])
+        start, end = F.col("start") + F.col("position"), F.col("start") + F.col("last") + min_words
+        spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
+        by_document = covered.groupBy(F.struct("doc_id", "digest").alias("key")).agg(spans.alias("spans"))
+        return stage(by_document.withColumn("spans", F.arrow_udf(_merged, by_document.schema["spans"].dataType)("spans")))
 
 
 def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int = SHORTEST_WINDOW) -> DataFrame:
@@ -88,27 +95,32 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int =
     # A generator rather than a filter, which Spark would push below the projection and so cut every text twice.
     stays = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))
     rewritten = F.when(stays, F.array(F.col("row").withField("text", F.col("kept_text"))))
-    return cut.select(F.inline(rewritten))
+    return cut.select(F.explode(rewritten).alias("row")).select("row.*")
 
 
-def _with_repeats(passages: DataFrame, length: int, longer: int, work: Workspace) -> DataFrame:
-    """The passages that have repeated seeds, with the ``positions`` of those.
+def _repeated_seeds(passages: DataFrame, length: int, longer: int, work: Workspace) -> DataFrame:
+    """For each passage that has any, the ``positions`` of the seeds that another document has too."""
+    with Workspace() as level:
+        seeds = level.stage(passages.mapInArrow(partial(_seed_windows, length=length, longer=longer), _SEEDS))
+        repeats = _shared(seeds, ["name"], level).groupBy("doc_id", "passage")
+        return work.stage(repeats.agg(F.collect_set("position").alias("positions")))
 
-    At the last level, where a window is its own seed, its occurrences in the first document do not count.
-    """
-    passages = passages.withColumn("passage", F.xxhash64("text"))
-    windows = work.stage(passages.mapInArrow(partial(_seed_windows, length=length, longer=longer), _WINDOWS))
-    names = ["name", "second_name"]
+
+def _later_windows(passages: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """The windows of the full length that a document with a smaller id has too."""
+    windows = work.stage(passages.mapInArrow(partial(_full_windows, length=length), _WINDOWS))
+    compared = _shared(windows.where(F.isnotnull("name")), ["name", "second_name"], work)
+    later = compared.where(F.col("doc_id") > F.col("first_id"))
+    return later.select(*windows.columns).union(windows.where(F.isnull("name")))
+
+
+def _shared(windows: DataFrame, names: list[str], work: Workspace) -> DataFrame:
+    """The windows whose names several documents have, with the ``first_id`` of those."""
     seen = windows.groupBy(*names).agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("occurrences")
     )
     shared = work.stage(seen.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    repeats = join_lookup(windows, shared, names, "occurrences")
-    if length == longer:
-        repeats = repeats.where(F.col("doc_id") > F.col("first_id"))
-    found = work.stage(repeats.groupBy("doc_id", "passage").agg(F.collect_set("position").alias("positions")))
-    work.free(windows, shared)
-    return passages.join(found, ["doc_id", "passage"])
+    return join_lookup(windows, shared, names, "occurrences")
 
 
 def _names(hashes: np.ndarray, length: int, multiplier: int = _MULTIPLIERS[0]) -> np.ndarray:
@@ -138,23 +150,38 @@ def _runs(numbers: np.ndarray, max_step: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([numbers[:1], numbers[breaks + 1]]), np.concatenate([numbers[breaks], numbers[-1:]])
 
 
+def _located(rows: pa.RecordBatch, words: Words, **places: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """Columns that tell the passage of some words, and their numbers within it."""
+    owners = words.owners()[places["position"]]
+    numbers = {name: (values - words.first[owners]).astype(np.int32) for name, values in places.items()}
+    return {name: rows[name].take(owners) for name in ("doc_id", "passage")} | numbers
+
+
 def _seed_windows(batches: Iterable[pa.RecordBatch], length: int, longer: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in with_texts(batches):
         words = Words(texts)
-        hashes = words.hashes()
-        names = _names(hashes, length)
+        names = _names(words.hashes(), length)
         seeds, _ = _runs(_seeds(names, words.window_starts(longer), longer - length + 1), 0)
-        second_names = _names(hashes, length, _MULTIPLIERS[1]) if length == longer else np.zeros_like(names)
-        owners = words.owners()[seeds]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(owners),
-                "passage": rows["passage"].take(owners),
-                "position": (seeds - words.first[owners]).astype(np.int32),
-                "name": names[seeds].view(np.int64),
-                "second_name": second_names[seeds].view(np.int64),
-            }
-        )
+        yield pa.record_batch(_located(rows, words, position=seeds) | {"name": names[seeds].view(np.int64)})
+
+
+def _full_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every window: by name if no earlier document in its portion has it, and else in a run of known repeats."""
+    for rows, texts in with_texts(batches):
+        words = Words(texts)
+        starts, hashes = words.window_starts(length), words.hashes()
+        names = np.stack([_names(hashes, length, multiplier)[starts] for multiplier in _MULTIPLIERS]).view(np.int64)
+        order = np.argsort(names[0])
+        ids = rows["doc_id"].to_numpy()[words.owners()[starts[order]]]
+        opens = np.diff(names[:, order], prepend=~names[:, order[:1]]).any(axis=0)
+        later = np.empty(len(starts), bool)
+        later[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+        earliest = _located(rows, words, position=starts[~later], last=starts[~later])
+        yield pa.record_batch(earliest | {"name": names[0, ~later], "second_name": names[1, ~later]})
+        firsts, lasts = _runs(starts[later], 1)
+        unnamed = dict.fromkeys(["name", "second_name"], pa.nulls(len(firsts), pa.int64()))
+        yield pa.record_batch(_located(rows, words, position=firsts, last=lasts) | unnamed)
 
 
 def _extend(batches: Iterable[pa.RecordBatch], length: int, longer: int, min_words: int) -> Iterator[pa.RecordBatch]:
@@ -163,32 +190,32 @@ def _extend(batches: Iterable[pa.RecordBatch], length: int, longer: int, min_wor
         words, positions = Words(texts), rows["positions"]
         repeated = np.zeros(len(words.starts), bool)
         repeated[words.first[pc.list_parent_indices(positions).to_numpy()] + positions.flatten().to_numpy()] = True
-        starts = words.window_starts(longer)
-        firsts, lasts = _runs(starts[repeated[_seeds(_names(words.hashes(), length), starts, longer - length + 1)]], 1)
+        starts, names = words.window_starts(longer), _names(words.hashes(), length)
+        firsts, lasts = _runs(starts[repeated[_seeds(names, starts, longer - length + 1)]], 1)
         long_enough = lasts + longer - firsts >= min_words
         firsts, lasts = firsts[long_enough], lasts[long_enough] + longer - 1
         owners = words.owners()[firsts]
         cuts = zip(owners, words.starts[firsts] - words.origins[owners], words.ends[lasts] - words.origins[owners])
+        least_names = [names[first : last - length + 2].min() for first, last in zip(firsts, lasts)]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
                 "digest": rows["digest"].take(owners),
                 "start": rows["start"].to_numpy()[owners] + firsts - words.first[owners],
                 "text": pa.array([texts[owner][begin:end] for owner, begin, end in cuts], pa.binary()).view(pa.string()),
+                "least_name": np.array(least_names, np.uint64).view(np.int64),
             }
         )
 
 
-def _spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The words that the windows at each passage's ``positions`` cover."""
-    for rows in batches:
-        positions = rows["positions"]
-        places = (pc.list_parent_indices(positions).to_numpy().astype(np.int64) << 32) + positions.flatten().to_numpy()
-        firsts, lasts = _runs(np.sort(places), length)
-        owners = firsts >> 32
-        shift = rows["start"].to_numpy()[owners] - (owners << 32)
-        identity = {name: rows[name].take(owners) for name in ("doc_id", "digest")}
-        yield pa.record_batch(identity | {"start": firsts + shift, "end": lasts + length + shift})
+def _merged(spans: pa.Array) -> pa.Array:
+    """Each sorted list of spans with those that touch or overlap made one."""
+    apart = pc.list_parent_indices(spans).to_numpy().astype(np.int64) << 32
+    starts, ends = (apart + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    reach = np.maximum.accumulate(ends)
+    opens = np.append(True, starts[1:] > reach[:-1])
+    bounds = [pa.array(values - apart[opens]) for values in (starts[opens], reach[np.roll(opens, -1)])]
+    return as_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), np.bincount(apart[opens] >> 32))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -208,12 +235,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _without(text: bytes, word_starts: np.ndarray, spans: list[dict]) -> tuple[bytes, int]:
-    """The text without the sorted, perhaps overlapping spans, and the number of words in them."""
-    bounds = np.append(word_starts, len(text))
-    parts, removed, done = [text[: bounds[0]]], 0, 0
-    for span in spans:
-        start, end = max(span["start"], done), max(span["end"], done)
-        parts.append(text[bounds[done] : bounds[start]])
-        removed, done = removed + end - start, end
-    rest = b"".join([*parts, text[bounds[done] :]])
-    return rest.rstrip() if done == len(word_starts) else rest, removed
+    """The text without the spans, and the number of words in them."""
+    edges = np.array([(span["start"], span["end"]) for span in spans])
+    cuts = [0, *np.append(word_starts, len(text))[edges.ravel()], len(text)]
+    rest = b"".join(text[begin:end] for begin, end in zip(cuts[0::2], cuts[1::2]))
+    return rest.rstrip() if edges[-1, 1] == len(word_starts) else rest, int(np.diff(edges).sum())
