@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.catalog.records import identified
@@ -21,10 +21,9 @@ TEXTS = ("title", "original_title", "summary")
 MOST_FREQUENT_FIRST = (Descending("count"), "word")
 
 
-def longest_text(texts: Sequence[str]) -> Column:
-    """An aggregate over a film's records: the named columns, joined, of the record in which they are longest."""
-    text = F.concat_ws(" ", *texts)
-    return F.max(F.struct(F.length(text), text.alias("text")))["text"]
+def film_words(raw: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """One row per ``movie_id`` and distinct ``word`` in the named columns of any of its records."""
+    return word_occurrences(identified(raw), texts, Alphabet.CJK, ["movie_id"]).distinct()
 
 
 def top_words(raw: DataFrame, k: int | None = 20, alphabet: Alphabet = Alphabet.ASCII) -> DataFrame:

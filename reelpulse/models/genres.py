@@ -1,63 +1,90 @@
-"""Suggesting a film's main genre from its titles and summary."""
+"""Suggesting a film's main genre from its titles and summary.
+
+The model is naive Bayes, kept as two tables that may grow with the catalogue: what each genre is worth before any word
+is seen, and what each word adds for each genre in which it occurs.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.catalog.records import identified
-from reelpulse.catalog.words import TEXTS, longest_text
+from reelpulse.catalog.words import TEXTS, film_words
 from reelpulse.functions.cells import null_if_blank
 from reelpulse.functions.lists import elements
-from reelpulse.functions.words import Alphabet, tokenize
 from reelpulse.models.evaluation import Evaluated, comparison, is_held_out
-from reelpulse.sources.scratch import stage
+from reelpulse.operators.joins import join_lookup
+from reelpulse.operators.ranking import first_per_group
+from reelpulse.operators.sorting import Descending
+from reelpulse.sources.scratch import Workspace
 from reelpulse.sources.tables import replace_table, spread
 
-# The model has one weight per genre and hashed word, and about this many in all, whatever the catalogue's size.
-MODEL_WEIGHTS = 1 << 20
 SMOOTHING = 0.3
+# Logarithms are whole millionths, whose sums do not depend on the order of the rows.
+UNITS = 1_000_000
 
 
-def learn_genres(raw: DataFrame, output: str, weights: int = MODEL_WEIGHTS) -> Evaluated:
+def learn_genres(raw: DataFrame, output: str) -> Evaluated:
     """Train naive Bayes on four fifths of the labelled films, save the ``model``, and store all ``predictions``."""
-    films = spread(stage(labelled_films(raw)))
-    training = films.where(F.isnotnull("label") & ~F.col("held_out"))
-    indexer = StringIndexer(inputCol="label", outputCol="genre_number").fit(training)
-    genres = indexer.labels
-    if genres:
-        steps = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=weights // len(genres) + 1, binary=True),
-            NaiveBayes(labelCol="genre_number", smoothing=SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=genres),
-        ]
-        Pipeline(stages=steps).fit(_with_words(indexer.transform(training))).write().overwrite().save(f"{output}/model")
-        predicted = predict_genres(films, output)
-    else:
-        predicted = films.withColumn("predicted", F.lit(None).cast("string"))
-    predictions = replace_table(predicted.select("movie_id", "label", "held_out", "predicted"), output, "predictions")
-    commonest = F.lit(genres[0] if genres else None)
-    report = comparison(predictions.where("held_out"), "accuracy", _accuracy(F.col("predicted")), _accuracy(commonest))
-    return Evaluated(predictions, report)
-
-
-def predict_genres(films: DataFrame, output: str) -> DataFrame:
-    """Add to rows with a ``text`` the genre ``predicted`` by the model saved in ``output``."""
-    return PipelineModel.load(f"{output}/model").transform(_with_words(films)).select(*films.columns, "predicted")
+    with Workspace() as work:
+        films, words = work.stage(labelled_films(raw)), spread(work.stage(film_words(spread(raw), TEXTS)))
+        training = films.where(F.isnotnull("label") & ~F.col("held_out"))
+        if training.isEmpty():
+            predicted, commonest = films.withColumn("predicted", F.lit(None).cast("string")), None
+        else:
+            _train(training, words, output, work)
+            predicted, commonest = predict_genres(films, words, output), _commonest(_model(films, output, "genres"))
+        predictions = replace_table(predicted.select("movie_id", "label", "held_out", "predicted"), output, "predictions")
+    tested = predictions.where("held_out")
+    return Evaluated(predictions, comparison(tested, "accuracy", _accuracy(F.col("predicted")), _accuracy(F.lit(commonest))))
+
+
+def predict_genres(films: DataFrame, words: DataFrame, output: str) -> DataFrame:
+    """Add to films, given their ``film_words``, the genre ``predicted`` by the model saved in ``output``.
+
+    It is the likeliest of the genres that share a word with the film, or the commonest if there is none.
+    """
+    genres = _model(films, output, "genres")
+    known = join_lookup(words, _model(films, output, "words"), ["word"], "films")
+    lengths = known.groupBy("movie_id").agg(F.count("*").alias("length"))
+    gains = known.select("movie_id", F.inline("gains")).groupBy("movie_id", "label").agg(F.sum("gain").alias("gain"))
+    likelihood = F.col("prior") + F.col("length") * F.col("unseen_word") + F.col("gain")
+    scored = join_lookup(gains.join(lengths, "movie_id"), genres, ["label"], "films").withColumn("score", likelihood)
+    best = first_per_group(scored, ["movie_id"], [Descending("score"), "label"])
+    guessed = films.join(best.select("movie_id", F.col("label").alias("predicted")), "movie_id", "left")
+    return guessed.fillna({"predicted": _commonest(genres)})
 
 
 def labelled_films(raw: DataFrame) -> DataFrame:
-    """Each film's main genre as ``label``, whether it is held out, and the ``text`` of its fullest record."""
+    """Each film's main genre as ``label``, and whether it is held out."""
     main_genre = null_if_blank(F.trim(elements("genres")[0]))
-    films = identified(raw).groupBy("movie_id").agg(F.min(main_genre).alias("label"), longest_text(TEXTS).alias("text"))
+    films = identified(raw).groupBy("movie_id").agg(F.min(main_genre).alias("label"))
     return films.withColumn("held_out", is_held_out("movie_id", "label"))
 
 
-def _with_words(films: DataFrame) -> DataFrame:
-    return films.withColumn("words", tokenize(F.col("text"), Alphabet.CJK))
+def _train(training: DataFrame, words: DataFrame, output: str, work: Workspace) -> None:
+    counts = work.stage(words.join(training, "movie_id").groupBy("label", "word").count())
+    gain = F.struct("label", _log(1 + F.col("count") / SMOOTHING).alias("gain"))
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("films"), F.collect_list(gain).alias("gains"))
+    vocabulary = replace_table(by_word, output, "model/words").count()
+
+    sizes = counts.groupBy("label").agg(F.sum("count").alias("words"))
+    genres = training.groupBy("label").agg(F.count("*").alias("films")).join(sizes, "label", "left").fillna({"words": 0})
+    unseen_word = _log(SMOOTHING / (F.col("words") + SMOOTHING * (vocabulary + 1))).alias("unseen_word")
+    replace_table(genres.select("label", "films", _log(F.col("films")).alias("prior"), unseen_word), output, "model/genres")
+
+
+def _model(films: DataFrame, output: str, name: str) -> DataFrame:
+    return films.sparkSession.read.parquet(f"{output}/model/{name}")
+
+
+def _commonest(genres: DataFrame) -> str:
+    return genres.orderBy(F.desc("films"), "label").first().label
+
+
+def _log(value: Column) -> Column:
+    return F.round(F.log(value) * UNITS).cast("bigint")
 
 
 def _accuracy(guess: Column) -> Column:

@@ -1,30 +1,28 @@
 """Predicting a film's rating from its genres, countries, directors, age and audience.
 
-A ridge regression on the film's tags, of which there are few kinds, gives the base rating. Directors grow in number
+A ridge regression on the hashed tags of all the film's records gives the base rating. Directors grow in number
 with the catalogue, so their effects are a table: how far each one's films lie above or below their base.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.catalog.records import typed
+from reelpulse.catalog.records import identified, typed
 from reelpulse.functions.lists import names
 from reelpulse.functions.numbers import finite
 from reelpulse.models.evaluation import Evaluated, comparison, is_held_out
 from reelpulse.operators.joins import join_lookup
-from reelpulse.operators.ranking import top_k
-from reelpulse.operators.sorting import Descending, sort_key
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import replace_table
 
-EVIDENCE = ["genres", "countries", "directors", "year_num", "rating_count_num", "collect_count_num"]
-# The commonest tags are the features, few enough to solve the regression in one pass over the films.
-FEATURES = 1024
+# Few enough to solve the regression in one pass. Every tag is hashed into two, so that tags which meet in one can
+# still be told apart.
+TAG_BUCKETS = 1024
 # A tag or director must be seen in about this many films before half of its effect is believed.
 PRIOR_FILMS = 3.0
 # Ratings are learned in binary fractions, whose sums do not depend on the order of the rows.
@@ -33,12 +31,12 @@ RATING_STEPS = 1024
 
 def learn_ratings(raw: DataFrame, output: str) -> Evaluated:
     """Train on four fifths of the rated films, save ``model`` and ``directors``, and store all ``predictions``."""
-    films = stage(described_films(raw))
+    films, credits = stage(described_films(raw)), stage(film_credits(raw))
     training = films.where(F.isnotnull("actual") & ~F.col("held_out")).withColumn("label", _in_steps(F.col("actual")))
     size, mean = training.agg(F.count("*"), F.avg("actual")).first()
     if size:
-        _train(training, size, output)
-        predicted = predict_ratings(films, output)
+        _train(training, credits, size, output)
+        predicted = predict_ratings(films, credits, output)
     else:
         predicted = films.withColumn("predicted", F.lit(None).cast("double"))
     predictions = replace_table(predicted.select("movie_id", "actual", "held_out", "predicted"), output, "predictions")
@@ -46,68 +44,65 @@ def learn_ratings(raw: DataFrame, output: str) -> Evaluated:
     return Evaluated(predictions, report)
 
 
-def predict_ratings(films: DataFrame, output: str) -> DataFrame:
-    """Add to ``described_films`` the rating ``predicted`` by the model saved in ``output``."""
+def predict_ratings(films: DataFrame, credits: DataFrame, output: str) -> DataFrame:
+    """Add to ``described_films``, given their ``film_credits``, the rating ``predicted`` by the model in ``output``."""
     directors = films.sparkSession.read.parquet(f"{output}/directors")
-    credits = join_lookup(films.select("movie_id", _each_director()), directors, ["director"], "films")
-    effects = credits.groupBy("movie_id").agg(F.sum("effect").alias("effects"))
+    known = join_lookup(credits, directors, ["director"], "films").select("movie_id", "effect")
+    mean_effect = (F.sum("effect") / F.count("director")).alias("effect")
+    effects = known.unionByName(credits, allowMissingColumns=True).groupBy("movie_id").agg(mean_effect)
     scored = PipelineModel.load(f"{output}/model").transform(films).join(effects, "movie_id", "left")
-    rating = F.col("prediction") + F.coalesce(F.try_divide("effects", F.size("directors")), F.lit(0.0))
+    rating = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
     return scored.select(*films.columns, F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0)).alias("predicted"))
 
 
 def described_films(raw: DataFrame) -> DataFrame:
-    """Each film's mean rating, whether it is held out, and its directors and tags.
+    """Each film's mean rating, whether it is held out, and the codes of the ``tags`` of all its records.
 
-    Those come from one of its records, chosen regardless of rating.
+    There are only so many codes, which bounds the row of an id that very many records share.
     """
     records = typed(raw).where(F.isnotnull("movie_id"))
-    films = records.groupBy("movie_id").agg(
-        F.avg(finite(F.col("rating_score_num"))).alias("actual"),
-        F.min_by(F.struct(*EVIDENCE), sort_key(records, EVIDENCE)).alias("record"),
-    )
-    held_out = is_held_out("movie_id", "actual").alias("held_out")
-    directors = names("record.directors").alias("directors")
-    return films.select("movie_id", "actual", held_out, directors, _tags(F.col("record")).alias("tags"))
+    films = records.groupBy("movie_id").agg(F.avg(finite(F.col("rating_score_num"))).alias("actual"))
+    codes = F.array(*[F.pmod(F.xxhash64("tag", F.lit(copy)), F.lit(1 << 16)) for copy in range(2)])
+    coded = records.select("movie_id", F.explode(_tags()).alias("tag")).select("movie_id", F.explode(codes).alias("code"))
+    tags = coded.groupBy("movie_id").agg(F.collect_set("code").alias("tags"))
+    return films.withColumn("held_out", is_held_out("movie_id", "actual")).join(tags, "movie_id")
+
+
+def film_credits(raw: DataFrame) -> DataFrame:
+    """One row per ``movie_id`` and ``director`` in any of its records."""
+    return identified(raw).select("movie_id", F.explode(names("directors")).alias("director")).distinct()
 
 
-def _train(training: DataFrame, size: int, output: str) -> None:
-    # Spark's own vocabulary breaks ties by chance, and a rerun should give the same model.
-    tags = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    commonest = [row.tag for row in top_k(tags, [Descending("count"), "tag"], FEATURES).collect()]
-    encoder = CountVectorizerModel.from_vocabulary(commonest, inputCol="tags", outputCol="features")
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_FILMS / size, standardization=False)
+def _train(training: DataFrame, credits: DataFrame, size: int, output: str) -> None:
+    encoder = HashingTF(inputCol="tags", outputCol="features", numFeatures=TAG_BUCKETS)
+    ridge = LinearRegression(solver="normal", regParam=2 * PRIOR_FILMS / size, standardization=False)
     base = Pipeline(stages=[encoder, ridge]).fit(training)
     base.write().overwrite().save(f"{output}/model")
 
     surplus = F.sum(F.col("label") - _in_steps(F.col("prediction")))
     effect = _in_steps(surplus / (F.count("*") + PRIOR_FILMS))
-    credits = base.transform(training).select("label", "prediction", _each_director())
-    directors = credits.groupBy("director").agg(F.count("*").alias("films"), effect.alias("effect"))
+    directed = base.transform(training).select("movie_id", "label", "prediction").join(credits, "movie_id")
+    directors = directed.groupBy("director").agg(F.count("*").alias("films"), effect.alias("effect"))
     replace_table(directors, output, "directors")
 
 
-def _each_director() -> Column:
-    return F.explode("directors").alias("director")
-
-
 def _in_steps(rating: Column) -> Column:
     """The nearest binary fraction on the scale of ratings, or of differences between them."""
     return F.rint(F.least(F.greatest(rating, F.lit(-10.0)), F.lit(10.0)) * RATING_STEPS) / RATING_STEPS
 
 
-def _tags(record: Column) -> Column:
+def _tags() -> Column:
     def tagged(kind: str, values: Column) -> Column:
         present = F.coalesce(values.cast("array<string>"), F.array(F.lit("")))
         return F.transform(present, lambda value: F.concat_ws(":", F.lit(kind), value))
 
     return F.concat(
-        tagged("main genre", F.slice(names(record["genres"]), 1, 1)),
-        tagged("genre", names(record["genres"])),
-        tagged("country", names(record["countries"])),
-        tagged("decade", F.array(F.floor(record["year_num"] / 10))),
-        tagged("raters", F.array(F.floor(F.log2(record["rating_count_num"])))),
-        tagged("collectors", F.array(F.floor(F.log2(record["collect_count_num"])))),
+        tagged("main genre", F.slice(names("genres"), 1, 1)),
+        tagged("genre", names("genres")),
+        tagged("country", names("countries")),
+        tagged("decade", F.array(F.floor(F.col("year_num") / 10))),
+        tagged("raters", F.array(F.floor(F.log2("rating_count_num")))),
+        tagged("collectors", F.array(F.floor(F.log2("collect_count_num")))),
     )
 
 

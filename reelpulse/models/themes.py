@@ -1,41 +1,35 @@
 """The themes of film summaries.
 
 Summaries are too short for latent Dirichlet allocation to tell their themes apart well. They are clustered by the
-cosine of their TF-IDF vectors instead. A multinomial model of the clusters then gives each theme its words and each
-film its share of every theme.
+cosine of their TF-IDF vectors instead. A multinomial model of the clusters then gives each film its share of every
+theme. Every word of every record counts: the vectors hash them, and a theme's typical words come from its films.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.catalog.records import identified
-from reelpulse.catalog.words import longest_text
-from reelpulse.functions.words import Alphabet, tokenize
-from reelpulse.operators.sorting import in_repeatable_order
+from reelpulse.catalog.words import film_words
+from reelpulse.operators.ranking import top_n_per_group
+from reelpulse.operators.sorting import Descending, in_repeatable_order
 from reelpulse.sources.scratch import cached, stage
 from reelpulse.sources.tables import empty_table, spread
 
 WORDS_SCHEMA = "theme int, position int, word string, weight double"
 MIXES_SCHEMA = "movie_id string, theme int, share double"
 
-# A word says something about themes if it is in a few summaries at least, but not in a large share of them.
-MIN_FILMS = 3
-MAX_FILM_SHARE = 0.1
-# Bounds the model, which has one weight per theme and word.
-MAX_VOCABULARY = 20_000
-SMOOTHING = 0.02
-# From 0, which ranks words by how exclusive they are to a theme, to 1, which ranks them by how frequent they are in it.
-RELEVANCE = 0.6
+# The model has one weight per theme and bucket, whatever the size of the vocabulary.
+WORD_BUCKETS = 1 << 15
+SMOOTHING = 0.002
 SEED = 1
 FILMS_PER_TASK = 50_000
 MIN_TASKS = 4
@@ -55,47 +49,43 @@ class Themes:
         return self.mixes.join(F.broadcast(labels), "theme").select(*self.mixes.columns, "typical_words")
 
 
-def discover_themes(
-    raw: DataFrame, themes: int = 30, words: int = 10, iterations: int = 12, max_film_share: float = MAX_FILM_SHARE
-) -> Themes:
-    """Learn up to ``themes`` themes from all summaries. One without any telling word gets the catalogue's usual mix."""
+def discover_themes(raw: DataFrame, themes: int = 30, words: int = 10, iterations: int = 12) -> Themes:
+    """Learn up to ``themes`` themes from all summaries. One that has no word at all gets the catalogue's usual mix."""
     spark = raw.sparkSession
-    summarised = identified(raw).where(F.isnotnull("summary"))
-    summary_words = tokenize(longest_text(["summary"]), Alphabet.CJK).alias("words")
-    films = spread(stage(summarised.groupBy("movie_id").agg(summary_words)))
-    size = films.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=MIN_FILMS,
-        maxDF=max(max_film_share * size, 2 * MIN_FILMS),
-        vocabSize=MAX_VOCABULARY,
-    ).fit(films)
-    vocabulary = counter.vocabulary
-    no_themes = Themes(empty_table(spark, WORDS_SCHEMA), empty_table(spark, MIXES_SCHEMA))
-    if not vocabulary:
-        return no_themes
-
-    weighing = [IDF(inputCol="counts", outputCol="tf_idf"), Normalizer(inputCol="tf_idf", outputCol="features")]
-    vectors = stage(Pipeline(stages=[counter, *weighing]).fit(films).transform(films).select("movie_id", "features"))
+    uses = spread(stage(film_words(spread(raw), ["summary"])))
+    if uses.isEmpty():
+        return Themes(empty_table(spark, WORDS_SCHEMA), empty_table(spark, MIXES_SCHEMA))
+
+    # There are only so many codes, which bounds the row of an id that very many records share.
+    code = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS << 5)))
+    summarised = identified(raw).where(F.isnotnull("summary")).select("movie_id")
+    films = uses.unionByName(summarised, allowMissingColumns=True).groupBy("movie_id").agg(F.collect_set(code).alias("codes"))
+    weighing = [
+        HashingTF(inputCol="codes", outputCol="counts", numFeatures=WORD_BUCKETS),
+        IDF(inputCol="counts", outputCol="tf_idf"),
+        Normalizer(inputCol="tf_idf", outputCol="features"),
+    ]
+    vectors = stage(Pipeline(stages=weighing).fit(films).transform(films).select("movie_id", "features"))
     telling = vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-    if telling.isEmpty():
-        return no_themes
+    if not (size := telling.count()):
+        return Themes(empty_table(spark, WORDS_SCHEMA), empty_table(spark, MIXES_SCHEMA))
+
     clusters = KMeans(k=themes, distanceMeasure="cosine", maxIter=iterations, seed=SEED, predictionCol="label")
     with cached(in_repeatable_order(telling, ["movie_id"], max(size // FILMS_PER_TASK, MIN_TASKS))) as points:
         model = NaiveBayes(smoothing=SMOOTHING).fit(clusters.fit(points).transform(points))
+    explained = model.transform(vectors)
+    main_themes = explained.select("movie_id", F.col("prediction").cast("int").alias("theme"))
     shares = F.posexplode(vector_to_array("probability")).alias("theme", "share")
-    typical = spark.createDataFrame(_typical_words(model, vocabulary, words), WORDS_SCHEMA)
-    return Themes(typical, model.transform(vectors).select("movie_id", shares))
-
-
-def _typical_words(model: NaiveBayesModel, vocabulary: list[str], words: int) -> list[tuple]:
-    """Each theme's words by relevance (Sievert and Shirley, 2014), which marks down words that all themes use."""
-    in_theme = np.exp(model.theta.toArray())
-    overall = np.exp(model.pi.toArray()) @ in_theme
-    best_first = np.argsort(-in_theme / overall ** (1 - RELEVANCE))[:, :words]
-    return [
-        (theme, position, vocabulary[term], float(in_theme[theme, term]))
-        for theme, terms in enumerate(best_first)
-        for position, term in enumerate(terms, start=1)
-    ]
+    return Themes(_typical_words(uses.join(main_themes, "movie_id"), words), explained.select("movie_id", shares))
+
+
+def _typical_words(uses: DataFrame, words: int) -> DataFrame:
+    """Each theme's words by what they add to its divergence from the whole catalogue, with their share of its words."""
+    counts = stage(uses.groupBy("theme", "word").count())
+    sizes = F.broadcast(counts.groupBy("theme").agg(F.sum("count").alias("size")))
+    overall = counts.groupBy("word").agg(F.sum("count").alias("overall"))
+    weight, usual = F.col("count") / F.col("size"), F.col("overall") / counts.agg(F.sum("count")).scalar()
+    weighed = counts.join(sizes, "theme").join(overall, "word")
+    weighed = weighed.withColumns({"weight": weight, "divergence": weight * F.log(weight / usual)})
+    typical = top_n_per_group(weighed, ["theme"], [Descending("divergence"), "word"], words, "position")
+    return typical.select("theme", "position", "word", "weight")

@@ -49,13 +49,13 @@ def test_ratings_beat_the_mean_and_ignore_held_out_ratings(spark, tmp_path):
 
 def test_genres_beat_the_commonest_and_ignore_held_out_labels(spark, tmp_path):
     films = planted_films()
-    learned = genres.learn_genres(frame(spark, films, FILMS), str(tmp_path), weights=20_000)
+    learned = genres.learn_genres(frame(spark, films, FILMS), str(tmp_path))
     report, predictions = learned.report.first(), learned.predictions.collect()
     assert report.model > 0.9 > 0.5 > report.baseline
     assert {row.predicted for row in predictions} <= {row.label for row in predictions if not row.held_out} - {None}
 
     tampered = with_cell(films, {row.movie_id for row in predictions if row.held_out}, "genres", "other")
-    again = genres.learn_genres(frame(spark, tampered, FILMS), str(tmp_path), weights=20_000).predictions.collect()
+    again = genres.learn_genres(frame(spark, tampered, FILMS), str(tmp_path)).predictions.collect()
     assert {row.movie_id: row.predicted for row in again} == {row.movie_id: row.predicted for row in predictions}
 
 
@@ -68,7 +68,7 @@ def test_models_with_no_training_film_or_only_alike_ones(spark, tmp_path, learn,
 
 
 def test_themes_recover_the_planted_vocabularies(spark):
-    found = themes.discover_themes(frame(spark, planted_films(), FILMS), themes=3, words=5, max_film_share=0.5)
+    found = themes.discover_themes(frame(spark, planted_films(), FILMS), themes=3, words=5)
     genre_of = {word: genre for genre, words in VOCABULARIES.items() for word in words}
     assert len({(row.theme, genre_of[row.word]) for row in found.words.collect()}) == 3
 
@@ -96,6 +96,45 @@ def test_every_film_gets_its_most_similar_others(spark):
     assert all(genre_of[other] == row[7] for row in films[:450] for other in similar[row[0]])
 
 
+def test_the_same_summary_is_more_similar_than_one_shared_word(spark):
+    summary = " ".join(["lighthouse", *VOCABULARIES["sea"][:4], *VOCABULARIES["war"][:4]])
+    films = [*planted_films(), film("t1", summary=summary), film("t2", summary=summary), film("t0", summary="lighthouse")]
+    similar = recommendations.similar_films(frame(spark, films, FILMS), 40).where("movie_id = 't1'")
+    ranked = [other for _, _, other, _ in sorted(rows_of(similar))]
+    assert ranked[0] == "t2" and "t0" in ranked
+
+
+def test_a_film_has_one_feature_per_word_and_list_element_of_all_its_records(spark):
+    lists = {name: "/".join(f"{name}{number}" for number in range(30)) for name in recommendations.LISTS}
+    films = frame(spark, [film("1", summary="one two", **lists), film("1", summary="three"), film("2", **lists)], FILMS)
+    assert_same_rows(recommendations.film_features(films).groupBy("item").count(), [("1", 90 + 3 + 2), ("2", 90 + 1)])
+    assert [row[:3] for row in sorted(rows_of(recommendations.similar_films(films)))] == [("1", 1, "2"), ("2", 1, "1")]
+
+
+def test_a_rare_word_in_a_films_shorter_record_decides_its_genre_and_theme(spark, tmp_path):
+    crowd = " ".join(f"filler{number}" for number in range(21_000))
+    films = [*planted_films()[:450], *[film(f"crowded{number}", summary=crowd) for number in range(9)]]
+    for genre, words in VOCABULARIES.items():
+        teachers = [film(f"{genre}{number}", genres=genre, summary=" ".join([*words, f"{genre}x"])) for number in range(6)]
+        films += [*teachers, film(genre + "?", title="?", summary="the " * 50), film(genre + "?", title="?", summary=f"{genre}x")]
+    raw = frame(spark, films, FILMS)
+    predicted = dict(rows_of(genres.learn_genres(raw, str(tmp_path)).predictions.select("movie_id", "predicted")))
+    mixes = sorted(rows_of(themes.discover_themes(raw, themes=6).labelled_mixes()), key=lambda row: row[2])
+    main_words = {movie_id: words for movie_id, _, _, words in mixes}
+    assert all(predicted[genre + "?"] == genre and main_words[genre + "?"].startswith(genre) for genre in VOCABULARIES)
+
+
+def test_a_rare_tag_in_any_of_a_films_records_moves_its_rating(spark, tmp_path):
+    common = ["/".join(f"c{block}.{number}" for number in range(30)) for block in range(40)]
+    films = [film(str(number), rating_score="5", countries=common[number % 40]) for number in range(800)]
+    films += [film(f"r{number}", rating_score="9", countries="A/Rare") for number in range(12)]
+    films += [film(f"a{number}", rating_score="5", countries="A") for number in range(40)]
+    films += [film(name, rating_score=None, countries=country) for name, country in [("x", "A"), ("y", "A"), ("y", "Rare")]]
+    learned = ratings.learn_ratings(frame(spark, films, FILMS), str(tmp_path))
+    predicted = dict(rows_of(learned.predictions.select("movie_id", "predicted")))
+    assert predicted["y"] > predicted["x"] + 1
+
+
 def test_climates_are_the_planted_corners_whatever_the_row_order(spark):
     chance = random.Random(13)
     corners = [(21, 70), (22, 40), (31, 70), (32, 40)]
