@@ -1,8 +1,9 @@
 """PageRank on a graph given as teams: rows whose distinct ``members`` are all linked to each other.
 
-Small teams are spelled out as edges. A large one is not, since its edges would grow with the square of its size.
-The largest team of a node, if it is large, is the node's home: the node gets that team's total less its own part,
-and has edges only from the neighbours outside its home. Each neighbour thus counts exactly once.
+Small teams are spelled out as edges. A large one is not, since its edges would grow with the square of its size. Nodes
+that are in the very same large teams form a circle, and sums pass between circles instead. A circle gets the total of
+its largest team, its home, and has edges only from the neighbouring circles outside that. Each neighbour thus counts
+exactly once, and two overlapping teams of any size are just three circles.
 """
 
 from __future__ import annotations
@@ -11,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.joins import join_lookup
-from reelpulse.sources.scratch import stage
+from reelpulse.sources.scratch import Workspace, stage
 
 LARGE_TEAM = 64
 # A node's edges are stored in shards of about this many, so that many tasks share the work on a hub.
 EDGES_PER_SHARD = 2_000
 ITERATIONS_PER_STAGE = 5
 
-_NO_HOME = -1
-
 
 def page_rank(
     teams: DataFrame,
@@ -29,67 +28,89 @@ def page_rank(
     edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
     """Each linked ``node`` with its ``degree`` and its ``score`` after a fixed number of iterations."""
-    seats = _seats(teams)
-    is_large = F.col("size") >= large_team
-    has_homes = not seats.where(is_large).isEmpty()
-    large_seats = stage(seats.where(is_large)) if has_homes else seats.limit(0)
-    homes = stage(_homes(large_seats)) if has_homes else _homes(large_seats)
-    edges = stage(_edges_from_outside(seats, large_seats, homes))
-    counted = edges.select("node", F.lit(1).alias("givers")).union(homes.select("node", F.col("size") - 1))
-    degrees = stage(counted.groupBy("node").agg(F.sum("givers").alias("degree")))
-    shards = F.ceil(F.col("degree") / edges_per_shard)
-    adjacency = stage(
-        join_lookup(edges.toDF("taker", "node"), degrees, ["node"], "degree")
-        .groupBy("node", F.pmod(F.xxhash64("taker"), shards).alias("shard"))
-        .agg(F.collect_list("taker").alias("takers"))
-    )
-
-    even_share = 1 / max(degrees.count(), 1)
-    shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    along_edges = [F.explode("takers").alias("node"), "gift", F.lit(1).alias("givers")]
-    totals = [F.sum("givers").alias("degree"), ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")]
-    scores = degrees.withColumn("score", F.lit(even_share))
-    for done in range(iterations):
-        # With homes, an iteration reads its scores three times, so plans would triple in size with each one.
-        if done and (has_homes or done % ITERATIONS_PER_STAGE == 0):
-            scores = stage(scores)
-        gifts = scores.withColumn("gift", F.col("score") / F.col("degree"))
-        received = gifts.withColumn("shard", shard).join(adjacency, ["node", "shard"]).select(*along_edges)
-        if has_homes:
-            received = received.union(_gifts_from_home(gifts, large_seats, homes))
-        scores = received.groupBy("node").agg(*totals)
-    return scores
-
-
-def _seats(teams: DataFrame) -> DataFrame:
-    """One row per distinct ``team`` and member ``node``, with the team's ``size``."""
-    distinct = teams.where(F.size("members") > 1).select(F.sort_array("members").alias("members")).distinct()
-    numbered = distinct.withColumns({"team": F.monotonically_increasing_id(), "size": F.size("members")})
-    return stage(numbered.select("team", "size", F.explode("members").alias("node")))
-
-
-def _homes(large_seats: DataFrame) -> DataFrame:
-    """The ``size`` and number of each node's largest ``team``."""
-    return large_seats.groupBy("node").agg(F.max(F.struct("size", "team")).alias("home")).select("node", "home.*")
-
-
-def _edges_from_outside(seats: DataFrame, large_seats: DataFrame, homes: DataFrame) -> DataFrame:
-    """One row per ``node`` and neighbour, the ``giver``, who is not in the node's home."""
-    housed = seats.join(homes.select("node", F.col("team").alias("home")), "node", "left").fillna({"home": _NO_HOME})
-    away = housed.where(F.col("team") != F.col("home"))
-    members = seats.select("team", F.col("node").alias("giver"))
-    housemates = large_seats.select(F.col("team").alias("home"), F.col("node").alias("giver"))
-    outsiders = (
-        away.select("team", "home")
-        .distinct()
-        .join(members, "team")
-        .join(housemates, ["home", "giver"], "left_anti")
-    )
-    return away.join(outsiders, ["team", "home"]).select("node", "giver").where("node != giver").distinct()
-
-
-def _gifts_from_home(gifts: DataFrame, large_seats: DataFrame, homes: DataFrame) -> DataFrame:
-    given = large_seats.join(gifts, "node")
-    pooled = given.groupBy("team").agg(F.sum("gift").alias("pool"), F.count("*").alias("seats"))
-    housed = join_lookup(homes, pooled, ["team"], "seats").join(gifts, "node")
-    return housed.select("node", F.col("pool") - F.col("gift"), F.col("seats") - 1)
+    with Workspace() as work:
+        distinct = teams.where(F.size("members") > 1).select(F.sort_array("members").alias("members")).distinct()
+        teams = work.stage(distinct.withColumns({"team": F.monotonically_increasing_id(), "size": F.size("members")}))
+        large, small = teams.where(F.col("size") >= large_team), teams.where(F.col("size") < large_team)
+        circles = None if large.isEmpty() else _Circles(large, work)
+        pairs = small.select(F.explode("members").alias("node"), "members").select("node", F.explode("members").alias("giver"))
+        edges = pairs.where("node != giver").distinct()
+        edges = work.stage(circles.strangers(edges) if circles else edges)
+
+        counted = edges.select("node", F.lit(1.0).alias("gift"), F.lit(1).alias("givers"))
+        if circles:
+            counted = counted.union(circles.received(circles.members.select("node", F.lit(1.0).alias("gift")), work))
+        degrees = work.stage(counted.groupBy("node").agg(F.sum("givers").alias("degree")))
+        shards = F.ceil(F.col("degree") / edges_per_shard)
+        adjacency = work.stage(
+            join_lookup(edges.toDF("taker", "node"), degrees, ["node"], "degree")
+            .groupBy("node", F.pmod(F.xxhash64("taker"), shards).alias("shard"))
+            .agg(F.collect_list("taker").alias("takers"))
+        )
+
+        even_share = 1 / max(degrees.count(), 1)
+        shard = F.explode(F.sequence(F.lit(0), shards - 1))
+        along_edges = [F.explode("takers").alias("node"), "gift", F.lit(1).alias("givers")]
+        totals = [F.sum("givers").alias("degree"), ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")]
+        scores = stored = degrees.withColumn("score", F.lit(even_share))
+        for done in range(1, iterations + 1):
+            gifts = scores.withColumn("gift", F.col("score") / F.col("degree"))
+            received = gifts.withColumn("shard", shard).join(adjacency, ["node", "shard"]).select(*along_edges)
+            with Workspace() as pools:
+                if circles:
+                    received = received.union(circles.received(gifts, pools))
+                scores = received.groupBy("node").agg(*totals)
+                # With circles, an iteration reads its scores three times, so plans would triple in size with each one.
+                if circles or done % ITERATIONS_PER_STAGE == 0 and done < iterations:
+                    before, stored = stored, work.stage(scores)
+                    work.free(before)
+                    scores = stored
+        return stage(scores)
+
+
+class _Circles:
+    """The ``members`` of some large teams, each with its circle, and how the circles border on each other."""
+
+    def __init__(self, teams: DataFrame, work: Workspace) -> None:
+        seats = teams.select("team", "size", F.explode("members").alias("node"))
+        # A circle is named by a 128-bit hash of its teams, so that not even a hub has to list them.
+        name = F.struct(*[F.bit_xor(F.xxhash64("team", F.lit(half))).alias(half) for half in ("high", "low")])
+        home = F.max(F.struct("size", "team"))["team"]
+        self.members = work.stage(seats.groupBy("node").agg(name.alias("circle"), home.alias("home")))
+        self._seats = work.stage(seats.join(self.members, "node").select("team", "circle", "home").distinct())
+
+        away = self._seats.where(F.col("team") != F.col("home"))
+        outsiders = (
+            away.select("team", "home")
+            .distinct()
+            .join(self._givers("team"), "team")
+            .join(self._givers("home"), ["home", "giving_circle"], "left_anti")
+        )
+        self._edges = work.stage(away.join(outsiders, ["team", "home"]).select("circle", "giving_circle").distinct())
+
+    def strangers(self, edges: DataFrame) -> DataFrame:
+        """Those edges whose ``node`` and ``giver`` share no large team."""
+        givers = self.members.select(F.col("node").alias("giver"), F.col("circle").alias("giving_circle"))
+        return (
+            edges.join(self.members, "node", "left")
+            .join(givers, "giver", "left")
+            .join(self._givers("home"), ["home", "giving_circle"], "left_anti")
+            .join(self._edges, ["circle", "giving_circle"], "left_anti")
+            .select("node", "giver")
+        )
+
+    def received(self, gifts: DataFrame, work: Workspace) -> DataFrame:
+        """For each member, the sum of ``gift`` over all who share a large team with it, and their number."""
+        totals = F.sum("pool").alias("pool"), F.sum("givers").alias("givers")
+        own = self.members.join(gifts.select("node", "gift"), "node")
+        pools = work.stage(own.groupBy("circle").agg(F.sum("gift").alias("pool"), F.count("*").alias("givers")))
+        of_teams = self._seats.join(pools, "circle").groupBy(F.col("team").alias("home")).agg(*totals)
+        from_home = self._seats.where(F.col("team") == F.col("home")).join(of_teams, "home")
+        from_outside = self._edges.join(pools.withColumnRenamed("circle", "giving_circle"), "giving_circle")
+        gathered = from_home.select(*pools.columns).union(from_outside.select(*pools.columns)).groupBy("circle").agg(*totals)
+        sized = work.stage(gathered.join(pools.select("circle", F.col("givers").alias("size")), "circle"))
+        shared_out = join_lookup(own, sized, ["circle"], "size")
+        return shared_out.select("node", F.col("pool") - F.col("gift"), F.col("givers") - 1)
+
+    def _givers(self, team: str) -> DataFrame:
+        return self._seats.select(F.col("team").alias(team), F.col("circle").alias("giving_circle"))

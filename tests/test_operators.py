@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import math
 import random
+from unittest import mock
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -14,8 +16,9 @@ from reelpulse.operators.centrality import page_rank
 from reelpulse.operators.components import connected_components
 from reelpulse.operators.correlation import correlations
 from reelpulse.operators.joins import join_lookup
-from reelpulse.operators.similarity import UNITS, most_similar
+from reelpulse.operators.similarity import most_similar
 from reelpulse.operators.sketches import frequent_items
+from reelpulse.sources.scratch import Workspace
 from tests.support import assert_same_rows, frame, rows_of, setting
 
 
@@ -51,11 +54,11 @@ def test_page_rank_with_a_sharded_hub_and_overlapping_large_teams(spark, large_t
         for member in team:
             partners[member] |= set(team) - {member}
     scores = dict.fromkeys(partners, 1 / len(partners))
-    for _ in range(7):
+    for _ in range(20):
         gifts = {node: score / len(partners[node]) for node, score in scores.items()}
         scores = {node: 0.15 / len(scores) + 0.85 * sum(gifts[other] for other in partners[node]) for node in scores}
     expected = [(node, len(partners[node]), score) for node, score in scores.items()]
-    assert_same_rows(page_rank(teams_of(spark, teams), 7, 0.85, large_team, edges_per_shard=3), expected)
+    assert_same_rows(page_rank(teams_of(spark, teams), 20, 0.85, large_team, edges_per_shard=3), expected)
 
 
 def test_a_huge_team_and_its_near_copy_are_ranked_without_their_billions_of_pairs(spark):
@@ -65,6 +68,19 @@ def test_a_huge_team_and_its_near_copy_are_ranked_without_their_billions_of_pair
     assert ranked.groupBy().sum("score").first()[0] == pytest.approx(1)
 
 
+def test_two_huge_teams_that_half_overlap_need_no_table_larger_than_their_members(spark):
+    crowd, stage, sizes = [f"d{number}" for number in range(30_000)], Workspace.stage, []
+
+    def counting(work: Workspace, rows):
+        sizes.append((table := stage(work, rows)).count())
+        return table
+
+    with mock.patch.object(Workspace, "stage", counting):
+        ranked = page_rank(teams_of(spark, [crowd[:20_000], crowd[10_000:]]), 2, 0.85)
+    assert_same_rows(ranked.groupBy("degree").count(), [(19_999, 20_000), (29_999, 10_000)])
+    assert ranked.groupBy().sum("score").first()[0] == pytest.approx(1) and max(sizes) == 30_000
+
+
 def test_correlations_with_ties_gaps_and_constants(spark):
     chance = random.Random(8)
     rows = [(float(x // 9), chance.choice([None, math.inf, math.nan, x * x, 5.0, 1e9]), 0.1, None) for x in range(300)]
@@ -108,31 +124,18 @@ def test_cardinality_is_within_five_percent(spark):
     }
 
 
-def test_most_similar_equals_comparing_every_pair(spark):
+@pytest.mark.parametrize(("options", "recall"), [({}, 0.9), ({"leaders": 600, "scored": 60}, 1.0)])
+def test_most_similar_against_comparing_every_pair(spark, options, recall):
     chance = random.Random(10)
-    standings = {f"i{number:02}": chance.choice([None, 1, 2, 3]) for number in range(70)}
-    tags = [f"t{number}" for number in range(40)]
-    choices = {"colour": ["red"] * 5 + ["blue", "green", "grey"], "tag": [*tags, "red"]}
-    traits = {
-        (item, facet, trait)
-        for item in standings
-        for facet, values in choices.items()
-        for trait in chance.choices(values, k=chance.randrange(4))
-    }
-    holders = collections.Counter(trait[1:] for trait in traits)
-
-    def similarity(item: str, other: str) -> float:
-        heaviest = dict.fromkeys(choices, 0)
-        for facet, trait in holders:
-            if {(item, facet, trait), (other, facet, trait)} <= traits:
-                heaviest[facet] = max(heaviest[facet], round(math.log(70 / holders[facet, trait]) * UNITS))
-        return sum(heaviest.values()) / UNITS
-
-    expected = []
-    for item in standings:
-        others = standings.keys() - {item}
-        ranked = sorted((-similarity(item, other), -(standings[other] or 0), other) for other in others)
-        expected += [(item, place, other, -score) for place, (score, _, other) in enumerate(ranked[:4], start=1)]
-    items = frame(spark, list(standings.items()), "item string, standing int")
-    listed = frame(spark, [(*row, None) for row in traits], "item string, facet string, trait string, prevalence int")
-    assert_same_rows(most_similar(items, listed, list(choices), 4), expected)
+    strengths = np.zeros((600, 400))
+    for item in range(600):
+        np.add.at(strengths[item], [0, *[int(400 ** chance.random()) for _ in range(chance.randrange(2, 25))]], 1)
+    vectors = strengths * np.log1p(600 / np.maximum((strengths > 0).sum(axis=0), 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - 2 * np.eye(600)
+
+    rows = [(int(item), int(feature), strengths[item, feature]) for item, feature in zip(*strengths.nonzero())]
+    found = rows_of(most_similar(frame(spark, rows, "item int, feature bigint, strength double"), 10, **options))
+    assert len(found) == 6000 and all(abs(score - cosines[item, other]) < 1e-8 for item, _, other, score in found)
+    tenth_best = np.sort(cosines)[:, -10]
+    assert np.mean([score > tenth_best[item] - 1e-8 for item, _, _, score in found]) >= recall
