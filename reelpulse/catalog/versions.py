@@ -26,7 +26,7 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     """The ids that have several records, with their number of versions and the fields in which those differ."""
     records = identified(raw)
     # Counting ids first keeps the long texts of all other records out of the comparison.
-    repeated = records.groupBy("movie_id").agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    repeated = stage(records.groupBy("movie_id").agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1))
     versions = join_lookup(records.select(*FILM_COLUMNS), repeated, ["movie_id"], "row_count").distinct()
     cells = {name: F.coalesce(name, F.lit("")) for name in DETAILS}
     differing = flagged_names({name: F.min(cell) != F.max(cell) for name, cell in cells.items()})

@@ -61,7 +61,7 @@ def _stuck_and_spikes(readings: DataFrame) -> DataFrame:
     stuck = -F.log10("repeat_chance") * (F.col("readings") - 1) / STUCK_SURPRISE
     spike = F.try_divide(F.col("leap"), F.col("usual") * SPIKE_STEPS)
     return (
-        join_lookup(runs.where(is_long | F.isnotnull("leap")), _at_least_fleet_habit(stage(habits)), SERIES, "runs")
+        join_lookup(runs.where(is_long | F.isnotnull("leap")), _at_least_fleet_habit(habits), SERIES, "runs")
         .withColumn("fault", F.when(is_long, "stuck").otherwise("spike"))
         .withColumn("severity", F.when(is_long, stuck).otherwise(spike))
         .where(F.col("severity") >= 1)
@@ -142,5 +142,6 @@ def _drifts(values: DataFrame) -> DataFrame:
 
 def _at_least_fleet_habit(rows: DataFrame) -> DataFrame:
     """Raise ``usual`` to the fleet's median. What is broadcast has one row per measure."""
+    rows = stage(rows)
     fleet = rows.groupBy("measure").agg(F.percentile_approx("usual", 0.5).alias("fleet"))
     return rows.join(F.broadcast(fleet), "measure").withColumn("usual", F.greatest("usual", "fleet")).drop("fleet")

@@ -10,6 +10,7 @@ from reelpulse.operators.ordered import along_groups, row_number
 from reelpulse.operators.ranking import top_n_per_group
 from reelpulse.operators.sketches import distinct_sketch, in_merge_groups
 from reelpulse.operators.sorting import Descending
+from reelpulse.sources.scratch import stage
 
 
 def client_address() -> Column:
@@ -34,7 +35,7 @@ def replies(visits: DataFrame, counted_before: int = 0) -> DataFrame:
 def running_counts(visits: DataFrame) -> DataFrame:
     """Each visit's number among all visits and among those of its client."""
     overall = replies(visits).select("arrival_seq", F.col("last_client_ip").alias("client"), "visit_count")
-    return along_groups(overall, ["client"], ["arrival_seq"], {"client_visit_count": row_number()})
+    return along_groups(stage(overall), ["client"], ["arrival_seq"], {"client_visit_count": row_number()})
 
 
 def daily_top_clients(visits: DataFrame, n: int = 10) -> DataFrame:
