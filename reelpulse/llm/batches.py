@@ -30,6 +30,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def as_strings(texts: list[bytes]) -> pa.Array:
+    """The bytes as texts again, unchecked, so that invalid UTF-8 passes through as it came."""
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
 def with_texts(batches: Iterable[pa.RecordBatch], name: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """The rows in portions, each beside its column ``name`` as bytes."""
     for batch in batches:

@@ -1,8 +1,9 @@
 """Rendering conversations for training, after the cheapest repair that makes their roles legal.
 
-Most conversations are repaired whole in one task. A long one is cut into blocks of turns, and still gets the best repair
-overall: each block is reduced to its costs between states, the best path through those fixes the states at which blocks
-meet, and each block is then repaired between its two states. Too many blocks are grouped into blocks in the same way.
+Most conversations are repaired whole in one task. A long one is cut into blocks of turns, and still gets the best
+repair overall: each block is reduced to its costs between states, the best path through those fixes the states at which
+blocks meet, and each block is then repaired between its two states. Too many blocks are grouped into blocks in the same
+way.
 """
 
 from __future__ import annotations
@@ -66,8 +67,8 @@ def format_chats(
     that a model should learn: what the assistant really said, with the closing marker, but no inserted or empty turn.
     The counts and the ``cost`` describe the repair.
 
-    Turns are ordered by number, with nulls last, and ties by role and then a hash of the text. Identical rows count once.
-    A null text is empty, a null role is unknown, and all rows without a ``conv_id`` are one conversation.
+    Turns are ordered by number, with nulls last, and ties by role and then a hash of the text. Identical rows count
+    once. A null text is empty, a null role is unknown, and all rows without a ``conv_id`` are one conversation.
     """
     if block_turns < 2:
         raise ValueError("a block needs room for two turns")

@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 # Elements that flow within a line. Every other element, also an unknown one, starts a new block.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math mi mn mo mrow nobr picture q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math mi mn mo mrow nobr picture "
+    "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 # Elements that have no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,7 +36,7 @@ CUES = {
     "menu": r"\w*menu\w*|\w*nav|nav(bar|i\w*)|\w*crumbs?|pager|pagination|skip|tabs|toc|toolbar",
     "header": r"banner|brand\w*|hdr|header|logo|masthead|topbar",
     "footer": r"bottom|colophon|copyright|foot|footer|ftr|contentinfo|imprint|legal",
-    "sidebar": r"aside|complementary|more|popular|rail|recommend\w*|related\w*|secondary|side|sidebar|trending|widgets?",
+    "sidebar": r"aside|complementary|more|popular|rail|recommend\w*|related\w*|secondary|side(bar)?|trending|widgets?",
     "notice": r"alert\w*|consent|cookies?|dialog|disclaimer|gdpr|modal|notices?|notification|overlay|paywall|popup",
     "advert": r"ad|ads\w*|adbox|adunit|adv|advert\w*|affiliate|cta|promo\w*|sponsor\w*",
     "form": r"form|fieldset|login|newsletter|search|signup|subscri\w*",
@@ -170,4 +170,5 @@ class TreeReader(HTMLParser):
 
 
 def _is_hidden(given: dict) -> bool:
-    return "hidden" in given or given.get("aria-hidden") == "true" or bool(_INVISIBLE_STYLE.search(given.get("style") or ""))
+    is_styled_away = _INVISIBLE_STYLE.search(given.get("style") or "") is not None
+    return is_styled_away or "hidden" in given or given.get("aria-hidden") == "true"

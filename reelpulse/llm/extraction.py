@@ -2,7 +2,8 @@
 
 Every node either holds main content or does not. Its features give it a potential of its own, and a potential between
 each parent and child ties the tree together. Sum-product messages, passed from the leaves to the root and back, give
-every node's exact marginal. So a short paragraph is kept for the company it is in, and a long comment is dropped for it.
+every node's exact marginal. So a short paragraph is kept for the company it is in, and a long comment is dropped for
+it.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class ContentModel:
     edge_weights: list[list[list[float]]]
 
     def blocks(self, html: Column | str) -> Column:
-        """All visible blocks of a whole page in order, each as its ``text`` and the ``probability`` that it is content."""
+        """All visible blocks of a whole page in order, each with its ``text`` and ``probability`` of being content."""
         node_weights, edge_weights = np.array(self.node_weights), np.array(self.edge_weights)
 
         def judged(documents: list[bytes]) -> pa.Array:
@@ -80,7 +81,9 @@ def marginals(forest: Forest, own: np.ndarray, edges: np.ndarray) -> tuple[np.nd
     return nodes[:, 1], pairs, float(log_partitions.sum())
 
 
-def train(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_nodes: int = MAX_TRAINING_NODES) -> ContentModel:
+def train(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_nodes: int = MAX_TRAINING_NODES
+) -> ContentModel:
     """Fit the potentials by maximum likelihood to pages given as ``html`` with their true ``main_text``.
 
     A block is content if it is among the blocks of the main text, and an element if it holds such a block. The sample

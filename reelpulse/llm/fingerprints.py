@@ -31,7 +31,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: floa
     def sketch(words: Column) -> Column:
         count = F.greatest(F.size(words) - (shingle_words - 1), F.least(F.size(words), F.lit(1)))
         shingles = F.arrays_zip(*[F.slice(words, first + 1, count) for first in range(shingle_words)])
-        kept = F.filter(F.transform(shingles, lambda shingle: F.xxhash64(shingle)), lambda value: value <= greatest_kept)
+        hashes = F.transform(shingles, lambda shingle: F.xxhash64(shingle))
+        kept = F.filter(hashes, lambda value: value <= greatest_kept)
         return F.struct(F.xxhash64(words).alias("digest"), F.sort_array(F.array_distinct(kept)).alias("hashes"))
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{WHITE_SPACE_CLASS}+"), "")

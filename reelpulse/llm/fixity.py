@@ -38,7 +38,7 @@ class MerkleTree:
             raise ValueError("every range must be positive and divide the next")
         tree = cls(records.sparkSession, folder, tuple(range_bytes))
         children = F.sort_array(F.collect_list(F.struct("offset", "length", "digest")))
-        listing = F.transform(children, lambda child: F.concat_ws(":", child["offset"], child["length"], F.hex(child["digest"])))
+        listing = F.transform(children, lambda child: F.concat_ws(":", child.offset, child.length, F.hex(child.digest)))
         totals = F.sum("length").alias("length"), F.unhex(F.sha2(F.array_join(listing, ","), 256)).alias("digest")
         with freeing_shuffles(tree.spark):
             records.select(*[field.split()[0] for field in INDEX.split(",")]).write.parquet(f"{folder}/level-0")

@@ -76,9 +76,11 @@ class Pages(Forest):
         branch = self.nearest(~holds_core & holds_core[self.parents])
         away_cues = self.inherited(np.where(holds_core, 0, self._cues), np.bitwise_or)
         frame = self.nearest(self._has_tag("article") & ~self.is_text)
-        framed = np.where(self.depths[frame] == 0, 0, np.where(holds_core[frame], 1, 2)) + 3 * (self.depths[frame[core]] > 0)
+        framed = np.where(self.depths[frame] == 0, 0, np.where(holds_core[frame], 1, 2))
+        framed += 3 * (self.depths[frame[core]] > 0)
         region = self.nearest(self.kinds == 0)
-        like_core = np.all([values[region] == values[core] for values in (self._tags, self._classes, self.depths)], axis=0)
+        traits = self._tags, self._classes, self.depths
+        like_core = np.all([values[region] == values[core] for values in traits], axis=0)
         ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
         titled = has_headline[branch] + 2 * has_headline[fork] + 4 * (self._has_tag("", "html", "body")[fork])
         crossings = [

@@ -167,12 +167,15 @@ def _memberships(posteriors: pa.Array, source_numbers: pa.Array, sources: int) -
 def _summed(members: DataFrame, sources: int, size: int, measure: Callable) -> np.ndarray:
     """The sum over all batches of documents of ``measure(tokens, memberships)``, which has ``size`` cells."""
     columns = members.select("n_tokens", "posterior", "source_number")
-    parts = columns.mapInArrow(partial(_task_sum, sources=sources, size=size, measure=measure), "cell long, part double")
+    add_up = partial(_task_sum, sources=sources, size=size, measure=measure)
+    parts = columns.mapInArrow(add_up, "cell long, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     return np.bincount(cells["cell"].to_numpy(), cells["total"].to_numpy(), size).astype(float)
 
 
-def _task_sum(batches: Iterable[pa.RecordBatch], sources: int, size: int, measure: Callable) -> Iterator[pa.RecordBatch]:
+def _task_sum(
+    batches: Iterable[pa.RecordBatch], sources: int, size: int, measure: Callable
+) -> Iterator[pa.RecordBatch]:
     total = np.zeros(size)
     for rows in batches:
         shares = _memberships(rows["posterior"], rows["source_number"], sources)

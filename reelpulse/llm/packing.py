@@ -52,7 +52,8 @@ def pack(
     items = stored.select("piece_id", F.xxhash64("row.doc_id", "row.piece").alias("ticket"), length.alias("length"))
     dealt = _with_unique_tickets(items).withColumn("partition", F.pmod("ticket", F.lit(total // partition_pieces + 1)))
     with Workspace() as work:
-        placed = _repacked(work.stage(_in_groups(dealt, "partition", _pack_partition, capacity)), capacity, rounds, work)
+        packed = work.stage(_in_groups(dealt, "partition", _pack_partition, capacity))
+        placed = _repacked(packed, capacity, rounds, work)
         numbered = placed.withColumn("sequence_id", F.shiftleft("partition", 32) + F.col("bin"))
         places = stage(numbered.select("piece_id", *_ADDED))
     kept = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in _ADDED]

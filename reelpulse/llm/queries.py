@@ -24,13 +24,13 @@ WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 20 = 0
 )
-SELECT query.vec_id AS query_id,
-    (row_number() OVER (PARTITION BY query.vec_id ORDER BY list_dot_product(query.vector, other.vector) DESC, other.vec_id))::INT
-        AS rank,
-    other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
-FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
-WHERE query.vec_id % 20 = 0
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
 QUALIFY rank <= 20
 """
 
@@ -91,8 +91,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that saw no label of the quarter that is ``held_out``."""
-    score = toxicity_model(spark, data_dir).score("text")
-    scored = spread(read(spark, data_dir, "documents")).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    docs, model = spread(read(spark, data_dir, "documents")), toxicity_model(spark, data_dir)
+    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
@@ -102,7 +102,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``posterior`` by domain, the ``rate`` at which it enters the mixture, and the ``copies`` drawn."""
+    """Each document's ``posterior`` by domain, its ``rate`` in the mixture, and the ``copies`` drawn."""
     mixture = tempered_mixture(spread(read(spark, data_dir, "documents")), data_dir)
     names = [target.name for target in mixture.targets if target.kind == "domain"]
     return mixture.rates.drop("key").withColumn("posterior", F.map_from_arrays(F.lit(names), "posterior"))
@@ -116,7 +116,7 @@ def tempered_mixture(docs: DataFrame, data_dir: str) -> mixing.Mixture:
     labelled = read(docs.sparkSession, data_dir, "documents")
     grades = read(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
     domain = F.when(F.col("quality") == 0, "low quality").when(F.col("quality") == 1, F.col("lang"))
-    labels = labelled.select("doc_id", "lang").distinct().join(grades, "doc_id").select("doc_id", domain.alias("domain"))
+    labels = labelled.select("doc_id", "lang").distinct().join(grades, "doc_id").withColumn("domain", domain)
     weights = mixing.tempered(MIXING_EXPONENT)
     return mixing.fit_mixture(docs, domains.train(labelled, labels), weights, weights)
 

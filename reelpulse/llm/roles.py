@@ -67,7 +67,7 @@ class Automaton:
         return self.roles.index(name) if name in self.roles else 0
 
     def step(self, observed: int, before: int, after: int) -> tuple[float, tuple[str, ...] | None]:
-        """The cost of a turn between two states, and the empty messages to insert first; None if it is merged instead."""
+        """The cost of a turn between two states, and the empty messages to insert first, or None for a merge."""
         if after == 0:
             return np.inf, ()
         label = 0.0 if observed == after else self.costs.relabel if observed else self.costs.guess

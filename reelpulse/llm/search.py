@@ -2,8 +2,8 @@
 
 Every vector is keyed by its nearest pivot and its distance to it. In that order a pivot's vectors form annuli. The
 triangle inequality tells how near a query can come to any vector of an annulus, and since
-``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that bounds their scores. A query passes over every annulus whose bound lies below
-its k-th best score so far, which cannot change the result.
+``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that bounds their scores. A query passes over every annulus whose bound lies
+below its k-th best score so far, which cannot change the result.
 
 Queries visit their pivots in waves, nearest first, and take the scores they have reached into the next wave. They
 travel to the index's cells, shards of bounded size, and meet each in blocks. Only the pivots are sent to every task.
@@ -58,7 +58,7 @@ def quantised(embeddings: DataFrame, scale: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pivots:
-    """For each pivot: its point, the least and greatest distance and greatest squared norm of its vectors, its cells."""
+    """Each pivot's point, the range of its vectors' distances, their greatest squared norm, and its number of cells."""
 
     points: np.ndarray
     inner: np.ndarray
@@ -103,7 +103,8 @@ def build_index(
         extents[:, pivot] = extent
     cells = extents[3].astype(np.int64)
     first_cell, cell_count = (F.lit(values)[F.col("pivot").cast("int")] for values in (offsets_of(cells), cells))
-    entries = keyed.select((first_cell + F.pmod(F.xxhash64("id"), cell_count)).alias("cell"), "distance", "id", "vector")
+    cell = first_cell + F.pmod(F.xxhash64("id"), cell_count)
+    entries = keyed.select(cell.alias("cell"), "distance", "id", "vector")
     return PivotIndex(Pivots(points, *extents[:3], cells), entries)
 
 
@@ -160,7 +161,8 @@ class Cell:
         floors, leading, found = floors.copy(), np.full((len(queries), k), _NO_SCORE), [np.empty((3, 0), np.int64)]
         while (open_annuli := bounds >= floors[:, None]).any():
             annulus = np.where(open_annuli, bounds, -np.inf).max(axis=0).argmax()
-            active, ring = np.flatnonzero(open_annuli[:, annulus]), slice(annulus * self._rows, (annulus + 1) * self._rows)
+            active = np.flatnonzero(open_annuli[:, annulus])
+            ring = slice(annulus * self._rows, (annulus + 1) * self._rows)
             others = query_ids[active, None] != self._ids[ring]
             scores = np.where(others, _inner_products(queries[active], self._vectors[ring]), _NO_SCORE)
             leading[active] = np.partition(np.hstack([leading[active], scores]), -k)[:, -k:]
@@ -236,7 +238,7 @@ def _route(batches: Iterable[pa.RecordBatch], pivots: Pivots, wave: slice) -> It
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """The batches cut wherever the cell changes or its queries begin, each part with its cell and whether it is such."""
+    """The batches in parts that hold either entries or queries of one cell, each beside the cell and which it holds."""
     for batch in batches:
         kinds = 2 * batch["cell"].to_numpy() + batch["distance"].is_null().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.diff(kinds, prepend=-1))
@@ -252,7 +254,8 @@ def _search_cells(batches: Iterable[pa.RecordBatch], k: int, annulus_rows: int)
         if not are_queries:
             held, entries = number, pa.Table.from_batches(list(rows))
         elif number == held:
-            cell = Cell(entries["id"].to_numpy(), as_matrix(entries["vector"]), entries["distance"].to_numpy(), annulus_rows)
+            vectors, distances = as_matrix(entries["vector"]), entries["distance"].to_numpy()
+            cell = Cell(entries["id"].to_numpy(), vectors, distances, annulus_rows)
             for block in _blocks(rows):
                 query_ids, to_pivot, floors = (block[name].to_numpy() for name in ("id", "to_pivot", "floor"))
                 owners, ids, scores = cell.search(query_ids, as_matrix(block["vector"]), to_pivot, floors, k)

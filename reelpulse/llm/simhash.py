@@ -56,14 +56,18 @@ def covering_masks(radius: int) -> list[int]:
     return [_signed(np.bitwise_count(of_bit & vector) % 2 == 1) for vector in vectors]
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Edges from a ``node`` to a ``lower`` one that connect the same distinct ``fingerprint`` values as all links do.
 
     A bucket of more than ``block_size`` is cut into blocks by hash, and every two blocks form a tile, which is searched
     on its own. So no task holds more than about two blocks of a bucket, and no pair is left out. Tasks return a
     spanning forest of the links they find, never the links themselves.
     """
-    masked = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in covering_masks(max_distance)])
+    masked = F.array(
+        *[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in covering_masks(max_distance)]
+    )
     entries = fingerprints.select("fingerprint", F.posexplode(masked).alias("table", "bits"))
     entries = entries.select("fingerprint", F.xxhash64("table", "bits").alias("bucket"))
     with Workspace() as work:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.batches import as_bytes, as_lists, portions, with_texts
+from reelpulse.llm.batches import as_bytes, as_lists, as_strings, portions, with_texts
 from reelpulse.llm.rows import document_key, keyed_rows
 from reelpulse.llm.words import Words, scrambled
 from reelpulse.operators.joins import join_lookup
@@ -52,9 +52,10 @@ def window_lengths(min_words: int, shortest: int = SHORTEST_WINDOW) -> list[int]
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int = SHORTEST_WINDOW) -> DataFrame:
     """The words covered by a window of ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
-    Returns the ``key`` (see ``document_key``) of each document that has such words, and its ``spans``: a sorted array of
-    disjoint word numbers ``start`` (from 0) and ``end`` (exclusive). Words are split at ASCII white space and compared exactly.
-    Repeats within a document, or between rows with the same id, do not count. Rows without an id take no part.
+    Returns the ``key`` (see ``document_key``) of each document that has such words, and its ``spans``: sorted and
+    disjoint ranges of word numbers, ``start`` (from 0) and ``end`` (exclusive). Words are split at ASCII white space
+    and compared exactly. Repeats within a document, or between rows with the same id, do not count. Rows without an id
+    take no part.
     """
     passages = docs.select(document_key(), "text").select("key.*", F.lit(0).cast("long").alias("start"), "text")
     passages = passages.where(F.col("doc_id").isNotNull()).withColumn("passage", F.xxhash64("text"))
@@ -74,7 +75,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int =
         start, end = F.col("start") + F.col("position"), F.col("start") + F.col("last") + min_words
         spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
         by_document = covered.groupBy(F.struct("doc_id", "digest").alias("key")).agg(spans.alias("spans"))
-        return stage(by_document.withColumn("spans", F.arrow_udf(_merged, by_document.schema["spans"].dataType)("spans")))
+        merged = F.arrow_udf(_merged, "array<struct<start: long, end: long>>")
+        return stage(by_document.withColumn("spans", merged("spans")))
 
 
 def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int = SHORTEST_WINDOW) -> DataFrame:
@@ -202,7 +204,7 @@ def _extend(batches: Iterable[pa.RecordBatch], length: int, longer: int, min_wor
                 "doc_id": rows["doc_id"].take(owners),
                 "digest": rows["digest"].take(owners),
                 "start": rows["start"].to_numpy()[owners] + firsts - words.first[owners],
-                "text": pa.array([texts[owner][begin:end] for owner, begin, end in cuts], pa.binary()).view(pa.string()),
+                "text": as_strings([texts[owner][begin:end] for owner, begin, end in cuts]),
                 "least_name": np.array(least_names, np.uint64).view(np.int64),
             }
         )
@@ -229,7 +231,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             rest, removed = _without(text, starts - words.origins[number], cuts) if cuts else (text, 0)
             kept.append(rest)
             n_removed.append(removed)
-    kept_text = pc.if_else(texts.is_valid(), pa.array(kept, pa.binary()).view(pa.string()), None)
+    kept_text = pc.if_else(texts.is_valid(), as_strings(kept), None)
     columns = [kept_text, pa.array(np.concatenate(n_words)), pa.array(n_removed, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["kept_text", "n_words", "n_removed"])
 

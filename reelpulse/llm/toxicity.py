@@ -167,13 +167,14 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame, model_terms: int) -> DataFrame:
-    """The terms with the greatest ``lean``: the standard deviations by which more toxic texts have them than by chance."""
+    """The terms with the greatest ``lean``: by how many standard deviations their toxic texts exceed chance."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (toxic + 0.5) / (total + 1)
     counts = sample.select("text", "label").mapInArrow(_count_terms, "term long, texts long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(rate * (1 - rate) * (F.col("texts") + 2))
-    return counts.select("term", lean.alias("lean")).where("lean > 0").orderBy(F.desc("lean"), "term").limit(model_terms)
+    leaning = counts.select("term", lean.alias("lean")).where(F.col("lean") > 0)
+    return leaning.orderBy(F.desc("lean"), "term").limit(model_terms)
 
 
 def _swap_effects(

@@ -56,12 +56,14 @@ def write_archives(records: DataFrame, folder: str, gzip: bool = False) -> None:
 def index_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the plain or gzipped files below a folder, with the columns of ``INDEX``.
 
-    An ``archive`` is named by its file's ``archive=`` folder, or else by the file's name. ``offset`` and ``length`` are
-    in uncompressed bytes and cover the file without gaps, and ``digest`` is a SHA-256 of the record.
+    An ``archive`` is named by its file's ``archive=`` folder, or else by the file's name; either must be unique.
+    ``offset`` and ``length`` are in uncompressed bytes and cover the file without gaps, and ``digest`` is a SHA-256 of
+    the record.
 
     A damaged file's lengths cannot be trusted, so a record ends wherever a blank line is followed by a version line. A
     record that quotes those is indexed as several, and one whose version line is destroyed becomes part of the record
-    before it. A gzip stream ends where it breaks. Headers that cannot be found are null. Plain files are read in splits.
+    before it. A gzip stream ends where it breaks. Headers that cannot be found are null. Plain files are read in
+    splits.
     """
     if SharedPath(spark, folder).any_data_file() is None:
         return empty_table(spark, INDEX)
@@ -72,9 +74,9 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
     opening = F.startswith(part, F.lit(RECORD_START.encode())).cast("int") * len(RECORD_START)
     closing = F.endswith(part, F.lit(RECORD_END.encode())).cast("int") * len(RECORD_END)
     content = F.substring(part, opening + 1, F.length(part) - opening - closing)
-    archive = F.coalesce(F.nullif(F.regexp_extract(path, "/archive=([^/]+)/[^/]+$", 1), F.lit("")), "_metadata.file_name")
+    named_by_folder = F.nullif(F.regexp_extract(path, "/archive=([^/]+)/[^/]+$", 1), F.lit(""))
     scanned = reader.text(folder).select(
-        archive.alias("archive"),
+        F.coalesce(named_by_folder, "_metadata.file_name").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         (F.length(part) + len(_BOUNDARY)).cast("long").alias("stride"),

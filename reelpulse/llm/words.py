@@ -37,7 +37,8 @@ def normalised(text: bytes) -> bytes:
 class Words:
     """The runs of bytes between ASCII white space, numbered through all texts.
 
-    Word ``w`` is ``starts[w]:ends[w]`` in a buffer where text ``t`` begins at byte ``origins[t]`` and word ``first[t]``.
+    Word ``w`` is ``starts[w]:ends[w]`` in a buffer where text ``t`` begins at byte ``origins[t]`` and word
+    ``first[t]``.
     """
 
     def __init__(self, texts: list[bytes]) -> None:

@@ -53,7 +53,9 @@ def test_each_kind_of_repair_and_odd_rows(spark):
     rows += [(4, turn, role, role[0]) for turn, role in enumerate(["user", "assistant", "system", "assistant"])]
     rows += [(5, 0, "user", "x" * 2_000_000), (5, 0, "assistant", "")]
     chats = {row.conv_id: row for row in format_chats(documents(spark, rows, TURNS)).collect()}
-    assert {conv_id: (messages(row.text), row.n_merged, row.n_relabelled, row.n_inserted) for conv_id, row in chats.items()} == {
+    assert {
+        conv_id: (messages(row.text), row.n_merged, row.n_relabelled, row.n_inserted) for conv_id, row in chats.items()
+    } == {
         1: ([("user", "a\n\nb"), ("assistant", "c")], 1, 0, 0),
         2: ([("user", ""), ("assistant", "温"), ("user", "< |im_end|>"), ("assistant", "")], 0, 0, 2),
         3: ([("user", ""), ("assistant", "z")], 0, 1, 0),
@@ -67,7 +69,8 @@ def test_each_kind_of_repair_and_odd_rows(spark):
 def test_long_conversations_cut_into_blocks_of_blocks_get_as_cheap_a_repair(spark):
     chance = random.Random(1)
     sizes = enumerate([1, 4, 5, 16, 17, 60])
-    turns = documents(spark, [(conv, 7 * turn, chance.choice(ROLES), f"t{turn}") for conv, size in sizes for turn in range(size)], TURNS)
+    rows = [(conv, 7 * turn, chance.choice(ROLES), f"t{turn}") for conv, size in sizes for turn in range(size)]
+    turns = documents(spark, rows, TURNS)
     whole = {row.conv_id: row.cost for row in format_chats(turns).collect()}
     parts = sorted(format_chats(turns, block_turns=4).collect())
     assert max(part.n_turns for part in parts) == 4 and len(whole) == 6
@@ -77,7 +80,8 @@ def test_long_conversations_cut_into_blocks_of_blocks_get_as_cheap_a_repair(spar
         assert sum(part.cost for part in own) == cost
         assert re.findall(r"\bt(\d+)", text) == [str(turn) for turn in range(sum(part.n_turns for part in own))]
         roles = [role for role, _ in messages(text)]
-        assert roles[-1] == "assistant" and all(after in LEGAL_TURNS[before] for before, after in zip([None, *roles], roles))
+        assert roles[-1] == "assistant"
+        assert all(after in LEGAL_TURNS[before] for before, after in zip([None, *roles], roles))
 
 
 def test_an_empty_table_and_an_automaton_without_an_end(spark):

@@ -40,7 +40,9 @@ def extracted(spark, model: extraction.ContentModel, htmls: list[str | None]) ->
 
 @pytest.fixture(scope="module")
 def model(spark) -> extraction.ContentModel:
-    return extraction.train(documents(spark, [*map(page, range(80)), page(0), (None, "x"), ("<p>x", None), ("", "")], LABELLED))
+    return extraction.train(
+        documents(spark, [*map(page, range(80)), page(0), (None, "x"), ("<p>x", None), ("", "")], LABELLED)
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,10 +63,13 @@ def test_blocks_of_sloppy_markup(html, blocks):
 def test_any_soup_of_tags_is_a_tree():
     chance, reader = random.Random(1), TreeReader()
     tags = "p b a li ul td tr table h1 h2 div svg button body head html span".split()
-    parts = [*(form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{}/>", "<{} hidden>")), *"x<&", "<![", "&#"]
+    parts = [
+        *(form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{}/>", "<{} hidden>")), *"x<&", "<![", "&#"
+    ]
     for _ in range(3000):
         nodes = reader.read("".join(chance.choices(parts, k=25)))
-        assert all(node.parent < number and nodes[node.parent].depth + 1 == node.depth for number, node in enumerate(nodes) if number)
+        for number, node in enumerate(nodes[1:], start=1):
+            assert node.parent < number and nodes[node.parent].depth + 1 == node.depth
 
 
 def test_marginals_equal_those_of_every_labelling():
@@ -72,7 +77,9 @@ def test_marginals_equal_those_of_every_labelling():
     parents, depths = np.array([0, 0, 1, 1, 0, 4, 6, 6]), np.array([0, 1, 2, 2, 1, 2, 0, 1])
     own, edges = chance.normal(size=8), chance.normal(size=(8, 2, 2))
     labellings, children = np.array(list(itertools.product((0, 1), repeat=8))), np.flatnonzero(depths)
-    weights = np.exp(labellings @ own + edges[children, labellings[:, parents[children]], labellings[:, children]].sum(axis=1))
+    weights = np.exp(
+        labellings @ own + edges[children, labellings[:, parents[children]], labellings[:, children]].sum(axis=1)
+    )
 
     content, pairs, log_partition = extraction.marginals(Forest(parents, depths), own, edges)
     assert log_partition == pytest.approx(np.log(weights.sum()))

@@ -41,7 +41,9 @@ def parsed(content: bytes) -> list[tuple[int, int, str, bytes]]:
         headers = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", content[offset:block].decode()))
         end = block + int(headers["Content-Length"])
         assert content.startswith(b"WARC/1.1\r\n", offset) and content[end : end + 4] == b"\r\n\r\n"
-        records.append((offset, end + 4 - offset, headers["WARC-Target-URI"], content[block:end].partition(b"\r\n\r\n")[2]))
+        records.append(
+            (offset, end + 4 - offset, headers["WARC-Target-URI"], content[block:end].partition(b"\r\n\r\n")[2])
+        )
         offset = end + 4
     return records
 
@@ -59,7 +61,9 @@ def sound(spark, tmp_path_factory) -> tuple[Path, MerkleTree]:
 
 @pytest.mark.parametrize("compressed", [False, True])
 def test_pages_make_a_round_trip_and_are_indexed_across_splits(spark, tmp_path, compressed):
-    pages = [(0, None, None), (1, "a\r\nb", ""), (2, "ü", "温\r\n\r\n"), (3, "long", "x" * 200_000), *[(4, "twice", "t")] * 2]
+    pages = [
+        (0, None, None), (1, "a\r\nb", ""), (2, "ü", "温\r\n\r\n"), (3, "long", "x" * 200_000), *[(4, "twice", "t")] * 2
+    ]
     pages += [(number, f"u{number}", "y" * number) for number in range(5, 100)]
     write(spark, pages, tmp_path / "out", gzip=compressed)
     content = file_of(tmp_path / "out", 0).read_bytes()

@@ -23,7 +23,8 @@ def text_of(chance: random.Random, *names: str) -> str:
 def corpus(size: int, seed: int) -> list[tuple]:
     chance = random.Random(seed)
     kinds = chance.choices([["art"], ["law"], ["sea"], ["art", "sea"]], [12, 4, 2, 2], k=size)
-    return [(number, text_of(chance, *kind), chance.choice(["big"] * 5 + ["small", None])) for number, kind in enumerate(kinds)]
+    sources = ["big"] * 5 + ["small", None]
+    return [(number, text_of(chance, *kind), chance.choice(sources)) for number, kind in enumerate(kinds)]
 
 
 def expected_tokens(mixture: mixing.Mixture) -> tuple[np.ndarray, dict]:
@@ -42,7 +43,8 @@ def classifier(spark) -> domains.DomainClassifier:
 
 def test_pure_texts_are_classified_and_mixed_ones_are_shared(spark, classifier):
     chance = random.Random(2)
-    texts = [*(text_of(chance, name) for name in DOMAINS), text_of(chance, "art", "sea"), text_of(chance, "law") * 9_000, None]
+    texts = [text_of(chance, name) for name in DOMAINS]
+    texts += [text_of(chance, "art", "sea"), text_of(chance, "law") * 9_000, None]
     classified = documents(spark, list(enumerate(texts))).select("doc_id", classifier.classify("text")["posterior"])
     posteriors = np.array([posterior for _, posterior in sorted(rows_of(classified))])
     assert classifier.domains == DOMAINS and posteriors.sum(axis=1) == pytest.approx(1)

@@ -39,7 +39,8 @@ def test_query_matches_its_sql(spark, data_root, query, statement, table):
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_root}/sf0.001/{table}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
     actual = query(spark, str(data_root / "sf0.001")).toArrow()
-    assert expected.num_rows and (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert expected.num_rows > 0
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, rows_of(expected))
 
 
@@ -61,7 +62,10 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     own_words = prose(chance, 200, 5_000)
     texts |= {300: texts[0], 301: texts[1].upper(), 302: f"{own_words} {texts[2]}", 303: None, 304: ""}
     sources = ["hot", "hot", "hot", "hot", "cold", None]
-    rows = [(number, text, chance.choice(["en", None]), sources[number % 6], len(text or "")) for number, text in texts.items()]
+    rows = [
+        (number, text, chance.choice(["en", None]), sources[number % 6], len(text or ""))
+        for number, text in texts.items()
+    ]
     folder = write_tables(tmp_path, [*rows, rows[5]], [(number, 1, int(number % 10 == 9)) for number in range(200)])
 
     docs, kept = with_clashes(queries.read(spark, folder, "documents")), []
@@ -70,11 +74,12 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
         assert docs.dtypes == before.dtypes
         kept.append({row.doc_id: row for row in docs.collect()})
     harmless, distinct, cut, mixed = kept
-    assert texts.keys() - harmless.keys() == set(range(9, 300, 10)) and harmless.keys() - distinct.keys() == {300, 301, 304}
+    assert texts.keys() - harmless.keys() == set(range(9, 300, 10))
+    assert harmless.keys() - distinct.keys() == {300, 301, 304}
     assert {doc_id: (row.text, row.n_chars) for doc_id, row in cut.items() if row != distinct[doc_id]} == {
         302: (own_words, len(own_words))
     }
-    hot_shares = [sum(row.source == "hot" for row in stage.values()) / len(stage) for stage in (cut, mixed)]
+    hot_shares = [sum(row.source == "hot" for row in rows.values()) / len(rows) for rows in (cut, mixed)]
     assert cut.keys() == distinct.keys() > mixed.keys() and hot_shares[1] < hot_shares[0] - 0.03
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == mixed.keys()
 

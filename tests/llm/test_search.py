@@ -28,8 +28,12 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
     best = []
     for query_id, query in (row for row in rows if row[0] % 5 == 0):
         others = [(other_id, other) for other_id, other in rows if other_id != query_id]
-        scores = [(-sum(math.floor(a) * math.floor(b) for a, b in zip(query, other)), other_id) for other_id, other in others]
-        best += [(query_id, rank, other_id, -score) for rank, (score, other_id) in enumerate(sorted(scores)[:k], start=1)]
+        scores = [
+            (-sum(math.floor(a) * math.floor(b) for a, b in zip(query, other)), other_id) for other_id, other in others
+        ]
+        best += [
+            (query_id, rank, other_id, -score) for rank, (score, other_id) in enumerate(sorted(scores)[:k], start=1)
+        ]
     return best
 
 
@@ -47,7 +51,9 @@ def test_results_are_exact_with_many_pivots_and_split_cells(spark, shape):
 
 def test_odd_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     usable = [(0, [1.5, -2.5]), (1, [3.0]), (2, []), (3, [1.0, 1.0]), (5, [0.0, 0.0])]
-    odd = [(10, None), (15, [1.0, None]), (20, [math.nan]), (25, [-math.inf]), (30, [1e30]), (None, [9.0]), (3, [2.0, 0.0])]
+    odd = [
+        (10, None), (15, [1.0, None]), (20, [math.nan]), (25, [-math.inf]), (30, [1e30]), (None, [9.0]), (3, [2.0, 0.0])
+    ]
     assert_same_rows(searched(spark, [*usable, *odd, usable[0]], 20), brute_force(usable, 20))
 
 

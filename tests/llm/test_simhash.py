@@ -26,7 +26,8 @@ def signed(value: int) -> int:
 
 
 def near_pairs(values) -> list[tuple[int, int]]:
-    return [pair for pair in itertools.combinations(sorted(set(values)), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= 4]
+    pairs = itertools.combinations(sorted(set(values)), 2)
+    return [(one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= 4]
 
 
 def components(values, pairs) -> dict[int, int]:
@@ -39,7 +40,9 @@ def components(values, pairs) -> dict[int, int]:
 
 @pytest.mark.parametrize("radius", range(5))
 def test_some_mask_hides_every_choice_of_differing_bits(radius):
-    differences = np.array([sum(bits) for bits in itertools.combinations([1 << bit for bit in range(64)], radius)], np.uint64)
+    differences = np.array(
+        [sum(bits) for bits in itertools.combinations([1 << bit for bit in range(64)], radius)], np.uint64
+    )
     masks = np.array(simhash.covering_masks(radius)).view(np.uint64)
     assert len(masks) == 2 ** (radius + 1) - 1 and np.bitwise_count(masks).min() >= 32
     assert np.any([differences & mask == 0 for mask in masks], axis=0).all()
@@ -51,7 +54,9 @@ def test_links_connect_what_all_pairs_connect_however_buckets_are_tiled(spark, b
     for spread, size in (12, 150), (64, 60), (64, 60), (64, 60):
         group = [chance.getrandbits(64)]
         for _ in range(size):
-            group.append(chance.choice(group) ^ sum(1 << bit for bit in chance.sample(range(spread), chance.choice([4, 5]))))
+            group.append(
+                chance.choice(group) ^ sum(1 << bit for bit in chance.sample(range(spread), chance.choice([4, 5])))
+            )
         values |= set(map(signed, group))
     table = frame(spark, [(value,) for value in values], "fingerprint bigint")
     links, pairs = rows_of(simhash.spanning_links(table, block_size=block_size)), near_pairs(values)

@@ -36,7 +36,7 @@ def assert_as_brute_force(spark, rows: list[tuple], length: int, **options) -> N
 def test_planted_passages_and_odd_rows(spark):
     chance = random.Random(1)
     passage, long_text = words(chance, 120), prose(chance, 150_000)
-    rows = [(number, " ".join([*words(chance, number % 4), *passage[:number], *words(chance, 9)])) for number in range(47, 54)]
+    rows = [(size, " ".join(words(chance, size % 4) + passage[:size] + words(chance, 9))) for size in range(47, 54)]
     rows += [(number, "\t\n ".join(passage[number % 50 :])) for number in range(100, 400)]
     rows += [(-5, long_text), (7, long_text[4000:900_000]), (8, "é " + "x" * 99 + " again" * 200), (9, "again " * 50)]
     rows += [(10, None), (11, ""), (12, " \n"), (None, " ".join(passage)), (None, None)]

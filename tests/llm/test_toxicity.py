@@ -31,7 +31,8 @@ def trained(spark, rows: list[tuple], **options) -> toxicity.ToxicityModel:
 
 
 def scores(spark, model: toxicity.ToxicityModel, texts: list[str | None]) -> list[float]:
-    return [score for _, score in sorted(rows_of(documents(spark, list(enumerate(texts))).select("doc_id", model.score("text"))))]
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(rows_of(scored))]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,9 @@ def test_an_insult_counts_at_the_end_of_a_very_long_text_and_in_another_form(spa
 
 def test_the_filter_keeps_harmless_and_odd_rows_as_they_are(spark, model):
     harmless = [(1, "a baker"), (1, "a baker"), (2, None), (3, ""), (None, "温度")]
-    assert_same_rows(toxicity.without_toxic(documents(spark, [*harmless, (4, "you nincompoop")]), model), padded(harmless))
+    assert_same_rows(
+        toxicity.without_toxic(documents(spark, [*harmless, (4, "you nincompoop")]), model), padded(harmless)
+    )
     assert rows_of(toxicity.without_toxic(documents(spark, []), model)) == []
 
 
