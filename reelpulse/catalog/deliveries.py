@@ -32,8 +32,8 @@ def with_verdicts(delivered: DataFrame) -> DataFrame:
 def load_validated(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load the deliveries that are not in the ledger yet, and return the ledger: each file's verdict counts.
 
-    Each run adds a folder ``load=<n>`` to the tables ``catalog`` and ``quarantine``, and last of all updates ``ledger``.
-    After a stop, the next run writes the same load again, so no record is doubled.
+    Each run adds a folder ``load=<n>`` to the tables ``catalog`` and ``quarantine``, and last of all updates
+    ``ledger``. After a stop, the next run writes the same load again, so no record is doubled.
     """
     ledger = SnapshotTable(spark, f"{output}/ledger", DataFrame.distinct)
     loaded = ledger.read() if ledger.exists else empty_table(spark, LEDGER_SCHEMA)

@@ -53,7 +53,8 @@ def current_reports(rated: DataFrame, settings: ReportSettings = USUAL_SETTINGS)
     of_group = [F.lit(1), F.lit(None).cast("string"), "movie_count", "avg_rating", "avg_collect_count"]
     of_film = ["movie_id", "rating_count_num", "rating_score_num", "collect_count_num"]
     years = reports.yearly_trend(rated, settings.first_year, settings.last_year)
-    best = reports.country_top(rated, settings.films_per_country, settings.min_raters, ("movie_id", "collect_count_num"))
+    details = ("movie_id", "collect_count_num")
+    best = reports.country_top(rated, settings.films_per_country, settings.min_raters, details)
     parts = [
         reports.genre_stats(rated).select(F.lit("genre"), "genre", *of_group),
         years.select(F.lit("year"), F.col("year_num").cast("string"), *of_group),

@@ -90,7 +90,7 @@ OPTIONS = {
     "min-raters": {"type": int, "help": "the raters that a country's best films need (default: %(default)s)"},
     "films-per-country": {"type": int, "help": "how many films are listed for a country (default: %(default)s)"},
     "required": {"nargs": "*", "default": REQUIRED, "metavar": "COLUMN", "help": "the cells that a record must have"},
-    "fill": {"nargs": 2, "action": "append", "metavar": ("COLUMN", "TEXT"), "help": "fillers in place of the usual ones"},
+    "fill": {"nargs": 2, "action": "append", "metavar": ("COLUMN", "TEXT"), "help": "replaces the usual fillers"},
     "topic-filter": {"default": SENSOR_TOPICS, "help": "the MQTT filter to subscribe to (default: %(default)s)"},
     "interval": {"help": "keep running, with a batch this often, such as '10 seconds'; else stop when caught up"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},

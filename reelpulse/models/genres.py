@@ -35,9 +35,9 @@ def learn_genres(raw: DataFrame, output: str) -> Evaluated:
         else:
             _train(training, words, output, work)
             predicted, commonest = predict_genres(films, words, output), _commonest(_model(films, output, "genres"))
-        predictions = replace_table(predicted.select("movie_id", "label", "held_out", "predicted"), output, "predictions")
-    tested = predictions.where("held_out")
-    return Evaluated(predictions, comparison(tested, "accuracy", _accuracy(F.col("predicted")), _accuracy(F.lit(commonest))))
+        predictions = replace_table(predicted, output, "predictions")
+    accuracies = _accuracy(F.col("predicted")), _accuracy(F.lit(commonest))
+    return Evaluated(predictions, comparison(predictions.where("held_out"), "accuracy", *accuracies))
 
 
 def predict_genres(films: DataFrame, words: DataFrame, output: str) -> DataFrame:
@@ -70,9 +70,10 @@ def _train(training: DataFrame, words: DataFrame, output: str, work: Workspace)
     vocabulary = replace_table(by_word, output, "model/words").count()
 
     sizes = counts.groupBy("label").agg(F.sum("count").alias("words"))
-    genres = training.groupBy("label").agg(F.count("*").alias("films")).join(sizes, "label", "left").fillna({"words": 0})
-    unseen_word = _log(SMOOTHING / (F.col("words") + SMOOTHING * (vocabulary + 1))).alias("unseen_word")
-    replace_table(genres.select("label", "films", _log(F.col("films")).alias("prior"), unseen_word), output, "model/genres")
+    genres = training.groupBy("label").agg(F.count("*").alias("films")).join(sizes, "label", "left")
+    prior = _log(F.col("films")).alias("prior")
+    unseen_word = _log(SMOOTHING / (F.zeroifnull("words") + SMOOTHING * (vocabulary + 1))).alias("unseen_word")
+    replace_table(genres.select("label", "films", prior, unseen_word), output, "model/genres")
 
 
 def _model(films: DataFrame, output: str, name: str) -> DataFrame:

@@ -63,7 +63,7 @@ def described_films(raw: DataFrame) -> DataFrame:
     records = typed(raw).where(F.isnotnull("movie_id"))
     films = records.groupBy("movie_id").agg(F.avg(finite(F.col("rating_score_num"))).alias("actual"))
     codes = F.array(*[F.pmod(F.xxhash64("tag", F.lit(copy)), F.lit(1 << 16)) for copy in range(2)])
-    coded = records.select("movie_id", F.explode(_tags()).alias("tag")).select("movie_id", F.explode(codes).alias("code"))
+    coded = records.select("movie_id", F.explode(_tags()).alias("tag")).withColumn("code", F.explode(codes))
     tags = coded.groupBy("movie_id").agg(F.collect_set("code").alias("tags"))
     return films.withColumn("held_out", is_held_out("movie_id", "actual")).join(tags, "movie_id")
 

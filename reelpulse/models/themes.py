@@ -59,7 +59,8 @@ def discover_themes(raw: DataFrame, themes: int = 30, words: int = 10, iteration
     # There are only so many codes, which bounds the row of an id that very many records share.
     code = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS << 5)))
     summarised = identified(raw).where(F.isnotnull("summary")).select("movie_id")
-    films = uses.unionByName(summarised, allowMissingColumns=True).groupBy("movie_id").agg(F.collect_set(code).alias("codes"))
+    by_film = uses.unionByName(summarised, allowMissingColumns=True).groupBy("movie_id")
+    films = by_film.agg(F.collect_set(code).alias("codes"))
     weighing = [
         HashingTF(inputCol="codes", outputCol="counts", numFeatures=WORD_BUCKETS),
         IDF(inputCol="counts", outputCol="tf_idf"),

@@ -33,7 +33,7 @@ def page_rank(
         teams = work.stage(distinct.withColumns({"team": F.monotonically_increasing_id(), "size": F.size("members")}))
         large, small = teams.where(F.col("size") >= large_team), teams.where(F.col("size") < large_team)
         circles = None if large.isEmpty() else _Circles(large, work)
-        pairs = small.select(F.explode("members").alias("node"), "members").select("node", F.explode("members").alias("giver"))
+        pairs = small.withColumn("node", F.explode("members")).select("node", F.explode("members").alias("giver"))
         edges = pairs.where("node != giver").distinct()
         edges = work.stage(circles.strangers(edges) if circles else edges)
 
@@ -51,7 +51,8 @@ def page_rank(
         even_share = 1 / max(degrees.count(), 1)
         shard = F.explode(F.sequence(F.lit(0), shards - 1))
         along_edges = [F.explode("takers").alias("node"), "gift", F.lit(1).alias("givers")]
-        totals = [F.sum("givers").alias("degree"), ((1 - damping) * even_share + damping * F.sum("gift")).alias("score")]
+        next_score = (1 - damping) * even_share + damping * F.sum("gift")
+        totals = [F.sum("givers").alias("degree"), next_score.alias("score")]
         scores = stored = degrees.withColumn("score", F.lit(even_share))
         for done in range(1, iterations + 1):
             gifts = scores.withColumn("gift", F.col("score") / F.col("degree"))
@@ -107,7 +108,8 @@ class _Circles:
         of_teams = self._seats.join(pools, "circle").groupBy(F.col("team").alias("home")).agg(*totals)
         from_home = self._seats.where(F.col("team") == F.col("home")).join(of_teams, "home")
         from_outside = self._edges.join(pools.withColumnRenamed("circle", "giving_circle"), "giving_circle")
-        gathered = from_home.select(*pools.columns).union(from_outside.select(*pools.columns)).groupBy("circle").agg(*totals)
+        from_anywhere = from_home.select(*pools.columns).union(from_outside.select(*pools.columns))
+        gathered = from_anywhere.groupBy("circle").agg(*totals)
         sized = work.stage(gathered.join(pools.select("circle", F.col("givers").alias("size")), "circle"))
         shared_out = join_lookup(own, sized, ["circle"], "size")
         return shared_out.select("node", F.col("pool") - F.col("gift"), F.col("givers") - 1)

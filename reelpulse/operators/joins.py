@@ -18,8 +18,8 @@ def join_lookup(
     """The inner join of ``facts`` with ``lookup``, which has one row per key and its number of facts in ``weight``.
 
     A lookup within Spark's broadcast threshold is simply joined. Of a larger one, the rows with more than one in
-    ``hot_keys`` of the weight are broadcast, so their facts never move; there are fewer than ``hot_keys`` such rows. The
-    rest meet in a shuffle. Both inputs are then read more than once, so stage costly ones.
+    ``hot_keys`` of the weight are broadcast, so their facts never move; there are fewer than ``hot_keys`` such rows.
+    The rest meet in a shuffle. Both inputs are then read more than once, so stage costly ones.
     """
     keys = list(keys)
     if estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():

@@ -26,7 +26,8 @@ _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 def land_deliveries(files: DataFrame, inbox: str) -> None:
     """Add a drop with each ``content`` under its ``file_id``. Every task moves its own files into place."""
     drop = OwnFolder(files.sparkSession, inbox, f"drop-{time.time_ns()}")
-    spread(files.select("file_id", "content")).write.partitionBy("file_id").options(**_COMMIT_IN_TASKS).text(drop.location)
+    writer = spread(files.select("file_id", "content")).write.partitionBy("file_id")
+    writer.options(**_COMMIT_IN_TASKS).text(drop.location)
 
 
 class Deliveries:
@@ -54,7 +55,7 @@ class Deliveries:
             self.files = stage(by_id.agg(F.max("folder").alias("folder")))
 
     def records(self, schema: str, files: DataFrame | None = None) -> DataFrame:
-        """The records of all or some ``files``, with ``file_id`` and ``fits``: whether the number of fields was right."""
+        """The records of all or some ``files``, with ``file_id`` and ``fits``: whether it has as many fields."""
         if not self._folders:
             return empty_table(self._spark, f"{schema}, file_id bigint, fits boolean")
         reader = self._spark.read.options(**DIALECT, columnNameOfCorruptRecord=_UNFIT, columnPruning="false")

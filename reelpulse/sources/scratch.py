@@ -80,7 +80,7 @@ class Workspace:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection."""
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later time."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:

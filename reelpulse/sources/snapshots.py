@@ -43,8 +43,8 @@ class SnapshotTable:
     """The table at ``path``, as of when it was opened or last updated through this object.
 
     ``combine`` says how changes are merged. It reduces rows to one per key, and must give the same result whether it
-    gets them all at once or in parts that it has already reduced. ``partition``, a date or a number of bounded range that
-    follows from the key, parts the table so that a change is merged only with the rows it can concern.
+    gets them all at once or in parts that it has already reduced. ``partition``, a date or a number of bounded range
+    that follows from the key, parts the table so that a change is merged only with the rows it can concern.
     """
 
     def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, partition: Column | None = None):

@@ -74,11 +74,11 @@ def merge_batch(table: SnapshotTable, changes: DataFrame, batch_id: int) -> None
 
 
 def ordered_progress(table: SnapshotTable, batch: DataFrame, batch_id: int) -> dict:
-    """What a job that depends on arrival order records with a batch. Refuses one that does not follow the table's last."""
+    """What a job that depends on arrival order records with a batch. Refuses a batch that is out of order."""
     reached = table.progress.get("arrival_seq")
     first, last = batch.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
     if first is not None and reached is not None and first <= reached:
-        raise ValueError(f"batch {batch_id} is out of order: it has arrival_seq {first}, but {reached} is already stored")
+        raise ValueError(f"batch {batch_id} is out of order: arrival_seq {first} comes after {reached}")
     return {"batch_id": batch_id, "arrival_seq": reached if last is None else last}
 
 

@@ -80,7 +80,8 @@ def update_hourly_stats(log: DataFrame, output: str) -> DataFrame:
 def _add_new_messages(rows: DataFrame, table: str, days: Collection[str]) -> None:
     names = SharedPath(rows.sparkSession, table).names()
     if folders := [f"{table}/{name}" for name in names if name.removeprefix("received_on=") in days]:
-        rows = rows.join(rows.sparkSession.read.schema("arrival_seq bigint").parquet(*folders), "arrival_seq", "left_anti")
+        stored = rows.sparkSession.read.schema("arrival_seq bigint").parquet(*folders)
+        rows = rows.join(stored, "arrival_seq", "left_anti")
     rows.hint("rebalance", "received_on").write.mode("append").partitionBy("received_on").parquet(table)
 
 

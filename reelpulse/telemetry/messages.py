@@ -76,13 +76,13 @@ def recent(log: DataFrame, n: int = RECENT_MESSAGES) -> DataFrame:
 
 
 def store_contents(latest: DataFrame, newest: DataFrame) -> DataFrame:
-    """The rows of ``latest_per_sensor`` and ``recent`` as ``envelopes`` under a ``store_key`` and a ``position`` there."""
+    """The rows of ``latest_per_sensor`` and ``recent`` as ``envelopes`` by ``store_key`` and ``position``."""
     values = latest.select(F.col("state_key").alias("store_key"), F.lit(0).alias("position"), "arrival_seq", *ENVELOPE)
     return envelopes(values.union(newest.select(F.lit(RECENT_KEY), "position", "arrival_seq", *ENVELOPE)))
 
 
 def store_entries(latest: DataFrame, newest: DataFrame) -> DataFrame:
-    """What a key-value store needs of ``store_contents``: the ``key``, a ``position`` if it is a list, and the ``record``."""
+    """What a key-value store needs of ``store_contents``: ``key``, ``position`` in a list, and ``record``."""
     position = F.when(F.col("store_key") == RECENT_KEY, F.col("position")).alias("position")
     return store_contents(latest, newest).select(F.col("store_key").alias("key"), position, "record")
 

@@ -7,7 +7,16 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.instants import DAY, HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_date
+from reelpulse.functions.instants import (
+    DAY,
+    HOUR,
+    MICROS,
+    MINUTE,
+    micros_between,
+    period_number,
+    period_start,
+    utc_date,
+)
 from reelpulse.functions.numbers import finite, is_finite
 from reelpulse.operators.ordered import along_groups, following, last_known
 from reelpulse.operators.rolling import trailing_stats
@@ -105,7 +114,8 @@ def resampled(log: DataFrame, step_seconds: int = 5 * MINUTE, max_gap_seconds: i
     on either side, unless those are further apart than the gap. Each instant of the log yields the grid points from
     itself up to the next one, so none is made twice and a long pause costs nothing.
     """
-    instants = distinct_readings(log).groupBy(*PUBLISHER, "sent_at").agg(*[F.avg(name).alias(name) for name in MEASURES])
+    means = [F.avg(name).alias(name) for name in MEASURES]
+    instants = distinct_readings(log).groupBy(*PUBLISHER, "sent_at").agg(*means)
     points = {name: F.when(F.isnotnull(name), F.struct("sent_at", F.col(name).alias("value"))) for name in MEASURES}
     around = {f"{name}_before": last_known(point) for name, point in points.items()}
     around |= {f"{name}_after": last_known(point, backwards=True) for name, point in points.items()}

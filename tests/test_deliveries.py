@@ -95,11 +95,17 @@ def test_a_refresh_forgets_replaced_records_and_a_stop_leaves_the_last_reports(s
     load({1: [film("b", rating_score="8", countries="X", rating_count="4", collect_count="2")]})
     of_b = ("b", 4, 8.0, 2.0)
     first = [("genre", "war", 1, None, 1, 7.0, None), ("year", "1950", 1, None, 1, 7.0, None)]
-    first += [("country", "X", 1, "a", 5, 7.0, None), ("most_rated", "", 1, "a", 5, 7.0, None), ("most_rated", "", 2, *of_b)]
+    first += [
+        ("country", "X", 1, "a", 5, 7.0, None), ("most_rated", "", 1, "a", 5, 7.0, None), ("most_rated", "", 2, *of_b)
+    ]
     with stopping_before_publishing():
         load({2: [film("a", genres="sea", year="1961")]})
     assert_same_rows(refresh.read_reports(spark, output), first)
 
     load({})
-    assert_same_rows(refresh.read_reports(spark, output), [("genre", "sea", 1, None, 1, 7.0, None), ("most_rated", "", 1, *of_b)])
-    assert_same_rows(refresh.read_cleaned(spark, output).select("movie_id", "year_num", "summary"), [("a", 1961, "none")])
+    assert_same_rows(
+        refresh.read_reports(spark, output), [("genre", "sea", 1, None, 1, 7.0, None), ("most_rated", "", 1, *of_b)]
+    )
+    assert_same_rows(
+        refresh.read_cleaned(spark, output).select("movie_id", "year_num", "summary"), [("a", 1961, "none")]
+    )

@@ -98,7 +98,9 @@ def test_every_film_gets_its_most_similar_others(spark):
 
 def test_the_same_summary_is_more_similar_than_one_shared_word(spark):
     summary = " ".join(["lighthouse", *VOCABULARIES["sea"][:4], *VOCABULARIES["war"][:4]])
-    films = [*planted_films(), film("t1", summary=summary), film("t2", summary=summary), film("t0", summary="lighthouse")]
+    films = [
+        *planted_films(), film("t1", summary=summary), film("t2", summary=summary), film("t0", summary="lighthouse")
+    ]
     similar = recommendations.similar_films(frame(spark, films, FILMS), 40).where("movie_id = 't1'")
     ranked = [other for _, _, other, _ in sorted(rows_of(similar))]
     assert ranked[0] == "t2" and "t0" in ranked
@@ -115,13 +117,16 @@ def test_a_rare_word_in_a_films_shorter_record_decides_its_genre_and_theme(spark
     crowd = " ".join(f"filler{number}" for number in range(21_000))
     films = [*planted_films()[:450], *[film(f"crowded{number}", summary=crowd) for number in range(9)]]
     for genre, words in VOCABULARIES.items():
-        teachers = [film(f"{genre}{number}", genres=genre, summary=" ".join([*words, f"{genre}x"])) for number in range(6)]
-        films += [*teachers, film(genre + "?", title="?", summary="the " * 50), film(genre + "?", title="?", summary=f"{genre}x")]
+        teachers = [
+            film(f"{genre}{number}", genres=genre, summary=" ".join([*words, f"{genre}x"])) for number in range(6)
+        ]
+        films += teachers + [film(genre + "?", title="?", summary=summary) for summary in ("the " * 50, f"{genre}x")]
     raw = frame(spark, films, FILMS)
     predicted = dict(rows_of(genres.learn_genres(raw, str(tmp_path)).predictions.select("movie_id", "predicted")))
     mixes = sorted(rows_of(themes.discover_themes(raw, themes=6).labelled_mixes()), key=lambda row: row[2])
     main_words = {movie_id: words for movie_id, _, _, words in mixes}
-    assert all(predicted[genre + "?"] == genre and main_words[genre + "?"].startswith(genre) for genre in VOCABULARIES)
+    for genre in VOCABULARIES:
+        assert predicted[genre + "?"] == genre and main_words[genre + "?"].startswith(genre)
 
 
 def test_a_rare_tag_in_any_of_a_films_records_moves_its_rating(spark, tmp_path):
@@ -129,7 +134,9 @@ def test_a_rare_tag_in_any_of_a_films_records_moves_its_rating(spark, tmp_path):
     films = [film(str(number), rating_score="5", countries=common[number % 40]) for number in range(800)]
     films += [film(f"r{number}", rating_score="9", countries="A/Rare") for number in range(12)]
     films += [film(f"a{number}", rating_score="5", countries="A") for number in range(40)]
-    films += [film(name, rating_score=None, countries=country) for name, country in [("x", "A"), ("y", "A"), ("y", "Rare")]]
+    films += [
+        film(name, rating_score=None, countries=country) for name, country in [("x", "A"), ("y", "A"), ("y", "Rare")]
+    ]
     learned = ratings.learn_ratings(frame(spark, films, FILMS), str(tmp_path))
     predicted = dict(rows_of(learned.predictions.select("movie_id", "predicted")))
     assert predicted["y"] > predicted["x"] + 1

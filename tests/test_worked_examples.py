@@ -43,7 +43,9 @@ def test_subtotals_count_no_film_twice(run):
         film("2", genres="a", countries="X", rating_score="8"),
         film("3", genres="a", countries=" "),
     ]
-    both = [("both", "a", "X", 2, 7.0), ("both", "a", "Y", 1, 6.0), ("both", "b", "X", 1, 6.0), ("both", "b", "Y", 1, 6.0)]
+    both = [
+        ("both", "a", "X", 2, 7.0), ("both", "a", "Y", 1, 6.0), ("both", "b", "X", 1, 6.0), ("both", "b", "Y", 1, 6.0)
+    ]
     genres = [("genre", "a", "*", 2, 7.0), ("genre", "b", "*", 1, 6.0)]
     countries = [("country", "*", "X", 2, 7.0), ("country", "*", "Y", 1, 6.0)]
     assert_same_rows(run("genre_country_totals", films=films), [*both, *genres, *countries, ("all", "*", "*", 2, 7.0)])
@@ -111,7 +113,9 @@ def test_a_words_lift_counts_summaries_without_a_genre_too(run):
 
 
 def test_keywords_come_from_all_records_and_wordless_films_do_not_count(run):
-    films = [film("1", summary="the sea"), film("1", summary="SEA fog bay"), film("2", summary="the"), film("3", summary="!")]
+    films = [
+        film("1", summary="the sea"), film("1", summary="SEA fog bay"), film("2", summary="the"), film("3", summary="!")
+    ]
     of_first = [("1", 1, "sea", 2 * log(2)), ("1", 2, "bay", log(2)), ("1", 3, "fog", log(2)), ("1", 4, "the", 0.0)]
     assert_same_rows(run("film_keywords", films=films), [*of_first, ("2", 1, "the", 0.0)])
 
@@ -125,7 +129,9 @@ def test_a_topic_names_its_sensor_in_any_level_after_the_second(run):
 
 
 def test_a_branch_has_the_traffic_at_and_below_it(run):
-    messages = [message(1, 0, b"12", "a"), message(2, 0, b"1", "a/b"), message(3, 0, b"", "a/b"), message(4, 0, b"1234", "a/")]
+    messages = [
+        message(1, 0, b"12", "a"), message(2, 0, b"1", "a/b"), message(3, 0, b"", "a/b"), message(4, 0, b"1234", "a/")
+    ]
     expected = [("a", 1, 3, 4, 7), ("a/b", 2, 1, 2, 1), ("a/", 2, 1, 1, 4)]
     assert_same_rows(run("topic_tree_traffic", sensor_messages=messages), expected)
 
@@ -140,7 +146,9 @@ def test_reconciliation_counts_identities_on_either_side(run):
 
 
 def test_a_days_top_clients_tie_by_name_and_share_all_its_visits(run):
-    visits = [visit(0, -1, None, "peer"), *[visit(0, 0, "z")] * 9, *[visit(0, DAY - 1, name) for name in ["", *"abcdefghij"]]]
+    visits = [
+        visit(0, -1, None, "peer"), *[visit(0, 0, "z")] * 9, *[visit(0, DAY - 1, name) for name in ["", *"abcdefghij"]]
+    ]
     tied = [(date(2025, 3, 1), position, name, 1, 5.0) for position, name in enumerate(["", *"abcdefgh"], start=2)]
     expected = [(date(2025, 2, 28), 1, "peer", 1, 100.0), (date(2025, 3, 1), 1, "z", 9, 45.0), *tied]
     assert_same_rows(run("daily_top_clients", site_visits=visits), expected)
@@ -150,10 +158,14 @@ def test_retention_counts_calendar_days_since_the_first_visit(run):
     seen = [("x", DAY - 1), ("x", DAY), ("x", DAY + 5), ("y", 0), ("y", 3 * DAY), ("X", DAY)]
     first, second = date(2025, 3, 1), date(2025, 3, 2)
     expected = [(first, 0, 2, 2, 1.0), (first, 1, 1, 2, 0.5), (first, 3, 1, 2, 0.5), (second, 0, 1, 1, 1.0)]
-    assert_same_rows(run("visitor_retention", site_visits=[visit(0, moment, client) for client, moment in seen]), expected)
+    assert_same_rows(
+        run("visitor_retention", site_visits=[visit(0, moment, client) for client, moment in seen]), expected
+    )
 
 
 def test_a_quieter_minute_ends_a_burst(run):
     moments = [59] * 20 + [60] * 25 + [120] * 19 + [185] * 20
     visits = [*[visit(0, moment, "x") for moment in moments], visit(0, 120, "y")]
-    assert_same_rows(run("visit_bursts", site_visits=visits), [("x", at(59), at(60), 45, 25), ("x", at(185), at(185), 20, 20)])
+    assert_same_rows(
+        run("visit_bursts", site_visits=visits), [("x", at(59), at(60), 45, 25), ("x", at(185), at(185), 20, 20)]
+    )
