@@ -46,7 +46,11 @@ CUES = {
 
 _CUE_PATTERNS = [re.compile(rf"\b(?:{pattern})\b") for pattern in CUES.values()]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as has-sidebar or tag-cookies says what an element has or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+# Python refuses to read a number of thousands of digits, and none that long names a character.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,7 +89,7 @@ class TreeReader(HTMLParser):
         self._nodes, self._stack = [Node(0, 0, "")], [_Open("", 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces, self._link_chars, self._text_cues, self._in_link = [], 0, -1, False
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_block()
         return self._nodes
@@ -137,7 +141,8 @@ class TreeReader(HTMLParser):
     def _cues(self, tag: str, given: dict) -> int:
         names = " ".join([tag, *(given.get(name) or "" for name in _NAMING_ATTRIBUTES)]) if given else tag
         if names not in self._cues_of_names:
-            words = "" if tag in ("html", "body") else " ".join(_NAME_WORD.findall(names)).lower()
+            own_names = "" if tag in ("html", "body") else _DESCRIPTIVE_NAME.sub("", names)
+            words = " ".join(_NAME_WORD.findall(own_names)).lower()
             self._cues_of_names[names] = sum(1 << bit for bit, cue in enumerate(_CUE_PATTERNS) if cue.search(words))
         return self._cues_of_names[names]
 

@@ -127,7 +127,7 @@ def _examples(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _fitted(examples: pa.Table, steps: int = 60) -> ContentModel:
+def _fitted(examples: pa.Table, steps: int = 80) -> ContentModel:
     """The gradient of the log likelihood is what the labels count of each potential, less what the marginals expect."""
     names = ("parents", "depths", "kinds", "labels", "features")
     parents, depths, kinds, labels, features = (pc.list_flatten(examples[name]).to_numpy() for name in names)

@@ -17,6 +17,9 @@ PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption li ol p pr
 # A node is a region, a paragraph or a block of text.
 KINDS = 3
 
+# The first of the cues. All higher bits stand for some kind of boilerplate.
+_ARTICLE_CUE = 1
+
 
 class Forest:
     """``parents`` numbers the nodes of all trees together; a root is its own parent."""
@@ -61,45 +64,63 @@ class Pages(Forest):
         self.kinds = np.where(self.is_text, 2, self._has_tag(*PARAGRAPH_TAGS))
 
     def features(self) -> np.ndarray:
-        """A row of feature slots for each node. Every feature is learned separately for each kind of node."""
+        """A row of feature slots for each node. Every feature is learned separately for each kind of node.
+
+        Besides a node's own tag, names and text, they tell where it stands towards its page's core (see ``_cores``).
+        """
         chars, links, blocks = map(self.gathered, (self._chars, self._links, self.is_text))
         linked = np.digitize(links / np.maximum(chars, 1), [0.01, 0.3, 0.6, 0.95])
         size, block_size = _magnitude(chars), _magnitude(chars / np.maximum(blocks, 1))
+        ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
         has_headline = self.gathered(self.is_text & self._has_tag("h1")) > 0
-        core = self._cores(has_headline)
-        holds_core = self.gathered(core == np.arange(len(core))) > 0
-        fork = self.nearest(holds_core)
-        # 0 above the core, 1 inside it, and then by how far above the core a node branches off, before or after it.
-        beside = 2 * np.minimum(self.depths[core] - self.depths[fork], 4) + (np.arange(len(core)) > core)
-        relation = np.where(holds_core, 0, beside)
+        # How strongly the names from the root down to a node speak of boilerplate, and whether one speaks of an
+        # article.
+        doubt = self.inherited((self._cues > _ARTICLE_CUE) * np.where(has_headline & (blocks > 3), 1, 3), np.add)
+        doubted, vouched = np.minimum(doubt, 3), self.inherited(self._cues & _ARTICLE_CUE, np.maximum)
+        region = self.nearest(self.kinds == 0)
+        core = self._cores(region, has_headline, vouched - 2 * doubt)
+
+        # A node that is not above the core leaves the path to it at its fork, by way of its branch.
+        numbers = np.arange(len(core))
+        holds_core = self.gathered(core == numbers) > 0
+        fork, branch = self.nearest(holds_core), self.nearest(~holds_core & holds_core[self.parents])
+        # 0 above the core, 1 inside it, and then by the height of the fork and whether before or after the core.
+        relation = np.where(holds_core, 0, 2 * np.minimum(self.depths[core] - self.depths[fork], 4) + (numbers > core))
         side = np.minimum(relation, 2 + relation % 2)
-        branch = self.nearest(~holds_core & holds_core[self.parents])
         away_cues = self.inherited(np.where(holds_core, 0, self._cues), np.bitwise_or)
+        # In no article element, in that of the core or in another; and whether the core is in one.
         frame = self.nearest(self._has_tag("article") & ~self.is_text)
-        framed = np.where(self.depths[frame] == 0, 0, np.where(holds_core[frame], 1, 2))
-        framed += 3 * (self.depths[frame[core]] > 0)
-        region = self.nearest(self.kinds == 0)
+        framed = (self.depths[frame] > 0) * (2 - holds_core[frame]) + 3 * (self.depths[frame[core]] > 0)
         traits = self._tags, self._classes, self.depths
         like_core = np.all([values[region] == values[core] for values in traits], axis=0)
-        ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
-        titled = has_headline[branch] + 2 * has_headline[fork] + 4 * (self._has_tag("", "html", "body")[fork])
+        # Whether the smallest element with both the core and a headline has the node too, and what comes before it.
+        story = self.nearest(has_headline)[core]
+        in_story = has_headline[story] * (1 + (self.depths[fork] >= self.depths[story]))
+        headlines = np.cumsum(self._has_tag("h1") & (doubt < 3))
+        after_headline = (headlines > headlines[self.roots][self.page]) | has_headline
+
         crossings = [
             (self._tags,),
             (self._tags, side),
             (self._tags, framed),
             (self._tags[self.parents[self.parents]], side),
-            (relation, titled),
+            (doubted, vouched),
+            (doubted, side),
+            (doubted, self._tags),
+            (self._cues > _ARTICLE_CUE, has_headline),
+            (relation, in_story, after_headline),
+            (relation, has_headline[branch], self._has_tag("", "html", "body")[fork]),
             (relation, like_core, self._classes[core] > 0),
-            (side, framed, away_cues > 1, has_headline[branch]),
-            (side, self._cues[fork] & 1, away_cues > 1, has_headline[core]),
+            (side, framed, doubted, has_headline[branch]),
+            (side, vouched[fork], doubted, has_headline[core]),
             (side, linked, linked[branch]),
             (side, linked[region], region == core),
             (side, self._classes[region] > 0, region == core, block_size[region]),
-            (side, self._cues[core] > 1, self._cues[core] & 1, has_headline[core]),
             (side, size),
+            (chars == chars[self.roots][self.page], doubted, linked > 2),
             (linked, block_size),
             (ends_sentence, block_size),
-            *[(self._cues >> bit & 1, holds_core, holds_core & (blocks > 3)) for bit in range(len(CUES))],
+            *[(self._cues >> bit & 1, holds_core) for bit in range(len(CUES))],
             *[(away_cues >> bit & 1, has_headline[branch]) for bit in range(len(CUES))],
         ]
         return np.column_stack([_slots(number, self.kinds, *values) for number, values in enumerate(crossings)])
@@ -107,16 +128,15 @@ class Pages(Forest):
     def _has_tag(self, *tags: str) -> np.ndarray:
         return np.isin(self._tags, _codes(tags))
 
-    def _cores(self, has_headline: np.ndarray) -> np.ndarray:
+    def _cores(self, region: np.ndarray, has_headline: np.ndarray, trust: np.ndarray) -> np.ndarray:
         """For each node, the region of its page with the most running text of its own: a landmark for the features.
 
-        Text counts for less under every name of boilerplate, and for more beside a headline or under an article's name.
+        Text counts for more with the ``trust`` in the names above it, and the closer its region is to a headline.
         """
-        own_text = np.bincount(self.nearest(self.kinds == 0), self._chars - self._links, len(self.parents))
-        doubts = self.inherited((self._cues > 1) * np.where(has_headline, 1, 3), np.add)
+        own_text = np.bincount(region, (self._chars - self._links) * 4.0**trust, len(region))
         above = self.nearest(has_headline)
         closeness = np.where(has_headline[above], np.maximum(3 - (self.depths - self.depths[above]), 0), 0)
-        scores = np.sqrt(own_text) * 2.0 ** (closeness + self.inherited(self._cues & 1, np.maximum) - 2 * doubts)
+        scores = own_text * 4.0**closeness
         return np.lexsort((-scores, self.page))[offsets_of(self.sizes)[:-1]][self.page]
 
 

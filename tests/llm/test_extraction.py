@@ -53,6 +53,7 @@ def model(spark) -> extraction.ContentModel:
         ("<div>a<p><b>b<p>c</b>d</div>e</p>f<hr>g", ["a", "b", "cd", "e", "f", "g"]),
         ('<p hidden>a<p style="display: none">b<p>c<button><div>d</div></button>e', ["ce"]),
         ("<table><tr><td>a<td>b<tr><td><ul><li>c<li>d</table></span></div>e", ["a", "b", "c", "d", "e"]),
+        pytest.param("&#" + "9" * 5000 + ";&#xd800;", ["\ufffd\ufffd"], id="impossible references"),
         ("<![odd]>a < b<![CDATA[x]]><?php y ?>", ["a < b"]),
     ],
 )
