@@ -43,7 +43,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return map_texts(text, lambda texts: pa.array([_simhash(one, shingle_words) for one in texts], pa.int64()), "long")
 
 
-def covering_masks(radius: int) -> list[int]:
+def covering_masks(radius: int, seed: int = 0) -> list[int]:
     """``2^(radius + 1) - 1`` signed 64-bit masks, one of which is zero at any ``radius`` bits that one may choose.
 
     Each bit is given a non-zero vector over GF(2) in ``radius + 1`` dimensions. The mask of a non-zero vector holds its
@@ -52,7 +52,7 @@ def covering_masks(radius: int) -> list[int]:
     if radius < 0:
         raise ValueError("the radius cannot be negative")
     vectors = range(1, 2 << radius)
-    of_bit = np.resize(np.random.default_rng(0).permutation(vectors), BITS)
+    of_bit = np.resize(np.random.default_rng(seed).permutation(vectors), BITS)
     return [_signed(np.bitwise_count(of_bit & vector) % 2 == 1) for vector in vectors]
 
 
@@ -61,24 +61,12 @@ def spanning_links(
 ) -> DataFrame:
     """Edges from a ``node`` to a ``lower`` one that connect the same distinct ``fingerprint`` values as all links do.
 
-    A bucket of more than ``block_size`` is cut into blocks by hash, and every two blocks form a tile, which is searched
-    on its own. So no task holds more than about two blocks of a bucket, and no pair is left out. Tasks return a
+    No task holds more than about two blocks of ``block_size`` of a bucket, and no pair is left out. Tasks return a
     spanning forest of the links they find, never the links themselves.
     """
-    masked = F.array(
-        *[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in covering_masks(max_distance)]
-    )
-    entries = fingerprints.select("fingerprint", F.posexplode(masked).alias("table", "bits"))
-    entries = entries.select("fingerprint", F.xxhash64("table", "bits").alias("bucket"))
     with Workspace() as work:
-        sizes = work.stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        blocks = F.ceil(F.col("size") / block_size)
-        own = F.pmod(F.xxhash64("fingerprint"), blocks)
-        partners = F.filter(F.sequence(F.lit(0), blocks - 1), lambda block: (block != own) | (blocks == 1))
-        placed = join_lookup(entries, sizes, ["bucket"], "size").withColumn("partner", F.explode(partners))
-        tiles = placed.groupBy("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
-        members = tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
-        return stage(members.mapInArrow(partial(_forest, radius=max_distance), "node long, lower long").distinct())
+        tiles = _tiles(fingerprints.select("fingerprint", F.lit(0).alias("bucket")), max_distance, block_size, work)
+        return stage(tiles.mapInArrow(partial(_forest, radius=max_distance), "node long, lower long").distinct())
 
 
 def near_duplicates(
@@ -117,6 +105,30 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
         return join_lookup(rows, stage(firsts.drop("head")), ["fingerprint"], "copies")
 
 
+def _tiles(entries: DataFrame, radius: int, block_size: int, work: Workspace, depth: int = 0) -> DataFrame:
+    """Short lists of ``members``, one of which has any two fingerprints of a ``bucket`` that lie within the radius.
+
+    Each bucket is parted under every mask. A part larger than a block is cut into blocks by hash, and every two blocks
+    form a tile. Where that would make more copies than a new family of masks does, the part is parted by one instead.
+    """
+    masks = covering_masks(radius, seed=depth)
+    visible = [(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))) for mask in masks]
+    entries = entries.withColumn("bucket", F.explode(F.array(*[F.xxhash64("bucket", *bits) for bits in visible])))
+    sizes = work.stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+
+    blocks = F.ceil(F.col("size") / block_size)
+    own, is_crowded = F.pmod(F.xxhash64("fingerprint"), blocks), blocks > len(masks)
+    partners = F.filter(F.sequence(F.lit(0), blocks - 1), lambda block: (block != own) | (blocks == 1))
+    sized = join_lookup(entries, sizes, ["bucket"], "size")
+    placed = sized.where(~is_crowded).withColumn("partner", F.explode(partners))
+    by_tile = placed.groupBy("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
+    tiles = by_tile.agg(F.collect_list("fingerprint").alias("members")).select("members")
+    if sizes.where(is_crowded).isEmpty():
+        return tiles
+    crowded = work.stage(sized.where(is_crowded).drop("size"))
+    return tiles.union(_tiles(crowded, radius, block_size, work, depth + 1))
+
+
 def _signed(bits: np.ndarray) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little", signed=True)
 

@@ -48,10 +48,10 @@ def test_some_mask_hides_every_choice_of_differing_bits(radius):
     assert np.any([differences & mask == 0 for mask in masks], axis=0).all()
 
 
-@pytest.mark.parametrize("block_size", [simhash.BLOCK_SIZE, 5])
-def test_links_connect_what_all_pairs_connect_however_buckets_are_tiled(spark, block_size):
+@pytest.mark.parametrize("block_size", [simhash.BLOCK_SIZE, 1])
+def test_links_connect_what_all_pairs_connect_however_buckets_are_cut(spark, block_size):
     chance, values = random.Random(4), set()
-    for spread, size in (12, 150), (64, 60), (64, 60), (64, 60):
+    for spread, size in (9, 400), (64, 60), (64, 60), (64, 60):
         group = [chance.getrandbits(64)]
         for _ in range(size):
             group.append(
