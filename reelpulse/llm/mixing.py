@@ -28,6 +28,7 @@ from reelpulse.sources.scratch import stage
 Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping[str | None, float]]
 
 NAMED_SOURCES = 100
+MIN_SHARE = 0.5
 MAX_STEPS = 40
 TOLERANCE = 1e-3
 
@@ -73,6 +74,7 @@ def fit_mixture(
     source_weights: Weights | None = None,
     total_tokens: float | None = None,
     max_rate: float = 1.0,
+    min_share: float = MIN_SHARE,
     seed: int = 0,
     max_steps: int = MAX_STEPS,
     tolerance: float = TOLERANCE,
@@ -82,8 +84,9 @@ def fit_mixture(
     A name without a weight gets no tokens, and the weight of a name without tokens goes to the others. Sources that a
     mapping does not name, or beyond the ``NAMED_SOURCES`` largest for a function, are one group with the null source,
     named None. Without ``source_weights`` sources are left free. ``total_tokens`` defaults to what the scarcest domain
-    and source together allow. Steps end once every group is within ``tolerance`` of its target, relative to its size;
-    targets that cannot be met are approached as closely as ``max_steps`` allow.
+    and source together allow, but to at least ``min_share`` of the corpus, lest one tiny source shrink it all. Steps
+    end once every group is within ``tolerance`` of its target, relative to its size. Targets that cannot be met are
+    approached until the totals stop moving, for at most ``max_steps``.
 
     Null and empty texts have no tokens and the rate 0. Repeated rows each count, and are drawn alike.
     """
@@ -100,16 +103,19 @@ def fit_mixture(
     by_domain, domain_limit = _shares(classifier.domains, available[: -len(sources)], domain_weights)
     by_source, source_limit = _shares(sources, available[-len(sources) :], source_weights or {None: 1})
     corpus = available[-len(sources) :].sum()
-    total = corpus * min(1, max_rate * domain_limit * source_limit) if total_tokens is None else total_tokens
+    share = min(1, max(min_share, max_rate * domain_limit * source_limit))
+    total = corpus * share if total_tokens is None else total_tokens
     wanted = total * np.concatenate([by_domain, by_source])
 
     # Residuals are weighed by the inverse overlaps, which makes 1 the right step length whatever the groups' sizes.
     metric = np.linalg.pinv(overlaps, 1e-10, hermitian=True)
     descent = _Descent(min(total / max(corpus, 1), max_rate), max_rate)
     expected = ahead = available * descent.start
-    while len(descent.steps) < max_steps and (abs(expected - wanted) > tolerance * np.maximum(available, 1)).any():
-        descent = replace(descent, steps=(*descent.steps, metric @ (wanted - ahead)))
+    slack, moved = tolerance * np.maximum(available, 1), np.inf
+    while len(descent.steps) < max_steps and (abs(expected - wanted) > slack).any() and (moved > slack / 10).any():
+        descent, before = replace(descent, steps=(*descent.steps, metric @ (wanted - ahead))), expected
         expected, ahead = _summed(members, len(sources), 2 * len(groups), descent.tokens).reshape(2, -1)
+        moved = abs(expected - before)
 
     targets = [Target(*group, *map(float, tokens)) for group, *tokens in zip(groups, available, wanted, expected)]
     return Mixture(_drawn(members, len(sources), descent, seed), targets)

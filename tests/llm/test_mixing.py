@@ -82,6 +82,15 @@ def test_a_target_beyond_reach_takes_all_there_is(spark, classifier):
     assert rows_of(mixture.rates.select("rate").distinct()) == [(1.0,)]
 
 
+def test_one_tiny_source_is_kept_whole_and_does_not_shrink_the_corpus(spark, classifier):
+    docs = documents(spark, [*corpus(200, 6), (999, "law1", "tiny")], SOURCED)
+    mixture = mixing.fit_mixture(docs, classifier, mixing.tempered(1), mixing.tempered(0.8))
+    sources = {target.name: target for target in mixture.targets if target.kind == "source"}
+    assert sources["tiny"].expected == sources["tiny"].available == 1 < sources["tiny"].wanted
+    assert all(target.expected == pytest.approx(target.wanted, abs=30) for target in sources.values())
+    assert sum(target.wanted - target.available / 2 for target in sources.values()) == pytest.approx(0, abs=1e-6)
+
+
 def test_empty_tables(spark):
     unlabelled = domains.train(documents(spark, []), frame(spark, [], LABELS))
     docs = documents(spark, [], SOURCED)
