@@ -1,4 +1,6 @@
-WITH raw AS ({{catalog_upsert}}),
+WITH raw AS (
+    SELECT * FROM ({{source_versions}}) QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_id DESC) = 1
+),
 rated AS ({{rated}}),
 entries AS (
     SELECT
