@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from reelpulse.session import setting
+
 
 class SharedPath:
     """A file or folder on the cluster's storage, reached with the session's Hadoop settings."""
@@ -88,3 +91,9 @@ class OwnFolder(SharedPath):
         """Create the folder now and remove it when the application ends."""
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark lists each folder in a task of its own, which for a single file costs far more than the listing."""
+    tasks = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

@@ -7,19 +7,17 @@ once it has a ``_SUCCESS`` file and must not change afterwards, so a job that ha
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources.csv_files import DIALECT
-from reelpulse.sources.files import OwnFolder, SharedPath
+from reelpulse.sources.files import OwnFolder, SharedPath, one_listing_task_per_core
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import empty_table, spread
 
 _UNFIT = "_unfit_record"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
@@ -47,7 +45,7 @@ class Deliveries:
         self._spark, self._folders = spark, [inbox] if is_drop else self.drops
         self.files = empty_table(spark, "file_id bigint, folder string")
         if self._folders:
-            with _one_listing_task_per_core(spark):
+            with one_listing_task_per_core(spark):
                 listed = spark.read.format("binaryFile").load(self._folders, recursiveFileLookup=True)
             file_id = F.regexp_extract("folder", r"/file_id=(-?\d+)$", 1).try_cast("bigint")
             refusal = F.raise_error(F.concat(F.lit("a delivery must lie in a subfolder file_id=<id>: "), "folder"))
@@ -59,7 +57,7 @@ class Deliveries:
         if not self._folders:
             return empty_table(self._spark, f"{schema}, file_id bigint, fits boolean")
         reader = self._spark.read.options(**DIALECT, columnNameOfCorruptRecord=_UNFIT, columnPruning="false")
-        with _one_listing_task_per_core(self._spark):
+        with one_listing_task_per_core(self._spark):
             scan = reader.schema(f"{schema}, {_UNFIT} string").csv(self._folders, recursiveFileLookup=True)
         numbered = scan.select("*", _folder()).join(self.files if files is None else files, "folder")
         return numbered.withColumn("fits", F.isnull(_UNFIT)).drop("folder", _UNFIT)
@@ -77,14 +75,3 @@ def _is_complete(spark: SparkSession, drop: str) -> bool:
     if file and "/file_id=" not in file:
         raise ValueError(f"a delivery must lie in a subfolder file_id=<id>: {file}")
     return False
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark lists each subfolder in a task of its own, which for a single file costs far more than the listing."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelpulse.sources.files import OwnFolder, SharedPath
+from reelpulse.sources.files import OwnFolder, SharedPath, one_listing_task_per_core
 from reelpulse.sources.tables import empty_table
 
 # Stored rows are rewritten with the changes that came after them once those are a quarter of their size.
@@ -114,7 +114,8 @@ class SnapshotTable:
 
     def _scan(self, partitions: Iterable[Folders], schema: StructType) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folders in partitions for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
+        with one_listing_task_per_core(self._spark):
+            return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
     def _write(self, rows: DataFrame) -> dict[str, Folders]:
         folder = OwnFolder(self._spark, self._path, f"v{self._version.number + 1}")

@@ -83,16 +83,6 @@ def visit(arrival: int, seconds: float, forwarded: str | None, peer: str = "192.
     return arrival, at(seconds), forwarded, peer
 
 
-@contextmanager
-def setting(spark, name: str, value: str):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def stopping_before_publishing():
     """The job inside stops at the worst moment: its data is written, but not yet marked as finished."""

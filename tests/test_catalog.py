@@ -10,9 +10,10 @@ import pytest
 from reelpulse.catalog import jobs, records, reports, words
 from reelpulse.functions.words import Alphabet
 from reelpulse.operators import profiling
+from reelpulse.session import setting
 from reelpulse.sources.tables import FILM_COLUMNS, FILMS
 from tests import awkward_rows
-from tests.support import assert_same_rows, csv_text, film, frame, rows_of, setting
+from tests.support import assert_same_rows, csv_text, film, frame, rows_of
 
 WORKED = [
     ("1", "Alpha", None, "1994", "9.0", "2000", "100", "Drama/Crime", "US/UK", "Ann", "Hope: hope?"),

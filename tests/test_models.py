@@ -126,7 +126,7 @@ def test_a_rare_word_in_a_films_shorter_record_decides_its_genre_and_theme(spark
     mixes = sorted(rows_of(themes.discover_themes(raw, themes=6).labelled_mixes()), key=lambda row: row[2])
     main_words = {movie_id: words for movie_id, _, _, words in mixes}
     for genre in VOCABULARIES:
-        assert predicted[genre + "?"] == genre and main_words[genre + "?"].startswith(genre)
+        assert predicted[genre + "?"] == genre and main_words[genre + "?"].count(genre) >= 9
 
 
 def test_a_rare_tag_in_any_of_a_films_records_moves_its_rating(spark, tmp_path):

@@ -18,8 +18,9 @@ from reelpulse.operators.correlation import correlations
 from reelpulse.operators.joins import join_lookup
 from reelpulse.operators.similarity import most_similar
 from reelpulse.operators.sketches import frequent_items
+from reelpulse.session import setting
 from reelpulse.sources.scratch import Workspace
-from tests.support import assert_same_rows, frame, rows_of, setting
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def teams_of(spark, teams: list[list[str] | None]):

@@ -19,7 +19,8 @@ from reelpulse.operators.rolling import trailing_stats
 from reelpulse.operators.runs import collapse_runs
 from reelpulse.operators.sorting import Descending
 from reelpulse.operators.spans import as_spans, merge_spans, pauses
-from tests.support import assert_same_rows, at, frame, rows_of, setting
+from reelpulse.session import setting
+from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "key string, step bigint, value bigint"
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.instants import utc_date
+from reelpulse.session import setting
 from reelpulse.sources import snapshots
 from reelpulse.sources.csv_files import read_csv
 from reelpulse.sources.loads import consecutive_loads
 from reelpulse.sources.scratch import Workspace, shared_folder, stage
 from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import spread
-from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, setting
+from tests.support import arrow_table, assert_same_rows, at, frame, rows_of
 
 DAY = 86_400
 
