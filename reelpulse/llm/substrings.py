@@ -71,7 +71,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shortest: int =
             passages = survivors
             if passages.isEmpty():
                 break
-        covered = _later_windows(passages, min_words, work).join(passages, ["doc_id", "passage"])
+        origins = passages.select("doc_id", "passage", "digest", "start").distinct()
+        covered = _later_windows(passages, min_words, work).join(origins, ["doc_id", "passage"])
         start, end = F.col("start") + F.col("position"), F.col("start") + F.col("last") + min_words
         spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
         by_document = covered.groupBy(F.struct("doc_id", "digest").alias("key")).agg(spans.alias("spans"))

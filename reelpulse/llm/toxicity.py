@@ -5,7 +5,7 @@ each labelled sentence with an identity term is paired with copies in which the
 score within a pair is penalised (counterfactual logit pairing; Garg et al., 2019).
 
 The model is a sparse logistic regression on the words and word stems that a text contains. Their weights are never
-negative, so no choice of harmless words can make up for an insult.
+negative, so no choice of harmless words can make up for an insult; only the logarithm of the length may lower a score.
 """
 
 from __future__ import annotations
@@ -45,11 +45,12 @@ IDENTITY_TERMS = (
 )
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
-MODEL_TERMS = 2_000
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
+# A weight costs this much over the square of its term's lean. Below the least lean, that is more than it could gain.
 _SPARSITY = 10.0
+_MIN_LEAN = 2.5
 _RIDGE = 0.1
 _FILTER_BITS = 20
 
@@ -79,13 +80,12 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    model_terms: int = MODEL_TERMS,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit a model to a sample of at most ``max_rows`` documents, which ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Spark counts every term of the sample, and the ``model_terms`` that lean most towards toxic texts get a weight. Only
+    Spark counts every term of the sample, and all that lean significantly towards toxic texts get a weight. Only
     their occurrences leave the executors. ``pairing`` weighs the squared change of a sentence's log odds under a swap
     against the loss of one document; 0 gives a plain classifier. Null labels are ignored, an id with both labels is
     toxic, and without any toxic example the model rejects nothing.
@@ -93,15 +93,15 @@ def train(
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     with Workspace() as work:
         sample = work.stage(labelled_sample(docs, marked, max_rows))
-        telling = _telling_terms(sample, model_terms).toArrow().sort_by("term")
+        telling = _telling_terms(sample).toArrow().sort_by("term")
         vocabulary = _Vocabulary(telling["term"].to_pylist())
         found = map_texts("text", vocabulary.listed, "terms array<int>, n_words long")
         examples = sample.select("doc_id", "label", found.alias("found")).select("doc_id", "label", "found.*")
         swap = partial(_swap_effects, vocabulary=vocabulary, identity_terms=identity_terms)
         effects = sample.select("text").mapInArrow(swap, "lost array<int>, gained array<int>, weight double")
         pairs = effects.groupBy("lost", "gained").agg(F.round(F.sum("weight"), 6).alias("weight"))
-        pairs = pairs.orderBy(F.desc("weight"), "lost", "gained").limit(max_rows)
-        fitted = _fit(examples.toArrow().sort_by("doc_id"), pairs.toArrow(), telling["lean"].to_numpy(), pairing)
+        pairs = pairs.withColumn("order", F.xxhash64("lost", F.size("lost"), "gained")).toArrow().sort_by("order")
+        fitted = _fit(examples.toArrow().sort_by("doc_id"), pairs, telling["lean"].to_numpy(), pairing)
     return ToxicityModel(telling["term"].to_pylist(), *fitted)
 
 
@@ -166,15 +166,14 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms, "texts": np.bincount(places), "toxic": toxic})
 
 
-def _telling_terms(sample: DataFrame, model_terms: int) -> DataFrame:
-    """The terms with the greatest ``lean``: by how many standard deviations their toxic texts exceed chance."""
+def _telling_terms(sample: DataFrame) -> DataFrame:
+    """The terms with a significant ``lean``: by how many standard deviations their toxic texts exceed chance."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (toxic + 0.5) / (total + 1)
     counts = sample.select("text", "label").mapInArrow(_count_terms, "term long, texts long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(rate * (1 - rate) * (F.col("texts") + 2))
-    leaning = counts.select("term", lean.alias("lean")).where(F.col("lean") > 0)
-    return leaning.orderBy(F.desc("lean"), "term").limit(model_terms)
+    return counts.select("term", lean.alias("lean")).where(F.col("lean") >= _MIN_LEAN)
 
 
 def _swap_effects(
