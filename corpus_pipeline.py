@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables, from which the
 classifiers learn. All but the last return the columns they were given. Null and empty texts pass the filters as empty
-ones, of which near-dedup keeps one, and leave at the mixing stage, since they have no tokens to contribute.
+ones, of which near-dedup keeps one, and leave at the mixing stage, since they have no tokens to contribute. Of repeated
+rows near-dedup keeps one. Other nulls and extra columns pass through, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
