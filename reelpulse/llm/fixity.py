@@ -21,6 +21,7 @@ from reelpulse.sources.scratch import freeing_shuffles, stage
 RANGE_BYTES = (1 << 16, 1 << 21, 1 << 26)
 
 _NODES = "archive string, offset long, length long, digest binary"
+_SIDES = ("trusted", "replica")
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,13 @@ def mismatches(trusted: MerkleTree, replica: MerkleTree) -> Iterator[DataFrame]:
 
 
 def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
-    """One row for each record that the replica does not hold byte for byte at the trusted offset.
+    """Where the replica does not hold the trusted records byte for byte at their offsets.
 
-    Returns ``archive``, ``record_id``, ``target_uri``, the ``finding``, and ``offset``, ``length`` and ``sha256`` on
-    either side. A record is ``altered``, intact but ``moved``, ``missing`` from the replica, or ``unexpected`` there.
-    Records are paired by their ids, and in file order where ids repeat or are unreadable.
+    Returns ``archive``, ``record_id``, ``target_uri``, the ``finding``, ``offset``, ``length`` and ``sha256`` on either
+    side, and the number of ``records``. A record is ``altered``, ``missing`` from the replica, ``unexpected`` there, or
+    intact but ``moved``. One lost byte moves all that follows, so records that moved together are one finding, under
+    the first of them and with the length of all. Records are paired by their ids, and in file order where ids repeat or
+    are unreadable.
     """
     *_, ranges = mismatches(trusted, replica)
     ours, theirs = trusted.children(0, ranges), replica.children(0, ranges)
@@ -108,14 +111,15 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
         .when(F.expr("trusted.sha256 = replica.sha256 AND trusted.length = replica.length"), "moved")
         .otherwise("altered")
     )
-    sides = [(side, name) for side in ("trusted", "replica") for name in ("offset", "length", "sha256")]
-    return paired.select(
+    sides = [(side, name) for side in _SIDES for name in ("offset", "length", "sha256")]
+    findings = paired.select(
         "identity.archive",
         "identity.record_id",
         F.coalesce("trusted.target_uri", "replica.target_uri").alias("target_uri"),
         finding.alias("finding"),
         *[F.col(side)[name].alias(f"{side}_{name}") for side, name in sides],
     )
+    return _with_moves_joined(findings)
 
 
 def _unmatched(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
@@ -123,3 +127,15 @@ def _unmatched(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
     repeat = F.row_number().over(Window.partitionBy("archive", "record_id").orderBy("offset")).alias("repeat")
     details = F.struct("target_uri", "offset", "length", F.lower(F.hex("digest")).alias("sha256"))
     return strays.select(F.struct("archive", "record_id", repeat).alias("identity"), details.alias(side))
+
+
+def _with_moves_joined(findings: DataFrame) -> DataFrame:
+    """Moved records are one stretch if on both sides they start where the moved bytes before them end."""
+    is_moved, in_order = F.col("finding") == "moved", Window.partitionBy("archive").orderBy("trusted_offset")
+    moved_before = F.sum(F.when(is_moved, F.col("trusted_length"))).over(in_order) - F.col("trusted_length")
+    origins = [F.col(f"{side}_offset") - F.when(is_moved, moved_before).otherwise(0) for side in _SIDES]
+    stretch = Window.partitionBy("archive", "finding", "origins")
+    totals = {f"{side}_length": F.sum(f"{side}_length").over(stretch) for side in _SIDES}
+    totals |= {"records": F.count("*").over(stretch), "place": F.row_number().over(stretch.orderBy("trusted_offset"))}
+    joined = findings.withColumn("origins", F.array(*origins)).withColumns(totals)
+    return joined.where(F.col("place") == 1).drop("origins", "place")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm import warc
 from reelpulse.llm.fixity import MerkleTree, audit, mismatches
+from reelpulse.session import setting
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, rows_of, setting
+from tests.support import assert_same_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 RANGES = (2_000, 16_000)
@@ -102,7 +103,7 @@ def test_lost_added_cut_and_shifted_records_and_a_lost_file(spark, sound, tmp_pa
     files[1].write_bytes(contents[1] + contents[1][: starts[1][1]])
     files[2].write_bytes(contents[2][:-1])
     files[3].unlink()
-    expected = [("u97", "missing"), ("u98", "moved"), ("u99", "moved"), ("u100", "unexpected"), ("u299", "altered")]
+    expected = [("u97", "missing"), ("u98", "moved"), ("u100", "unexpected"), ("u299", "altered")]
     expected += [(f"u{number}", "missing") for number in range(300, 400)]
     assert_same_rows(audit(sound[1], tree_of(spark, folder)).select("target_uri", "finding"), expected)
 
@@ -112,8 +113,10 @@ def test_losing_the_first_record_or_gaining_a_stray_version_line_is_told_for_wha
     first, second = file_of(folder, 0), file_of(folder, 1)
     first.write_bytes(first.read_bytes()[parsed(first.read_bytes())[1][0] :])
     second.write_bytes(second.read_bytes() + warc.RECORD_START.encode())
-    findings = audit(sound[1], tree_of(spark, folder)).groupBy("archive", "finding").count()
-    assert_same_rows(findings, [("0", "missing", 1), ("0", "moved", 99), ("1", "altered", 1)])
+    findings = audit(sound[1], tree_of(spark, folder))
+    expected = [("u0", "missing", 1), ("u1", "moved", 99), ("u199", "altered", 1)]
+    assert_same_rows(findings.select("target_uri", "finding", "records"), expected)
+    assert findings.where("finding = 'moved'").first().replica_length == first.stat().st_size
 
 
 def test_empty_collections_agree_and_unlike_trees_are_refused(spark, sound, tmp_path):
