@@ -66,14 +66,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(spread(read(spark, data_dir, "documents")))
+    return packing.pack(token_pieces(spread(read(spark, data_dir, "documents"))).drop("ids"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The places of the documents' pieces, with a checksum for their ids. The folder defaults to ``TOKENIZER_DIR``."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with their ``ids`` and a checksum of those. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT, word_wise=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
