@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import queries, simhash, substrings, toxicity
+from reelpulse.llm import packing, queries, simhash, substrings, toxicity
 from reelpulse.sources.scratch import Workspace, stage
 from reelpulse.sources.tables import spread
 
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return queries.packing_layout(spread(docs))
+    """Every piece of every document with its token ids and its place, from which ``packing.sequences`` joins them."""
+    return packing.pack(queries.token_pieces(spread(docs)))
 
 
 STAGES = [
