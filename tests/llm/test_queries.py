@@ -81,7 +81,9 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     }
     hot_shares = [sum(row.source == "hot" for row in rows.values()) / len(rows) for rows in (cut, mixed)]
     assert cut.keys() == distinct.keys() > mixed.keys() and hot_shares[1] < hot_shares[0] - 0.03
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == mixed.keys()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {row.doc_id for row in packed} == mixed.keys()
+    assert all(len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32 for row in packed)
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
