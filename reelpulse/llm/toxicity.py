@@ -48,7 +48,7 @@ MAX_TRAINING_ROWS = 20_000
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
-# A weight costs this much over the square of its term's lean. Below the least lean, that is more than it could gain.
+# A weight costs this much over the square of its term's lean. Terms below the least lean would not earn that.
 _SPARSITY = 10.0
 _MIN_LEAN = 2.5
 _RIDGE = 0.1
