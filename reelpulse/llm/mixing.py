@@ -62,9 +62,10 @@ class Mixture:
         return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
-def tempered(exponent: float) -> Weights:
-    """Weights that are a power of the tokens at hand: 1 leaves the mix as it is, and 0 makes it even."""
-    return lambda available: {name: tokens**exponent for name, tokens in available.items()}
+def tempered(exponent: float, factors: Mapping[str, float] | None = None) -> Weights:
+    """Weights that are a power of the tokens at hand, times any ``factors``. 1 leaves the mix as it is; 0 evens it."""
+    factors = factors or {}
+    return lambda available: {name: factors.get(name, 1) * tokens**exponent for name, tokens in available.items()}
 
 
 def fit_mixture(
@@ -88,7 +89,8 @@ def fit_mixture(
     end once every group is within ``tolerance`` of its target, relative to its size. Targets that cannot be met are
     approached until the totals stop moving, for at most ``max_steps``.
 
-    Null and empty texts have no tokens and the rate 0. Repeated rows each count, and are drawn alike.
+    ``docs`` needs a ``source``. Null and empty texts have no tokens and the rate 0. Repeated rows each count, and are
+    drawn alike.
     """
     classified = docs.select(_key(), classifier.classify("text").alias("classified"))
     members = stage(classified.select("key", "classified.*"))

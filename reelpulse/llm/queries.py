@@ -15,6 +15,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 # Domains and sources are weighted by this power of their tokens, which shifts the mix towards the smaller ones.
 MIXING_EXPONENT = 0.8
+# The domain of poor text in any language, whose weight is then cut to this part.
+LOW_QUALITY, LOW_QUALITY_WEIGHT = "low quality", 0.5
 VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEIGHBOURS = 20
@@ -110,16 +112,16 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tempered_mixture(docs: DataFrame, data_dir: str) -> mixing.Mixture:
-    """Rates that even out both the sources and the domains of ``docs`` without repeating any document.
+    """Rates that even out the sources and languages of ``docs`` and thin out poor text, repeating no document.
 
     Domains are learned from the folder's labelled documents: good text in each language, and poor text in any.
     """
     labelled = read(docs.sparkSession, data_dir, "documents")
     grades = read(docs.sparkSession, data_dir, "labels").select("doc_id", "quality")
-    domain = F.when(F.col("quality") == 0, "low quality").when(F.col("quality") == 1, F.col("lang"))
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     labels = labelled.select("doc_id", "lang").distinct().join(grades, "doc_id").withColumn("domain", domain)
-    weights = mixing.tempered(MIXING_EXPONENT)
-    return mixing.fit_mixture(docs, domains.train(labelled, labels), weights, weights)
+    domain_weights = mixing.tempered(MIXING_EXPONENT, {LOW_QUALITY: LOW_QUALITY_WEIGHT})
+    return mixing.fit_mixture(docs, domains.train(labelled, labels), domain_weights, mixing.tempered(MIXING_EXPONENT))
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
