@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -25,6 +26,10 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PORTION_BYTES = 8 << 20
 _PORTION_ROWS = 1 << 16
 _PROBE = "One  word,\tanother\n\nand  12 more. "
+# A plain word is made of the letters of Latin-1, and may end with one of these signs.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_SIGNS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_SIGNS}]?)")
 
 
 def cut_pieces(
@@ -73,11 +78,22 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the first words it meets, among which are the frequent ones."""
+    """Remembers the ids of the first words it meets, among which are the frequent ones.
+
+    Most of a tokenizer's time goes into normalising and splitting. If for plain words those steps turn out to respell
+    each letter by itself and to split off the sign, such words are respelled here and go straight to its model.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        self._sign_ids = {sign: self._full_ids(sign) for sign in ("", *_SIGNS)}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = _LETTERS, _LETTERS[::-1], "Word", *_LETTERS, *added
+        probes = [word + sign for word in words for sign in self._sign_ids]
+        self._has_shortcut = all(self._quick_ids(word) == self._full_ids(word) for word in probes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
@@ -96,6 +112,24 @@ class _WordEncoder(_TextEncoder):
         self._words, self._ids = words[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
         return ids.take(places)
 
+    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
+        ids_of = self._quick_ids if self._has_shortcut else self._full_ids
+        return pa.array([ids_of(word.decode(errors="replace")) for word in as_bytes(texts)], self._ids.type)
+
+    def _quick_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._full_ids(word)
+        letters, sign = plain.groups()
+        return [token.id for token in self._model.tokenize(letters.translate(self._spellings))] + self._sign_ids[sign]
+
+    def _full_ids(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _spelling(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     whole, *words = [tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split())]
