@@ -51,6 +51,8 @@ _SENTENCE_END = re.compile(rb"[.!?\n]+")
 # A weight costs this much over the square of its term's lean. Terms below the least lean would not earn that.
 _SPARSITY = 10.0
 _MIN_LEAN = 2.5
+# In a large sample even common words lean a little, so a term must also raise the odds of a text being toxic this much.
+_MIN_ODDS_RATIO = 4.0
 _RIDGE = 0.1
 _FILTER_BITS = 20
 
@@ -85,7 +87,7 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to a sample of at most ``max_rows`` documents, which ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Spark counts every term of the sample, and all that lean significantly towards toxic texts get a weight. Only
+    Spark counts every term of the sample, and all that lean clearly towards toxic texts get a weight. Only
     their occurrences leave the executors. ``pairing`` weighs the squared change of a sentence's log odds under a swap
     against the loss of one document; 0 gives a plain classifier. Null labels are ignored, an id with both labels is
     toxic, and without any toxic example the model rejects nothing.
@@ -173,7 +175,8 @@ def _telling_terms(sample: DataFrame) -> DataFrame:
     counts = sample.select("text", "label").mapInArrow(_count_terms, "term long, texts long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt(rate * (1 - rate) * (F.col("texts") + 2))
-    return counts.select("term", lean.alias("lean")).where(F.col("lean") >= _MIN_LEAN)
+    is_strong = F.col("toxic") * (1 - rate) >= (F.col("texts") - F.col("toxic")) * rate * _MIN_ODDS_RATIO
+    return counts.where(is_strong & (lean >= _MIN_LEAN)).select("term", lean.alias("lean"))
 
 
 def _swap_effects(
