@@ -4,41 +4,47 @@ A document's tokens count towards every domain in proportion to a classifier's p
 source. Each document gets a rate, the expected number of its copies, such that the expected tokens of all these groups
 match their targets. The rates solve that least-squares problem by accelerated projected gradient descent.
 
+Residuals are weighed by the inverse of the groups' overlaps, which makes 1 the right step length whatever their sizes.
+Since sources do not overlap, such a step has two parts: each source shifts all its rates by its own shortfall, and one
+vector over the domains tilts them within every source. Only that vector is solved for centrally. The sources stay in a
+table, so there may be any number of them.
+
 Each step is one scan in which tasks add up their documents' expected tokens. No rates are stored between steps: a
-document's rate follows from its memberships and the short list of steps so far, which any task can replay.
+document's rate follows from its posterior and the short lists of shifts and tilts so far, which any task can replay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.batches import as_matrix
+from reelpulse.llm.batches import as_matrix, matrix_rows
 from reelpulse.llm.domains import DomainClassifier
 from reelpulse.llm.rows import document_key, uniform
-from reelpulse.sources.scratch import stage
+from reelpulse.operators.joins import join_lookup
+from reelpulse.sources.scratch import Workspace, stage
 
-# Weights by name, or a function that makes them from the tokens that each name has. They need not add up to 1.
-Weights = Mapping[str | None, float] | Callable[[Mapping[str | None, float]], Mapping[str | None, float]]
+# Weights by name, or a function that makes one from a name and its tokens. They need not add up to 1.
+Weights = Mapping[str | None, float] | Callable[[str | None, float], float]
 
-NAMED_SOURCES = 100
 MIN_SHARE = 0.5
 MAX_STEPS = 40
 TOLERANCE = 1e-3
 
+# Posteriors that vary less than this within the sources give no handle on the domains.
+_LEAST_VARIANCE = 1e-10
+
 
 @dataclass(frozen=True)
 class Target:
-    """The tokens that a domain or source has, should have, and is expected to have under the fitted rates."""
+    """The tokens that a domain has, should have, and is expected to have under the fitted rates."""
 
-    kind: str
-    name: str | None
+    name: str
     available: float
     wanted: float
     expected: float
@@ -46,14 +52,16 @@ class Target:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rates`` of all rows, and how well they meet the ``targets``.
+    """The ``rates`` of all rows, and how well they meet the targets of the ``domains`` and the ``sources``.
 
     ``rates`` has ``doc_id``, ``source``, ``n_tokens``, ``posterior``, ``rate``, a ``key`` for joining, and ``copies``:
-    the rate rounded up or down by a draw that the document and the seed decide.
+    the rate rounded up or down by a draw that the document and the seed decide. ``sources`` has a row per source, with
+    the fields of a ``Target``.
     """
 
     rates: DataFrame
-    targets: list[Target]
+    domains: list[Target]
+    sources: DataFrame
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row of the documents that the mixture was fitted to, as often as it was drawn."""
@@ -65,7 +73,7 @@ class Mixture:
 def tempered(exponent: float, factors: Mapping[str, float] | None = None) -> Weights:
     """Weights that are a power of the tokens at hand, times any ``factors``. 1 leaves the mix as it is; 0 evens it."""
     factors = factors or {}
-    return lambda available: {name: factors.get(name, 1) * tokens**exponent for name, tokens in available.items()}
+    return lambda name, tokens: factors.get(name, 1) * tokens**exponent
 
 
 def fit_mixture(
@@ -82,119 +90,200 @@ def fit_mixture(
 ) -> Mixture:
     """Rates from 0 to ``max_rate`` that share ``total_tokens`` among domains, and among sources, by their weights.
 
-    A name without a weight gets no tokens, and the weight of a name without tokens goes to the others. Sources that a
-    mapping does not name, or beyond the ``NAMED_SOURCES`` largest for a function, are one group with the null source,
-    named None. Without ``source_weights`` sources are left free. ``total_tokens`` defaults to what the scarcest domain
-    and source together allow, but to at least ``min_share`` of the corpus, lest one tiny source shrink it all. Steps
-    end once every group is within ``tolerance`` of its target, relative to its size. Targets that cannot be met are
+    A name without a weight gets no tokens, and the weight of a name without tokens goes to the others. A function gives
+    every source a target of its own. Sources that a mapping does not name are one group with the null source, named
+    None. Without ``source_weights`` sources are left free. ``total_tokens`` defaults to what the scarcest domain and
+    source together allow, but to at least ``min_share`` of the corpus, lest one tiny source shrink it all. Steps end
+    once every group is within ``tolerance`` of its target, relative to its size. Targets that cannot be met are
     approached until the totals stop moving, for at most ``max_steps``.
 
     ``docs`` needs a ``source``. Null and empty texts have no tokens and the rate 0. Repeated rows each count, and are
     drawn alike.
     """
+    names, width = classifier.domains, len(classifier.domains)
     classified = docs.select(_key(), classifier.classify("text").alias("classified"))
-    members = stage(classified.select("key", "classified.*"))
-    sources = [*_named_sources(members, source_weights), None]
-    in_source = F.nullif(F.array_position(F.lit(sources).cast("array<string>"), F.col("key.source")), F.lit(0))
-    members = members.withColumn("source_number", F.coalesce(in_source, F.lit(len(sources))) - 1)
-    groups = [*(("domain", name) for name in classifier.domains), *(("source", name) for name in sources)]
-
-    overlaps = _summed(members, len(sources), len(groups) ** 2, lambda tokens, shares: (shares.T * tokens) @ shares)
-    overlaps = overlaps.reshape(len(groups), len(groups))
-    available = overlaps[:, -len(sources) :].sum(axis=1)
-    by_domain, domain_limit = _shares(classifier.domains, available[: -len(sources)], domain_weights)
-    by_source, source_limit = _shares(sources, available[-len(sources) :], source_weights or {None: 1})
-    corpus = available[-len(sources) :].sum()
-    share = min(1, max(min_share, max_rate * domain_limit * source_limit))
-    total = corpus * share if total_tokens is None else total_tokens
-    wanted = total * np.concatenate([by_domain, by_source])
-
-    # Residuals are weighed by the inverse overlaps, which makes 1 the right step length whatever the groups' sizes.
-    metric = np.linalg.pinv(overlaps, 1e-10, hermitian=True)
-    descent = _Descent(min(total / max(corpus, 1), max_rate), max_rate)
-    expected = ahead = available * descent.start
-    slack, moved = tolerance * np.maximum(available, 1), np.inf
-    while len(descent.steps) < max_steps and (abs(expected - wanted) > slack).any() and (moved > slack / 10).any():
-        descent, before = replace(descent, steps=(*descent.steps, metric @ (wanted - ahead))), expected
-        expected, ahead = _summed(members, len(sources), 2 * len(groups), descent.tokens).reshape(2, -1)
-        moved = abs(expected - before)
-
-    targets = [Target(*group, *map(float, tokens)) for group, *tokens in zip(groups, available, wanted, expected)]
-    return Mixture(_drawn(members, len(sources), descent, seed), targets)
+    members = stage(classified.select("key", "classified.*")).withColumn("group", _source_group(source_weights))
+    with Workspace() as work:
+        sources = work.stage(_weighed_sources(members, width, source_weights or {None: 1}))
+        available = np.array(sources.agg(_vector_sum("mix", width, F.col("available"))).first()[0])
+        by_domain, domain_limit = _domain_shares(names, available, domain_weights)
+        by_source, source_limit = _source_shares(sources)
+        share = min(1, max(min_share, max_rate * domain_limit * source_limit))
+        total = float(available.sum() * share if total_tokens is None else total_tokens)
+        wanted = total * by_domain
+
+        descent = _Descent(min(total / max(float(available.sum()), 1), max_rate), max_rate)
+        sources = _at_start(sources.withColumn("wanted", total * by_source), descent.start)
+        metric, sizes, before = _inverse_spread(_with_sources(members, sources), available), available.clip(1), np.inf
+        while True:
+            expected, once_shifted, missed, moved = _progress(sources, width)
+            missed, moved = max(missed, *abs(expected - wanted) / sizes), max(moved, *abs(expected - before) / sizes)
+            if len(descent.tilts) >= max_steps or missed <= tolerance or moved <= tolerance / 10:
+                break
+            descent, before = replace(descent, tilts=(*descent.tilts, metric @ (wanted - once_shifted))), expected
+            earlier, sources = sources, work.stage(_stepped(members, sources, descent, width))
+            work.free(earlier)
+
+        targets = [Target(name, *map(float, tokens)) for name, *tokens in zip(names, available, wanted, expected)]
+        reached = sources.select("group.name", "available", "wanted", _total("expected").alias("expected"))
+        return Mixture(stage(_drawn(_with_sources(members, sources), descent, seed)), targets, stage(reached))
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The course of the descent. A step moves a document's rate by its memberships times the step's vector."""
+    """The course of the descent, but for the ``shifts``, which each document takes from its source."""
 
     start: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
-
-    def rates(self, shares: np.ndarray) -> np.ndarray:
-        """Two rows: the documents' current rates, and the point ahead of them at which the next gradient is taken."""
-        rates = ahead = np.full(len(shares), self.start)
-        for number, step in enumerate(self.steps):
-            projected = np.clip(ahead + shares @ step, 0, self.max_rate)
+    tilts: tuple[np.ndarray, ...] = ()
+
+    def rates(self, posteriors: pa.Array, mixes: pa.Array, shifts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The documents' current rates, and the point ahead of them at which the next gradient is taken."""
+        leanings = as_matrix(posteriors) - as_matrix(mixes)
+        rates = ahead = np.full(len(leanings), float(self.start))
+        for number, (shift, tilt) in enumerate(zip(as_matrix(shifts).T, self.tilts)):
+            projected = np.clip(ahead + shift + leanings @ tilt, 0, self.max_rate)
             rates, ahead = projected, projected + number / (number + 3) * (projected - rates)
-        return np.stack([rates, ahead])
+        return rates, ahead
 
-    def tokens(self, tokens: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """The expected tokens of each group under both rows of ``rates``."""
-        return (self.rates(shares) * tokens) @ shares
+    def tokens(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each source in a batch, its tokens by domain and last in total, under both results of ``rates``."""
+        for rows in batches:
+            rows = rows.sort_by("number")
+            numbers, firsts = np.unique(rows["number"].to_numpy(), return_index=True)
+            shares = np.column_stack([as_matrix(rows["posterior"]), np.ones(rows.num_rows)])
+            tokens = shares * rows["n_tokens"].to_numpy()[:, None]
+            both = self.rates(rows["posterior"], rows["mix"], rows["shifts"])
+            sums = [matrix_rows(np.add.reduceat(tokens * rates[:, None], firsts)) for rates in both]
+            yield pa.record_batch([pa.array(numbers), *sums], ["number", "expected", "ahead"])
 
 
 def _key() -> Column:
     return document_key().withField("source", F.col("source").cast("string")).alias("key")
 
 
-def _named_sources(members: DataFrame, weights: Weights | None) -> list[str]:
-    if not callable(weights):
-        return sorted(name for name in weights or {} if name is not None)
-    sizes = members.groupBy(F.col("key.source").alias("source")).agg(F.sum("n_tokens").alias("tokens")).dropna()
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(NAMED_SOURCES)]
+def _source_group(weights: Weights | None) -> Column:
+    """The ``name`` under which a row's source is weighed, in a struct so that it joins even if it is null."""
+    source = F.col("key.source")
+    name = source if callable(weights) else F.when(source.isin(list(weights or {})), source)
+    return F.struct(name.alias("name"))
+
+
+def _weights_of(names: Iterable[str | None], available: Iterable[float], weights: Weights) -> np.ndarray:
+    weigh = weights if callable(weights) else lambda name, _: weights.get(name, 0)
+    return np.array([weigh(name, float(tokens)) if tokens > 0 else 0 for name, tokens in zip(names, available)], float)
+
+
+def _weighed_sources(members: DataFrame, width: int, weights: Weights) -> DataFrame:
+    """Each source's ``rows``, ``available`` tokens, their ``mix`` of domains, its ``weight`` and a ``number``."""
 
+    def weigh(names: pa.Array, available: pa.Array) -> pa.Array:
+        return pa.array(_weights_of(names.to_pylist(), available.to_numpy(), weights))
 
-def _shares(names: list, available: np.ndarray, weights: Weights) -> tuple[np.ndarray, float]:
-    """Each name's share of the mixture, and the part of the corpus that the scarcest name lets the mixture be."""
-    present = {name: float(tokens) for name, tokens in zip(names, available) if tokens > 0}
-    given = weights(present) if callable(weights) else weights
-    shares = np.array([given.get(name, 0.0) if name in present else 0.0 for name in names], float)
-    if not present:
-        return shares, 0.0
-    if not (shares >= 0).all() or not 0 < shares.sum() < np.inf:
-        raise ValueError(f"weights must not be negative, and one of {list(present)} needs a positive one")
-    shares /= shares.sum()
+    sources = members.groupBy("group").agg(
+        F.count("*").alias("rows"),
+        F.sum("n_tokens").cast("double").alias("available"),
+        _vector_sum("posterior", width, F.col("n_tokens")).alias("mix"),
+    )
+    mix = F.transform("mix", _per_token)
+    weight = F.arrow_udf(weigh, "double")("group.name", "available")
+    return sources.withColumns({"mix": mix, "weight": weight, "number": F.monotonically_increasing_id()})
+
+
+def _domain_shares(names: list[str], available: np.ndarray, weights: Weights) -> tuple[np.ndarray, float]:
+    """Each domain's share of the mixture, and the part of the corpus that the scarcest one lets the mixture be."""
+    given = _weights_of(names, available, weights)
+    if not available.any():
+        return given, 0.0
+    _check_weights("domain", given.min(), given.sum())
+    shares = given / given.sum()
     return shares, float((available[shares > 0] / shares[shares > 0]).min() / available.sum())
 
 
-def _memberships(posteriors: pa.Array, source_numbers: pa.Array, sources: int) -> np.ndarray:
-    return np.hstack([as_matrix(posteriors), np.eye(sources)[source_numbers.to_numpy()]])
+def _source_shares(sources: DataFrame) -> tuple[Column, float]:
+    """Each source's share of the mixture, and the part of the corpus that the scarcest one lets the mixture be."""
+    measures = F.sum("available"), F.min("weight"), F.sum("weight"), F.min(F.try_divide("available", "weight"))
+    corpus, least, total, scarcest = sources.agg(*measures).first()
+    if not corpus:
+        return F.lit(0.0), 0.0
+    _check_weights("source", least, total)
+    return F.col("weight") / total, scarcest * total / corpus
+
+
+def _check_weights(kind: str, least: float, total: float) -> None:
+    if not (least >= 0 and 0 < total < np.inf):
+        raise ValueError(f"weights must be finite and not negative, and one {kind} with tokens needs a positive one")
+
+
+def _with_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
+    return join_lookup(members, sources.select("group", "rows", "number", "mix", "shifts"), ["group"], "rows")
+
 
+def _inverse_spread(members: DataFrame, available: np.ndarray) -> np.ndarray:
+    """The pseudo-inverse of the posteriors' scatter around their sources' mixes. It turns a shortfall into a tilt."""
+    width = len(available)
 
-def _summed(members: DataFrame, sources: int, size: int, measure: Callable) -> np.ndarray:
-    """The sum over all batches of documents of ``measure(tokens, memberships)``, which has ``size`` cells."""
-    columns = members.select("n_tokens", "posterior", "source_number")
-    add_up = partial(_task_sum, sources=sources, size=size, measure=measure)
-    parts = columns.mapInArrow(add_up, "cell long, part double")
+    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for rows in batches:
+            leanings = as_matrix(rows["posterior"]) - as_matrix(rows["mix"])
+            total += (leanings.T * rows["n_tokens"].to_numpy()) @ leanings
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = members.select("n_tokens", "posterior", "mix").mapInArrow(scatter, "cell long, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-    return np.bincount(cells["cell"].to_numpy(), cells["total"].to_numpy(), size).astype(float)
+    spread = np.bincount(cells["cell"].to_numpy(), cells["total"].to_numpy(), width**2).reshape(width, width)
+    values, vectors = np.linalg.eigh(spread)
+    usable = values > _LEAST_VARIANCE * available.sum()
+    return (vectors[:, usable] / values[usable]) @ vectors[:, usable].T
+
+
+def _at_start(sources: DataFrame, rate: float) -> DataFrame:
+    """The sources before the first step, when all documents have the same rate."""
+    tokens = F.transform(F.array_append("mix", 1.0), lambda share: share * F.col("available") * rate)
+    no_shifts = F.array().cast("array<double>")
+    return sources.withColumns({"shifts": no_shifts, "before": F.lit(np.inf), "expected": tokens, "ahead": tokens})
+
 
+def _stepped(members: DataFrame, sources: DataFrame, descent: _Descent, width: int) -> DataFrame:
+    """The sources with one more shift, and with the tokens that it and the descent's latest tilt lead to."""
+    shifts = F.array_append("shifts", _per_token(_shortfall()))
+    shifted = sources.withColumns({"shifts": shifts, "before": _total("expected")}).drop("expected", "ahead")
+    rows = _with_sources(members, shifted).select("number", "n_tokens", "posterior", "mix", "shifts")
+    parts = rows.mapInArrow(descent.tokens, "number long, expected array<double>, ahead array<double>")
+    sums = [_vector_sum(name, width + 1).alias(name) for name in ("expected", "ahead")]
+    return parts.groupBy("number").agg(*sums).join(shifted, "number")
 
-def _task_sum(
-    batches: Iterable[pa.RecordBatch], sources: int, size: int, measure: Callable
-) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(size)
-    for rows in batches:
-        shares = _memberships(rows["posterior"], rows["source_number"], sources)
-        total += measure(rows["n_tokens"].to_numpy(), shares).ravel()
-    yield pa.record_batch({"cell": np.flatnonzero(total), "part": total[total != 0]})
 
+def _progress(sources: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """The domains' tokens now and after the next shifts alone, and the sources' greatest relative miss and move."""
+    distances = [F.max(_per_token(F.abs(_total("expected") - F.col(name)))) for name in ("wanted", "before")]
+    sums = _vector_sum("expected", width), _vector_sum("ahead", width), _vector_sum("mix", width, F.col("shortfall"))
+    measured = sources.withColumn("shortfall", _shortfall()).agg(*sums, *distances)
+    expected, ahead, gained, missed, moved = measured.first()
+    return np.array(expected), np.add(ahead, gained), missed or 0.0, moved or 0.0
 
-def _drawn(members: DataFrame, sources: int, descent: _Descent, seed: int) -> DataFrame:
-    def final_rates(tokens: pa.Array, posteriors: pa.Array, source_numbers: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_memberships(posteriors, source_numbers, sources))[0] * (tokens.to_numpy() > 0))
 
-    rate = F.arrow_udf(final_rates, "double")("n_tokens", "posterior", "source_number")
+def _drawn(members: DataFrame, descent: _Descent, seed: int) -> DataFrame:
+    def final_rates(tokens: pa.Array, posteriors: pa.Array, mixes: pa.Array, shifts: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(posteriors, mixes, shifts)[0] * (tokens.to_numpy() > 0))
+
+    rate = F.arrow_udf(final_rates, "double")("n_tokens", "posterior", "mix", "shifts")
     rated = members.select("key.doc_id", "key.source", "n_tokens", "posterior", rate.alias("rate"), "key")
-    return stage(rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(seed), "key")).cast("int")))
+    return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(seed), "key")).cast("int"))
+
+
+def _vector_sum(vectors: str, width: int, factor: Column | float = 1.0) -> Column:
+    return F.array(*[F.coalesce(F.sum(F.col(vectors)[place] * factor), F.lit(0.0)) for place in range(width)])
+
+
+def _total(tokens: str) -> Column:
+    return F.element_at(tokens, -1)
+
+
+def _shortfall() -> Column:
+    return F.col("wanted") - _total("ahead")
+
+
+def _per_token(tokens: Column) -> Column:
+    return tokens / F.greatest("available", F.lit(1.0))

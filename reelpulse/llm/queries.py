@@ -106,7 +106,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``posterior`` by domain, its ``rate`` in the mixture, and the ``copies`` drawn."""
     mixture = tempered_mixture(spread(read(spark, data_dir, "documents")), data_dir)
-    names = [target.name for target in mixture.targets if target.kind == "domain"]
+    names = [target.name for target in mixture.domains]
     named = F.arrays_zip(F.lit(names), "posterior").cast("array<struct<domain: string, probability: double>>")
     return mixture.rates.drop("key").withColumn("posterior", named)
 

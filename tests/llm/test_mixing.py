@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources_together(spark,
     by_domain, by_source = expected_tokens(mixture)
     assert by_domain == pytest.approx([10_000, 5_000, 5_000], rel=0.005)
     assert by_source == pytest.approx({"big": 10_000, "small": 5_000, "none": 5_000}, rel=0.005)
-    assert [target.expected for target in mixture.targets[:3]] == pytest.approx(by_domain)
+    assert [target.expected for target in mixture.domains] == pytest.approx(by_domain)
 
     rates = mixture.rates.toPandas()
     assert rates.rate.between(0, 1.75).all() and rates.rate.max() > 1.7 and (abs(rates.copies - rates.rate) < 1).all()
@@ -85,12 +86,41 @@ def test_a_target_beyond_reach_takes_all_there_is(spark, classifier):
 def test_one_tiny_source_is_kept_whole_and_does_not_shrink_the_corpus(spark, classifier):
     docs = documents(spark, [*corpus(200, 6), (999, "law1", "tiny")], SOURCED)
     mixture = mixing.fit_mixture(docs, classifier, mixing.tempered(1), mixing.tempered(0.8))
-    sources = {target.name: target for target in mixture.targets if target.kind == "source"}
+    sources = {target.name: target for target in mixture.sources.collect()}
     assert sources["tiny"].expected == sources["tiny"].available == 1 < sources["tiny"].wanted
     assert all(target.expected == pytest.approx(target.wanted, abs=30) for target in sources.values())
     assert sum(target.wanted - target.available / 2 for target in sources.values()) == pytest.approx(0, abs=1e-6)
 
 
+def test_each_of_many_small_sources_meets_a_target_of_its_own(spark, classifier):
+    chance = random.Random(7)
+    sources = [f"site{chance.randrange(300)}" if number % 3 else "hot" for number in range(1500)]
+    rows = [(number, text, sources[number]) for number, text, _ in corpus(len(sources), 7)]
+    weights = mixing.tempered(0.9), mixing.tempered(0.5)
+    mixture = mixing.fit_mixture(documents(spark, rows, SOURCED), classifier, *weights, 30_000, max_rate=9)
+    available = Counter()
+    for _, text, source in rows:
+        available[source] += len(text.split())
+    per_weight = 30_000 / sum(tokens**0.5 for tokens in available.values())
+    wanted = {source: per_weight * tokens**0.5 for source, tokens in available.items()}
+    by_domain, by_source = expected_tokens(mixture)
+    assert len(wanted) > 250 and by_source == pytest.approx(wanted, rel=0.02)
+    assert by_domain == pytest.approx([target.wanted for target in mixture.domains], rel=0.005)
+    assert dict(rows_of(mixture.sources.select("name", "expected"))) == pytest.approx(by_source)
+
+
+def test_a_source_without_tokens_keeps_its_rows_and_gives_up_its_weight(spark, classifier):
+    docs = documents(spark, [(1, "art1 art2", "full"), (2, None, "hollow"), (3, " ", "hollow")], SOURCED)
+    mixture = mixing.fit_mixture(docs, classifier, mixing.tempered(1), {"full": 1, "hollow": 5})
+    assert dict(rows_of(mixture.rates.select("doc_id", "rate"))) == pytest.approx({1: 1, 2: 0, 3: 0})
+
+
+@pytest.mark.parametrize("weights", [{"big": -1, "small": 2}, {"absent": 1}, {"big": float("nan"), "small": 1}])
+def test_unusable_source_weights_are_refused(spark, classifier, weights):
+    with pytest.raises(ValueError, match="one source with tokens"):
+        mixing.fit_mixture(documents(spark, corpus(30, 8), SOURCED), classifier, mixing.tempered(1), weights)
+
+
 def test_empty_tables(spark):
     unlabelled = domains.train(documents(spark, []), frame(spark, [], LABELS))
     docs = documents(spark, [], SOURCED)
