@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelpulse.functions.reuse import once
 from reelpulse.llm.rows import document_key
 from reelpulse.llm.words import WHITE_SPACE_CLASS
+from reelpulse.operators.joins import join_lookup
+from reelpulse.sources.scratch import stage
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -73,13 +75,17 @@ def containment_in_corpus(
 ) -> DataFrame:
     """``doc_id``, ``n_hashes`` and the estimated ``containment`` of each document in a ``corpus_sketch``.
 
-    Containment is null for a text without hashes. Rows equal in id and text give one result.
+    Containment is null for a text without hashes. Rows equal in id and text give one result, and a hash that the sketch
+    repeats counts once. Each distinct hash is looked up once, however many documents share it.
     """
     sketches = fingerprint(F.col("text"), shingle_words, fraction)
     hashes = docs.select(document_key(), "text").select("key", F.explode_outer(sketches["hashes"]).alias("hash"))
-    looked_up = hashes.distinct().join(sketch.select("hash", F.lit(True).alias("found")), "hash", "left")
-    counts = looked_up.groupBy("key").agg(F.count("hash").alias("n_hashes"), F.count("found").alias("n_found"))
-    return counts.select("key.doc_id", "n_hashes", F.try_divide("n_found", "n_hashes").alias("containment"))
+    hashes = stage(hashes.distinct())
+    known = stage(hashes.groupBy("hash").agg(F.count("*").alias("uses")).join(sketch, "hash", "left_semi"))
+    found = join_lookup(hashes, known, ["hash"], "uses").groupBy("key").agg(F.count("*").alias("n_found"))
+    counts = hashes.groupBy("key").agg(F.count("hash").alias("n_hashes")).join(found, "key", "left")
+    share = F.try_divide(F.coalesce("n_found", F.lit(0)), F.col("n_hashes"))
+    return counts.select("key.doc_id", "n_hashes", share.alias("containment"))
 
 
 def _hex(value: Column) -> Column:

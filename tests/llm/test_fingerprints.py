@@ -65,6 +65,14 @@ def test_containment_in_a_whole_corpus_runs_without_python(spark, capsys):
     rows = [(1, "b c d e"), (1, "b c d e"), (None, "a b"), (2, None)]
     contained = fingerprints.containment_in_corpus(documents(spark, rows), sketch, 2, 1)
     assert_same_rows(contained, [(1, 3, 2 / 3), (None, 1, 1.0), (2, 0, None)])
+    sketch.explain()
     contained.explain()
     assert "Python" not in capsys.readouterr().out
     assert rows_of(fingerprints.containment_in_corpus(documents(spark, []), sketch)) == []
+
+
+def test_a_shingle_of_every_document_and_of_both_merged_sketches_counts_once(spark):
+    one, other = (fingerprints.corpus_sketch(documents(spark, [(1, text)]), 2, 1) for text in ("a b c", "x a b"))
+    rows = [*((number, f"a b own{number}") for number in range(300)), (300, "nothing shared")]
+    contained = fingerprints.containment_in_corpus(documents(spark, rows), one.union(other), 2, 1)
+    assert_same_rows(contained, [*((number, 2, 0.5) for number in range(300)), (300, 1, 0.0)])
