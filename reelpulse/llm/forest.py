@@ -19,6 +19,7 @@ KINDS = 3
 
 # The first of the cues. All higher bits stand for some kind of boilerplate.
 _ARTICLE_CUE = 1
+_HEADER_CUE = 1 << list(CUES).index("header")
 
 
 class Forest:
@@ -72,13 +73,17 @@ class Pages(Forest):
         linked = np.digitize(links / np.maximum(chars, 1), [0.01, 0.3, 0.6, 0.95])
         size, block_size = _magnitude(chars), _magnitude(chars / np.maximum(blocks, 1))
         ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
-        has_headline = self.gathered(self.is_text & self._has_tag("h1")) > 0
+        headline = self._headlines()
+        has_headline = self.gathered(headline) > 0
         # How strongly the names from the root down to a node speak of boilerplate, and whether one speaks of an
         # article.
         doubt = self.inherited((self._cues > _ARTICLE_CUE) * np.where(has_headline & (blocks > 3), 1, 3), np.add)
         doubted, vouched = np.minimum(doubt, 3), self.inherited(self._cues & _ARTICLE_CUE, np.maximum)
-        region = self.nearest(self.kinds == 0)
-        core = self._cores(region, has_headline, vouched - 2 * doubt)
+        # An element around a single block only wraps it, so the block belongs to the region around both.
+        box = self.nearest(self.kinds == 0)
+        region = self.nearest((self.kinds == 0) & ((blocks > 1) | self._has_tag("article", "main")))
+        running_text = (self._chars - self._links) * 4.0 ** (vouched - 2 * doubt)
+        core = self._cores(region, has_headline, running_text)
 
         # A node that is not above the core leaves the path to it at its fork, by way of its branch.
         numbers = np.arange(len(core))
@@ -96,8 +101,15 @@ class Pages(Forest):
         # Whether the smallest element with both the core and a headline has the node too, and what comes before it.
         story = self.nearest(has_headline)[core]
         in_story = has_headline[story] * (1 + (self.depths[fork] >= self.depths[story]))
-        headlines = np.cumsum(self._has_tag("h1") & (doubt < 3))
+        headlines = np.cumsum(headline & (doubt < 3))
         after_headline = (headlines > headlines[self.roots][self.page]) | has_headline
+        # How many boxes come from the same template as the node's, and their share of the core's running text.
+        # Outside the core that share says something only of a box with a class, since bare ones all look alike.
+        template = self._templates()[box]
+        repeats = np.minimum(np.bincount(template, box == numbers)[template], 3)
+        core_text = running_text * (region == core)
+        share = np.bincount(template, core_text)[template] / np.bincount(self.page, core_text).clip(1e-9)[self.page]
+        typical = np.digitize(share, [0.001, 0.25, 0.6]) * ((region == core) | (self._classes[box] > 0))
 
         crossings = [
             (self._tags,),
@@ -117,6 +129,12 @@ class Pages(Forest):
             (side, linked[region], region == core),
             (side, self._classes[region] > 0, region == core, block_size[region]),
             (side, size),
+            (side, doubted, doubted[core]),
+            (side, doubted, doubted[core], has_headline[core], region == core),
+            (side, typical, repeats, box == region),
+            (side, typical, self._classes[box] > 0, doubted),
+            (relation, repeats, box == region, has_headline[branch]),
+            (side, box == region, typical, self._has_tag("", "html", "body")[region], after_headline),
             (chars == chars[self.roots][self.page], doubted, linked > 2),
             (linked, block_size),
             (ends_sentence, block_size),
@@ -128,12 +146,31 @@ class Pages(Forest):
     def _has_tag(self, *tags: str) -> np.ndarray:
         return np.isin(self._tags, _codes(tags))
 
-    def _cores(self, region: np.ndarray, has_headline: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    def _headlines(self) -> np.ndarray:
+        """The blocks that may be a title: each ``h1``, or on a page without one, the first ``h2`` outside boilerplate.
+
+        A heading that is mostly a link, as a site's name is, does not count.
+        """
+        unlinked = self.is_text & (2 * self._links <= self._chars)
+        headline = unlinked & self._has_tag("h1")
+        is_aside = self.inherited(self._cues & ~(_ARTICLE_CUE | _HEADER_CUE), np.bitwise_or) > 0
+        is_untitled = np.bincount(self.page, headline)[self.page] == 0
+        second_best = np.flatnonzero(unlinked & self._has_tag("h2") & is_untitled & ~is_aside)
+        headline[second_best[np.unique(self.page[second_best], return_index=True)[1]]] = True
+        return headline
+
+    def _templates(self) -> np.ndarray:
+        """A number that nodes of one page share if the same tags and classes lead down to them."""
+        page, depths, tags, classes = np.array([self.page, self.depths, self._tags, self._classes], np.uint64)
+        steps = scrambled(scrambled(page << 32 | depths) ^ (tags << 32 | classes))
+        return np.unique(self.inherited(steps, np.add), return_inverse=True)[1]
+
+    def _cores(self, region: np.ndarray, has_headline: np.ndarray, running_text: np.ndarray) -> np.ndarray:
         """For each node, the region of its page with the most running text of its own: a landmark for the features.
 
-        Text counts for more with the ``trust`` in the names above it, and the closer its region is to a headline.
+        Text counts for more the closer its region is to a headline.
         """
-        own_text = np.bincount(region, (self._chars - self._links) * 4.0**trust, len(region))
+        own_text = np.bincount(region, running_text, len(region))
         above = self.nearest(has_headline)
         closeness = np.where(has_headline[above], np.maximum(3 - (self.depths - self.depths[above]), 0), 0)
         scores = own_text * 4.0**closeness

@@ -95,6 +95,21 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     assert np.trace(block_to_element) > np.trace(block_to_element[::-1])
 
 
+def test_paragraphs_in_boxes_of_their_own_are_told_from_boxes_beside_the_article(spark):
+    def boxed_page(seed: int) -> tuple[str, str]:
+        chance = random.Random(seed)
+        lengths = chance.choices([3, 20, 60], k=chance.randint(4, 9))
+        title, before, after, *paragraphs = (prose(chance, length) for length in lengths)
+        own, *others = (f'<div class="c{name}"><p>{{}}</p></div>' for name in chance.sample(range(999), 3))
+        article = f"<div><h2>{title}</h2>{''.join(map(own.format, paragraphs))}</div>"
+        html = f'<body><h1><a href="/">site</a></h1>{others[0].format(before)}{article}{others[1].format(after)}'
+        return html, "\n\n".join([title, *paragraphs])
+
+    model = extraction.train(documents(spark, list(map(boxed_page, range(40))), LABELLED))
+    htmls, truths = zip(*map(boxed_page, range(100, 200)))
+    assert tuple(extracted(spark, model, htmls)) == truths
+
+
 def test_empty_long_and_deep_pages(spark, model):
     long_page, deep = page(1, paragraphs=6_000), "<div>" * 3_000 + page(2)[0]
     texts = extracted(spark, model, [None, "", "<script>x</script>", long_page[0], deep])
