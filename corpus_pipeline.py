@@ -8,11 +8,16 @@ rows near-dedup keeps one. Other nulls and extra columns pass through, and an em
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import packing, queries, simhash, substrings, toxicity
-from reelpulse.sources.scratch import Workspace, stage
+from reelpulse.session import build_session
+from reelpulse.sources.files import OwnFolder, SharedPath
+from reelpulse.sources.scratch import Workspace, freeing_shuffles, stage
 from reelpulse.sources.tables import spread
 
 
@@ -59,3 +64,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before, docs = docs, work.stage(apply(spark, docs, sf_dir))
             work.free(before)
         return stage(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, kept below ``output``. A second call goes on after the stages that are finished.
+
+    Each attempt at a stage writes a new folder, and counts only once the file ``<stage>.finished`` names it. The tables
+    must not change between calls, and an output that was begun for another folder of tables is refused.
+    """
+    origin = SharedPath(spark, f"{output}/input")
+    if not origin.exists():
+        origin.publish_text(sf_dir)
+    if origin.read_text().rstrip("/") != sf_dir.rstrip("/"):
+        raise ValueError(f"{output} holds the results of {origin.read_text()}")
+    docs, results = queries.read(spark, sf_dir, "documents"), {}
+    for name, apply in STAGES:
+        finished = SharedPath(spark, f"{output}/{name}.finished")
+        if not finished.exists():
+            attempt, result = OwnFolder(spark, output, name), apply(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                result.write.parquet(attempt.location)
+            finished.publish_text(attempt.name)
+        docs = results[name] = spark.read.parquet(f"{output}/{finished.read_text()}")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder of tables into packed training sequences. The same command resumes an interrupted run."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the results of all stages")
+    options = parser.parse_args(arguments)
+    for name, rows in build(build_session("corpus pipeline"), options.input, options.output).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

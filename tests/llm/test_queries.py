@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelpulse.llm import queries
 from reelpulse.sources.scratch import stage
 from tests.llm.support import prose, with_clashes
+from tests.llm.test_simhash import components, fingerprint, near_pairs
 from tests.support import arrow_table, assert_same_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -44,6 +48,32 @@ def test_query_matches_its_sql(spark, data_root, query, statement, table):
     assert_same_rows(actual, rows_of(expected))
 
 
+def test_packed_pieces_hold_the_plain_tokenizers_ids_in_gapless_sequences(spark, data_root):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    expected = []
+    for doc in pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist():
+        ids = np.array([*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((doc["doc_id"], number, 2048 * number, len(piece), zlib.crc32(piece.tobytes())))
+    packed = queries.packed_pieces(spark, str(data_root / "sf0.001")).toArrow()
+    assert_same_rows(packed.select(["doc_id", "piece", "start", "length", "ids_crc32"]), expected)
+
+    pieces = packed.to_pandas().sort_values(["sequence_id", "offset"])
+    ends = pieces.groupby("sequence_id").length.cumsum()
+    assert (ends == pieces.offset + pieces.length).all() and ends.max() <= 2048
+    assert pieces.sequence_id.nunique() < pieces.length.sum() / 2048 + 2
+
+
+def test_near_duplicate_groups_are_those_of_comparing_every_pair(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
+    values = {doc["doc_id"]: fingerprint(doc["text"]) for doc in docs}
+    component = components(values.values(), near_pairs(values.values()))
+    least_id = {component[values[doc_id]]: doc_id for doc_id in sorted(values, reverse=True)}
+    expected = [(doc_id, f"{value % 2**64:016x}", least_id[component[value]]) for doc_id, value in values.items()]
+    assert len(least_id) < len(docs)
+    assert_same_rows(queries.near_duplicate_groups(spark, str(data_root / "sf0.01")), expected)
+
+
 def test_toxicity_is_accurate_on_held_out_labels_and_never_sees_them(spark, data_root, tmp_path):
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
@@ -88,3 +118,26 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, [], []))) == []
+
+
+def test_an_interrupted_build_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, [(number, "text", "en", "web", 4) for number in range(6)], [])
+    output, started = str(tmp_path / "output"), []
+
+    def keeping(condition: str):
+        def apply(spark, docs, folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return apply
+
+    broken = "assert_true(doc_id < 4, 'broke down') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 1")), ("second", keeping(broken))])
+    with pytest.raises(Exception, match="broke down"):
+        corpus_pipeline.build(spark, folder, output)
+    corpus_pipeline.STAGES[1] = ("second", keeping("doc_id < 4"))
+    results = corpus_pipeline.build(spark, folder, output)
+    assert started == ["doc_id > 1", broken, "doc_id < 4"] and results["first"].count() == 4
+    assert_same_rows(results["second"].select("doc_id"), [(2,), (3,)])
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.build(spark, str(tmp_path / "other"), output)
