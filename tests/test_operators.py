@@ -125,7 +125,7 @@ def test_cardinality_is_within_five_percent(spark):
     }
 
 
-@pytest.mark.parametrize(("options", "recall"), [({}, 0.9), ({"leaders": 600, "scored": 60}, 1.0)])
+@pytest.mark.parametrize(("options", "recall"), [({}, 1.0), ({"leaders": 600, "scored": 60}, 1.0)])
 def test_most_similar_against_comparing_every_pair(spark, options, recall):
     chance = random.Random(10)
     strengths = np.zeros((600, 400))
@@ -140,3 +140,27 @@ def test_most_similar_against_comparing_every_pair(spark, options, recall):
     assert len(found) == 6000 and all(abs(score - cosines[item, other]) < 1e-8 for item, _, other, score in found)
     tenth_best = np.sort(cosines)[:, -10]
     assert np.mean([score > tenth_best[item] - 1e-8 for item, _, _, score in found]) >= recall
+
+
+@pytest.mark.parametrize("options", [{}, {"leaders": 1, "scored": 1}])
+def test_most_similar_is_exact_when_every_shared_feature_is_common(spark, monkeypatch, options):
+    monkeypatch.setattr("reelpulse.operators.similarity.BLOCK_ITEMS", 64, raising=False)
+    chance = random.Random(11)
+    strengths = np.zeros((303, 14))
+    for item in range(260):
+        strengths[item, chance.sample(range(12), 5)] = [chance.uniform(1, 3) for _ in range(5)]
+    # Forty copies that tie, two items that have only each other, and one that has no neighbour.
+    strengths[260:300], strengths[300:302, 12], strengths[302, 13] = strengths[0], 1, 1
+    vectors = strengths * np.log1p(303 / (strengths > 0).sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = np.round(vectors @ vectors.T - 2 * np.eye(303), 9)
+    expected = [
+        (item, position, int(other))
+        for item in range(303)
+        for position, other in enumerate(np.argsort(-cosines[item], kind="stable")[:10], 1)
+        if cosines[item, other] > 0
+    ]
+
+    rows = [(int(item), int(feature), strengths[item, feature]) for item, feature in zip(*strengths.nonzero())]
+    found = rows_of(most_similar(frame(spark, rows, "item int, feature bigint, strength double"), 10, **options))
+    assert sorted(row[:3] for row in found) == expected
