@@ -39,16 +39,11 @@ class _Version:
         return {folder.partition("/")[0] for folders in self.partitions.values() for folder in folders}
 
 
-class SnapshotTable:
-    """The table at ``path``, as of when it was opened or last updated through this object.
-
-    ``combine`` says how changes are merged. It reduces rows to one per key, and must give the same result whether it
-    gets them all at once or in parts that it has already reduced. ``partition``, a date or a number of bounded range
-    that follows from the key, parts the table so that a change is merged only with the rows it can concern.
-    """
+class VersionPointer:
+    """The file that names a table's current folders and its job's progress, and changes all at once."""
 
-    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, partition: Column | None = None):
-        self._spark, self._path, self._combine, self._partition = spark, path, combine, partition
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._version = (self._newest_versions(1) or [_Version()])[0]
         self._last_uses: dict[OwnFolder, int] = {}
         self._withdrawals: deque[Callable[[], object]] = deque()
@@ -63,11 +58,64 @@ class SnapshotTable:
         """What the updates so far have recorded."""
         return self._version.progress
 
-    def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions. Changes that still lie beside the stored rows are applied."""
+    def unused_folders(self) -> list[str]:
+        """The paths that earlier runs wrote and no kept version needs. They may be deleted while no job is writing."""
+        needed = {folder for version in self._newest_versions(KEPT_VERSIONS) for folder in version.top_folders()}
+        names = SharedPath(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in names if name.startswith("v") and name not in needed]
+
+    def _newest_versions(self, count: int) -> list[_Version]:
+        folder = f"{self._path}/_versions"
+        names = [name for name in SharedPath(self._spark, folder).names() if name.endswith(".json")]
+        texts = [SharedPath(self._spark, f"{folder}/{name}").read_text() for name in names[-count:]]
+        return [_Version(**json.loads(text)) for text in texts]
+
+    def _scan(self, partitions: Iterable[Folders], schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folders in partitions for folder in folders]
+        with one_listing_task_per_core(self._spark):
+            return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
+
+    def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self._path}")
-        schema = StructType.fromJson(self._version.schema)
+        return StructType.fromJson(self._version.schema)
+
+    def _new_folder(self) -> OwnFolder:
+        folder = OwnFolder(self._spark, self._path, f"v{self._version.number + 1}")
+        self._last_uses[folder] = -KEPT_VERSIONS
+        return folder
+
+    def _publish(self, schema: StructType, partitions: dict[str, Folders], progress: dict) -> None:
+        """Make the update visible, then remove what this object wrote and none of the kept versions needs."""
+        version = _Version(self._version.number + 1, schema.jsonValue(), partitions, self.progress | progress)
+        file = SharedPath(self._spark, f"{self._path}/_versions/{version.number:012}.json")
+        self._withdrawals.append(file.publish_text(json.dumps(asdict(version))))
+        if len(self._withdrawals) > KEPT_VERSIONS:
+            self._withdrawals.popleft()()
+        self._version, needed = version, version.top_folders()
+        for folder, last_use in list(self._last_uses.items()):
+            if folder.name in needed:
+                self._last_uses[folder] = version.number
+            elif last_use <= version.number - KEPT_VERSIONS:
+                folder.remove()
+                del self._last_uses[folder]
+
+
+class SnapshotTable(VersionPointer):
+    """The table at ``path``, as of when it was opened or last updated through this object.
+
+    ``combine`` says how changes are merged. It reduces rows to one per key, and must give the same result whether it
+    gets them all at once or in parts that it has already reduced. ``partition``, a date that follows from the key,
+    parts the table so that a change is merged only with the rows it can concern.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, partition: Column | None = None):
+        super().__init__(spark, path)
+        self._combine, self._partition = combine, partition
+
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions. Changes that still lie beside the stored rows are applied."""
+        schema = self._schema()
         wanted = [folders for name, folders in self._version.partitions.items() if names is None or name in names]
         settled = self._scan([folders for folders in wanted if len(folders) == 1], schema)
         unsettled = [folders for folders in wanted if len(folders) > 1]
@@ -75,10 +123,6 @@ class SnapshotTable:
             raise ValueError(f"{self._path} holds changes that only its job's own reader can apply")
         return settled.unionByName(self._combine(self._scan(unsettled, schema))) if unsettled else settled
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The partitions that ``rows`` would fall in. The files of the others are not even listed."""
-        return self.read({name for (name,) in rows.select(self._partition.cast("string")).distinct().collect()})
-
     def replace(self, rows: DataFrame, **progress: object) -> None:
         """Put ``rows`` in place of the whole table, and record ``progress`` with them."""
         self._publish(rows.schema, self._write(rows), progress)
@@ -100,26 +144,8 @@ class SnapshotTable:
         self._publish(rows.schema, stored | touched, progress)
         return sorted(touched)
 
-    def unused_folders(self) -> list[str]:
-        """The paths that earlier runs wrote and no kept version needs. They may be deleted while no job is writing."""
-        needed = {folder for version in self._newest_versions(KEPT_VERSIONS) for folder in version.top_folders()}
-        names = SharedPath(self._spark, self._path).names()
-        return [f"{self._path}/{name}" for name in names if name.startswith("v") and name not in needed]
-
-    def _newest_versions(self, count: int) -> list[_Version]:
-        folder = f"{self._path}/_versions"
-        names = [name for name in SharedPath(self._spark, folder).names() if name.endswith(".json")]
-        texts = [SharedPath(self._spark, f"{folder}/{name}").read_text() for name in names[-count:]]
-        return [_Version(**json.loads(text)) for text in texts]
-
-    def _scan(self, partitions: Iterable[Folders], schema: StructType) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folders in partitions for folder in folders]
-        with one_listing_task_per_core(self._spark):
-            return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
-
     def _write(self, rows: DataFrame) -> dict[str, Folders]:
-        folder = OwnFolder(self._spark, self._path, f"v{self._version.number + 1}")
-        self._last_uses[folder] = -KEPT_VERSIONS
+        folder = self._new_folder()
         if self._partition is None:
             rows.write.parquet(folder.location)
             places = {"all": folder.name}
@@ -131,26 +157,6 @@ class SnapshotTable:
         sizes = {place: SharedPath(self._spark, f"{self._path}/{place}").size() for place in places.values()}
         return {name: {place: sizes[place]} for name, place in places.items()}
 
-    def _publish(self, schema: StructType, partitions: dict[str, Folders], progress: dict) -> None:
-        """Make the update visible, then remove what this object wrote and none of the kept versions needs."""
-        version = _Version(self._version.number + 1, schema.jsonValue(), partitions, self.progress | progress)
-        file = SharedPath(self._spark, f"{self._path}/_versions/{version.number:012}.json")
-        self._withdrawals.append(file.publish_text(json.dumps(asdict(version))))
-        if len(self._withdrawals) > KEPT_VERSIONS:
-            self._withdrawals.popleft()()
-        self._version, needed = version, version.top_folders()
-        for folder, last_use in list(self._last_uses.items()):
-            if folder.name in needed:
-                self._last_uses[folder] = version.number
-            elif last_use <= version.number - KEPT_VERSIONS:
-                folder.remove()
-                del self._last_uses[folder]
-
-
-def appended(rows: DataFrame) -> DataFrame:
-    """The ``combine`` of a table to which rows are only ever added."""
-    return rows
-
 
 def _worth_rewriting(folders: Folders) -> Folders:
     """The newest folders, back to where one is much larger than all that came after it."""

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.functions.instants import HOUR, MINUTE, period_number, period_start, utc_date, within_seconds
 from reelpulse.operators.ordered import along_groups, previous
 from reelpulse.operators.ranking import latest_per_key
+from reelpulse.sources.parted import PartedTable
 from reelpulse.sources.scratch import cached
-from reelpulse.sources.snapshots import SnapshotTable, appended
+from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import READINGS
 from reelpulse.streaming.messages import subscribe
 from reelpulse.streaming.runner import (
@@ -77,7 +78,7 @@ def keep_unique(
     """Append the first copy of every reading to the table ``readings``, however late its other copies come.
 
     A batch out of arrival order stops the job. The table is its own memory, and a batch reads only the identities of
-    the hours that it has readings for. An hour's small files are rewritten together as they gather.
+    the hours that it has readings for. Small files are rewritten together as they gather.
     """
     unique = _unique(spark, output)
 
@@ -90,9 +91,9 @@ def keep_unique(
             firsts = batch.groupBy(*IDENTITY).agg(*[F.min_by(name, "arrival_seq").alias(name) for name in others])
             if unique.exists:
                 # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole hours.
-                known = unique.read_around(batch).join(firsts, IDENTITY, "left_semi")
+                known = unique.parts_of(batch).join(firsts, IDENTITY, "left_semi")
                 firsts = firsts.join(known, IDENTITY, "left_anti")
-            unique.merge(firsts, **progress)
+            unique.append(firsts, **progress)
 
     return start_batches(received_readings(subscribe(spark, source, topic_filter, pace)), store, output, pace)
 
@@ -145,9 +146,8 @@ def raise_alerts(
     which a batch reads only the buckets it needs. That reading is put in front of the publisher's next batch, which
     spreads even one very busy publisher over many tasks.
     """
-    last_readings = partial(latest_per_key, keys=PUBLISHER, sequence="arrival_seq")
     bucket = F.pmod(F.xxhash64(*PUBLISHER), F.lit(PUBLISHER_BUCKETS))
-    publishers = SnapshotTable(spark, f"{output}/publishers", last_readings, bucket)
+    publishers = PartedTable(spark, f"{output}/publishers", _last_readings, bucket)
     readings = received_readings(subscribe(spark, source, topic_filter, pace)).where(F.isnotnull(measure))
     states = [
         side_of_range(F.col("value_before"), measure).alias("previous_state"),
@@ -163,7 +163,7 @@ def raise_alerts(
             steps = along_groups(history, PUBLISHER, ["is_new", "arrival_seq"], before).where("is_new")
             changes = steps.select("arrival_seq", *PUBLISHER, *states, measure).where("previous_state != new_state")
             append_batch(changes, output, "alerts", batch_id)
-            publishers.merge(batch, **progress)
+            publishers.append(batch, **progress)
 
     return start_batches(readings.select(*PUBLISHER, "arrival_seq", measure), store, output, pace)
 
@@ -186,9 +186,9 @@ def _windows(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/windows", add_up, utc_date("window_start"))
 
 
-def _unique(spark: SparkSession, output: str) -> SnapshotTable:
+def _unique(spark: SparkSession, output: str) -> PartedTable:
     slot = F.pmod(period_number("sent_at", HOUR), F.lit(HOUR_SLOTS))
-    return SnapshotTable(spark, f"{output}/readings", appended, slot)
+    return PartedTable(spark, f"{output}/readings", lambda rows: rows.dropDuplicates(list(IDENTITY)), slot)
 
 
 def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
@@ -199,10 +199,14 @@ def _verdicts(spark: SparkSession, output: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{output}/verdicts", settle, utc_date("sent_at"))
 
 
-def _behind_last_readings(batch: DataFrame, publishers: SnapshotTable) -> DataFrame:
+def _last_readings(readings: DataFrame) -> DataFrame:
+    return latest_per_key(readings, PUBLISHER, "arrival_seq")
+
+
+def _behind_last_readings(batch: DataFrame, publishers: PartedTable) -> DataFrame:
     """The batch, marked ``is_new``, and the stored last reading of each publisher in it."""
     new = batch.withColumn("is_new", F.lit(True))
     if not publishers.exists:
         return new
-    stored = publishers.read_around(batch).join(batch.select(*PUBLISHER).distinct(), PUBLISHER, "left_semi")
-    return new.unionByName(stored.withColumn("is_new", F.lit(False)))
+    stored = publishers.parts_of(batch).join(batch.select(*PUBLISHER).distinct(), PUBLISHER, "left_semi")
+    return new.unionByName(_last_readings(stored).withColumn("is_new", F.lit(False)))

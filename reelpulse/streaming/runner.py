@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from reelpulse.sources.snapshots import SnapshotTable
+from reelpulse.sources.snapshots import SnapshotTable, VersionPointer
 from reelpulse.sources.tables import replace_table
 
 
@@ -62,7 +62,7 @@ def start_batches(
     return start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, pace)
 
 
-def holds_batch(table: SnapshotTable, batch_id: int) -> bool:
+def holds_batch(table: VersionPointer, batch_id: int) -> bool:
     """Whether the table was already updated with this batch."""
     return table.progress.get("batch_id", -1) >= batch_id
 
@@ -73,7 +73,7 @@ def merge_batch(table: SnapshotTable, changes: DataFrame, batch_id: int) -> None
         table.merge(changes, batch_id=batch_id)
 
 
-def ordered_progress(table: SnapshotTable, batch: DataFrame, batch_id: int) -> dict:
+def ordered_progress(table: VersionPointer, batch: DataFrame, batch_id: int) -> dict:
     """What a job that depends on arrival order records with a batch. Refuses a batch that is out of order."""
     reached = table.progress.get("arrival_seq")
     first, last = batch.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()

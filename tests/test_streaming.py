@@ -7,12 +7,14 @@ import os
 import time
 from datetime import datetime
 from pathlib import Path
-from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.sources import snapshots
+from reelpulse.sources.parted import PartedTable
 from reelpulse.sources.snapshots import SnapshotTable
 from reelpulse.sources.tables import MESSAGES, READINGS, VISITS
 from reelpulse.streaming import catalog, messages, readings, visits
@@ -281,15 +283,34 @@ def test_a_small_batch_opens_only_its_part_of_the_state(site, job):
     site.land([message(number, 0, payload(str(number), 1, number * 3_600)) for number in range(12)], MESSAGES)
     site.run(job)
     site.land([message(99, 0, payload("3", 2, 3 * 3_600))], MESSAGES)
-    read, opened = SnapshotTable.read, []
+    files = set(Path(site.output).glob("*/v1-*/part=*/*.parquet"))
+    needed = {file for file in files if "3" in pq.ParquetFile(file).read()["sensor_id"].to_pylist()}
+    for file in files - needed:
+        # The damage is made up for the test: opening any of these files stops the job.
+        file.write_bytes(b"not parquet")
+    site.run(job)
+    assert len(needed) == 1 and len(list(Path(site.output).glob("*/v1-*/part=*"))) > 8
 
-    def noting_files(table: SnapshotTable, *arguments):
-        opened.extend((rows := read(table, *arguments)).inputFiles())
-        return rows
 
-    with mock.patch.object(SnapshotTable, "read", noting_files):
+@pytest.mark.parametrize(("job", "name"), [(readings.keep_unique, "readings"), (readings.raise_alerts, "publishers")])
+def test_parted_state_is_one_ordinary_parquet_table(site, job, name):
+    for number in 1, 2:
+        site.land([message(number, 0, payload(str(number), 1, number * 3_600))], MESSAGES)
         site.run(job)
-    assert len(opened) == 1 and len(list(Path(site.output).glob("*/v1-*/part=*"))) > 8
+    (folder,) = Path(site.output, name).glob("v*")
+    assert_same_rows(site.spark.read.parquet(str(folder)).where("part >= 0").select("arrival_seq"), [(1,), (2,)])
+
+
+def test_parted_state_takes_over_a_snapshot_and_hides_a_batch_that_stopped_midway(spark, tmp_path):
+    first, second, third = (frame(spark, [(number,)], "arrival_seq bigint") for number in (1, 2, 3))
+    layout = (spark, str(tmp_path), lambda rows: rows.distinct(), F.col("arrival_seq") % 2)
+    SnapshotTable(*layout).merge(first, arrival_seq=1)
+    PartedTable(*layout).append(second, arrival_seq=2)
+    with stopping_before_publishing():
+        PartedTable(*layout).append(third, arrival_seq=3)
+    assert_same_rows(PartedTable(*layout).read(), [(1,), (2,)])
+    PartedTable(*layout).append(third, arrival_seq=3)
+    assert_same_rows(PartedTable(*layout).read(), [(1,), (2,), (3,)])
 
 
 def test_the_files_of_unique_readings_stay_few_over_many_batches(site, monkeypatch):
