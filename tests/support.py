@@ -96,6 +96,22 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def most_rows_in_a_step(result: DataFrame) -> int:
+    """Compute the result, and return the greatest number of rows that a step of its plan made."""
+
+    def most(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return most(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return most(step.plan())
+        made, inputs = step.metrics().get("numOutputRows"), step.children()
+        below = [most(inputs.apply(place)) for place in range(inputs.size())]
+        return max([made.get().value() if made.isDefined() else 0, *below])
+
+    result.collect()
+    return most(result._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -20,7 +20,7 @@ from reelpulse.operators.similarity import most_similar
 from reelpulse.operators.sketches import frequent_items
 from reelpulse.session import setting
 from reelpulse.sources.scratch import Workspace
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, most_rows_in_a_step, rows_of
 
 
 def teams_of(spark, teams: list[list[str] | None]):
@@ -164,3 +164,19 @@ def test_most_similar_is_exact_when_every_shared_feature_is_common(spark, monkey
     rows = [(int(item), int(feature), strengths[item, feature]) for item, feature in zip(*strengths.nonzero())]
     found = rows_of(most_similar(frame(spark, rows, "item int, feature bigint, strength double"), 10, **options))
     assert sorted(row[:3] for row in found) == expected
+
+
+@pytest.mark.parametrize("block_items", [120, 1000])
+def test_most_similar_makes_no_row_per_pair_even_if_all_tie(spark, monkeypatch, block_items):
+    def counting(work, rows):
+        made.append(most_rows_in_a_step(rows))
+        return stage(work, rows)
+
+    made, stage = [], Workspace.stage
+    monkeypatch.setattr(Workspace, "stage", counting)
+    monkeypatch.setattr("reelpulse.operators.similarity.BLOCK_ITEMS", block_items)
+    rows = [(item, feature, 1.0) for item in range(400) for feature in range(5)]
+    found = most_similar(frame(spark, rows, "item int, feature bigint, strength double"), 3)
+    smallest = {item: [other for other in range(4) if other != item][:3] for item in range(400)}
+    assert_same_rows(found, [(item, *placed, 1.0) for item in range(400) for placed in enumerate(smallest[item], 1)])
+    assert max(made) < 400 * 20
