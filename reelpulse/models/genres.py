@@ -6,6 +6,12 @@ is seen, and what each word adds for each genre in which it occurs.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +21,17 @@ from reelpulse.functions.cells import null_if_blank
 from reelpulse.functions.lists import elements
 from reelpulse.models.evaluation import Evaluated, comparison, is_held_out
 from reelpulse.operators.joins import join_lookup
-from reelpulse.operators.ranking import first_per_group
-from reelpulse.operators.sorting import Descending
 from reelpulse.sources.scratch import Workspace
 from reelpulse.sources.tables import replace_table, spread
 
+# Tasks carry this module's code with them, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SMOOTHING = 0.3
 # Logarithms are whole millionths, whose sums do not depend on the order of the rows.
 UNITS = 1_000_000
+# The films that are scored together.
+BLOCK_FILMS = 20_000
 
 
 def learn_genres(raw: DataFrame, output: str) -> Evaluated:
@@ -46,13 +55,15 @@ def predict_genres(films: DataFrame, words: DataFrame, output: str) -> DataFrame
     It is the likeliest of the genres that share a word with the film, or the commonest if there is none.
     """
     genres = _model(films, output, "genres")
-    known = join_lookup(words, _model(films, output, "words"), ["word"], "films")
-    lengths = known.groupBy("movie_id").agg(F.count("*").alias("length"))
-    gains = known.select("movie_id", F.inline("gains")).groupBy("movie_id", "label").agg(F.sum("gain").alias("gain"))
-    likelihood = F.col("prior") + F.col("length") * F.col("unseen_word") + F.col("gain")
-    scored = join_lookup(gains.join(lengths, "movie_id"), genres, ["label"], "films").withColumn("score", likelihood)
-    best = first_per_group(scored, ["movie_id"], [Descending("score"), "label"])
-    guessed = films.join(best.select("movie_id", F.col("label").alias("predicted")), "movie_id", "left")
+    blocks = max(films.count() // BLOCK_FILMS + 1, films.sparkSession.sparkContext.defaultParallelism)
+    # A word's gains travel once to each block of films that uses it, and never become a row per film and genre.
+    placed = words.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(blocks))).repartition(blocks, "word", "block")
+    uses = placed.groupBy("word", "block").agg(F.collect_list("movie_id").alias("users"))
+    known = join_lookup(uses, _model(films, output, "words"), ["word"], "films").select("block", "users", "gains")
+    choices = genres.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    known, choices = (side.repartition(blocks, "block").groupBy("block") for side in (known, choices))
+    schema = f"movie_id {dict(words.dtypes)['movie_id']}, predicted string"
+    guessed = films.join(known.cogroup(choices).applyInArrow(_likeliest, schema), "movie_id", "left")
     return guessed.fillna({"predicted": _commonest(genres)})
 
 
@@ -76,6 +87,32 @@ def _train(training: DataFrame, words: DataFrame, output: str, work: Workspace)
     replace_table(genres.select("label", "films", prior, unseen_word), output, "model/genres")
 
 
+def _likeliest(known: pa.Table, genres: pa.Table) -> pa.Table:
+    """The genre ``predicted`` for each film of a block, given the ``users`` and ``gains`` of its known words.
+
+    Genres are scored one at a time in the order of their labels, so a tie goes to the smallest.
+    """
+    users, gains = (known[name].combine_chunks() for name in ("users", "gains"))
+    genres = genres.sort_by("label")
+    labels, films = genres["label"].combine_chunks(), users.flatten().dictionary_encode()
+    film_of_use, uses = films.indices.to_numpy(), users.value_lengths().to_numpy()
+    lengths, ends = np.bincount(film_of_use), np.cumsum(uses)
+    word_of, gain_of = gains.value_parent_indices().to_numpy(), gains.flatten().field("gain").to_numpy()
+    genre_of = pc.index_in(gains.flatten().field("label"), labels).to_numpy()
+    by_genre = np.split(np.argsort(genre_of, kind="stable"), np.cumsum(np.bincount(genre_of)))
+
+    best, chosen = np.full(len(lengths), np.iinfo(np.int64).min), np.zeros(len(lengths), np.int64)
+    for number, (genre, entries) in enumerate(zip(genres.to_pylist(), by_genre)):
+        words = word_of[entries]
+        counts = uses[words]
+        met = film_of_use[np.arange(counts.sum()) + np.repeat(ends[words] - np.cumsum(counts), counts)]
+        scores = genre["prior"] + lengths * genre["unseen_word"]
+        np.add.at(scores, met, np.repeat(gain_of[entries], counts))
+        better = met[(scores > best)[met]]
+        best[better], chosen[better] = scores[better], number
+    return pa.table({"movie_id": films.dictionary, "predicted": labels.take(chosen)})
+
+
 def _model(films: DataFrame, output: str, name: str) -> DataFrame:
     return films.sparkSession.read.parquet(f"{output}/model/{name}")
 

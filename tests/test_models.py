@@ -11,7 +11,7 @@ import pytest
 from reelpulse.models import climates, faults, forecast, genres, ratings, recommendations, themes
 from reelpulse.sources.tables import FILM_COLUMNS, FILMS, READINGS
 from tests import awkward_rows
-from tests.support import assert_same_rows, at, film, frame, reading, rows_of
+from tests.support import assert_same_rows, at, film, frame, most_rows_in_a_step, reading, rows_of
 
 HOUR = 3_600
 VOCABULARIES = {genre: [f"{genre}{number}" for number in range(12)] for genre in ("sea", "war", "山间")}
@@ -59,6 +59,25 @@ def test_genres_beat_the_commonest_and_ignore_held_out_labels(spark, tmp_path):
     assert {row.movie_id: row.predicted for row in again} == {row.movie_id: row.predicted for row in predictions}
 
 
+def test_genres_are_the_likeliest_without_a_row_per_word_and_genre(spark, tmp_path):
+    chance = random.Random(15)
+    texts = {str(number): [f"w{word}" for word in chance.sample(range(40), 12)] for number in range(600)}
+    films = [film(key, title=None, genres=f"g{int(key) % 30}", summary=" ".join(text)) for key, text in texts.items()]
+    genres.learn_genres(frame(spark, films, FILMS), str(tmp_path))
+    gains = {row.word: dict(row.gains) for row in spark.read.parquet(f"{tmp_path}/model/words").collect()}
+    known = spark.read.parquet(f"{tmp_path}/model/genres").collect()
+
+    def likeliest(text: list[str]) -> str:
+        gained = {genre: sum(gains[word].get(genre.label, 0) for word in text) for genre in known}
+        return min((-g.prior - len(text) * g.unseen_word - gain, g.label) for g, gain in gained.items() if gain)[1]
+
+    uses = [(key, word) for key, text in texts.items() for word in [*text, "unheard"]]
+    ids = frame(spark, [(key,) for key in texts], "movie_id string")
+    predicted = genres.predict_genres(ids, frame(spark, uses, "movie_id string, word string"), str(tmp_path))
+    assert most_rows_in_a_step(predicted) <= 2 * len(uses)
+    assert_same_rows(predicted, [(key, likeliest(text)) for key, text in texts.items()])
+
+
 @pytest.mark.parametrize(("learn", "known"), [(ratings.learn_ratings, 7.0), (genres.learn_genres, "sea")])
 def test_models_with_no_training_film_or_only_alike_ones(spark, tmp_path, learn, known):
     unknown = film("0", rating_score=None)
