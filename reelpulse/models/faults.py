@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.functions.instants import HOUR, within_seconds
+from reelpulse.functions.instants import HOUR, period_number, within_seconds
 from reelpulse.models.daily_cycle import WAVES, cycle, fit_cycle, hourly, with_hour_before
+from reelpulse.operators.blocks import in_bounded_tasks
 from reelpulse.operators.joins import join_lookup
 from reelpulse.operators.ordered import along_groups, last_known, running_max, running_sum
 from reelpulse.sources.scratch import stage
-from reelpulse.telemetry.readings import MEASURES, PUBLISHER
+from reelpulse.telemetry.readings import IDENTITY, MEASURES, PUBLISHER
 from reelpulse.telemetry.series import SENDING_ORDER, distinct_readings, per_measure, side_of_own_range
 
 SERIES = [*PUBLISHER, "measure"]
@@ -36,8 +37,9 @@ def detect_faults(log: DataFrame) -> DataFrame:
 
     ``severity`` is 1 at the threshold of the fault's kind and grows with the evidence.
     """
-    readings = stage(distinct_readings(log))
-    faults = _stuck_and_spikes(readings).unionByName(_drifts(per_measure(readings)))
+    total = log.count()
+    readings = stage(distinct_readings(in_bounded_tasks(log, total, *IDENTITY)))
+    faults = _stuck_and_spikes(readings).unionByName(_drifts(per_measure(readings), total))
     return faults.select(
         *SERIES,
         "fault",
@@ -103,13 +105,15 @@ def _run_so_far(name: str) -> Column:
     )
 
 
-def _drifts(values: DataFrame) -> DataFrame:
-    """The windows here hold one row per hour of a series, however often it reports."""
+def _drifts(values: DataFrame, total: int) -> DataFrame:
+    """The drifts in ``total`` readings. The windows hold one row per hour of a series, however often it reports."""
     period = [F.min("sent_at").alias("started_at"), F.max("sent_at").alias("ended_at"), F.count("*").alias("readings")]
     measure = F.col("measure")
     without_extremes = (F.sum("value") - F.min("value") - F.max("value")) / (F.count("*") - 2)
     level = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg("value")).alias("level")
-    hours = stage(hourly(values.where(measure.isin(*DRIFTING_MEASURES)), SERIES, level, *period))
+    drifting = values.where(measure.isin(*DRIFTING_MEASURES))
+    by_hour = in_bounded_tasks(drifting, total, *PUBLISHER, period_number("sent_at", HOUR))
+    hours = in_bounded_tasks(stage(hourly(by_hour, SERIES, level, *period)), total, *SERIES)
     cycles = {name: fit_cycle(with_hour_before(hours.where(measure == name), SERIES)) for name in DRIFTING_MEASURES}
     expected = [F.when(measure == name, cycle(weights, F.struct(*WAVES))) for name, weights in cycles.items()]
     series = Window.partitionBy(*SERIES)

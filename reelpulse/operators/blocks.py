@@ -19,13 +19,23 @@ from reelpulse.operators.sorting import Order, sort_fields
 SINGLE_BLOCK_SETTING = "spark.reelpulse.singleBlockRows"
 SINGLE_BLOCK_ROWS = 20_000
 BLOCKS_PER_PARTITION = 8
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_TASK = 200_000
 # Bounds what is sent to every task: there are fewer than twice this many cuts, and two shares for each.
 MAX_BLOCKS = 1 << 16
 
 SHARE = "_share"
 
 
+def in_bounded_tasks(rows: DataFrame, total: int, *keys: Column | str) -> DataFrame:
+    """Deal about ``total`` rows out by ``keys``, ahead of a window or grouping, so that more rows make more tasks.
+
+    Spark sizes tasks by compressed bytes and never beyond its number of shuffle partitions, which says little of what
+    their sorts hold in memory. Rows that would not fill a task on every core are left to it.
+    """
+    tasks = total // ROWS_PER_TASK + 1
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 class Blocks:
     """The blocks of ``rows``, which must be cheap to scan again and whose ``order`` must tell a group's rows apart.
 
@@ -35,11 +45,12 @@ class Blocks:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order) -> None:
         self._rows, self._keys = rows, list(keys)
         settings, total = rows.sparkSession.conf, rows.count()
+        self._total = total
         self.single = total <= int(settings.get(SINGLE_BLOCK_SETTING, str(SINGLE_BLOCK_ROWS)))
         if self.single:
             return
 
-        wanted = max(BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), total // ROWS_PER_BLOCK)
+        wanted = BLOCKS_PER_PARTITION * max(int(settings.get("spark.sql.shuffle.partitions")), total // ROWS_PER_TASK)
         blocks = min(wanted, MAX_BLOCKS)
         self._most_cuts = 2 * blocks - 1
         fields = [*map(F.col, keys), *sort_fields(rows, order)]
@@ -64,6 +75,10 @@ class Blocks:
         share = F.when(self._splits(cut_before), 2 * block - 1).when(self._splits(cut_after), 2 * block)
         return searched.select(*self._rows.columns, fenced(share).alias(SHARE))
 
+    def in_tasks(self, rows: DataFrame) -> DataFrame:
+        """Rows with their share, dealt out for the windows within each share."""
+        return in_bounded_tasks(rows, self._total, *self._keys, SHARE)
+
     def with_keys(self, shares: DataFrame) -> DataFrame:
         """Add to rows with a share the keys of its group, read from the cut next to it."""
         keys = {key: F.col(f"_cut._{number}") for number, key in enumerate(self._keys)}

@@ -109,13 +109,14 @@ def along_groups(rows: DataFrame, keys: Sequence[str], order: Order, *steps: Map
     place = sort_key(rows, order)
     in_share, in_group = _Frames.of([*keys, SHARE], order), _Frames.of(keys, [SHARE])
     rows = blocks.with_shares()
-    for measures in steps:
+    for number, measures in enumerate(steps):
         summaries = [measure.summarise(place).alias(name) for name, measure in measures.items()]
         shares = blocks.with_keys(rows.where(F.isnotnull(SHARE)).groupBy(SHARE).agg(*summaries))
         carries = [measure.carry(F.col(name), in_group).alias(name) for name, measure in measures.items()]
         carried = shares.select(SHARE, F.struct(*carries).alias("_carried"))
         own = {name: measure.in_share(in_share) for name, measure in measures.items()}
         finished = {name: measure.finish(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        rows = rows if number else blocks.in_tasks(rows)
         rows = rows.withColumns(own).join(F.broadcast(carried), SHARE, "left").withColumns(finished).drop("_carried")
     return rows.drop(SHARE)
 

@@ -47,7 +47,7 @@ def collapse_runs(
     blocks = Blocks(pieces, keys, order)
     in_share = Window.partitionBy(*keys, SHARE).orderBy(*sort_columns(order))
     pieces = (
-        blocks.with_shares()
+        blocks.in_tasks(blocks.with_shares())
         .withColumns({"_before": F.lag("last_state").over(in_share), "_place": F.row_number().over(in_share)})
         .withColumn("run_no", F.sum(opens).over(in_share.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, SHARE, "run_no")

@@ -86,6 +86,17 @@ def test_a_hot_group_is_cut_into_small_shares(spark):
     assert sum(share[SHARE] is not None for share in shares) < 4 * 16 * 8
 
 
+@pytest.mark.parametrize("total", [20_000, 60_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, total):
+    monkeypatch.setattr("reelpulse.operators.blocks.ROWS_PER_TASK", 2_000, raising=False)
+    rows = spark.range(total).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", "id AS step")
+    placed = ordered.along_groups(rows, ["key"], ["step"], {"place": ordered.row_number()})
+    wrong = F.count_if(F.expr("place != step div if(key = -1, 2, 500) + 1"))
+    tasks = rows_of(placed.groupBy(F.spark_partition_id()).agg(F.count("*"), wrong))
+    assert sum(size for _, size, _ in tasks) == total
+    assert all(size < 4 * 2_000 and not misplaced for _, size, misplaced in tasks)
+
+
 def test_runs_continue_across_cuts(either_way):
     rows = skewed_rows()
     totals = {"rows": (F.sum, F.lit(1)), "last_step": (F.max, F.col("step"))}
