@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ class SharedPath:
         """Whether anything is stored at this path."""
         return self._files.exists(self._path)
 
+    def mounted(self) -> Path | None:
+        """The path for plain file calls if it lies in a mounted file system, and None in any other store."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -97,3 +103,8 @@ def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[Non
     """Spark lists each folder in a task of its own, which for a single file costs far more than the listing."""
     tasks = spark.sparkContext.defaultParallelism
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark counts each file as 4 MB larger than it is, which makes a task of every 32 files however small they are."""
+    return setting(spark, "spark.sql.files.openCostInBytes", "64k")

@@ -7,13 +7,16 @@ once it has a ``_SUCCESS`` file and must not change afterwards, so a job that ha
 from __future__ import annotations
 
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from itertools import groupby
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources.csv_files import DIALECT
-from reelpulse.sources.files import OwnFolder, SharedPath, one_listing_task_per_core
+from reelpulse.sources.files import OwnFolder, SharedPath, one_listing_task_per_core, packing_small_files
 from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import empty_table, spread
 
@@ -24,8 +27,11 @@ _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 def land_deliveries(files: DataFrame, inbox: str) -> None:
     """Add a drop with each ``content`` under its ``file_id``. Every task moves its own files into place."""
     drop = OwnFolder(files.sparkSession, inbox, f"drop-{time.time_ns()}")
-    writer = spread(files.select("file_id", "content")).write.partitionBy("file_id")
-    writer.options(**_COMMIT_IN_TASKS).text(drop.location)
+    contents = spread(files.select("file_id", "content"))
+    if folder := drop.mounted():
+        _land_in_mounted(contents, folder)
+    else:
+        contents.write.partitionBy("file_id").options(**_COMMIT_IN_TASKS).text(drop.location)
 
 
 class Deliveries:
@@ -50,7 +56,8 @@ class Deliveries:
             file_id = F.regexp_extract("folder", r"/file_id=(-?\d+)$", 1).try_cast("bigint")
             refusal = F.raise_error(F.concat(F.lit("a delivery must lie in a subfolder file_id=<id>: "), "folder"))
             by_id = listed.select(_folder()).groupBy(F.coalesce(file_id, refusal).alias("file_id"))
-            self.files = stage(by_id.agg(F.max("folder").alias("folder")))
+            with packing_small_files(spark):
+                self.files = stage(by_id.agg(F.max("folder").alias("folder")))
 
     def records(self, schema: str, files: DataFrame | None = None) -> DataFrame:
         """The records of all or some ``files``, with ``file_id`` and ``fits``: whether it has as many fields."""
@@ -63,6 +70,23 @@ class Deliveries:
         return numbered.withColumn("fits", F.isnull(_UNFIT)).drop("folder", _UNFIT)
 
 
+def _land_in_mounted(contents: DataFrame, drop: Path) -> None:
+    """Write what Spark's text writer would. On a mount, that may start a ``chmod`` process for each file and folder."""
+
+    def write(rows: Iterable[Row]) -> None:
+        task = TaskContext.get()
+        for file_id, parts in groupby(rows, lambda row: row.file_id):
+            folder = drop / f"file_id={file_id}"
+            folder.mkdir(exist_ok=True)
+            draft = folder / f".attempt-{task.taskAttemptId()}"
+            draft.write_bytes(b"".join((part.content or b"") + b"\n" for part in parts))
+            draft.replace(folder / f"part-{task.partitionId():05}.txt")
+
+    drop.mkdir(parents=True)
+    contents.select("file_id", F.col("content").cast("binary")).sortWithinPartitions("file_id").foreachPartition(write)
+    (drop / "_SUCCESS").touch()
+
+
 def _folder() -> Column:
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     return F.left(path, F.length(path) - F.length(name) - 1).alias("folder")

@@ -7,7 +7,10 @@ import pytest
 from reelpulse.catalog import deliveries, refresh
 from reelpulse.catalog.records import CleaningRules
 from reelpulse.catalog.reports import ReportSettings
+from reelpulse.session import setting
+from reelpulse.sources.files import SharedPath
 from reelpulse.sources.inbox import land_deliveries
+from reelpulse.sources.scratch import stage
 from reelpulse.sources.tables import FILMS
 from tests.support import assert_same_rows, csv_text, film, frame, stopping_before_publishing
 
@@ -109,3 +112,31 @@ def test_a_refresh_forgets_replaced_records_and_a_stop_leaves_the_last_reports(s
     assert_same_rows(
         refresh.read_cleaned(spark, output).select("movie_id", "year_num", "summary"), [("a", 1961, "none")]
     )
+
+
+def test_many_small_deliveries_cost_one_file_each_and_few_tasks(spark, tmp_path, monkeypatch):
+    def counting(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return stage(rows)
+
+    tasks, output = [], str(tmp_path / "out")
+    monkeypatch.setattr(deliveries, "stage", counting)
+    inbox = land(spark, tmp_path / "in", {number: [film(str(number))] for number in range(300)})
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        deliveries.merge_deliveries(spark, inbox, output)
+    stored = deliveries.read_latest(spark, output).select("movie_id", "file_id")
+    assert_same_rows(stored, [(str(number), number) for number in range(300)])
+    assert max(tasks) <= spark.sparkContext.defaultParallelism + 1
+    assert len(list((tmp_path / "in").glob("*/file_id=*/*"))) == 300
+
+
+def test_a_drop_is_the_same_on_a_mount_and_in_any_other_store(spark, tmp_path, monkeypatch):
+    def landed(inbox) -> dict[str, bytes]:
+        land_deliveries(frame(spark, contents, "file_id bigint, content string"), str(inbox))
+        assert len(list(inbox.glob("*/_SUCCESS"))) == 1
+        return {file.parent.name: file.read_bytes() for file in inbox.glob("*/*/part-*")}
+
+    contents = [(-3, csv_text([film("1", summary='山间\n"quoted"')], "\r\n")), (0, ""), (7, "no line end"), (8, None)]
+    on_mount = landed(tmp_path / "a mount")
+    monkeypatch.setattr(SharedPath, "mounted", lambda path: None)
+    assert on_mount == landed(tmp_path / "store") and len(on_mount) == len(contents)
